@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.functions.columns import first_match
 from tripwake.functions.geo import CELL
+from tripwake.operators.clustering import k_means
 from tripwake.operators.tracks import speeds_by_cell
 from tripwake.storage.scratch import materialize
 
@@ -16,11 +15,6 @@ from tripwake.storage.scratch import materialize
 DAY_BANDS = {"morning": (6, 9), "midday": (10, 14), "evening": (15, 18)}
 PROFILE = (*DAY_BANDS, "night")
 
-# The grid has at most about 250,000 cells, which this many tasks hold with ease.
-_TRAINING_TASKS = 4
-
-Centre = tuple[float, ...]
-
 
 def daily_profiles(breadcrumb: DataFrame, min_readings: int = 10) -> DataFrame:
     """Each cell's mean speed in the parts of the day; one without readings takes the cell's."""
@@ -36,37 +30,7 @@ def daily_profiles(breadcrumb: DataFrame, min_readings: int = 10) -> DataFrame:
     )
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    """The squared `distance` to the nearest centre, and its `number` from 1."""
-    options = []
-    for number, centre in enumerate(centres, 1):
-        distance = " + ".join(f"pow({name} - {speed!r}D, 2)" for name, speed in zip(PROFILE, centre))
-        options.append(f"struct({distance} AS distance, {number} AS number)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
-
-
-def _k_means(profiles: DataFrame, k: int, seed: int) -> list[Centre]:
-    """The profiles are laid out in a fixed way, so that the seed picks the same start each time."""
-    features = array_to_vector(F.array(*(F.round(name, 9) for name in PROFILE))).alias("features")
-    laid_out = profiles.repartition(_TRAINING_TASKS, *CELL).sortWithinPartitions(*CELL)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(laid_out.select(features))
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
-
-
-def _occupied_slowest_first(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
-    members = profiles.groupBy(_nearest(centres)["number"].alias("number"))
-    levels = members.agg(F.avg(F.expr(" + ".join(PROFILE))).alias("level")).collect()
-    return [centres[row.number - 1] for row in sorted(levels, key=lambda r: (r.level, r.number))]
-
-
-def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     """Add `cluster_no`, from 1 for the slowest kind. There are `k` kinds if the profiles allow."""
     profiles = materialize(profiles, "profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(1))
-    centres = _occupied_slowest_first(profiles, _k_means(profiles, k, seed))
-    # With few distinct profiles k-means can come back short; the worst fits then found clusters.
-    for _ in range(k - len(centres)):
-        misfit = profiles.orderBy(_nearest(centres)["distance"].desc(), *CELL).select(*PROFILE)
-        centres = _occupied_slowest_first(profiles, [*centres, tuple(misfit.first())])
-    return profiles.withColumn("cluster_no", _nearest(centres)["number"])
+    return profiles.withColumn("cluster_no", k_means(profiles, PROFILE, k))

@@ -11,7 +11,7 @@ gets what it needs from the other slices through a small table with one summary
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,7 +67,9 @@ class Scan:
         return replace(self, span=span).over(value, window)
 
     def merged(self, own: str, others: str) -> str:
-        return others if self.span == "all" else _MERGES[self.fold].format(own=own, others=others)
+        if self.span == "all":
+            return f"coalesce({others}, {own})"
+        return _MERGES[self.fold].format(own=own, others=others)
 
 
 def previous(*columns: str) -> Scan:
@@ -152,9 +154,6 @@ class Sequences:
     def where(self, condition: Column | str) -> Sequences:
         return replace(self, frame=self.frame.where(condition))
 
-    def pipe(self, step: Callable[[Sequences], Sequences]) -> Sequences:
-        return step(self)
-
     def scan(self, **scans: Scan) -> Sequences:
         """Add, or replace, one column per scan. All of them see the columns as they were."""
         inputs = {f"_in_{name}": scan.value for name, scan in scans.items()}

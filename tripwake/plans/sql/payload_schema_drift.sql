@@ -3,7 +3,7 @@ WITH objects AS (
            count(*) OVER (PARTITION BY feed, received_date) AS n_objects
     FROM (SELECT 'breadcrumb' AS feed, * FROM breadcrumb_messages
           UNION ALL SELECT 'stop_event', * FROM stop_messages)
-    WHERE json_valid(payload) AND payload ~ '(?s)\s*\{.*'
+    WHERE json_valid(payload) AND payload SIMILAR TO '(?s)\s*\{.*'
 )
 SELECT feed, received_date, member.key AS key_name,
        CASE WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

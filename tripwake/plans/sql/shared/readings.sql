@@ -10,7 +10,7 @@ reading_fields AS (
            j ->> 'OPD_DATE' AS opd_date,
            try_cast(j ->> 'GPS_SATELLITES' AS DOUBLE) AS gps_satellites,
            try_cast(j ->> 'GPS_HDOP' AS DOUBLE) AS gps_hdop,
-           if(opd_date ~ '\d\d[A-Za-z]{3}\d{4}(:\d\d){3}',
+           if(opd_date SIMILAR TO '\d\d[A-Za-z]{3}\d{4}(:\d\d){3}',
               try_strptime(opd_date, '%d%b%Y:%H:%M:%S'), NULL) AS midnight
     FROM (SELECT *, if(json_valid(payload), payload, 'null')::JSON AS j FROM texts)
 ),

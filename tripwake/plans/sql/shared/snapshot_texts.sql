@@ -4,6 +4,6 @@ texts AS (
     FROM (
         SELECT snapshot_id, entry.key AS vehicle_key, json_extract(entry.value, '$[*]') AS records
         FROM vehicle_snapshots,
-             json_each(if(json_valid(body) AND body ~ '(?s)\s*\{.*', body, '{}')) AS entry
+             json_each(if(json_valid(body) AND body SIMILAR TO '(?s)\s*\{.*', body, '{}')) AS entry
     )
 )

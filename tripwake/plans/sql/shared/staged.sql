@@ -1,5 +1,5 @@
 dated AS (
-    SELECT *, if(opd_date ~ '\d\d[A-Za-z]{3}\d{4}(:\d\d){3}',
+    SELECT *, if(opd_date SIMILAR TO '\d\d[A-Za-z]{3}\d{4}(:\d\d){3}',
                  try_strptime(opd_date, '%d%b%Y:%H:%M:%S'), NULL) AS midnight
     FROM staged_readings
 ),

@@ -1,6 +1,6 @@
 stop_members AS (
     SELECT message_id, member.key, member.type, member.value ->> '$' AS text,
-           if(text ~ '[\s\v]*[+-]?\d+[\s\v]*', try_cast(text AS BIGINT), NULL) AS whole
+           if(text SIMILAR TO '[\s\v]*[+-]?\d+[\s\v]*', try_cast(text AS BIGINT), NULL) AS whole
     FROM stop_messages, json_each(if(json_valid(payload), payload, '{}')) AS member
     WHERE member.key IN (
         'vehicle_number', 'leave_time', 'train', 'route_number', 'direction', 'service_key',

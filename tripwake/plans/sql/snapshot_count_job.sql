@@ -1,5 +1,5 @@
 WITH files AS (
-    SELECT *, json_valid(body) AND body ~ '(?s)\s*\{.*' AS readable FROM vehicle_snapshots
+    SELECT *, json_valid(body) AND body SIMILAR TO '(?s)\s*\{.*' AS readable FROM vehicle_snapshots
 ), entries AS (
     SELECT snapshot_id, entry.key, json_array_length(entry.value) AS n
     FROM files, json_each(if(readable, body, '{}')) AS entry

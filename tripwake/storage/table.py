@@ -37,6 +37,11 @@ class _Version:
     upserts: list[str] = field(default_factory=list)
     last_steps: dict[str, tuple[int, str]] = field(default_factory=dict)
 
+    def part_of(self, step: Step) -> str | None:
+        """What the step's job wrote last, if it has come as far as this step."""
+        number, part = self.last_steps.get(step.job, (-1, None))
+        return part if step.number <= number else None
+
 
 class Table:
     """A table that one job at a time appends to, upserts into by `key`, or replaces.
@@ -83,6 +88,9 @@ class Table:
         version.adopted = None
         return self._live_rows(version).select(self.schema.names)
 
+    def has_taken(self, step: Step) -> bool:
+        return self._current()[1].part_of(step) is not None
+
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
         self._start(_Version(adopted=Folder(self.spark, path).absolute()))
@@ -140,10 +148,8 @@ class Table:
 
     def _write(self, rows: DataFrame, step: Step | None, mode: str) -> str:
         number, version = self._current()
-        if step and step.job in version.last_steps:
-            last_number, last_part = version.last_steps[step.job]
-            if step.number <= last_number:
-                return last_part
+        if step and (written := version.part_of(step)):
+            return written
 
         typed = [f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema]
         rows = rows.selectExpr(*typed, *({"deleted"} & set(rows.columns)))

@@ -86,5 +86,4 @@ def pair_stops_with_readings(
         act_time >= arrive_time AND act_time <= leave_time
         AND reading_received >= stop_received - INTERVAL {within}
         AND reading_received <= stop_received + INTERVAL {within}""")
-    stop_events.for_each_batch(matches, pairs.append)
-    return pairs
+    return stop_events.write_to(pairs, matches)

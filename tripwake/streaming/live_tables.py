@@ -46,8 +46,7 @@ def track_latest_positions(subscription: Subscription, path: str) -> Table:
         .agg(F.min(newest_first).alias("latest"))
         .select("vehicle_id", "latest.*")
     )
-    subscription.for_each_batch(latest, positions.upsert, mode="update")
-    return positions
+    return subscription.write_to(positions, latest)
 
 
 def track_cell_speeds(

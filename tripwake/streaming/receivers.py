@@ -26,9 +26,7 @@ def journal(subscription: Subscription, path: str) -> int:
 
 def deliver(subscription: Subscription, path: str) -> Table:
     """Append every message, as it is, to a table."""
-    delivered = Table(subscription.spark, path, MESSAGE)
-    subscription.for_each_batch(subscription.stream(), delivered.append)
-    return delivered
+    return subscription.write_to(Table(subscription.spark, path, MESSAGE), subscription.stream())
 
 
 def receipts(messages: DataFrame) -> DataFrame:
@@ -86,8 +84,7 @@ def count_ingest(subscription: Subscription, topics: dict[str, str], path: str)
         .groupBy("feed", period_start("received_at", 60).alias("minute_start"))
         .agg(F.count("*").alias("n_messages"), F.sum(F.octet_length("payload")).alias("n_bytes"))
     )
-    subscription.for_each_batch(minutes, counters.upsert, mode="update")
-    return counters
+    return subscription.write_to(counters, minutes)
 
 
 def with_running_total(counters: DataFrame) -> DataFrame:

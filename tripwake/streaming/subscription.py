@@ -20,7 +20,7 @@ from tripwake.schemas import MESSAGE
 from tripwake.sources.tables import leaves_cores_idle, table_path
 from tripwake.storage.files import Folder, Record
 from tripwake.storage.scratch import scratch_scope
-from tripwake.storage.table import Step
+from tripwake.storage.table import Step, Table
 
 _PROGRESS_POLL_SECONDS = 5
 
@@ -113,6 +113,20 @@ class Subscription:
 
         return self.run(stream.writeStream.outputMode(mode).foreachBatch(handle_step))
 
+    def write_to(self, table: Table, stream: DataFrame) -> Table:
+        """Append a stream to a table or, if the table has a key, upsert its updates."""
+        mode, write = ("update", table.upsert) if table.key else ("append", table.append)
+
+        def handle(batch: DataFrame, step: Step) -> None:
+            if table.has_taken(step):
+                # A stream's own state only moves on when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                write(batch, step)
+
+        self.for_each_batch(stream, handle, mode=mode)
+        return table
+
 
 def subscribe_to_table(
     spark: SparkSession, data_dir: str, name: str, out_dir: str, pace: Pace = Pace()
