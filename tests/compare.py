@@ -52,7 +52,9 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
+    return [
+        (field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema
+    ]
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, data_dir: str) -> None:

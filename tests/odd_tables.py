@@ -17,7 +17,11 @@ from tests.rows import ABSENT, reading, stop_event
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 0)
 TRIPS = [7, 7, 7, -1, 1, 2, 3, 4, 2**40]
 VEHICLES = [9999, 9999, 10, 11, -5]
-DATES = ["10MAR2024:00:00:00"] * 12 + ["10Mar2024:00:00:00", "09MAR2024:00:00:00", "10MAR2024:00:00:20"]
+DATES = ["10MAR2024:00:00:00"] * 12 + [
+    "10Mar2024:00:00:00",
+    "09MAR2024:00:00:00",
+    "10MAR2024:00:00:20",
+]
 BAD_DATES = ["31FEB2024:00:00:00", "", " 10MAR2024:00:00:00", "10MAR2024:24:00:00", 'a,"b"\r\nc\\']
 
 
@@ -94,7 +98,9 @@ def _breadcrumbs(dice: _Dice) -> list[dict]:
     rows = []
     for _ in range(70):
         trip_id = dice.mostly(dice.choice(TRIPS), None, *range(20, 26))
-        now = SKIPPED_HOUR + timedelta(hours=dice.choice([-42, -34, -2.02, 0, 0.98]), minutes=dice.randrange(9))
+        now = SKIPPED_HOUR + timedelta(
+            hours=dice.choice([-42, -34, -2.02, 0, 0.98]), minutes=dice.randrange(9)
+        )
         usual_speed = dice.choice([0.0, 0.4, 1.9, 4.0, 9.0])
         for _ in range(dice.randrange(1, 14)):
             now += timedelta(seconds=dice.choice([0, 0.5, 20, 20, 30, 60, 61, 120, 121]))
@@ -112,7 +118,9 @@ def _breadcrumbs(dice: _Dice) -> list[dict]:
 
 def _visit(dice: _Dice, visit_id: int) -> dict:
     trip_id = dice.choice([*TRIPS, 7, 20 + visit_id // 40])
-    scheduled = dice.choice([7200, 24000]) * (visit_id > 150) + 30 * (visit_id // 5) + dice.mostly(0, -300)
+    scheduled = (
+        dice.choice([7200, 24000]) * (visit_id > 150) + 30 * (visit_id // 5) + dice.mostly(0, -300)
+    )
     arrives = scheduled + dice.choice([-61, -60, 0, 300, 301, 420, 421, 500])
     stop = dice.choice([1, 1, 1, 2, 3, 4, 5, 6, 7 + visit_id // 100])
     return {
@@ -138,14 +146,18 @@ def _visit(dice: _Dice, visit_id: int) -> dict:
 def _responses(dice: _Dice) -> list[dict]:
     rows = []
     for fetch_id in range(30):
-        array = json.dumps([json.loads(reading())] * dice.randrange(3), indent=dice.choice([None, 1]))
+        array = json.dumps(
+            [json.loads(reading())] * dice.randrange(3), indent=dice.choice([None, 1])
+        )
         rows.append(
             {
                 "fetch_id": fetch_id,
                 "fetched_at": SKIPPED_HOUR - timedelta(hours=dice.choice([0, 1, 3, 30])),
                 "vehicle_id": dice.choice(VEHICLES),
                 "http_status": dice.choice([200, 200, 206, 404, None]),
-                "body": dice.choice([array, array, array[:-1], array + "]", None, "null", '{"a": 1}', "<p>"]),
+                "body": dice.choice(
+                    [array, array, array[:-1], array + "]", None, "null", '{"a": 1}', "<p>"]
+                ),
             }
         )
     return rows
@@ -161,12 +173,20 @@ def _snapshots(dice: _Dice) -> list[dict]:
     rows = []
     for snapshot_id in range(16):
         entries = {
-            key: dice.choice([[element() for _ in range(dice.randrange(9))]] * 4 + [None, {"a": []}, "[1]"])
+            key: dice.choice(
+                [[element() for _ in range(dice.randrange(9))]] * 4 + [None, {"a": []}, "[1]"]
+            )
             for key in dice.sample(["9999", "10", "010", " 10", "-5", "11", "x"], dice.randrange(5))
         }
         body = json.dumps(entries, indent=2)
         body = dice.choice([body] * 8 + [body[:-1], body + "{}", "[]"])
-        rows.append({"snapshot_id": snapshot_id, "snapshot_date": date(2024, 3, 1 + snapshot_id // 5), "body": body})
+        rows.append(
+            {
+                "snapshot_id": snapshot_id,
+                "snapshot_date": date(2024, 3, 1 + snapshot_id // 5),
+                "body": body,
+            }
+        )
     return rows
 
 
@@ -179,7 +199,10 @@ def _warehouse_codes(dice: _Dice) -> dict:
 
 def build(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
-    vehicles = {trip_id: dice.mostly(dice.choice(VEHICLES[:3]), None) for trip_id in [*TRIPS[:-1], *range(20, 25)]}
+    vehicles = {
+        trip_id: dice.mostly(dice.choice(VEHICLES[:3]), None)
+        for trip_id in [*TRIPS[:-1], *range(20, 25)]
+    }
     event_trips = dice.choices([*TRIPS, 20, 21, None], k=50)
     return {
         "fleet": [{"vehicle_id": vehicle} for vehicle in (9999, 10, -5, 77)],
@@ -191,7 +214,8 @@ def build(seed: int) -> dict[str, list[dict]]:
         "stop_visits": [_visit(dice, visit_id) for visit_id in range(450)],
         "breadcrumb": _breadcrumbs(dice),
         "trip": [
-            {"trip_id": trip_id, "route_id": dice.mostly(1, None, 2), "vehicle_id": vehicle} | _warehouse_codes(dice)
+            {"trip_id": trip_id, "route_id": dice.mostly(1, None, 2), "vehicle_id": vehicle}
+            | _warehouse_codes(dice)
             for trip_id, vehicle in vehicles.items()
         ],
         "stopevent": [

@@ -61,7 +61,9 @@ def cut(rows: list, pieces: int) -> list[list]:
 
 
 def _json(usual: dict, changes: dict) -> str:
-    return json.dumps({key: value for key, value in (usual | changes).items() if value is not ABSENT})
+    return json.dumps(
+        {key: value for key, value in (usual | changes).items() if value is not ABSENT}
+    )
 
 
 def reading(**changes) -> str:
@@ -125,5 +127,7 @@ def is_located(row: dict) -> bool:
 def tracks_of(breadcrumb: list[dict]) -> dict[int, list[tuple]]:
     points = {}
     for row in filter(is_located, breadcrumb):
-        points.setdefault(row["trip_id"], set()).add((row["tstamp"], row["latitude"], row["longitude"]))
+        points.setdefault(row["trip_id"], set()).add(
+            (row["tstamp"], row["latitude"], row["longitude"])
+        )
     return {trip_id: sorted(track) for trip_id, track in points.items()}

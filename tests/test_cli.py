@@ -23,7 +23,10 @@ def test_plans_are_listed_with_their_purpose(command):
 
 def test_running_a_plan(spark, command, sample_dir, tmp_path):
     command(f"run speed_grid --data {sample_dir} --save {tmp_path}/grid")
-    assert spark.read.parquet(f"{tmp_path}/grid").count() == PLANS["speed_grid"](spark, sample_dir).count()
+    assert (
+        spark.read.parquet(f"{tmp_path}/grid").count()
+        == PLANS["speed_grid"](spark, sample_dir).count()
+    )
     with pytest.raises(SystemExit, match="takes no out_dir"):
         command(f"run speed_grid --data {sample_dir} --out {tmp_path}")
 
@@ -31,20 +34,33 @@ def test_running_a_plan(spark, command, sample_dir, tmp_path):
 def test_from_landed_polls_to_a_query(spark, command, sample_dir, tmp_path):
     def publish(kind: str, table: str) -> int:
         source = f"--source {sample_dir}/{table}.parquet --fleet {sample_dir}/fleet.parquet"
-        places = f"--target {tmp_path}/{kind} --failures {tmp_path}/failed/{kind} --state {tmp_path}/sent/{kind}"
+        places = f"--target {tmp_path}/{kind} --failures {tmp_path}/failed/{kind}"
+        places += f" --state {tmp_path}/sent/{kind}"
         return json.loads(command(f"publish-{kind} {source} {places}"))["published"]
 
-    n_readings, n_events = publish("readings", "breadcrumb_responses"), publish("stop-events", "stop_pages")
+    n_readings, n_events = (
+        publish("readings", "breadcrumb_responses"), publish("stop-events", "stop_pages")
+    )
     warehouse = f"--warehouse {tmp_path}/warehouse"
     topics = f"--readings {tmp_path}/readings --stop-events {tmp_path}/stop-events"
-    totals = json.loads(command(f"daily {topics} {warehouse} --archive {tmp_path}/archive --state {tmp_path}/state"))
-    assert (totals["readings"]["received"], totals["stop_events"]["received"]) == (n_readings, n_events)
-    command(f"query {warehouse} --save {tmp_path}/answer", "SELECT 1 AS one FROM breadcrumb JOIN trip USING (trip_id)")
+    totals = json.loads(
+        command(f"daily {topics} {warehouse} --archive {tmp_path}/archive --state {tmp_path}/state")
+    )
+    assert (totals["readings"]["received"], totals["stop_events"]["received"]) == (
+        n_readings,
+        n_events,
+    )
+    command(
+        f"query {warehouse} --save {tmp_path}/answer",
+        "SELECT 1 AS one FROM breadcrumb JOIN trip USING (trip_id)",
+    )
     assert spark.read.parquet(f"{tmp_path}/answer").count() == totals["readings"]["accepted"] > 0
 
 
 def test_exporting_geojson(command, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "extract.tsv").write_text("x;y;speed\n-122.6;45.5;7\n-122.6;45.5;7.5\n(2 rows)\n")
+    (tmp_path / "in" / "extract.tsv").write_text(
+        "x;y;speed\n-122.6;45.5;7\n-122.6;45.5;7.5\n(2 rows)\n"
+    )
     report = command(f"export-geojson --source {tmp_path}/in --target {tmp_path}/out --separator ;")
     assert json.loads(report) == {"features": 1}

@@ -42,18 +42,32 @@ def test_paths_across_blocks(spark, tmp_path, set_limit, name):
 def test_riders_are_handed_on_over_many_stages(spark, tmp_path):
     dice = Random(6)
     calls = [
-        {"trip_id": n % 2, "stop_time": n, "location_id": dice.randrange(9), "ons": dice.randrange(5), "offs": offs}
+        {
+            "trip_id": n % 2,
+            "stop_time": n,
+            "location_id": dice.randrange(9),
+            "ons": dice.randrange(5),
+            "offs": offs,
+        }
         for n, offs in enumerate(dice.choices([0, 1, 2], k=50) + [100] + dice.choices([0, 3], k=20))
     ]
     data_dir = write_tables(tmp_path, stop_visits=numbered_visits(*calls))
     flows = rider_flows(read_table(spark, data_dir, "stop_visits"), stage_visits=3)
-    assert_matches_sql(flows.where("riders > 1e-6"), statement("origin_destination_flows"), data_dir)
+    assert_matches_sql(
+        flows.where("riders > 1e-6"), statement("origin_destination_flows"), data_dir
+    )
 
 
 def test_a_connection_behind_alternating_own_route_and_own_trip(spark, tmp_path):
     departures = [(1, 50 + n) if n % 2 else (2 + n, 1) for n in range(40)] + [(9, 9)]
     calls = [
-        {"route_number": route, "trip_id": trip_id, "location_id": 1, "stop_time": n, "leave_time": 100 + n}
+        {
+            "route_number": route,
+            "trip_id": trip_id,
+            "location_id": 1,
+            "stop_time": n,
+            "leave_time": 100 + n,
+        }
         for n, (route, trip_id) in enumerate(departures)
     ]
     arrival = {"route_number": 1, "trip_id": 1, "location_id": 1, "stop_time": -1, "arrive_time": 0}

@@ -37,7 +37,9 @@ def fail_after_second_batch(monkeypatch) -> None:
 
 
 @pytest.mark.parametrize("name", TOPICS)
-def test_cutting_failing_and_restarting_changes_nothing(spark, odd_rows, odd_dir, tmp_path, monkeypatch, name):
+def test_cutting_failing_and_restarting_changes_nothing(
+    spark, odd_rows, odd_dir, tmp_path, monkeypatch, name
+):
     def run():
         return getattr(live, name)(spark, str(tmp_path), f"{tmp_path}/out", Pace(files_per_batch=1))
 
@@ -58,7 +60,9 @@ def test_a_suppressed_copy_renews_the_memory_and_old_payloads_are_forgotten(spar
     copies = messages((0, "a"), (1, "b"), (3600, "a"), (7200, "a"), (10_800.5, "a"))
     for piece in cut(copies, 3):
         deliver(tmp_path, "breadcrumb_messages", piece)
-    passed = live.stream_redelivery_filter(spark, str(tmp_path), f"{tmp_path}/out", Pace(files_per_batch=1))
+    passed = live.stream_redelivery_filter(
+        spark, str(tmp_path), f"{tmp_path}/out", Pace(files_per_batch=1)
+    )
     assert_same_rows(passed.select("message_id"), [(1,), (2,), (5,)])
     memory = Table(spark, f"{tmp_path}/out/state/recent", "received_at timestamp_ntz")
     assert memory.read().collect() == [(at(10_800.5),)]
@@ -67,7 +71,10 @@ def test_a_suppressed_copy_renews_the_memory_and_old_payloads_are_forgotten(spar
 def test_a_late_reading_joins_two_stored_sessions(spark, tmp_path):
     sizes = []
     for times in ([1000, 2200], [1600, 400]):
-        rows = [{"seq": t, "vehicle_id": 1, "act_time": t, "opd_date": "08MAR2024:00:00:00"} for t in times]
+        rows = [
+            {"seq": t, "vehicle_id": 1, "act_time": t, "opd_date": "08MAR2024:00:00:00"}
+            for t in times
+        ]
         deliver(tmp_path, "staged_readings", rows)
         sessions = live.stream_vehicle_sessions(spark, str(tmp_path), f"{tmp_path}/out")
         sizes.append([row.n_readings for row in sessions.collect()])

@@ -25,14 +25,29 @@ def collections_under(folder: Path) -> list[list[dict]]:
 
 
 def feature(kind: str, coordinates: list, **properties) -> dict:
-    return {"type": "Feature", "geometry": {"type": kind, "coordinates": coordinates}, "properties": properties}
+    return {
+        "type": "Feature",
+        "geometry": {"type": kind, "coordinates": coordinates},
+        "properties": properties,
+    }
 
 
 def test_points_from_extracts(spark, sample_dir, tmp_path, set_limit):
     set_limit(FEATURES_PER_FILE, 500)
-    odd = [r"1\t1\t1", r"1e2\t -.5\t+3 \tmore", r"1\t2\t3.0", r"inf\t2\t3", "1\t2\t3", r"1\t2", "", r"9\t9\t9"]
+    odd = [
+        r"1\t1\t1",
+        r"1e2\t -.5\t+3 \tmore",
+        r"1\t2\t3.0",
+        r"inf\t2\t3",
+        "1\t2\t3",
+        r"1\t2",
+        "",
+        r"9\t9\t9",
+    ]
     lines = read_rows(sample_dir, "map_lines")
-    lines += [{"file_id": -1, "line_no": 10 * n + 5, "line_text": text} for n, text in enumerate(odd)]
+    lines += [
+        {"file_id": -1, "line_no": 10 * n + 5, "line_text": text} for n, text in enumerate(odd)
+    ]
     files = defaultdict(list)
     for line in lines:
         files[line["file_id"]].append((line["line_no"], line["line_text"]))
@@ -45,13 +60,19 @@ def test_points_from_extracts(spark, sample_dir, tmp_path, set_limit):
             except ValueError:
                 continue
             if math.isfinite(x + y):
-                expected.append((file_id, line_no, x, y, speed, feature("Point", [x, y], speed=speed)))
+                expected.append(
+                    (file_id, line_no, x, y, speed, feature("Point", [x, y], speed=speed))
+                )
 
-    result = maps.geojson_export_job(spark, write_tables(tmp_path, map_lines=lines), f"{tmp_path}/out")
+    result = maps.geojson_export_job(
+        spark, write_tables(tmp_path, map_lines=lines), f"{tmp_path}/out"
+    )
     assert_same_rows([(*row[:5], json.loads(row.feature)) for row in result.collect()], expected)
     written = collections_under(tmp_path / "out")
     assert max(map(len, written)) <= 500
-    assert_same_rows([(item,) for items in written for item in items], [row[5:] for row in expected])
+    assert_same_rows(
+        [(item,) for items in written for item in items], [row[5:] for row in expected]
+    )
 
 
 def test_written_extracts_feed_the_export(spark, sample_dir, tmp_path):
@@ -117,8 +138,18 @@ def test_simplified_tracks(spark, request, tables):
 def test_tracks_too_long_for_one_task(spark, set_limit):
     set_limit(SLICE_ROWS, 20)
     dice = Random(2)
-    loop = [point(1, n, 2000 * math.cos(n / 60 * math.tau), 2000 * math.sin(n / 60 * math.tau)) for n in range(61)]
+    loop = [
+        point(1, n, 2000 * math.cos(n / 60 * math.tau), 2000 * math.sin(n / 60 * math.tau))
+        for n in range(61)
+    ]
     straight = [point(2, n, 100 * n, dice.uniform(-30, 30)) for n in range(50)]
     there_and_back = [point(3, n, 100 * min(n, 70 - n), 0) for n in range(55)]
-    rows = [*loop, *straight, *there_and_back, point(4, 0, 0, 0), point(5, 0, 0, 0), point(5, 1, 0, 0)]
+    rows = [
+        *loop,
+        *straight,
+        *there_and_back,
+        point(4, 0, 0, 0),
+        point(5, 0, 0, 0),
+        point(5, 1, 0, 0),
+    ]
     assert_same_rows(simplified_tracks(frame(spark, "breadcrumb", rows)), simplified_by_hand(rows))

@@ -16,9 +16,11 @@ from tripwake.functions.numbers import decimal_text, integer_text
 from tripwake.schemas import READING_COLUMNS, READING_FIELDS, STOP_MESSAGE_FIELDS
 from tripwake.sources.messages import decode_readings, decode_stop_events, from_kafka
 
-LITERALS = r"""null true 0 -0 1.0 1e2 1E-2 -0.0 01 +1 1. .5 1e999 NaN Infinity "NaN" "" "1" [] {} 'a'
-    "\q" "A" 2147483648 9223372036854775807 9223372036854775808 0.1234567890123456789012
-    "09mar2024:23:59:59" "29FEB2023:00:00:00" "08MAR2024:00:00:60" "08MAR2024:00:00:00\n" """.split()
+LITERALS = r"""
+    null true 0 -0 1.0 1e2 1E-2 -0.0 01 +1 1. .5 1e999 NaN Infinity "NaN" "" "1" [] {}
+    'a' "\q" "\u0041" 2147483648 9223372036854775807 9223372036854775808 0.1234567890123456789012
+    "09mar2024:23:59:59" "29FEB2023:00:00:00" "08MAR2024:00:00:60" "08MAR2024:00:00:00\n"
+""".split()
 
 
 def strict_object(payload: str) -> dict | None:
@@ -59,14 +61,16 @@ def decoded_reading(payload: str) -> tuple:
     tstamp = None
     if {"OPD_DATE", "ACT_TIME"} <= known.keys():
         tstamp = midnight(known["OPD_DATE"]) + timedelta(seconds=known["ACT_TIME"])
-    return True, *map(typed.get, READING_FIELDS), tstamp, sorted(READING_FIELDS.keys() - record.keys())
+    return (
+        True, *map(typed.get, READING_FIELDS), tstamp, sorted(READING_FIELDS.keys() - record.keys())
+    )
 
 
 def variations(sound: str, keys: list[str]) -> list[str]:
     """Every literal under every key, first and last; text around the object; random damage."""
     payloads = [sound, "", " ", "{}", "null", f"[{sound}]", json.dumps(sound), f" \n{sound}\r\t"]
     payloads += [sound + tail for tail in ("x", "}", "]", ",1", ",1]", sound, "\x00", "//")]
-    payloads += [head + sound for head in ("﻿", "\x0c", "/**/")] + [sound[:-1] + ",}"]
+    payloads += [head + sound for head in ("\ufeff", "\x0c", "/**/")] + [sound[:-1] + ",}"]
     for key in keys:
         for literal in LITERALS:
             payloads += [f'{sound[:-1]}, "{key}": {literal}}}', f'{{"{key}":{literal},{sound[1:]}']
@@ -84,17 +88,22 @@ def decode_all(spark, decode, payloads: list[str], columns: list[str]) -> list[t
 
 
 def test_readings(spark):
-    keys = ["EVENT_NO_TRIP", "ACT_TIME", "METERS", "OPD_DATE", "meters", r"METERS", "_flaw"]
+    keys = ["EVENT_NO_TRIP", "ACT_TIME", "METERS", "OPD_DATE", "meters", r"\u004dETERS", "_flaw"]
     payloads = variations(reading(), keys) + [reading(**{key: ABSENT}) for key in READING_FIELDS]
     payloads.append(reading(OPD_DATE="10MAR2024:00:00:00", ACT_TIME=9000, MORE={"METERS": "x"}))
     columns = ["well_formed", *READING_COLUMNS, "tstamp", "absent_keys"]
-    for payload, row in zip(payloads, decode_all(spark, decode_readings, payloads, columns), strict=True):
+    for payload, row in zip(
+        payloads, decode_all(spark, decode_readings, payloads, columns), strict=True
+    ):
         assert tuple(row) == decoded_reading(payload), payload
 
 
 def test_stop_events(spark):
     complete = stop_event(**dict.fromkeys(STOP_MESSAGE_FIELDS, "1"))
-    payloads = variations(complete, ["direction", "DIRECTION"]) + [stop_event(), stop_event(ons=None)]
+    payloads = variations(complete, ["direction", "DIRECTION"]) + [
+        stop_event(),
+        stop_event(ons=None),
+    ]
     rows = decode_all(spark, decode_stop_events, payloads, ["well_formed", *STOP_MESSAGE_FIELDS])
     for payload, row in zip(payloads, rows, strict=True):
         record = strict_object(payload)
@@ -111,7 +120,10 @@ def test_number_texts(spark):
         ("-1.5e2", None, -150.0),
         ("-9223372036854775808", -(2**63), -(2.0**63)),
         ("9223372036854775808", None, 2.0**63),
-        *((text, None, None) for text in ["", "-", "NaN", "inf", "1e999", "1d", "0x1", "1_0", "١", "\xa01", None]),
+        *(
+            (text, None, None)
+            for text in ["", "-", "NaN", "inf", "1e999", "1d", "0x1", "1_0", "١", "\xa01", None]
+        ),
     ]
     texts = spark.createDataFrame([case[:1] for case in cases], "text string")
     assert_same_rows(texts.select("text", integer_text("text"), decimal_text("text")), cases)
@@ -127,15 +139,20 @@ def test_clock_ignores_the_zone_and_floors_before_1970(spark):
 
 
 def test_drift_counts_the_last_value_of_unescaped_top_level_keys(spark):
-    payloads = r'{"a": 1, "a": "1", "A": {"a": 2}}', '{"a": [], "": true}', "{}", "[1]", '{"a": 1'
+    payloads = (
+        r'{"a": 1, "\u0061": "1", "A": {"a": 2}}', '{"a": [], "": true}', "{}", "[1]", '{"a": 1'
+    )
     drift = schema_drift({"feed": frame(spark, "stop_messages", messages(*payloads))})
     found = [("a", "string"), ("A", "object"), ("a", "array"), ("", "boolean")]
-    assert_same_rows(drift.select("key_name", "json_type", "share"), [(*key, 1 / 3) for key in found])
+    assert_same_rows(
+        drift.select("key_name", "json_type", "share"), [(*key, 1 / 3) for key in found]
+    )
 
 
 def test_kafka_records_become_messages(spark):
     records = spark.createDataFrame(
-        [(b"12", b"{}", 1, 7), (None, None, 2, 7)], "key binary, value binary, partition int, offset bigint"
+        [(b"12", b"{}", 1, 7), (None, None, 2, 7)],
+        "key binary, value binary, partition int, offset bigint",
     ).withColumn("timestamp", F.expr("timestamp '2024-03-09 06:00:00'"))
     first, second = from_kafka(records).collect()
     assert first[1:] == (datetime(2024, 3, 9, 6), 12, "{}")

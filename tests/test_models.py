@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import frame, numbered_visits, point, tracks_of
-from tripwake.models import cell_profiles, dwell, forecasts, route_inference, route_shapes, unusual_trips
+from tripwake.models import (
+    cell_profiles,
+    dwell,
+    forecasts,
+    route_inference,
+    route_shapes,
+    unusual_trips,
+)
 from tripwake.operators.tracks import speeds_by_cell
 from tripwake.plans import learning
 from tripwake.plans.learning import FIRST_FORECAST_DAY
@@ -30,27 +37,40 @@ def test_dwell_is_the_least_squares_fit(spark, odd_rows, changes):
     used = [
         [1, row["ons"], row["offs"], row["lift"], row["dwell"]]
         for row in latest_visits(records)
-        if row["dwell"] in range(1, 301) and all(row[name] in range(101) for name in ("ons", "offs", "lift"))
+        if row["dwell"] in range(1, 301)
+        and all(row[name] in range(101) for name in ("ons", "offs", "lift"))
     ]
     terms, seconds = np.array(used, float)[:, :4], np.array(used, float)[:, 4]
     best = terms @ np.linalg.lstsq(terms, seconds)[0]
     fit = dwell.dwell_model(frame(spark, "stop_visits", records)).collect()
-    assert [(row.term, row.n_visits) for row in fit] == [(t, len(used)) for t in ("intercept", "ons", "offs", "lift")]
+    assert [(row.term, row.n_visits) for row in fit] == [
+        (t, len(used)) for t in ("intercept", "ons", "offs", "lift")
+    ]
     assert terms @ [row.coefficient for row in fit] == pytest.approx(best)
     assert fit[0].rmse == pytest.approx(math.sqrt(np.mean((best - seconds) ** 2)))
 
 
 def test_delay_forecast_beats_the_current_delay(spark, sample_dir):
     rows = learning.arrival_delay_forecast(spark, sample_dir).toPandas()
-    error, plain_error = ((rows[name] - rows.actual_delay).abs().mean() for name in ("predicted_delay", "current_delay"))
+    error, plain_error = (
+        (rows[name] - rows.actual_delay).abs().mean()
+        for name in ("predicted_delay", "current_delay")
+    )
     assert len(rows) >= 200 and error <= 0.85 * plain_error
 
 
 @pytest.mark.parametrize("first_day", [ODD_FIRST_DAY, date(2020, 1, 1)])
-def test_delay_forecast_covers_every_visit_with_a_target(spark, odd_rows, odd_dir, tiny_limits, first_day):
+def test_delay_forecast_covers_every_visit_with_a_target(
+    spark, odd_rows, odd_dir, tiny_limits, first_day
+):
     visits = latest_visits(odd_rows["stop_visits"])
     expected = [
-        (a["visit_id"], b["visit_id"], a["arrive_time"] - a["stop_time"], b["arrive_time"] - b["stop_time"])
+        (
+            a["visit_id"],
+            b["visit_id"],
+            a["arrive_time"] - a["stop_time"],
+            b["arrive_time"] - b["stop_time"],
+        )
         for a, b in zip(visits, visits[5:])
         if a["trip_id"] == b["trip_id"] and a["service_date"] >= first_day
         if None not in (a["arrive_time"], b["arrive_time"])
@@ -99,12 +119,19 @@ def test_routes_of_held_out_trips_are_inferred(spark, sample_dir):
 
 def test_direction_is_told_from_the_heading_and_strangers_get_the_common_line(spark):
     def drive(trip_id: int, day: int, eastwards: bool, y: float = 0) -> list[dict]:
-        return [point(trip_id, 86_400 * day + 20 * n, 400 * (n if eastwards else 11 - n), y) for n in range(12)]
+        return [
+            point(trip_id, 86_400 * day + 20 * n, 400 * (n if eastwards else 11 - n), y)
+            for n in range(12)
+        ]
 
     rows = drive(1, 0, True) + drive(2, 0, True) + drive(3, 0, False) + drive(4, 1, False)
     rows += drive(5, 0, False, y=9000) + drive(6, 1, True)[:9]
     labels = {1: "Out", 2: "Out", 3: "Back", 4: "Out", 5: "out"}
-    trip = frame(spark, "trip", [{"trip_id": n, "route_id": 8, "direction": way} for n, way in labels.items()])
+    trip = frame(
+        spark,
+        "trip",
+        [{"trip_id": n, "route_id": 8, "direction": way} for n, way in labels.items()],
+    )
     breadcrumb = frame(spark, "breadcrumb", rows)
     inferred = route_inference.infer_routes(breadcrumb, trip, date(2024, 3, 10))
     assert_same_rows(inferred, [(4, 8, "Out", 8, "Back"), (5, None, None, 8, "Out")])
@@ -144,7 +171,9 @@ def corner_route(trip_id: int, dice: Random) -> list[dict]:
 
 
 def one_line(spark, n_trips: int):
-    return frame(spark, "trip", [{"trip_id": n, "route_id": 1, "direction": "Out"} for n in range(n_trips)])
+    return frame(
+        spark, "trip", [{"trip_id": n, "route_id": 1, "direction": "Out"} for n in range(n_trips)]
+    )
 
 
 def test_the_centre_line_follows_the_street_despite_faults(spark):
@@ -155,9 +184,13 @@ def test_the_centre_line_follows_the_street_despite_faults(spark):
     for row in tracks[2][5:12]:
         row["latitude"] -= 0.003
     breadcrumb = frame(spark, "breadcrumb", [row for track in tracks for row in track])
-    segments = route_shapes.route_shapes(breadcrumb, one_line(spark, 30)).orderBy("segment_no").collect()
+    segments = (
+        route_shapes.route_shapes(breadcrumb, one_line(spark, 30)).orderBy("segment_no").collect()
+    )
 
-    places = [((s.from_longitude + 122.7) * 255_700, (s.from_latitude - 45.5) * 364_800) for s in segments]
+    places = [
+        ((s.from_longitude + 122.7) * 255_700, (s.from_latitude - 45.5) * 364_800) for s in segments
+    ]
     errors = [min(abs(y), abs(x - 6000)) for x, y in places]
     assert np.mean(errors) < 10 and max(errors) < 50
     assert sum(s.length_meters for s in segments) == pytest.approx(12_000 * 0.3048, rel=0.05)
@@ -167,9 +200,15 @@ def test_the_centre_line_follows_the_street_despite_faults(spark):
 
 def test_most_sample_readings_lie_on_their_centre_line(spark, sample_dir):
     breadcrumb, trip = read_tables(spark, sample_dir, "breadcrumb", "trip")
-    routed = breadcrumb.join(trip.where("route_id IS NOT NULL AND direction IN ('Out', 'Back')"), "trip_id")
+    routed = breadcrumb.join(
+        trip.where("route_id IS NOT NULL AND direction IN ('Out', 'Back')"), "trip_id"
+    )
     n_points = sum(map(len, tracks_of(routed.toArrow().to_pylist()).values()))
-    segments = learning.route_shape_inference(spark, sample_dir).toPandas().dropna(subset="mean_offset_meters")
+    segments = (
+        learning.route_shape_inference(spark, sample_dir)
+        .toPandas()
+        .dropna(subset="mean_offset_meters")
+    )
     assert 0.95 * n_points <= segments.n_readings.sum() <= n_points
     assert np.average(segments.mean_offset_meters, weights=segments.n_readings) < 8
 
@@ -179,7 +218,13 @@ def test_planted_incidents_are_found_and_named(spark):
     tracks = [corner_route(trip_id, dice) for trip_id in range(30)]
     calls = [
         [
-            {"trip_id": trip_id, "location_id": n, "stop_time": 90 * n, "arrive_time": time, "leave_time": time + 9}
+            {
+                "trip_id": trip_id,
+                "location_id": n,
+                "stop_time": 90 * n,
+                "arrive_time": time,
+                "leave_time": time + 9,
+            }
             for n, time in enumerate(90 * n + dice.randrange(40) for n in range(10))
         ]
         for trip_id in range(30)
@@ -205,6 +250,8 @@ def test_shapes_and_scores_cope_with_odd_rows(spark, odd_rows, odd_dir, tiny_lim
     segments = learning.route_shape_inference(spark, odd_dir).collect()
     assert segments and all(45.2 <= round(row.from_latitude, 9) <= 45.7 for row in segments)
     scores = learning.unusual_trip_detection(spark, odd_dir).collect()
-    trips = {row["trip_id"] for row in odd_rows["breadcrumb"] + latest_visits(odd_rows["stop_visits"])}
+    trips = {
+        row["trip_id"] for row in odd_rows["breadcrumb"] + latest_visits(odd_rows["stop_visits"])
+    }
     assert sorted(row.trip_id for row in scores) == sorted(trips - {None})
     assert all(math.isfinite(row.score) for row in scores)

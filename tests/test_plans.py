@@ -1,10 +1,12 @@
-"""Every plan that SQL can state gives what its statement gives."""
+"""Every plan that SQL can state gives what its statement gives, and all cope with no rows."""
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.rows import write_tables
 from tripwake.plans.catalog import PLANS
 from tripwake.plans.sql import statement, statement_names
+from tripwake.schemas import TABLES
 
 
 @pytest.mark.parametrize("name", statement_names())
@@ -17,3 +19,9 @@ def test_on_odd_rows_with_heavy_keys_split(spark, odd_dir, tiny_limits, name):
     result = PLANS[name](spark, odd_dir).toArrow()
     assert result.num_rows > 0
     assert_matches_sql(result, statement(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, **dict.fromkeys(TABLES, []))
+    assert PLANS[name](spark, data_dir).collect() == []

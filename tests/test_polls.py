@@ -9,10 +9,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import at, deliver, frame, read_rows, reading, write_tables
 from tripwake.jobs.landing import gather_snapshots
-from tripwake.plans import ingest
+from tripwake.plans import ingest, loads
+from tripwake.plans.sql import statement
 from tripwake.schemas import STOP_FIELDS
 from tripwake.storage.warehouse import Warehouse
 from tripwake.streaming.publishers import publish_readings
@@ -27,11 +28,13 @@ ODD_PAGES = [
     "<h2>no table 1</h2>",
     f"<h2>a 1</h2><p>x</p><br><h2> </h2>{TABLE}{TABLE}<h2>a 3</h2>",
     f"<div><h2>inside 1</h2></div>{TABLE}<h2>outside 2</h2><div>{TABLE}</div></p>{TABLE}",
-    f"<!DOCTYPE html><!-- {TABLE} --><script>'<h2>x</h2>'</script><H2 title='a>b'>a&nbsp;<b>4</b>2</H2 >{TABLE}",
+    f"<!DOCTYPE html><!-- {TABLE} --><script>'<h2>x</h2>'</script>"
+    f"<H2 title='a>b'>a&nbsp;<b>4</b>2</H2 >{TABLE}",
     "<h2>5</h2><table><tr><td>ons</td></tr><tr></tr><tr><td></td><td>surplus</td></tr></table>",
-    '<h2>6</h2><table border="1"><caption>c</caption><thead><tr><th> ons</th><th>offs</th><th>offs</th>'
-    "<th>d&#111;or</th></tr></thead><tbody><tr\nclass=x><td> a <i>b</i>&nbsp;</td><td>first</td>"
-    "<td>&lt;td&gt; &amp;lt; &apos;&#x1F68C;&eacute 1 < 2</td><td>x<!-- </td> -->y</td></tr></tbody></table>",
+    '<h2>6</h2><table border="1"><caption>c</caption><thead><tr><th> ons</th><th>offs</th>'
+    "<th>offs</th><th>d&#111;or</th></tr></thead><tbody><tr\nclass=x>"
+    "<td>\u2003a <i>b</i>&nbsp;</td><td>first</td><td>&lt;td&gt; &amp;lt; "
+    "&apos;&#x1F68C;&eacute 1 < 2</td><td>x<!-- </td> -->y</td></tr></tbody></table>",
     "<h2>7</h2><table><tr><th>ons</th></tr><tr><th>offs</th><td>1</td><td>2</td></tr></table>",
     "<h2>8</h2><table></table>",
 ]
@@ -48,7 +51,12 @@ class Element:
 
     def find(self, *tags: str) -> list[Element]:
         elements = (child for child in self.children if isinstance(child, Element))
-        return [found for child in elements for found in [child, *child.find(*tags)] if found.tag in tags]
+        return [
+            found
+            for child in elements
+            for found in [child, *child.find(*tags)]
+            if found.tag in tags
+        ]
 
 
 class Tree(HTMLParser):
@@ -79,16 +87,30 @@ def stop_fields(names: list[str], cells: list[str]) -> list[str | None]:
     return [record.get(name) for name in STOP_FIELDS]
 
 
-def poll(fetch_id: int, status: int | None = 200, vehicle_id: int = 1, seconds: int = 0, **content) -> dict:
-    return {"fetch_id": fetch_id, "fetched_at": at(seconds), "vehicle_id": vehicle_id, "http_status": status} | content
+def poll(
+    fetch_id: int, status: int | None = 200, vehicle_id: int = 1, seconds: int = 0, **content
+) -> dict:
+    return (
+        {
+            "fetch_id": fetch_id,
+            "fetched_at": at(seconds),
+            "vehicle_id": vehicle_id,
+            "http_status": status,
+        }
+        | content
+    )
 
 
 @pytest.fixture
 def pages(spark, sample_dir, tmp_path) -> tuple[str, list[tuple[dict, Element]]]:
-    rows = read_rows(sample_dir, "stop_pages") + [poll(-n, html=page) for n, page in enumerate(ODD_PAGES)]
+    rows = read_rows(sample_dir, "stop_pages") + [
+        poll(-n, html=page) for n, page in enumerate(ODD_PAGES)
+    ]
     fleet = read_rows(sample_dir, "fleet") + [{"vehicle_id": 1}]
     used = [row for row in rows if row["html"] and row["http_status"] == 200]
-    trees = [(row, Tree(row["html"]).root) for row in used if {"vehicle_id": row["vehicle_id"]} in fleet]
+    trees = [
+        (row, Tree(row["html"]).root) for row in used if {"vehicle_id": row["vehicle_id"]} in fleet
+    ]
     return write_tables(tmp_path / "in", stop_pages=rows, fleet=fleet), trees
 
 
@@ -100,9 +122,19 @@ def test_dump_of_all_tables(spark, pages, tmp_path):
             siblings = [child for child in heading.parent.children if isinstance(child, Element)]
             later = siblings[[id(sibling) for sibling in siblings].index(id(heading)) :]
             table = next((sibling for sibling in later if sibling.tag == "table"), Element(""))
-            grid = [[cell.text().strip() for cell in row.find("th", "td")] for row in table.find("tr")]
+            grid = [
+                [cell.text().strip() for cell in row.find("th", "td")] for row in table.find("tr")
+            ]
             for row_no, cells in enumerate(grid[1:], 1):
-                expected.append((page["fetch_id"], heading_no, row_no, last_word(heading), *stop_fields(grid[0], cells)))
+                expected.append(
+                    (
+                        page["fetch_id"],
+                        heading_no,
+                        row_no,
+                        last_word(heading),
+                        *stop_fields(grid[0], cells),
+                    )
+                )
     ingest.stop_page_dump_job(spark, data_dir, str(tmp_path))
     assert_same_rows(ingest.stop_page_dump_job(spark, data_dir, str(tmp_path)), expected)
     assert list(tmp_path.glob("records/poll_date=2024-03-09/*.json"))
@@ -117,7 +149,9 @@ def test_publishing_of_first_tables(spark, pages, tmp_path):
             names = [cell.text() for cell in table.find("th")]
             for row_no, row in enumerate(table.find("tr")[1:], 1):
                 fields = stop_fields(names, [cell.text() for cell in row.find("td")])
-                expected.append((page["fetch_id"], row_no, *fields, str(page["vehicle_id"]), trip_id))
+                expected.append(
+                    (page["fetch_id"], row_no, *fields, str(page["vehicle_id"]), trip_id)
+                )
     ingest.stop_page_publish_job(spark, data_dir, str(tmp_path))
     assert_same_rows(ingest.stop_page_publish_job(spark, data_dir, str(tmp_path)), expected)
     failed = spark.read.parquet(f"{tmp_path}/failed_polls").where("vehicle_id = 1")
@@ -126,7 +160,11 @@ def test_publishing_of_first_tables(spark, pages, tmp_path):
 
 def test_published_elements_keep_their_value(spark, sample_dir, tmp_path):
     # Bodies made up to try the corners of JSON.
-    odd = r'[ {"ACT_TIME": 1.0, "a": null,' + "\r\n" + r' "b": [{"c": "]\"}, \ud800"}], "a": 1e999}, "{}", -0, null, []]'
+    odd = (
+        r'[ {"ACT_TIME": 1.0, "a": null,'
+        + "\r\n"
+        + r' "b": [{"c": "]\"}, \ud800"}], "a": 1e999}, "{}", -0, null, []]'
+    )
     deep = json.dumps([json.loads("[" * 40 + '"é"' + "]" * 40), {"ACT_TIME": 5}])
     rows = read_rows(sample_dir, "breadcrumb_responses") + [
         poll(-1, body=odd),
@@ -141,17 +179,31 @@ def test_published_elements_keep_their_value(spark, sample_dir, tmp_path):
             elements = json.loads(row["body"] or "")
         except ValueError:
             continue
-        if {"vehicle_id": row["vehicle_id"]} in fleet and row["http_status"] < 300 and isinstance(elements, list):
+        if (
+            {"vehicle_id": row["vehicle_id"]} in fleet
+            and row["http_status"] < 300
+            and isinstance(elements, list)
+        ):
             for record_no, value in enumerate(elements, 1):
                 figures = [None] * 3
                 if isinstance(value, dict):
                     time = value.get("ACT_TIME")
-                    figures = len(value), list(value.values()).count(None), time if type(time) is int else None
-                expected.append((row["fetch_id"], record_no, row["vehicle_id"], ascii(value), *figures))
-
-    published = ingest.breadcrumb_publish_job(spark, write_tables(tmp_path, breadcrumb_responses=rows, fleet=fleet)).collect()
+                    figures = (
+                        len(value),
+                        list(value.values()).count(None),
+                        time if type(time) is int else None,
+                    )
+                expected.append(
+                    (row["fetch_id"], record_no, row["vehicle_id"], ascii(value), *figures)
+                )
+
+    published = ingest.breadcrumb_publish_job(
+        spark, write_tables(tmp_path, breadcrumb_responses=rows, fleet=fleet)
+    ).collect()
     assert not any("\n" in row.payload or "\r" in row.payload for row in published)
-    assert_same_rows([(*row[:3], ascii(json.loads(row.payload)), *row[4:]) for row in published], expected)
+    assert_same_rows(
+        [(*row[:3], ascii(json.loads(row.payload)), *row[4:]) for row in published], expected
+    )
 
 
 def test_a_subscriber_gets_each_published_reading_once(spark, tmp_path):
@@ -163,13 +215,30 @@ def test_a_subscriber_gets_each_published_reading_once(spark, tmp_path):
     ]
     reports = []
     for polls in deliveries:
-        landed = Subscription(spark, deliver(tmp_path, "breadcrumb_responses", polls), f"{tmp_path}/publisher")
+        landed = Subscription(
+            spark, deliver(tmp_path, "breadcrumb_responses", polls), f"{tmp_path}/publisher"
+        )
         reports.append(publish_readings(landed, fleet, f"{tmp_path}/topic", f"{tmp_path}/failed"))
-        totals = ReadingLoader(Subscription(spark, f"{tmp_path}/topic", f"{tmp_path}/loader"), warehouse).run()
+        totals = ReadingLoader(
+            Subscription(spark, f"{tmp_path}/topic", f"{tmp_path}/loader"), warehouse
+        ).run()
     assert reports == [{"published": 2, "failed_polls": 1}, {"published": 1, "failed_polls": 0}]
     assert totals["received"] == totals["accepted"] == warehouse.breadcrumb.read().count() == 3
 
 
+def test_the_run_from_polls_loads_exactly_what_it_published(spark, sample_dir, tmp_path):
+    result = loads.polls_to_warehouse_job(spark, sample_dir, f"{tmp_path}/out")
+    for topic, landed in {
+        "breadcrumb_messages": "breadcrumb_responses",
+        "stop_messages": "stop_pages",
+    }.items():
+        (tmp_path / f"{topic}.parquet").symlink_to(tmp_path / "out" / landed / "topic")
+    for name in ("trip", "breadcrumb", "stopevent"):
+        (tmp_path / f"{name}.parquet").symlink_to(Path(sample_dir, f"{name}.parquet").resolve())
+    assert result.count() > len(read_rows(sample_dir, "trip"))
+    assert_matches_sql(result, statement("feeds_to_warehouse_job"), str(tmp_path))
+
+
 def test_snapshots_hold_the_last_json_answer_and_a_rerun_replaces_its_date(spark, tmp_path):
     fleet = frame(spark, "fleet", [{"vehicle_id": vehicle} for vehicle in (1, 2, 500)])
 
@@ -191,6 +260,9 @@ def test_snapshots_hold_the_last_json_answer_and_a_rerun_replaces_its_date(spark
     )
     assert written == {"2024-03-09": 3, "2024-03-10": 1}
     assert stored("2024-03-09") == {"1": [2], "2": {"detail": "none"}, "500": None}
-    assert spark.read.parquet(f"{tmp_path}/failed").select("fetch_id", "reason").collect() == [(3, "not_json")]
+    assert (
+        spark.read.parquet(f"{tmp_path}/failed").select("fetch_id", "reason").collect()
+        == [(3, "not_json")]
+    )
     gather(poll(7, body="[7]"))
     assert (stored("2024-03-09"), stored("2024-03-10")) == ({"1": [7]}, {"1": [6]})

@@ -45,9 +45,13 @@ def test_reading_rules(spark, tmp_path):
 
 
 def test_area_and_date_can_be_given(spark):
-    rows = messages(reading(GPS_LATITUDE=1), reading(GPS_LATITUDE=1, METERS=1, OPD_DATE="09MAR2024:00:00:00"))
+    rows = messages(
+        reading(GPS_LATITUDE=1), reading(GPS_LATITUDE=1, METERS=1, OPD_DATE="09MAR2024:00:00:00")
+    )
     rules = replace(reading_rules.STANDARD, area=Area(0, 2, -180, 180))
-    firsts = reading_rules.first_copies(reading_rules.screen(frame(spark, "breadcrumb_messages", rows), rules))
+    firsts = reading_rules.first_copies(
+        reading_rules.screen(frame(spark, "breadcrumb_messages", rows), rules)
+    )
     assert reasons(reading_rules.judge(firsts, rules, "09MAR2024:00:00:00")) == ["other_date", "ok"]
 
 
@@ -68,7 +72,9 @@ def test_stop_rules(spark):
         ("ok", (500, stop_event(service_key="U"))),
     ]
     expected, payloads = zip(*cases)
-    assert reasons(stop_verdicts(frame(spark, "stop_messages", messages(*payloads)))) == list(expected)
+    assert reasons(stop_verdicts(frame(spark, "stop_messages", messages(*payloads)))) == list(
+        expected
+    )
 
 
 def test_service_code_can_be_given(spark):

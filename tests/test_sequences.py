@@ -21,7 +21,11 @@ def skewed_rows(count: int) -> list[tuple]:
     """Key 0 and the null key are heavy, and values are missing in long stretches."""
     dice = Random(3)
     return [
-        (dice.choice([0, 0, None, 1 + t % 40]), t, dice.randrange(-9, 9) if t % 150 < 60 and t % 3 else None)
+        (
+            dice.choice([0, 0, None, 1 + t % 40]),
+            t,
+            dice.randrange(-9, 9) if t % 150 < 60 and t % 3 else None,
+        )
         for t in range(count)
     ]
 
@@ -76,7 +80,10 @@ def test_scans_per_key(spark, set_limit, slice_rows):
     assert ordered.sliced == (slice_rows < 400)
     groups = groupby(sorted(rows, key=lambda row: str(row[0])), key=lambda row: row[0])
     expected = [row for _, group in groups for row in scanned_by_hand(list(group))]
-    assert ordered.scan(**all_scans()).rows.orderBy("t").collect() == sorted(expected, key=lambda row: row[1])
+    assert (
+        ordered.scan(**all_scans()).rows.orderBy("t").collect()
+        == sorted(expected, key=lambda row: row[1])
+    )
 
 
 @pytest.mark.parametrize("count", [0, 1, 300])
@@ -103,7 +110,9 @@ def test_a_flood_of_copies_is_merged_before_the_shuffle(spark):
 
 
 def test_looking_ahead_in_a_group_that_spills(spark):
-    rows = spark.range(20_000).selectExpr("0 AS k", "id AS t", "if(id % 5000 = 4999, id, NULL) AS v")
+    rows = spark.range(20_000).selectExpr(
+        "0 AS k", "id AS t", "if(id % 5000 = 4999, id, NULL) AS v"
+    )
     filled = Sequences.of(rows, ["k"], ["t"]).scan(v=seq.next_known("v")).rows
     assert filled.where("v IS DISTINCT FROM t div 5000 * 5000 + 4999").isEmpty()
 
@@ -113,7 +122,9 @@ def test_quantiles_are_exact(spark, set_limit, slice_rows):
     set_limit(SLICE_ROWS, slice_rows)
     rows = skewed_rows(400)
     ranked = ranked_values(spark.createDataFrame(rows, SCHEMA), ["k"], "v")
-    result = ranked.groupBy("k").agg(mean("v"), median("v"), percentile("v", 0.85), nearest_rank("v", 90))
+    result = ranked.groupBy("k").agg(
+        mean("v"), median("v"), percentile("v", 0.85), nearest_rank("v", 90)
+    )
     expected = []
     for key in {k for k, _, _ in rows}:
         values = sorted(v for k, _, v in rows if k == key and v is not None)
@@ -121,7 +132,9 @@ def test_quantiles_are_exact(spark, set_limit, slice_rows):
             expected.append((key, None, None, None, None))
             continue
         middle, high = np.quantile(values, [0.5, 0.85]).tolist()
-        expected.append((key, sum(values) / len(values), middle, high, values[-(-9 * len(values) // 10) - 1]))
+        expected.append(
+            (key, sum(values) / len(values), middle, high, values[-(-9 * len(values) // 10) - 1])
+        )
     assert_same_rows(result, expected)
 
 

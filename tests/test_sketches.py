@@ -37,7 +37,10 @@ def test_speed_quantiles(spark, many_readings):
     for route_id, pct, n_readings, speed in estimates:
         speeds = table.speed if route_id is None else table.speed[table.route_id == route_id]
         assert n_readings == len(speeds)
-        assert (speeds < speed).mean() <= (pct + 1) / 100 and (speeds <= speed).mean() >= (pct - 1) / 100
+        assert (
+            (speeds < speed).mean() <= (pct + 1) / 100
+            and (speeds <= speed).mean() >= (pct - 1) / 100
+        )
 
 
 def test_distinct_trips_are_close_and_deaf_to_repeats(many_readings):
@@ -50,7 +53,9 @@ def test_distinct_trips_are_close_and_deaf_to_repeats(many_readings):
         for day in (row["tstamp"].date(), None):
             exact[*cell_of(row, 10), day].add(row["trip_id"])
     found = estimates(many_readings)
-    assert found == pytest.approx({key: len(trips) for key, trips in exact.items()}, rel=0.05, abs=2)
+    assert found == pytest.approx(
+        {key: len(trips) for key, trips in exact.items()}, rel=0.05, abs=2
+    )
     assert estimates(many_readings.union(many_readings).repartition(3)) == found
 
 
@@ -79,7 +84,9 @@ def test_the_sample_keeps_ten_distinct_rows_per_cell(spark, odd_rows, odd_dir):
         if row["speed"] is not None and math.isfinite(row["speed"]):
             cells[cell_of(row, 500)].add((row["trip_id"], *list(row.values())[:4]))
     sample = maps.map_point_sample(spark, odd_dir).collect()
-    assert Counter(row[5:7] for row in set(sample)) == {cell: min(len(rows), 10) for cell, rows in cells.items()}
+    assert Counter(row[5:7] for row in set(sample)) == {
+        cell: min(len(rows), 10) for cell, rows in cells.items()
+    }
     assert all(row[:5] in cells[row[5:7]] for row in sample)
     assert sum(row.weight for row in sample) == pytest.approx(sum(map(len, cells.values())))
 
@@ -94,4 +101,6 @@ def test_the_sample_is_even_and_repeatable(spark):
     )
     drawn = sorted(row.trip_id for row in sketches.point_sample(rows).collect())
     assert abs(np.mean(drawn) / 50_000 - 0.5) < 1 / math.sqrt(len(drawn))
-    assert sorted(row.trip_id for row in sketches.point_sample(rows.repartition(5)).collect()) == drawn
+    assert sorted(
+        row.trip_id for row in sketches.point_sample(rows.repartition(5)).collect()
+    ) == drawn

@@ -26,7 +26,9 @@ def test_appends_upserts_and_deletes(spark, tmp_path):
     assert table.read().collect() == []
     table.append(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], SCHEMA))
     earlier = table.read()
-    table.upsert(spark.createDataFrame([(1, "e", None), (2, None, True)], f"{SCHEMA}, deleted boolean"))
+    table.upsert(
+        spark.createDataFrame([(1, "e", None), (2, None, True)], f"{SCHEMA}, deleted boolean")
+    )
     table.append(spark.createDataFrame([(1, "f")], SCHEMA))
     assert_same_rows(table.read(), [(1, "e"), (1, "f"), (None, "d")])
     assert earlier.count() == 4
@@ -45,7 +47,9 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(spark.createDataFrame([(1, "a")], SCHEMA))
     with pytest.raises(Exception, match="made up"):
-        table.replace(table.read().selectExpr("k", "raise_error('failure made up for the test') AS v"))
+        table.replace(
+            table.read().selectExpr("k", "raise_error('failure made up for the test') AS v")
+        )
     assert table.read().collect() == [(1, "a")]
 
 
@@ -81,18 +85,42 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_the_archive_keeps_any_text_and_number(spark, tmp_path):
     # Texts made up to upset a CSV reader.
-    texts = [None, " ", " a ", "a,b", '"', '""', '"a"', "\\", '\\"', "a\nb", "a\rb", "\r\n", "\n\n", "#", "null", "é\t", "\0"]
+    texts = [
+        None,
+        " ",
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        '"a"',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\rb",
+        "\r\n",
+        "\n\n",
+        "#",
+        "null",
+        "é\t",
+        "\0",
+    ]
     numbers = [None, 5e-324, 0.1 + 0.2, 1.7976931348623157e308, float("-inf")]
     rows = [{"seq": 1, "opd_date": text, "meters": number} for text in texts for number in numbers]
     archive_readings(frame(spark, "staged_readings", rows), str(tmp_path))
     restored = restore_readings(spark, str(tmp_path)).select("opd_date", "meters").collect()
-    assert sorted(map(tuple, restored), key=repr) == sorted(((r["opd_date"], r["meters"]) for r in rows), key=repr)
+    assert sorted(map(tuple, restored), key=repr) == sorted(
+        ((r["opd_date"], r["meters"]) for r in rows), key=repr
+    )
 
 
-@pytest.mark.parametrize("name", ["warehouse_setup_job", "whole_trip_rebuild", "staging_archive_restore"])
+@pytest.mark.parametrize(
+    "name", ["warehouse_setup_job", "whole_trip_rebuild", "staging_archive_restore"]
+)
 def test_running_twice_gives_the_same(spark, odd_dir, tmp_path, name):
     getattr(upkeep, name)(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(getattr(upkeep, name)(spark, odd_dir, str(tmp_path)), statement(name), odd_dir)
+    assert_matches_sql(
+        getattr(upkeep, name)(spark, odd_dir, str(tmp_path)), statement(name), odd_dir
+    )
 
 
 def test_registering_trips_again_inserts_none(spark, odd_dir, tmp_path):
@@ -104,14 +132,18 @@ def test_registering_trips_again_inserts_none(spark, odd_dir, tmp_path):
 def test_compacting_again_finds_nothing(spark, odd_dir, tmp_path):
     first = upkeep.breadcrumb_compaction(spark, odd_dir, str(tmp_path)).collect()
     second = upkeep.breadcrumb_compaction(spark, odd_dir, str(tmp_path))
-    assert_same_rows(second, [(row[0], row.rows_after, 0, row.rows_after, row.n_trips) for row in first])
+    assert_same_rows(
+        second, [(row[0], row.rows_after, 0, row.rows_after, row.n_trips) for row in first]
+    )
     assert list(tmp_path.glob("warehouse/breadcrumb/data/*/reading_date=2024-03-10"))
 
 
 def test_set_up_enforces_the_trip_key_and_export_sends_trips_first(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
     ids = [{"trip_id": trip_id} for trip_id in (1, 2, 2, None)]
-    outcomes = maintenance.set_up(warehouse, *(frame(spark, name, ids) for name in warehouse.tables()))
+    outcomes = maintenance.set_up(
+        warehouse, *(frame(spark, name, ids) for name in warehouse.tables())
+    )
     assert_same_rows(
         outcomes,
         [
@@ -123,6 +155,8 @@ def test_set_up_enforces_the_trip_key_and_export_sends_trips_first(spark, tmp_pa
         ],
     )
     sent = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, name, mode, properties: sent.append((name, mode)))
+    monkeypatch.setattr(
+        DataFrameWriter, "jdbc", lambda _, url, name, mode, properties: sent.append((name, mode))
+    )
     maintenance.export_tables(warehouse, "jdbc:made-up", {})
     assert sent == [("trip", "append"), ("breadcrumb", "append"), ("stopevent", "append")]

@@ -49,7 +49,9 @@ def fail_once_after(monkeypatch, owner: type, method: str) -> None:
 @pytest.mark.parametrize("name", TOPICS)
 def test_cutting_and_restarting_changes_nothing(spark, odd_rows, odd_dir, tmp_path, name):
     job, topic = getattr(loads, name), TOPICS[name]
-    data_dir = write_tables(tmp_path, **{table: odd_rows[table] for table in ("trip", "breadcrumb", "stopevent")})
+    data_dir = write_tables(
+        tmp_path, **{table: odd_rows[table] for table in ("trip", "breadcrumb", "stopevent")}
+    )
     *early, last = cut(odd_rows[topic], 3)
     for piece in (early[0][:1], [], early[0][1:], early[1]):
         deliver(tmp_path, topic, piece)
@@ -74,8 +76,12 @@ def test_the_daily_run_survives_a_failure_at_every_stage(spark, odd_dir, tmp_pat
     rejected = [tuple(row.values()) for row in verdicts if row["reason"] != "ok"]
     quarantine = spark.read.parquet(f"{tmp_path}/warehouse/quarantine/readings")
     assert_same_rows(quarantine.select("message_id", "flush_no", "reason"), rejected)
-    assert restore_readings(spark, f"{tmp_path}/archive/readings").count() == len(verdicts) - len(rejected)
-    with gzip.open(next(tmp_path.glob("archive/readings/archive_date=2024-03-10/*/*.csv.gz")), "rt") as file:
+    assert restore_readings(spark, f"{tmp_path}/archive/readings").count() == len(verdicts) - len(
+        rejected
+    )
+    with gzip.open(
+        next(tmp_path.glob("archive/readings/archive_date=2024-03-10/*/*.csv.gz")), "rt"
+    ) as file:
         assert file.readline() == ",".join(READING_FIELDS) + "\n"
 
     n_events = run_sql(statement("stop_event_load_job"), odd_dir).num_rows
@@ -100,7 +106,9 @@ def test_no_reading_is_visible_before_its_trip(spark, tmp_path, monkeypatch):
 def test_a_message_of_a_flush_that_is_already_loaded_is_not_lost(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     for number, seconds in enumerate([0, 5000, 1]):
-        topic = deliver(tmp_path, "stop_messages", messages((seconds, stop_event()), first_id=number))
+        topic = deliver(
+            tmp_path, "stop_messages", messages((seconds, stop_event()), first_id=number)
+        )
     subscription = Subscription(spark, topic, f"{tmp_path}/state", Pace(files_per_batch=1))
     StopEventLoader(subscription, warehouse, f"{tmp_path}/archive", f"{tmp_path}/journal").run()
     assert warehouse.stopevent.read().collect() == [(3, 20, "Out", "Weekday", 1)] * 3
@@ -111,7 +119,9 @@ def test_a_flush_without_accepted_events_writes_nothing(spark, tmp_path):
     topic = deliver(tmp_path, "stop_messages", messages(stop_event(direction="2")))
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     subscription = Subscription(spark, topic, f"{tmp_path}/state")
-    totals = StopEventLoader(subscription, warehouse, f"{tmp_path}/archive", f"{tmp_path}/journal").run()
+    totals = StopEventLoader(
+        subscription, warehouse, f"{tmp_path}/archive", f"{tmp_path}/journal"
+    ).run()
     assert totals == {"received": 1, "accepted": 0}
     assert not warehouse.stopevent.exists() and not Path(tmp_path, "archive").exists()
 
@@ -119,12 +129,16 @@ def test_a_flush_without_accepted_events_writes_nothing(spark, tmp_path):
 def test_the_journal_continues_where_the_drain_ended(spark, tmp_path):
     topic = deliver(tmp_path, "breadcrumb_messages", messages("discard me", (5, "discard me")))
     subscription = Subscription(spark, topic, f"{tmp_path}/out/state")
-    assert receivers.drain(subscription, f"{tmp_path}/out/drained").collect() == [(3, 2, at(0), at(5))]
-    deliver(tmp_path, "breadcrumb_messages", messages(" é\r\n  ", "", "", first_id=3))
-    assert receivers.journal(subscription, f"{tmp_path}/out/journal") == 3
+    assert receivers.drain(subscription, f"{tmp_path}/out/drained").collect() == [
+        (3, 2, at(0), at(5))
+    ]
+    deliver(tmp_path, "breadcrumb_messages", messages("\ufeffa", " é\r\n  ", "", "", first_id=3))
+    assert receivers.journal(subscription, f"{tmp_path}/out/journal") == 4
     lines = read_journal(spark, f"{tmp_path}/out/journal").select("line_text")
-    assert_same_rows(lines, [(" é    ",), ("",), ("",)])
-    assert not any(b"discard me" in path.read_bytes() for path in tmp_path.glob("out/**/*") if path.is_file())
+    assert_same_rows(lines, [("\ufeffa",), (" é    ",), ("",), ("",)])
+    assert not any(
+        b"discard me" in path.read_bytes() for path in tmp_path.glob("out/**/*") if path.is_file()
+    )
 
 
 def test_a_consumer_runs_until_it_is_stopped(spark, tmp_path):
@@ -136,7 +150,9 @@ def test_a_consumer_runs_until_it_is_stopped(spark, tmp_path):
 
     topic = deliver(tmp_path, "breadcrumb_messages", messages("first"))
     subscription = Subscription(spark, topic, f"{tmp_path}/state", Pace(every="200 milliseconds"))
-    consumer = threading.Thread(target=receivers.journal, args=(subscription, f"{tmp_path}/journal"))
+    consumer = threading.Thread(
+        target=receivers.journal, args=(subscription, f"{tmp_path}/journal")
+    )
     consumer.start()
     try:
         wait_for_lines(1)

@@ -41,6 +41,8 @@ def rebuilt_by_pandas(rows: list[dict]) -> list[tuple]:
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(readings=st.lists(READING, min_size=12, max_size=40))
 def test_rebuild(spark, readings):
-    rows = [row | {"seq": seq, "opd_date": "10MAR2024:00:00:00"} for seq, row in enumerate(readings)]
+    rows = [
+        row | {"seq": seq, "opd_date": "10MAR2024:00:00:00"} for seq, row in enumerate(readings)
+    ]
     result = rebuild(frame(spark, "staged_readings", rows), within=[], arrival=["seq"])
     assert_same_rows(result, rebuilt_by_pandas(rows))

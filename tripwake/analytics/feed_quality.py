@@ -63,14 +63,19 @@ def schema_drift(feeds: dict[str, DataFrame]) -> DataFrame:
         .select(*_FEED_DAY, F.posexplode_outer("members").alias("place", "key_name", "value"))
         .withColumn("kind", F.schema_of_variant("value"))
         .groupBy(*_FEED_DAY, "key_name", strict_json.type_name(F.col("kind")).alias("json_type"))
-        .agg(F.count("*").alias("n_messages"), F.count_if(F.expr("nvl(place, 0) = 0")).alias("n_first")),
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(F.expr("nvl(place, 0) = 0")).alias("n_first"),
+        ),
         "keys",
     )
     totals = counts.groupBy(_FEED_DAY).agg(F.sum("n_first").alias("n_objects"))
     return (
         counts.where("key_name IS NOT NULL")
         .join(totals, _FEED_DAY)
-        .selectExpr(*_FEED_DAY, "key_name", "json_type", "n_messages", "n_messages / n_objects AS share")
+        .selectExpr(
+            *_FEED_DAY, "key_name", "json_type", "n_messages", "n_messages / n_objects AS share"
+        )
     )
 
 

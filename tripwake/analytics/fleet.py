@@ -30,7 +30,12 @@ def longest_trips(breadcrumb: DataFrame, trip: DataFrame, top: int = 3) -> DataF
         .where(F.col("trip_rank") <= top)
         .join(usual, line)
         .select(
-            *line, F.col("trip_rank").cast("bigint"), "trip_id", "started_at", "duration_seconds", "median_seconds"
+            *line,
+            F.col("trip_rank").cast("bigint"),
+            "trip_id",
+            "started_at",
+            "duration_seconds",
+            "median_seconds",
         )
     )
 
@@ -42,7 +47,11 @@ def daily_usage(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
     """
     day = ["vehicle_id", "usage_date"]
     vehicles = trip.where("vehicle_id IS NOT NULL").select("trip_id", "vehicle_id")
-    spans = trip_spans(breadcrumb).join(vehicles, "trip_id").withColumn("usage_date", date_of("started_at"))
+    spans = (
+        trip_spans(breadcrumb)
+        .join(vehicles, "trip_id")
+        .withColumn("usage_date", date_of("started_at"))
+    )
     busy = F.expr("sum(greatest(ended_at, busy_until) - greatest(started_at, busy_until))")
     return (
         Sequences.of(materialize(spans, "spans"), day, ["started_at", "trip_id"])

@@ -49,7 +49,9 @@ def reconcile(trip: DataFrame, stopevent: DataFrame) -> DataFrame:
     combinations of route, service key and direction among them.
     """
     attributes = F.struct("route_id", "service_key", "direction")
-    stored = trip.select("trip_id", F.col("vehicle_id").alias("trip_vehicle"), attributes.alias("stored"))
+    stored = trip.select(
+        "trip_id", F.col("vehicle_id").alias("trip_vehicle"), attributes.alias("stored")
+    )
     matched = F.col("vehicle_id") == F.col("trip_vehicle")
     trips = (
         event_variants(stopevent.where("trip_id IS NOT NULL"))
@@ -71,7 +73,9 @@ def reconcile(trip: DataFrame, stopevent: DataFrame) -> DataFrame:
         "conflicting": F.col("n_variants") > 1,
         "trip_differs": F.col("n_agreeing") == 0,
     }
-    return trips.withColumn("status", first_match(statuses, "consistent")).drop("n_known", "n_agreeing")
+    return trips.withColumn("status", first_match(statuses, "consistent")).drop(
+        "n_known", "n_agreeing"
+    )
 
 
 def trip_states(trip: DataFrame, breadcrumb: DataFrame, stopevent: DataFrame) -> DataFrame:

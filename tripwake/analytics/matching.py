@@ -23,18 +23,30 @@ def stop_places(stop_visits: DataFrame) -> DataFrame:
     coordinates = stop_visits.where(
         F.col("location_id").isNotNull() & is_finite("x_coordinate") & is_finite("y_coordinate")
     ).selectExpr("location_id", "stack(2, 'x', x_coordinate, 'y', y_coordinate) AS (axis, feet)")
-    medians = (median(F.expr(f"if(axis = '{axis}', feet, NULL)")).alias(f"stop_{axis}") for axis in "xy")
-    return ranked_values(coordinates, ["location_id", "axis"], "feet").groupBy("location_id").agg(*medians)
+    medians = (
+        median(F.expr(f"if(axis = '{axis}', feet, NULL)")).alias(f"stop_{axis}") for axis in "xy"
+    )
+    return (
+        ranked_values(coordinates, ["location_id", "axis"], "feet")
+        .groupBy("location_id")
+        .agg(*medians)
+    )
 
 
-def nearest_stops(breadcrumb: DataFrame, stop_visits: DataFrame, within_feet: float = 150) -> DataFrame:
+def nearest_stops(
+    breadcrumb: DataFrame, stop_visits: DataFrame, within_feet: float = 150
+) -> DataFrame:
     """Each distinct halted reading with the nearest stop in reach, the lowest id on ties.
 
     Stops are copied to the nine grid squares around them, so a halt meets only those nearby.
     """
     side = within_feet * 1.001
     square = ["square_x", "square_y"]
-    stops = stop_places(stop_visits).groupBy("stop_x", "stop_y").agg(F.min("location_id").alias("location_id"))
+    stops = (
+        stop_places(stop_visits)
+        .groupBy("stop_x", "stop_y")
+        .agg(F.min("location_id").alias("location_id"))
+    )
     for axis in "xy":
         stops = stops.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).withColumn(
             f"square_{axis}", F.rint(F.col(f"stop_{axis}") / side) + F.col("shift")
@@ -42,7 +54,9 @@ def nearest_stops(breadcrumb: DataFrame, stop_visits: DataFrame, within_feet: fl
     place = plane_feet()
     x, y = place["x"] + CENTRE_X_FEET, place["y"] + CENTRE_Y_FEET
     distance = F.hypot(x - F.col("stop_x"), y - F.col("stop_y"))
-    candidate = F.when(distance <= within_feet, F.struct(distance.alias("distance_feet"), "location_id"))
+    candidate = F.when(
+        distance <= within_feet, F.struct(distance.alias("distance_feet"), "location_id")
+    )
     return (
         located_rows(breadcrumb)
         .where(is_halted())
@@ -54,7 +68,9 @@ def nearest_stops(breadcrumb: DataFrame, stop_visits: DataFrame, within_feet: fl
     )
 
 
-def nearest_readings(stop_visits: DataFrame, breadcrumb: DataFrame, within_seconds: float = 60) -> DataFrame:
+def nearest_readings(
+    stop_visits: DataFrame, breadcrumb: DataFrame, within_seconds: float = 60
+) -> DataFrame:
     """Each arrival with its trip's reading that is nearest in time, the earlier one on ties.
 
     Arrivals and readings are sorted into one timeline per trip, where the only candidates are
@@ -63,7 +79,12 @@ def nearest_readings(stop_visits: DataFrame, breadcrumb: DataFrame, within_secon
     arrivals = (
         visits(stop_visits, "service_date", "arrive_time")
         .where("arrive_time IS NOT NULL")
-        .select("trip_id", add_seconds("service_date", "arrive_time").alias("moment"), "visit_id", "location_id")
+        .select(
+            "trip_id",
+            add_seconds("service_date", "arrive_time").alias("moment"),
+            "visit_id",
+            "location_id",
+        )
     )
     readings = located_rows(breadcrumb).select("trip_id", F.col("tstamp").alias("moment"), *POINT)
     timeline = Sequences.of_distinct(
@@ -75,13 +96,21 @@ def nearest_readings(stop_visits: DataFrame, breadcrumb: DataFrame, within_secon
 
     def candidate(side: str):
         apart = F.abs(seconds_between("moment", f"{side}.tstamp"))
-        return F.when(apart <= within_seconds, F.struct(apart.alias("apart"), F.col(side).alias("point")))
+        return F.when(
+            apart <= within_seconds, F.struct(apart.alias("apart"), F.col(side).alias("point"))
+        )
 
     return (
         timeline.scan(before=last_known("reading"), after=next_known("reading"))
         .rows.where("visit_id IS NOT NULL")
         .withColumn("nearest", F.least(candidate("before"), candidate("after")))
-        .select("visit_id", "trip_id", "location_id", F.col("moment").alias("arrived_at"), "nearest.point.*")
+        .select(
+            "visit_id",
+            "trip_id",
+            "location_id",
+            F.col("moment").alias("arrived_at"),
+            "nearest.point.*",
+        )
     )
 
 

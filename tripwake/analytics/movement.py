@@ -85,7 +85,9 @@ def simplified_tracks(breadcrumb: DataFrame, tolerance_feet: float = 80) -> Data
     return kept.select("trip_id", "point_no", *POINT)
 
 
-def playback_positions(breadcrumb: DataFrame, tick_seconds: int = 60, max_gap_seconds: int = 120) -> DataFrame:
+def playback_positions(
+    breadcrumb: DataFrame, tick_seconds: int = 60, max_gap_seconds: int = 120
+) -> DataFrame:
     """Where each trip was at every tick of the clock; longer gaps in its track are left empty."""
     points = Sequences.of_distinct(
         located_rows(breadcrumb), ["trip_id"], ["tstamp"], here=F.min(F.struct(*POINT))
@@ -104,7 +106,9 @@ def playback_positions(breadcrumb: DataFrame, tick_seconds: int = 60, max_gap_se
         .withColumn("tick", add_seconds("tick", "offset"))
         .where("tick = here.tstamp OR tick > here.tstamp AND tick < there.tstamp")
         .withColumns(between_fixes("here", "there", "tick"))
-        .selectExpr("trip_id", "tick", "latitude", "longitude", "tick > here.tstamp AS interpolated")
+        .selectExpr(
+            "trip_id", "tick", "latitude", "longitude", "tick > here.tstamp AS interpolated"
+        )
     )
 
 
@@ -136,20 +140,26 @@ def geofence_passes(
     )
 
 
-def standstills(breadcrumb: DataFrame, min_seconds: float = 30, max_gap_seconds: float = 60) -> DataFrame:
+def standstills(
+    breadcrumb: DataFrame, min_seconds: float = 30, max_gap_seconds: float = 60
+) -> DataFrame:
     """The episodes in which a trip stood still for at least `min_seconds`, with their mean place.
 
     An instant is halted only if all its rows are. Movement ends an episode, and so does silence
     for more than `max_gap_seconds`.
     """
-    in_area = {axis: F.when(SERVICE_AREA.holds(), F.col(axis)) for axis in ("latitude", "longitude")}
+    in_area = {
+        axis: F.when(SERVICE_AREA.holds(), F.col(axis)) for axis in ("latitude", "longitude")
+    }
     rows = timed_rows(breadcrumb).withColumns({**in_area, "halted": is_true(is_halted())})
     # Moving rows sort first within an instant, so its halted rows can see that it moved.
     points = Sequences.of_distinct(rows, ["trip_id"], ["tstamp", "halted", "latitude", "longitude"])
     silence = seconds_between("before.tstamp", "tstamp")
     ends_episode = ~F.col("halted") | is_true(silence > max_gap_seconds)
     return (
-        points.scan(before=previous("tstamp"), moved_at=running("max", F.expr("if(halted, NULL, tstamp)")))
+        points.scan(
+            before=previous("tstamp"), moved_at=running("max", F.expr("if(halted, NULL, tstamp)"))
+        )
         .scan(episode_no=running("sum", ends_episode.cast("int")))
         .rows.where("moved_at IS NULL OR moved_at < tstamp")
         .groupBy("trip_id", "episode_no")

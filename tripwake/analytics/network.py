@@ -23,7 +23,11 @@ def stop_patterns(stop_visits: DataFrame) -> DataFrame:
         visits(stop_visits, *line)
         .groupBy("trip_id")
         .agg(calls)
-        .selectExpr("trip_id", *(f"calls[0].{name} AS {name}" for name in line), "calls.location_id AS stops")
+        .selectExpr(
+            "trip_id",
+            *(f"calls[0].{name} AS {name}" for name in line),
+            "calls.location_id AS stops",
+        )
         .where("route_number IS NOT NULL AND direction IN (0, 1)")
         .groupBy(*line, "stops")
         .agg(F.count("*").alias("n_trips"), F.min("trip_id").alias("first_trip"))
@@ -49,7 +53,9 @@ def stop_patterns(stop_visits: DataFrame) -> DataFrame:
 def _visits_with_previous(stop_visits: DataFrame, *columns: str) -> DataFrame:
     ordered = trip_visits(stop_visits, "route_number", *columns)
     with_previous = ordered.scan(before=previous("location_id", *columns)).rows
-    return materialize(with_previous.select("location_id", "route_number", *columns, "before"), "visits")
+    return materialize(
+        with_previous.select("location_id", "route_number", *columns, "before"), "visits"
+    )
 
 
 def _busiest_stop(all_visits: DataFrame) -> DataFrame:
@@ -102,5 +108,7 @@ def earliest_arrival_from_hub(stop_visits: DataFrame, start_time: int = 7 * 3600
         {"node": _busiest_stop(all_visits).scalar(), "time": F.lit(start_time)}
     )
     return earliest_arrivals(rides, starts).selectExpr(
-        "date_from_unix_date(graph) AS service_date", "node AS location_id", "bigint(time) AS earliest_time"
+        "date_from_unix_date(graph) AS service_date",
+        "node AS location_id",
+        "bigint(time) AS earliest_time",
     )

@@ -92,12 +92,16 @@ def headway_regularity(stop_visits: DataFrame, bunched_seconds: int = 120) -> Da
     departures = (
         visits(stop_visits, "service_date", "route_number", "direction", "leave_time")
         .where("route_number IS NOT NULL AND leave_time IS NOT NULL AND direction IN (0, 1)")
-        .selectExpr(*stop, "visit_id", "stack(2, true, leave_time, false, stop_time) AS (actual, leaves)")
+        .selectExpr(
+            *stop, "visit_id", "stack(2, true, leave_time, false, stop_time) AS (actual, leaves)"
+        )
     )
     gap = F.expr("leaves - before.leaves")
     actual, scheduled = F.when(F.col("actual"), gap), F.when(~F.col("actual"), gap)
     return (
-        Sequences.of(materialize(departures, "departures"), [*stop, "actual"], ["leaves", "visit_id"])
+        Sequences.of(
+            materialize(departures, "departures"), [*stop, "actual"], ["leaves", "visit_id"]
+        )
         .scan(before=previous("leaves"))
         .rows.where("before IS NOT NULL")
         .groupBy(stop)
@@ -129,7 +133,9 @@ def delay_carryover(stop_visits: DataFrame, late_seconds: int = 60) -> DataFrame
     )
     both_late = f"(inbound_delay > {late_seconds} AND outbound_delay > {late_seconds}) IS TRUE"
     return (
-        Sequences.of(materialize(trips, "duties"), ["service_date", "train"], ["planned_start", "trip_id"])
+        Sequences.of(
+            materialize(trips, "duties"), ["service_date", "train"], ["planned_start", "trip_id"]
+        )
         .scan(before=previous("trip_id", "planned_end", "actual_end"))
         .rows.where("before IS NOT NULL")
         .selectExpr(

@@ -47,7 +47,10 @@ def daily_trip_sketches(breadcrumb: DataFrame, cells_per_degree: int = 100) -> D
         located_rows(breadcrumb)
         .withColumns(grid_cell(cells_per_degree))
         .groupBy(*CELL, date_of("tstamp").alias("reading_date"))
-        .agg(F.count("*").alias("n_readings"), F.hll_sketch_agg("trip_id", _HLL_PRECISION).alias("trips"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.hll_sketch_agg("trip_id", _HLL_PRECISION).alias("trips"),
+        )
     )
 
 
@@ -67,7 +70,10 @@ def distinct_trips(daily_sketches: DataFrame) -> DataFrame:
 
 
 def frequent_halt_cells(
-    breadcrumb: DataFrame, min_share: float = 0.005, error: float = 0.0005, cells_per_degree: int = 2000
+    breadcrumb: DataFrame,
+    min_share: float = 0.005,
+    error: float = 0.0005,
+    cells_per_degree: int = 2000,
 ) -> DataFrame:
     """The small cells that hold at least `min_share` of all halted readings.
 

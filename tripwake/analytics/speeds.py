@@ -44,9 +44,15 @@ def tile_pyramid(breadcrumb: DataFrame, min_zoom: int = 10, max_zoom: int = 16)
         speeds_by_cell(breadcrumb)
         .withColumns(web_tile(max_zoom))
         .groupBy("tile_x", "tile_y")
-        .agg(F.count("*").alias("n"), F.count_if(is_slow()).alias("n_slow"), F.sum("speed").alias("total"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(is_slow()).alias("n_slow"),
+            F.sum("speed").alias("total"),
+        )
     )
-    ancestors = [F.expr(f"shiftright({axis}, {max_zoom} - zoom) AS {axis}") for axis in ("tile_x", "tile_y")]
+    ancestors = [
+        F.expr(f"shiftright({axis}, {max_zoom} - zoom) AS {axis}") for axis in ("tile_x", "tile_y")
+    ]
     return (
         finest.withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
         .groupBy("zoom", *ancestors)
@@ -75,7 +81,14 @@ def rush_hour_points(
         .withColumn("rush", rush)
         .where("rush IS NOT NULL")
         .join(routes, "trip_id")
-        .select("route_id", "direction", "rush", "longitude", "latitude", F.floor("speed").alias("speed"))
+        .select(
+            "route_id",
+            "direction",
+            "rush",
+            "longitude",
+            "latitude",
+            F.floor("speed").alias("speed"),
+        )
     )
 
 
@@ -85,7 +98,11 @@ def bottleneck_cells(breadcrumb: DataFrame, trip: DataFrame, top: int = 10) -> D
     per_trip = (
         speeds_by_cell(breadcrumb)
         .groupBy("trip_id", *CELL)
-        .agg(F.count("*").alias("n"), F.count_if(is_slow()).alias("slow"), F.sum("speed").alias("total"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(is_slow()).alias("slow"),
+            F.sum("speed").alias("total"),
+        )
     )
     figures = {
         "n_readings": F.sum("n"),
@@ -153,7 +170,9 @@ def route_hourly_speed(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
     return counts.join(distribution, group)
 
 
-def congestion_zones(breadcrumb: DataFrame, below_speed: float = 5, min_readings: int = 3) -> DataFrame:
+def congestion_zones(
+    breadcrumb: DataFrame, below_speed: float = 5, min_readings: int = 3
+) -> DataFrame:
     """The cells in which at least half the readings are slow, grouped into touching zones.
 
     Diagonal neighbours touch. A zone is named after its least cell, `zone_y` and `zone_x`. Cells
@@ -162,7 +181,10 @@ def congestion_zones(breadcrumb: DataFrame, below_speed: float = 5, min_readings
     congested = (
         speeds_by_cell(breadcrumb)
         .groupBy(*CELL)
-        .agg(F.count("*").alias("n_readings"), F.count_if(F.col("speed") < below_speed).alias("n_slow"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(F.col("speed") < below_speed).alias("n_slow"),
+        )
         .where(f"n_readings >= {min_readings} AND 2 * n_slow >= n_readings")
     )
     eastwards = Window.partitionBy("cell_y").orderBy("cell_x")
@@ -172,11 +194,17 @@ def congestion_zones(breadcrumb: DataFrame, below_speed: float = 5, min_readings
     cells = materialize(congested.select(*CELL, "n_readings", strip.alias("node")), "cells")
 
     from_south = cells.selectExpr(
-        "cell_y + 1 AS cell_y", "explode(sequence(cell_x - 1, cell_x + 1)) AS cell_x", "node AS other"
+        "cell_y + 1 AS cell_y",
+        "explode(sequence(cell_x - 1, cell_x + 1)) AS cell_x",
+        "node AS other",
     )
     roots = connected_components(cells.join(from_south, list(CELL)).select("node", "other"))
-    zoned = cells.join(roots, "node", "left").select(*CELL, "n_readings", F.coalesce("root", "node").alias("zone"))
+    zoned = cells.join(roots, "node", "left").select(
+        *CELL, "n_readings", F.coalesce("root", "node").alias("zone")
+    )
     sizes = zoned.groupBy("zone").agg(
         F.count("*").alias("zone_cells"), F.sum("n_readings").alias("zone_readings")
     )
-    return zoned.join(sizes, "zone").select(*CELL, "n_readings", "zone.*", "zone_cells", "zone_readings")
+    return zoned.join(sizes, "zone").select(
+        *CELL, "n_readings", "zone.*", "zone_cells", "zone_readings"
+    )

@@ -69,7 +69,11 @@ def transfer_waits(stop_visits: DataFrame, min_wait: int = 60, max_wait: int = 1
     events = _timeline(stop_visits, min_wait).where(F.col("departs") | (wait <= max_wait))
     events = materialize(events, "timeline")
     connects = F.expr("next.route_number != route_number AND next.trip_id != trip_id")
-    further = _past_own_stretches(events.where(~connects)).groupBy(arrival).agg(F.min("next").alias("next"))
+    further = (
+        _past_own_stretches(events.where(~connects))
+        .groupBy(arrival)
+        .agg(F.min("next").alias("next"))
+    )
     return (
         events.where(connects)
         .select(*arrival, "next")

@@ -24,7 +24,7 @@ from tripwake.storage.scratch import scratch_scope
 from tripwake.storage.warehouse import Warehouse
 from tripwake.streaming import publishers, receivers
 from tripwake.streaming.daily import load_feeds
-from tripwake.streaming.reading_loader import ReadingLoader
+from tripwake.streaming.reading_loader import ReadingLoader, replay_misdated
 from tripwake.streaming.stop_loaders import StopEventLoader, TripEnricher
 from tripwake.streaming.subscription import Pace, Subscription
 
@@ -110,14 +110,18 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 def publish_readings(spark: SparkSession, args: Namespace) -> dict:
     """Publish the readings in landed responses to a topic."""
     fleet = _table(spark, "fleet", args.fleet)
-    return publishers.publish_readings(_subscription(spark, args), fleet, args.target, args.failures)
+    return publishers.publish_readings(
+        _subscription(spark, args), fleet, args.target, args.failures
+    )
 
 
 @_command(*_STREAM, "--fleet", "--target", "--failures")
 def publish_stop_events(spark: SparkSession, args: Namespace) -> dict:
     """Publish the stop records on landed pages to a topic."""
     fleet = _table(spark, "fleet", args.fleet)
-    return publishers.publish_stop_events(_subscription(spark, args), fleet, args.target, args.failures)
+    return publishers.publish_stop_events(
+        _subscription(spark, args), fleet, args.target, args.failures
+    )
 
 
 @_command(*_STREAM, "--target")
@@ -139,6 +143,12 @@ def load_readings(spark: SparkSession, args: Namespace) -> dict:
     return ReadingLoader(*places, _RULES[args.rules], args.codec, args.unknown_position).run()
 
 
+@_command(*_WAREHOUSE, "--archive", "--state")
+def replay_quarantine(spark: SparkSession, args: Namespace) -> dict:
+    """Load the quarantined readings that were rejected for their date."""
+    return replay_misdated(spark, _warehouse(spark, args), args.state, args.archive)
+
+
 @_command(*_LOAD, "--journal")
 def load_stop_events(spark: SparkSession, args: Namespace) -> dict:
     """Check stop events and load them into the warehouse."""
@@ -200,7 +210,9 @@ def export_geojson(spark: SparkSession, args: Namespace) -> dict:
 @_command("--source", "--fleet", "--save")
 def count_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     """Total the listed vehicles' readings in snapshot files."""
-    return snapshot_totals(read_snapshot_files(spark, args.source), _table(spark, "fleet", args.fleet))
+    return snapshot_totals(
+        read_snapshot_files(spark, args.source), _table(spark, "fleet", args.fleet)
+    )
 
 
 def _parser() -> ArgumentParser:

@@ -64,15 +64,12 @@ def is_weekday(time: ColumnOrName) -> Column:
 
 def operation_date(column: str) -> Column:
     """The timestamp that an operation date names; null for any other text."""
-    return F.expr(f"""
-        CASE WHEN {column} RLIKE r'{_OPERATION_DATE}' THEN try_make_timestamp_ntz(
-            int(substr({column}, 6, 4)),
-            find_in_set(upper(substr({column}, 3, 3)), '{_MONTHS}'),
-            int(substr({column}, 1, 2)),
-            int(substr({column}, 11, 2)),
-            int(substr({column}, 14, 2)),
-            int(substr({column}, 17, 2))
-        ) END""")
+    month = f"find_in_set(upper(substr({column}, 3, 3)), '{_MONTHS}')"
+    day = f"substr({column}, 6, 4), '-', {month}, '-', substr({column}, 1, 2)"
+    iso_text = f"concat({day}, ' ', substr({column}, 11))"
+    return F.expr(
+        f"if({column} RLIKE r'{_OPERATION_DATE}', try_cast({iso_text} AS timestamp_ntz), NULL)"
+    )
 
 
 def reading_time() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(value: object, schema: str) -> Column:
+    """A nested literal. Its values stay out of generated code, so new ones need no compiling."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def named(columns: dict[str, Column]) -> list[Column]:
     """The columns of a mapping, each aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]

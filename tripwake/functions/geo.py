@@ -91,19 +91,16 @@ def plane_degrees(point: str) -> dict[str, Column]:
     }
 
 
-def share_along_segment(start: str, end: str) -> Column:
+def share_along_segment(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Where, from 0 to 1, the segment between two (x, y) structs comes nearest to `x` and `y`."""
-    dx, dy = f"({end}.x - {start}.x)", f"({end}.y - {start}.y)"
-    projected = f"(x - {start}.x) * {dx} + (y - {start}.y) * {dy}"
-    return F.expr(f"least(1D, greatest(0D, try_divide({projected}, {dx} * {dx} + {dy} * {dy})))")
+    start, end = as_column(start), as_column(end)
+    dx, dy = end.x - start.x, end.y - start.y
+    projected = (F.col("x") - start.x) * dx + (F.col("y") - start.y) * dy
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(projected, dx * dx + dy * dy)))
 
 
-def distance_to_segment(start: str, end: str) -> Column:
+def distance_to_segment(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The plane distance from `x` and `y` to the segment between two (x, y) structs."""
+    start, end = as_column(start), as_column(end)
     along = share_along_segment(start, end)
-    return F.hypot(
-        *(
-            F.expr(f"{axis} - {start}.{axis}") - along * F.expr(f"{end}.{axis} - {start}.{axis}")
-            for axis in "xy"
-        )
-    )
+    return F.hypot(*(F.col(to) - start[to] - along * (end[to] - start[to]) for to in "xy"))

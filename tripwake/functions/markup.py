@@ -1,112 +1,123 @@
 """Reading headings and tables out of HTML.
 
-Cutting a page into headings, rows and cells is done with Spark's regular expressions. Python
-only follows the nesting of tags, for which it gets the tag names, and decodes entities, for
-which it gets just the texts that have any.
+Spark has no function that follows the nesting of tags or decodes entities, so one Arrow UDF cuts
+each page into texts. Which text belongs to which field is then worked out in Spark.
 """
 
 from __future__ import annotations
 
 import html
+import re
 import sys
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripwake.functions.columns import ColumnOrName, as_column
+from tripwake.functions.columns import ColumnOrName
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 # The HTML elements that have no closing tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_HIDDEN = r"<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)|<[!?][^>]*+>"
+_HIDDEN = r"!--.*?(?:-->|\Z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|[!?][^>]*+>"
 _ATTRIBUTES = r"""[\s/](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-_NOISE = rf"(?is){_HIDDEN}|(</?[a-z][^\s/>]*+){_ATTRIBUTES}(>)"
-_BLOCK = r"(?is)<h2>.*?</h2>|<table>.*?(?:</table>|\z)|</?[a-z][^>]*+>"
-_INLINE_TAG = r"(?i)</?(?!t[rdh]>)[a-z][^>]*+>"
-_CELL_TEXT = r"((?:[^<]++|<(?!/?t[rdh]>))*+)"
+_NOISE = re.compile(rf"(?is)<(?!/?t[rdh]>)(?:{_HIDDEN}|(/?[a-z][^\s/>]*+){_ATTRIBUTES}>)")
+_BLOCK = re.compile(r"(?is)<(h2|table)>(.*?)(?:</\1>|\Z)|<(/?)([a-z][^>]*+)>")
+_INLINE_TAG = re.compile(r"(?i)<(?!/?t[rdh]>)/?[a-z][^>]*+>")
+_ROW_START = re.compile(r"(?i)<tr>")
+_CELL_TEXT = r"([^<]*+(?:<(?!/?t[rdh]>)[^<]*+)*+)"
+_ANY_CELL, _HEADER_CELL, _DATA_CELL = (
+    re.compile(f"(?i)<{tag}>{_CELL_TEXT}") for tag in ("t[dh]", "th", "td")
+)
+
+# A heading's number and last word, a table's column names, and the cells of its later rows.
+Table = tuple[int, str | None, list[str], list[list[str]]]
+_TABLES = """array<struct<
+    heading_no: bigint, last_word: string, header: array<string>, rows: array<array<string>>>>"""
+_TEXTS = pa.list_(pa.string())
+_ARROW_TABLE = pa.struct(
+    {"heading_no": pa.int64(), "last_word": pa.string(), "header": _TEXTS, "rows": pa.list_(_TEXTS)}
+)
+
 
+def _blocks(page: str) -> Iterator[tuple[str, str]]:
+    """Each `h2` and `table` with its content, and the names of the tags between them."""
+    bare = _NOISE.sub(lambda noise: f"<{noise[2]}>" if noise[2] else "", page)
+    for element, content, slash, tag in _BLOCK.findall(bare):
+        yield (element or slash + tag).lower(), content
 
-def bare(page: ColumnOrName) -> Column:
-    """The page without comments, scripts and attributes; the other functions expect this form."""
-    return F.regexp_replace(page, _NOISE, "$2$3")
 
+def _last_word(heading: str) -> str | None:
+    words = html.unescape(_INLINE_TAG.sub("", heading)).split()
+    return words[-1] if words else None
 
-def blocks(page: ColumnOrName) -> Column:
-    """The page's `h2` elements and tables, whole, and the single tags between them."""
-    return F.regexp_extract_all(page, F.lit(_BLOCK), 0)
 
+def _rows(table: str) -> list[str]:
+    return _ROW_START.split(_INLINE_TAG.sub("", table))[1:]
 
-def first_element(page: ColumnOrName, tag: str) -> Column:
-    """The first element with that tag, null if there is none."""
-    return F.regexp_substr(page, F.lit(rf"(?is)<{tag}>.*?</{tag}>"))
 
+def _cells(row: str, cell: re.Pattern) -> list[str]:
+    texts = cell.findall(row)
+    return list(map(html.unescape, texts)) if "&" in row else texts
 
-def _pair_headings(tags: list[str]) -> list[tuple[int, int, int]]:
-    pairs = []
-    open_names, waiting = [""], [[]]
-    heading_no = 0
-    for place, tag in enumerate(tags):
+
+def _tables_under_headings(page: str) -> Iterator[Table]:
+    open_tags, waiting, heading_no = [""], [[]], 0
+    for tag, content in _blocks(page):
         if tag == "h2":
             heading_no += 1
-            waiting[-1].append((heading_no, place))
+            waiting[-1].append((heading_no, _last_word(content)))
         elif tag == "table":
-            pairs += [(*heading, place) for heading in waiting[-1]]
+            grid = [list(map(str.strip, _cells(row, _ANY_CELL))) for row in _rows(content)]
+            yield from ((*heading, grid[0], grid[1:]) for heading in waiting[-1] if grid)
             waiting[-1] = []
         elif tag.startswith("/"):
-            if tag[1:] in open_names:
-                depth = len(open_names) - 1 - open_names[::-1].index(tag[1:])
-                del open_names[depth:], waiting[depth:]
+            if tag[1:] in open_tags:
+                depth = len(open_tags) - 1 - open_tags[::-1].index(tag[1:])
+                del open_tags[depth:], waiting[depth:]
         elif tag not in _VOID:
-            open_names.append(tag)
+            open_tags.append(tag)
             waiting.append([])
-    return pairs
-
-
-def heading_tables(page_blocks: ColumnOrName) -> Column:
-    """For each `h2` with a later sibling table: its number, and both places among the blocks."""
-    tags = F.transform(page_blocks, lambda block: F.lower(F.regexp_extract(block, "<(.*?)>", 1)))
-    kind = "array<struct<heading_no: bigint, heading_at: int, table_at: int>>"
-    return F.udf(_pair_headings, kind, useArrow=True)(tags)
-
 
-def without_inline_tags(element: ColumnOrName) -> Column:
-    """The element with all tags removed but those of table rows and cells."""
-    return F.regexp_replace(element, _INLINE_TAG, "")
 
+def _first_table(page: str) -> Iterator[Table]:
+    firsts = dict(reversed(list(_blocks(page))))
+    if "table" in firsts:
+        rows = _rows(firsts["table"])
+        header = [name for row in rows for name in _cells(row, _HEADER_CELL)]
+        cells = [_cells(row, _DATA_CELL) for row in rows[1:]]
+        yield 1, _last_word(firsts.get("h2", "")), header, cells
 
-def table_rows(table: ColumnOrName) -> Column:
-    """The markup of each row of a table."""
-    return F.filter(F.split(table, "(?i)<tr>"), lambda _, place: place > 0)
 
+def _scraped(page: ColumnOrName, scrape: Callable[[str], Iterator[Table]]) -> Column:
+    def scrape_all(pages: pa.Array) -> pa.Array:
+        tables = [list(scrape(text or "")) for text in pages.to_pylist()]
+        return pa.array(tables, pa.list_(_ARROW_TABLE))
 
-def _unescape_all(texts: list[str] | None) -> list[str] | None:
-    return texts and [html.unescape(text) for text in texts]
+    return F.arrow_udf(scrape_all, _TABLES)(page)
 
 
-def _decoded(texts: Column, source: ColumnOrName) -> Column:
-    unescape = F.udf(_unescape_all, "array<string>", useArrow=True)
-    return F.coalesce(unescape(F.when(as_column(source).contains("&"), texts)), texts)
+def tables_under_headings(page: ColumnOrName) -> Column:
+    """For each `h2`, the next table among its siblings; two headings can share one.
 
+    The first row is the header, `th` and `td` both count as cells, and all texts are trimmed.
+    """
+    return _scraped(page, _tables_under_headings)
 
-def cell_texts(markup: ColumnOrName, tags: str = "td|th") -> Column:
-    """The decoded, untrimmed texts of the cells in markup that has no inline tags."""
-    return _decoded(F.regexp_extract_all(markup, F.lit(f"(?i)<(?:{tags})>{_CELL_TEXT}")), markup)
 
+def first_table(page: ColumnOrName) -> Column:
+    """The page's first table, if any, with the first `h2`.
 
-def trimmed(texts: Column) -> Column:
-    """An array of texts, each without Unicode white space at its ends."""
-    return F.transform(texts, lambda text: F.btrim(text, F.lit(WHITE_SPACE)))
+    Its `th` cells are the header and its `td` cells the data; texts keep their padding.
+    """
+    return _scraped(page, _first_table)
 
 
-def last_word(element: ColumnOrName) -> Column:
-    """The last word of an element's text, null if it has none."""
-    text = _decoded(F.array(without_inline_tags(element)), element)[0]
-    return F.try_element_at(F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0), F.lit(-1))
+def has_table(page: ColumnOrName) -> Column:
+    """Whether a table starts outside comments and scripts; the search stops at the first."""
+    before_table = rf"(?:[^<]++|<(?:{_HIDDEN})|<(?!table[\s/>]))*+"
+    return F.rlike(page, F.lit(rf"(?is)\A{before_table}<table"))

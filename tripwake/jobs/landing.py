@@ -43,7 +43,9 @@ def _write_snapshots(answers: DataFrame, path: str) -> None:
     replacing(documents, "snapshot_date").option("maxRecordsPerFile", 1).text(path)
 
 
-def gather_snapshots(responses: DataFrame, fleet: DataFrame, path: str, failures: str) -> dict[str, int]:
+def gather_snapshots(
+    responses: DataFrame, fleet: DataFrame, path: str, failures: str
+) -> dict[str, int]:
     """Write each listed vehicle's last JSON answer of each day into that day's snapshots.
 
     Any JSON counts, also an error object. Other answers are listed in `failures`. Returns the
@@ -53,7 +55,9 @@ def gather_snapshots(responses: DataFrame, fleet: DataFrame, path: str, failures
     failure = first_match(
         {"no_answer": F.col("body").isNull(), "not_json": strict_json.parse(spark, "body").isNull()}
     )
-    checked = materialize(polls.for_fleet(responses, fleet).withColumn("failure", failure).drop("body"), "polls")
+    checked = materialize(
+        polls.for_fleet(responses, fleet).withColumn("failure", failure).drop("body"), "polls"
+    )
     latest = (
         checked.where("failure IS NULL")
         .groupBy(date_of("fetched_at").cast("string").alias("day"), "vehicle_id")
@@ -77,7 +81,9 @@ def dump_stop_pages(pages: DataFrame, fleet: DataFrame, path: str, failures: str
     Failed polls and pages without a table are listed in `failures`.
     """
     listed = polls.for_fleet(pages, fleet)
-    records = polls.all_trip_tables(listed).select(*_STOP_RECORD, date_of("fetched_at").alias("poll_date"))
+    records = polls.all_trip_tables(listed).select(
+        *_STOP_RECORD, date_of("fetched_at").alias("poll_date")
+    )
     in_parallel(
         pages.sparkSession,
         lambda: replacing(records, "poll_date").json(path, ignoreNullFields=False),

@@ -28,10 +28,14 @@ def _restore(warehouse: Warehouse, name: str, rows: DataFrame, reason: Column) -
         lambda: refused.replace(checked.where("reason IS NOT NULL")),
     )
     outcomes = table.read().selectExpr("'loaded' AS outcome").union(refused.read().select("reason"))
-    return outcomes.groupBy(F.lit(name).alias("table_name"), "outcome").agg(F.count("*").alias("n_rows"))
+    return outcomes.groupBy(F.lit(name).alias("table_name"), "outcome").agg(
+        F.count("*").alias("n_rows")
+    )
 
 
-def set_up(warehouse: Warehouse, trip: DataFrame, breadcrumb: DataFrame, stopevent: DataFrame) -> DataFrame:
+def set_up(
+    warehouse: Warehouse, trip: DataFrame, breadcrumb: DataFrame, stopevent: DataFrame
+) -> DataFrame:
     """Create the three tables afresh and fill them with the rows that keep their constraints.
 
     A trip needs an id of its own and allowed codes, a reading's trip must have been loaded, and
@@ -47,14 +51,20 @@ def set_up(warehouse: Warehouse, trip: DataFrame, breadcrumb: DataFrame, stopeve
             "bad_key": F.expr("trip_id IS NULL OR count > 1"),
             **{f"bad_{name}": ~in_domain(name) for name in DOMAINS},
         }
-        trips = _restore(warehouse, "trip", trip.join(repeated, "trip_id", "left"), first_match(trip_flaws))
+        trips = _restore(
+            warehouse, "trip", trip.join(repeated, "trip_id", "left"), first_match(trip_flaws)
+        )
         loaded = warehouse.trip.read().selectExpr("trip_id", "true AS known")
         unknown = F.when(F.expr("trip_id IS NOT NULL AND known IS NULL"), "unknown_trip")
-        return trips.union(_restore(warehouse, "breadcrumb", breadcrumb.join(loaded, "trip_id", "left"), unknown))
+        return trips.union(
+            _restore(warehouse, "breadcrumb", breadcrumb.join(loaded, "trip_id", "left"), unknown)
+        )
 
     too_long = F.when(F.greatest(*map(F.length, DOMAINS)) > MAX_CODE_LENGTH, "too_long")
     linked, events = in_parallel(
-        trip.sparkSession, trips_then_readings, lambda: _restore(warehouse, "stopevent", stopevent, too_long)
+        trip.sparkSession,
+        trips_then_readings,
+        lambda: _restore(warehouse, "stopevent", stopevent, too_long),
     )
     return linked.union(events)
 
@@ -82,12 +92,15 @@ def compact_breadcrumbs(warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.breadcrumb
     before = table.read()
-    cleaned = before.withColumns({axis: F.nullif(axis, F.lit(0.0)) for axis in ("latitude", "longitude")})
+    cleaned = before.withColumns(
+        {axis: F.nullif(axis, F.lit(0.0)) for axis in ("latitude", "longitude")}
+    )
     layout = ["reading_date", "trip_id", "tstamp"]
     table.replace(cleaned.distinct().repartitionByRange(*layout).sortWithinPartitions(layout))
 
     old = before.groupBy("reading_date").agg(
-        F.count("*").alias("rows_before"), F.expr("count_if(latitude = 0 OR longitude = 0) AS n_placeholders")
+        F.count("*").alias("rows_before"),
+        F.expr("count_if(latitude = 0 OR longitude = 0) AS n_placeholders"),
     )
     new = (
         table.read()

@@ -20,7 +20,9 @@ def write_extracts(points: DataFrame, path: str, *folders: str, separator: str =
     replacing(rows, *folders).csv(path, header=True, sep=separator.replace("\\", "\\\\"))
 
 
-def _write_collections(features: DataFrame, path: str, folder: str, bundle: Column, order: str) -> None:
+def _write_collections(
+    features: DataFrame, path: str, folder: str, bundle: Column, order: str
+) -> None:
     """Write one FeatureCollection file per `folder` and `bundle`, which bounds its size."""
     members = F.sort_array(F.collect_list(F.struct(order, "feature")))["feature"]
     collections = (
@@ -37,7 +39,9 @@ def export_points(points: DataFrame, path: str) -> DataFrame:
     A long extract is spread over several collections, which a browser can still open. Returns
     the points with their `feature` text.
     """
-    features = materialize(points, "points").withColumn("feature", point_feature("longitude", "latitude", "speed"))
+    features = materialize(points, "points").withColumn(
+        "feature", point_feature("longitude", "latitude", "speed")
+    )
     bundle = F.floor(F.col("line_no") / FEATURES_PER_FILE.of(points.sparkSession))
     _write_collections(features, path, "file_id", bundle, order="line_no")
     return features.withColumn("feature", strict_json.encode("feature"))

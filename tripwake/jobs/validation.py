@@ -17,7 +17,9 @@ def _stored(screened: DataFrame, keep_payload: bool) -> DataFrame:
     return materialize(screened if keep_payload else screened.drop("payload"), "screened")
 
 
-def reading_verdicts(messages: DataFrame, rules: ReadingRules = STANDARD, keep_payload: bool = True) -> DataFrame:
+def reading_verdicts(
+    messages: DataFrame, rules: ReadingRules = STANDARD, keep_payload: bool = True
+) -> DataFrame:
     """Every reading message, decoded, with its `flush_no` and `reason`."""
     screened = reading_rules.screen(messages, rules)
     if not rules.checked:
@@ -27,7 +29,9 @@ def reading_verdicts(messages: DataFrame, rules: ReadingRules = STANDARD, keep_p
     return reading_rules.verdicts(screened, reading_rules.judge(firsts, rules))
 
 
-def stop_verdicts(messages: DataFrame, rules: StopRules = FOR_ENRICHING, keep_payload: bool = True) -> DataFrame:
+def stop_verdicts(
+    messages: DataFrame, rules: StopRules = FOR_ENRICHING, keep_payload: bool = True
+) -> DataFrame:
     """Every stop-event message, decoded, with its `flush_no` and `reason`."""
     return stop_rules.judge(_stored(stop_rules.screen(messages, rules), keep_payload))
 

@@ -19,7 +19,9 @@ PROFILE = (*DAY_BANDS, "night")
 def daily_profiles(breadcrumb: DataFrame, min_readings: int = 10) -> DataFrame:
     """Each cell's mean speed in the parts of the day; one without readings takes the cell's."""
     bands = {name: F.hour("tstamp").between(*hours) for name, hours in DAY_BANDS.items()}
-    means = (f"nvl(avg(speed) FILTER (WHERE band = '{name}'), avg(speed)) AS {name}" for name in PROFILE)
+    means = (
+        f"nvl(avg(speed) FILTER (WHERE band = '{name}'), avg(speed)) AS {name}" for name in PROFILE
+    )
     return (
         speeds_by_cell(breadcrumb.where("tstamp IS NOT NULL"))
         .withColumn("band", first_match(bands, otherwise="night"))

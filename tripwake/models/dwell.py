@@ -34,7 +34,9 @@ def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> DataFra
             pivot_row = f"if(m{k}_{k} > {_REDUNDANT} * scale[{k}], m{k}_{j} / m{k}_{k}, 0)"
             return pivot_row if i == k else f"m{i}_{j} - m{i}_{k} * {pivot_row}"
 
-        system = system.selectExpr("n", "scale", *(f"{eliminated(i, j)} AS m{i}_{j}" for i in size for j in size))
+        system = system.selectExpr(
+            "n", "scale", *(f"{eliminated(i, j)} AS m{i}_{j}" for i in size for j in size)
+        )
     solution = ", ".join(f"'{term}', m{i}_{last}" for i, term in enumerate(terms))
     return system.selectExpr(
         f"stack({last}, {solution}) AS (term, coefficient)",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwake.functions.clock import date_of, is_weekday, period_start
+from tripwake.functions.columns import constant
 from tripwake.functions.geo import CELL
 from tripwake.functions.numbers import or_zero
 from tripwake.operators.sequences import position
@@ -23,8 +24,11 @@ from tripwake.operators.tracks import MAX_BUS_SPEED, speeds_by_cell
 from tripwake.operators.visits import trip_visits
 from tripwake.storage.scratch import materialize
 
-_TIME = ["weekday", "hour"]
+# The hours of a weekend day, then those of a weekday.
+_TIME_SLOT, _TIME_SLOTS = "24 * int(weekday) + hour", 48
 _RUSH = "weekday AND (hour BETWEEN 7 AND 8 OR hour BETWEEN 15 AND 17)"
+# An effect counts half once it rests on this many observations.
+_PRIOR, _PERIOD_PRIOR = 4, 12
 
 # Delay gained within a few stops beyond this is a faulty record, and is clipped for learning.
 _MAX_DELAY_CHANGE = 1800
@@ -36,51 +40,37 @@ class PlaceTimeModel:
     """Fitted effects. Rows to predict need the `place` columns, `weekday` and `hour` (0 to 23)."""
 
     place: list[str]
-    overall: float
-    time_effects: DataFrame
+    usual_at_time: Column
     place_effects: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, place: Sequence[str], prior: float) -> PlaceTimeModel:
-        """Learn from rows that each hold the `total` of `n` observations.
-
-        An effect counts half once it rests on `prior` observations.
-        """
-        place = list(place)
-        sums = F.sum("total").cast("double").alias("total"), F.sum("n").alias("n")
-        # Two kinds of day and 24 hours: at most 48 rows.
-        hours = history.groupBy(_TIME).agg(*sums).orderBy(_TIME).collect()
-        overall = sum(row.total for row in hours) / max(sum(row.n for row in hours), 1)
-        time_effects = F.broadcast(
-            history.sparkSession.createDataFrame(
-                [(r.weekday, r.hour, (r.total - r.n * overall) / (r.n + prior)) for r in hours],
-                "weekday boolean, hour int, time_effect double",
-            )
-        )
-
-        left_over = F.col("total") - F.col("n") * (overall + F.col("time_effect"))
-        periods = {"rush": F.expr(_RUSH), "calm": ~F.expr(_RUSH)}
-        place_effect = F.sum(left_over) / (F.sum("n") + prior)
+    def fit(cls, history: DataFrame, place: Sequence[str]) -> PlaceTimeModel:
+        """Learn from rows that each hold the `total` of `n` observations."""
+        sums = history.groupBy(F.expr(_TIME_SLOT)).agg(F.sum("total"), F.sum("n")).collect()
+        overall = sum(total for _, total, _ in sums) / max(sum(n for _, _, n in sums), 1)
+        usual = [overall] * _TIME_SLOTS
+        for slot, total, n in sums:
+            usual[slot] = (total + _PRIOR * overall) / (n + _PRIOR)
+        usual_at_time = constant(usual, "array<double>")[F.expr(_TIME_SLOT)]
+
+        left_over = F.col("total") - F.col("n") * usual_at_time
+        place_effect = F.sum(left_over) / (F.sum("n") + _PRIOR)
 
         def effect_in(period: Column) -> Column:
             total, n = (or_zero(F.sum(F.when(period, value))) for value in (left_over, F.col("n")))
-            return (total + 3 * prior * place_effect) / (n + 3 * prior)
+            return (total + _PERIOD_PRIOR * place_effect) / (n + _PERIOD_PRIOR)
 
-        place_effects = (
-            history.join(time_effects, _TIME)
-            .groupBy(place)
-            .agg(*(effect_in(period).alias(f"{name}_effect") for name, period in periods.items()))
+        place_effects = history.groupBy(*place).agg(
+            effect_in(F.expr(_RUSH)).alias("rush_effect"),
+            effect_in(~F.expr(_RUSH)).alias("calm_effect"),
         )
-        return cls(place, overall, time_effects, materialize(place_effects, "effects"))
+        return cls(list(place), usual_at_time, materialize(place_effects, "effects"))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the expected value, to a thousandth so that the order of summing cannot show."""
-        effects = F.expr(f"nvl(time_effect, 0) + nvl(if({_RUSH}, rush_effect, calm_effect), 0)")
-        return (
-            rows.join(self.time_effects, _TIME, "left")
-            .join(self.place_effects, self.place, "left")
-            .select(*rows.columns, F.round(self.overall + effects, 3).alias(column))
-        )
+        expected = self.usual_at_time + F.expr(f"nvl(if({_RUSH}, rush_effect, calm_effect), 0)")
+        placed = rows.join(self.place_effects, self.place, "left")
+        return placed.select(*rows.columns, F.round(expected, 3).alias(column))
 
 
 def cell_speed_forecast(breadcrumb: DataFrame, first_day: date) -> DataFrame:
@@ -97,9 +87,13 @@ def cell_speed_forecast(breadcrumb: DataFrame, first_day: date) -> DataFrame:
     )
     hourly = materialize(hourly, "hours")
     past = date_of("hour_start") < first_day
-    model = PlaceTimeModel.fit(hourly.where(past), CELL, prior=4)
+    model = PlaceTimeModel.fit(hourly.where(past), CELL)
     return model.predict(hourly.where(~past), "speed").selectExpr(
-        *CELL, "hour_start", "n AS n_readings", "actual_speed", "greatest(speed, 0) AS predicted_speed"
+        *CELL,
+        "hour_start",
+        "n AS n_readings",
+        "actual_speed",
+        "greatest(speed, 0) AS predicted_speed",
     )
 
 
@@ -116,7 +110,9 @@ def _visits_with_target(stop_visits: DataFrame, stops_ahead: int) -> DataFrame:
     return numbered.join(targets, ["trip_id", "stop_no"])
 
 
-def arrival_delay_forecast(stop_visits: DataFrame, first_day: date, stops_ahead: int = 5) -> DataFrame:
+def arrival_delay_forecast(
+    stop_visits: DataFrame, first_day: date, stops_ahead: int = 5
+) -> DataFrame:
     """For each visit from `first_day` on, the predicted and actual delay some stops ahead.
 
     The prediction is the delay with which the bus leaves this stop, plus the delay that buses
@@ -146,7 +142,7 @@ def arrival_delay_forecast(stop_visits: DataFrame, first_day: date, stops_ahead:
     clipped = F.greatest(F.lit(-_MAX_DELAY_CHANGE), F.least(gained, F.lit(_MAX_DELAY_CHANGE)))
     known = stretches.where(past & (F.col("target_date") < first_day))
     history = known.withColumns({"total": clipped, "n": F.lit(1)})
-    model = PlaceTimeModel.fit(history, ["location_id", "target_location_id"], prior=4)
+    model = PlaceTimeModel.fit(history, ["location_id", "target_location_id"])
     return model.predict(stretches.where(~past), "gain").selectExpr(
         "visit_id",
         "target_visit_id",

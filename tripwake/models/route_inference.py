@@ -37,7 +37,11 @@ def _moves(breadcrumb: DataFrame, min_points: int) -> DataFrame:
     return (
         tracks(breadcrumb)
         .with_columns(**plane_feet())
-        .scan(before=previous("x", "y"), n_points=overall("sum", F.lit(1)), started_at=overall("min", "tstamp"))
+        .scan(
+            before=previous("x", "y"),
+            n_points=overall("sum", F.lit(1)),
+            started_at=overall("min", "tstamp"),
+        )
         .rows.where(F.col("n_points") >= min_points)
         .withColumns({**grid_cell(CELLS_PER_DEGREE), "heading": heading})
         .select("trip_id", "started_at", *_MOVE)
@@ -53,7 +57,9 @@ def _line_weights(training: DataFrame) -> DataFrame:
     return counts.join(lengths, _LINE).select(*_MOVE, F.struct(*_LINE).alias("line"), weight)
 
 
-def infer_routes(breadcrumb: DataFrame, trip: DataFrame, first_day: date, min_points: int = 10) -> DataFrame:
+def infer_routes(
+    breadcrumb: DataFrame, trip: DataFrame, first_day: date, min_points: int = 10
+) -> DataFrame:
     """The predicted route and direction of all trips but the known ones before `first_day`.
 
     Those are what the model learns from. A trip that shares no move with any of them gets the
@@ -75,9 +81,14 @@ def infer_routes(breadcrumb: DataFrame, trip: DataFrame, first_day: date, min_po
         .groupBy("trip_id", *_LINE, "line")
         .agg(F.sum("weight").alias("likeness"))
         .groupBy("trip_id", *_LINE)
-        .agg(F.expr("min_by(line, struct(-likeness, line)) FILTER (WHERE line IS NOT NULL) AS best"))
+        .agg(
+            F.expr("min_by(line, struct(-likeness, line)) FILTER (WHERE line IS NOT NULL) AS best")
+        )
         .withColumn("best", F.coalesce("best", most_common))
         .selectExpr(
-            "trip_id", *_LINE, "best.route_id AS predicted_route_id", "best.direction AS predicted_direction"
+            "trip_id",
+            *_LINE,
+            "best.route_id AS predicted_route_id",
+            "best.direction AS predicted_direction",
         )
     )

@@ -116,15 +116,15 @@ def snap(points: DataFrame, segments: DataFrame) -> DataFrame:
         .distinct()
     )
     along = F.col("start_feet") + F.col("feet") * share_along_segment("a", "b")
-    reading = [*_LINE, "trip_id", "tstamp", "x", "y", "speed"]
+    # Two segments are equally near where they meet; the earlier one wins.
+    nearness = F.expr("offset + segment_no * 1e-9")
     return (
         points.withColumns({f"square_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
-        .join(squares, [*_LINE, *_SQUARE])
-        .withColumn("offset", distance_to_segment("a", "b"))
+        .join(materialize(squares, "squares"), [*_LINE, *_SQUARE])
+        .withColumns({"offset": distance_to_segment("a", "b"), "along": along})
         .where(F.col("offset") <= SNAP_FEET)
-        .groupBy(reading)
-        .agg(F.min(F.struct("offset", "segment_no", along.alias("along"))).alias("nearest"))
-        .select(*reading, "nearest.*")
+        .groupBy(*_LINE, "trip_id", "tstamp", "x", "y", "speed")
+        .agg(*(F.min_by(name, nearness).alias(name) for name in ("offset", "segment_no", "along")))
     )
 
 

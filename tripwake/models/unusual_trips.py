@@ -64,11 +64,18 @@ def _own_measures(breadcrumb: DataFrame, trip: DataFrame, stop_visits: DataFrame
     direction = code_name(F.col("direction").cast("string"), DIRECTION_NAMES)
     reported_line = F.when(
         F.expr("route_number IS NOT NULL AND direction IN (0, 1)"),
-        F.struct("stop_time", F.struct(F.col("route_number").alias("route_id"), direction.alias("direction")).alias("line")),
+        F.struct(
+            "stop_time",
+            F.struct(F.col("route_number").alias("route_id"), direction.alias("direction")).alias(
+                "line"
+            ),
+        ),
     )
     delay = F.expr("arrive_time - stop_time")
     served = (
-        visits(stop_visits, "service_date", "route_number", "direction", "arrive_time", "leave_time")
+        visits(
+            stop_visits, "service_date", "route_number", "direction", "arrive_time", "leave_time"
+        )
         .groupBy("trip_id")
         .agg(
             F.min(reported_line)["line"].alias("reported_line"),
@@ -82,7 +89,10 @@ def _own_measures(breadcrumb: DataFrame, trip: DataFrame, stop_visits: DataFrame
         driven.join(served, "trip_id", "full")
         .join(stored, "trip_id", "left")
         .withColumns(
-            {"line": F.coalesce("line", "reported_line"), "started_at": F.coalesce("first_reading", "first_stop")}
+            {
+                "line": F.coalesce("line", "reported_line"),
+                "started_at": F.coalesce("first_reading", "first_stop"),
+            }
         )
         .drop("reported_line", "first_reading", "first_stop")
     )
@@ -94,7 +104,9 @@ def _with_popularity(touches: DataFrame, trips: DataFrame, place: list[str]) ->
     `n_touching` of the line's `n_trips` touched the place; the line has `n_usual` usual places.
     """
     lines = trips.where("line IS NOT NULL").select("trip_id", "line")
-    touches = materialize(touches.select("trip_id", *place).distinct().join(lines, "trip_id"), "touches")
+    touches = materialize(
+        touches.select("trip_id", *place).distinct().join(lines, "trip_id"), "touches"
+    )
     sizes = touches.groupBy("line").agg(F.count_distinct("trip_id").alias("n_trips"))
     places = (
         touches.groupBy("line", *place)
@@ -110,12 +122,18 @@ def _off_route(breadcrumb: DataFrame, trips: DataFrame) -> DataFrame:
     cells = located_rows(breadcrumb).withColumns(grid_cell(CELLS_PER_DEGREE))
     rare = F.expr(f"int(n_touching - 1 < {_RARE_SHARE} * (n_trips - 1))")
     share = F.sum(rare) / F.greatest(F.count("*"), F.lit(_MIN_READINGS))
-    return _with_popularity(cells, trips, list(CELL)).groupBy("trip_id").agg(share.alias("off_route_share"))
+    return (
+        _with_popularity(cells, trips, list(CELL))
+        .groupBy("trip_id")
+        .agg(share.alias("off_route_share"))
+    )
 
 
 def _missed_stops(stop_visits: DataFrame, trips: DataFrame) -> DataFrame:
     stops = _with_popularity(stop_visits.where("location_id IS NOT NULL"), trips, ["location_id"])
-    return stops.groupBy("trip_id").agg(F.expr("1 - try_divide(count_if(usual), max(n_usual)) AS missed_stop_share"))
+    return stops.groupBy("trip_id").agg(
+        F.expr("1 - try_divide(count_if(usual), max(n_usual)) AS missed_stop_share")
+    )
 
 
 def _with_peers(trips: DataFrame) -> DataFrame:
@@ -123,7 +141,9 @@ def _with_peers(trips: DataFrame) -> DataFrame:
     period = F.struct(is_weekday("started_at"), F.expr("hour(started_at) div 3")).cast("string")
     line = F.col("line").cast("string")
     groups = {"line_and_time": F.concat(line, period), "line": line, "network": F.lit("")}
-    quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES)
+    quartiles = (
+        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES
+    )
     usual = materialize(
         trips.withColumn("group", F.explode(F.array_compact(F.array(*groups.values()))))
         .groupBy("group")
@@ -145,14 +165,18 @@ def _score(name: str) -> Column:
     return F.struct(score.alias("score"), F.lit(finding).alias("finding"))
 
 
-def score_trips(breadcrumb: DataFrame, trip: DataFrame, stop_visits: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_trips(
+    breadcrumb: DataFrame, trip: DataFrame, stop_visits: DataFrame, threshold: float = 4.0
+) -> DataFrame:
     """Every trip with readings or visits: its measures and the `score` of the worst one.
 
     From `threshold` on the trip is `unusual`, and `finding` says in what way.
     """
     trips = materialize(_own_measures(breadcrumb, trip, stop_visits), "trips")
     off_route, missed_stops = in_parallel(
-        trip.sparkSession, lambda: _off_route(breadcrumb, trips), lambda: _missed_stops(stop_visits, trips)
+        trip.sparkSession,
+        lambda: _off_route(breadcrumb, trips),
+        lambda: _missed_stops(stop_visits, trips),
     )
     measured = trips.join(off_route, "trip_id", "left").join(missed_stops, "trip_id", "left")
     unusual = F.col("worst.score") >= threshold

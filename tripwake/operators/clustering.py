@@ -6,7 +6,6 @@ and it fails on fewer distinct rows than clusters. Here the starts are picked by
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -14,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwake.functions.columns import constant
+
 Centres = list[list[float]]
 
 _STARTS = 8
@@ -31,11 +32,6 @@ class _Grouping(NamedTuple):
     moved_share: float
 
 
-def _constant(value: object, schema: str) -> Column:
-    """A nested literal; its values do not enter generated code, which is so compiled only once."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def _distances(columns: Sequence[str], centres: str, k: int) -> str:
     squares = (
         " + ".join(f"pow({name} - {centres}[{n}][{axis}], 2)" for axis, name in enumerate(columns))
@@ -57,7 +53,7 @@ def _group(
 ) -> list[_Grouping]:
     """For each pair of old and new centres, the grouping by the new ones."""
     k = len(moves[0][0])
-    runs = F.posexplode(_constant(moves, "array<array<array<array<double>>>>")).alias("run", "move")
+    runs = F.posexplode(constant(moves, "array<array<array<array<double>>>>")).alias("run", "move")
     clusters = (
         rows.select(*columns, runs)
         .selectExpr(
@@ -98,7 +94,9 @@ def k_means(rows: DataFrame, columns: Sequence[str], k: int) -> Column:
         moves = [(grouping.centres, grouping.means) for grouping in running]
         steps = list(zip(running, _group(rows, columns, moves)))
         settled += [old for old, new in steps if new.moved_share <= _SETTLED_SHARE]
-        moving = [new for _, new in steps if new.moved_share > _SETTLED_SHARE and len(new.means) == k]
+        moving = [
+            new for _, new in steps if new.moved_share > _SETTLED_SHARE and len(new.means) == k
+        ]
         if not moving or len(settled) > len(moving):
             break
         running = moving
@@ -109,5 +107,5 @@ def k_means(rows: DataFrame, columns: Sequence[str], k: int) -> Column:
     def distance(centre: Column) -> Column:
         return sum(F.pow(F.col(name) - centre[axis], 2) for axis, name in enumerate(columns))
 
-    distances = F.transform(_constant(ranked, "array<array<double>>"), distance)
+    distances = F.transform(constant(ranked, "array<array<double>>"), distance)
     return F.array_position(distances, F.array_min(distances)).cast("int")

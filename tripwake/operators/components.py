@@ -35,7 +35,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a lesser one has no other edge."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("other").alias("least"))
+    degrees = (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("n"), F.min("other").alias("least"))
+    )
     return degrees.where("least < node AND n > 1").isEmpty()
 
 

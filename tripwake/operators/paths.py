@@ -98,7 +98,9 @@ def _settle(edges: DataFrame, starts: DataFrame, extend: Extend) -> DataFrame:
     edges = materialize(edges, "edges")
     labels = starts.selectExpr("graph", "node", "double(cost) AS cost", "0L AS hops")
     if edges.groupBy("graph").count().where(F.col("count") > block_size).isEmpty():
-        return _relax_blocks(*(rows.withColumn("block", F.lit(0)) for rows in (edges, labels)), extend)
+        return _relax_blocks(
+            *(rows.withColumn("block", F.lit(0)) for rows in (edges, labels)), extend
+        )
 
     numbered = Sequences.of(edges, ["graph"], ["line", "source", "target", "leaves"])
     block = F.expr(f"(block - 1) div {block_size}")

@@ -18,7 +18,9 @@ from tripwake.operators.sequences import Sequences, overall, running
 from tripwake.storage.scratch import materialize
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, **partials: Column) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: str, **partials: Column
+) -> DataFrame:
     """One row per group and distinct value, for the aggregates of this module.
 
     `n` counts the value's rows; it is 0 for null, which has no rank. `partials` are further

@@ -19,6 +19,7 @@ drops duplicates, and `judge` applies the rest to what is left.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,19 +53,20 @@ class ReadingRules:
 
     `flush_seconds`: messages received in one such period are loaded together.
     `checked`: if false, every readable reading with a trip and a time is accepted.
-    `single_day`: the first operation date holds for all flushes.
+    `one_date_per`: whether the first operation date holds for a "flush", the "stream", or not.
     `position_required`: if false, readings without any coordinate are accepted.
     """
 
     flush_seconds: int = 1000
     checked: bool = True
-    single_day: bool = False
+    one_date_per: Literal["flush", "stream"] | None = "flush"
     position_required: bool = True
     area: Area = SERVICE_AREA
 
 
 STANDARD = ReadingRules()
-SINGLE_DAY = ReadingRules(single_day=True, position_required=False)
+SINGLE_DAY = ReadingRules(one_date_per="stream", position_required=False)
+ANY_DATE = ReadingRules(one_date_per=None)
 UNCHECKED = ReadingRules(flush_seconds=300, checked=False)
 
 
@@ -125,11 +127,13 @@ def first_date(firsts: DataFrame) -> str | None:
 
 def judge(firsts: DataFrame, rules: ReadingRules = STANDARD, date: str | None = None) -> DataFrame:
     """Add the final `reason` to stored first copies; `date` fixes the operation date to accept."""
-    if rules.single_day or date:
-        dated = firsts.withColumn("first_date", F.lit(date or first_date(firsts)))
-    else:
+    if not date and rules.one_date_per == "stream":
+        date = first_date(firsts)
+    if not date and rules.one_date_per == "flush":
         dates = _date_setters(firsts).groupBy("flush_no").agg(_earliest_date())
         dated = look_up(firsts, dates, ["flush_no"], salt_by="message_id")
+    else:
+        dated = firsts.withColumn("first_date", F.lit(date))
     cases = {
         "negative_meters": F.expr("meters < 0"),
         "other_date": F.expr("opd_date != first_date"),
@@ -144,4 +148,6 @@ def verdicts(screened: DataFrame, judged: DataFrame) -> DataFrame:
     """Every screened message with its final `reason`, 'ok' if it is accepted."""
     outcomes = judged.select(*ARRIVAL, F.col("reason").alias("outcome"))
     reason = F.coalesce("reason", "outcome", F.lit("duplicate"))
-    return screened.join(outcomes, list(ARRIVAL), "left").withColumn("reason", reason).drop("outcome")
+    return (
+        screened.join(outcomes, list(ARRIVAL), "left").withColumn("reason", reason).drop("outcome")
+    )

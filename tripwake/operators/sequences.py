@@ -171,7 +171,9 @@ class Sequences:
     ) -> DataFrame:
         slice_key = [*self.keys, "_slice"]
         order, across = ", ".join(self.order), _window(self.keys, ["_slice"])
-        summaries = {name: F.expr(scan.of_slice(f"_in_{name}", order)) for name, scan in scans.items()}
+        summaries = {
+            name: F.expr(scan.of_slice(f"_in_{name}", order)) for name, scan in scans.items()
+        }
         carried = {
             f"_others_{name}": F.expr(scan.over_other_slices(name, across))
             for name, scan in scans.items()

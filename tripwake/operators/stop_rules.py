@@ -109,7 +109,9 @@ def to_stop_events(accepted: DataFrame, rules: StopRules) -> DataFrame:
 
 def fill_from_later_events(events: DataFrame) -> DataFrame:
     """Give an event without vehicle or route that of its trip's next event in the same flush."""
-    filled = Sequences.of(events.where("trip_id IS NOT NULL"), ["flush_no", "trip_id"], ARRIVAL).scan(
+    filled = Sequences.of(
+        events.where("trip_id IS NOT NULL"), ["flush_no", "trip_id"], ARRIVAL
+    ).scan(
         vehicle_number=next_known("vehicle_number"), route_number=next_known("route_number")
     )
     return filled.rows.unionByName(events.where("trip_id IS NULL"))

@@ -117,7 +117,8 @@ def speeds_filled_across_trips(staged: DataFrame) -> DataFrame:
 def between_fixes(start: str, end: str, time: str) -> dict[str, Column]:
     """`latitude` and `longitude` at `time`, on the line between two (tstamp, position) structs."""
     progress = F.try_divide(
-        seconds_between(f"{start}.tstamp", time), seconds_between(f"{start}.tstamp", f"{end}.tstamp")
+        seconds_between(f"{start}.tstamp", time),
+        seconds_between(f"{start}.tstamp", f"{end}.tstamp"),
     )
     progress = F.coalesce(progress, F.lit(0.0))
     return {

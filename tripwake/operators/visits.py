@@ -37,7 +37,9 @@ def visits(stop_visits: DataFrame, *columns: str) -> DataFrame:
 
 def trip_visits(stop_visits: DataFrame, *columns: str) -> Sequences:
     """The same visits as one sequence per trip, in order of scheduled time and then stop."""
-    return Sequences.of_distinct(_records(stop_visits), ["trip_id"], VISIT_ORDER, **_latest(columns))
+    return Sequences.of_distinct(
+        _records(stop_visits), ["trip_id"], VISIT_ORDER, **_latest(columns)
+    )
 
 
 def consecutive_visits(stop_visits: DataFrame, *columns: str) -> DataFrame:
@@ -52,7 +54,9 @@ def trip_ends(stop_visits: DataFrame, *columns: str) -> DataFrame:
     return (
         visits(stop_visits, *columns)
         .groupBy("trip_id")
-        .agg(F.count("*").alias("n_visits"), F.min(visit).alias("first"), F.max(visit).alias("last"))
+        .agg(
+            F.count("*").alias("n_visits"), F.min(visit).alias("first"), F.max(visit).alias("last")
+        )
     )
 
 

@@ -23,7 +23,9 @@ _DECODED_STOP_COLUMNS = """
     service_key estimated_load""".split()
 
 
-def snapshot_gather_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_gather_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Gather the listed vehicles' answers into dated snapshots, and list what those hold."""
     out_dir = out_dir or scratch_path(spark, "snapshots")
     landing.gather_snapshots(
@@ -32,9 +34,14 @@ def snapshot_gather_job(spark: SparkSession, data_dir: str, out_dir: str | None
         f"{out_dir}/snapshots",
         f"{out_dir}/failed_polls",
     )
-    entries = snapshots.snapshot_entries(snapshots.read_snapshot_files(spark, f"{out_dir}/snapshots"))
+    entries = snapshots.snapshot_entries(
+        snapshots.read_snapshot_files(spark, f"{out_dir}/snapshots")
+    )
     return entries.selectExpr(
-        "snapshot_date", "bigint(vehicle_key) AS vehicle_id", "n_records IS NOT NULL AS is_array", "n_records"
+        "snapshot_date",
+        "bigint(vehicle_key) AS vehicle_id",
+        "n_records IS NOT NULL AS is_array",
+        "n_records",
     )
 
 
@@ -60,7 +67,9 @@ def snapshot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def breadcrumb_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def breadcrumb_publish_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Publish one message per landed reading, and describe the payloads on the topic."""
     out_dir = out_dir or scratch_path(spark, "publisher")
     publishers.publish_readings(
@@ -78,7 +87,9 @@ def breadcrumb_publish_job(spark: SparkSession, data_dir: str, out_dir: str | No
             F.col("polled_vehicle_id").alias("vehicle_id"),
             "payload",
             F.expr("bigint(array_size(map_keys(members))) AS n_keys"),
-            F.array_size(F.filter(F.map_values("members"), F.is_variant_null)).cast("bigint").alias("n_nulls"),
+            F.array_size(F.filter(F.map_values("members"), F.is_variant_null))
+            .cast("bigint")
+            .alias("n_nulls"),
             strict_json.integer(F.col("members")["ACT_TIME"]).alias("act_time"),
         )
     )
@@ -96,7 +107,9 @@ def stop_page_dump_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return landing.read_stop_records(spark, f"{out_dir}/records").drop("poll_date")
 
 
-def stop_page_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stop_page_publish_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Publish each page's first table, and show the messages as a subscriber decodes them."""
     out_dir = out_dir or scratch_path(spark, "publisher")
     publishers.publish_stop_events(
@@ -109,7 +122,9 @@ def stop_page_publish_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return events.selectExpr("fetch_id", "record_no AS row_no", *STOP_MESSAGE_FIELDS)
 
 
-def message_journal_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def message_journal_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append every reading message, unparsed, to a dated journal, and read the journal."""
     out_dir = out_dir or scratch_path(spark, "journal")
     topic = subscribe_to_table(spark, data_dir, "breadcrumb_messages", out_dir, pace)
@@ -121,7 +136,11 @@ def breadcrumb_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode reading messages into typed columns, naming the keys that are absent."""
     readings = messages.decode_readings(read_for_parsing(spark, data_dir, "breadcrumb_messages"))
     return readings.selectExpr(
-        "message_id", "well_formed", *READING_COLUMNS, "tstamp", "array_join(absent_keys, ',') AS absent_keys"
+        "message_id",
+        "well_formed",
+        *READING_COLUMNS,
+        "tstamp",
+        "array_join(absent_keys, ',') AS absent_keys",
     )
 
 
@@ -129,5 +148,8 @@ def stop_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode stop-event messages into typed columns, naming the fields that do not convert."""
     events = messages.decode_stop_events(read_for_parsing(spark, data_dir, "stop_messages"))
     return messages.convert_stop_fields(events).selectExpr(
-        "message_id", "well_formed", *_DECODED_STOP_COLUMNS, "if(well_formed, array_join(bad_fields, ','), NULL) AS bad_fields"
+        "message_id",
+        "well_formed",
+        *_DECODED_STOP_COLUMNS,
+        "array_join(bad_fields, ',') AS bad_fields",
     )

@@ -6,7 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwake.models import cell_profiles, dwell, forecasts, route_inference, route_shapes, unusual_trips
+from tripwake.models import (
+    cell_profiles,
+    dwell,
+    forecasts,
+    route_inference,
+    route_shapes,
+    unusual_trips,
+)
 from tripwake.sources.tables import read_table, read_tables
 
 # Unless told otherwise, models learn from the days before this one and predict from it on.
@@ -18,19 +25,27 @@ def dwell_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return dwell.dwell_model(read_table(spark, data_dir, "stop_visits"))
 
 
-def arrival_delay_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
+def arrival_delay_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
+) -> DataFrame:
     """Predict how late each bus will be five stops ahead."""
     return forecasts.arrival_delay_forecast(read_table(spark, data_dir, "stop_visits"), first_day)
 
 
-def cell_speed_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
+def cell_speed_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
+) -> DataFrame:
     """Predict the hourly speed in each grid cell."""
     return forecasts.cell_speed_forecast(read_table(spark, data_dir, "breadcrumb"), first_day)
 
 
-def trip_route_inference(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
+def trip_route_inference(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
+) -> DataFrame:
     """Infer route and direction from the GPS track, also for trips without stop events."""
-    return route_inference.infer_routes(*read_tables(spark, data_dir, "breadcrumb", "trip"), first_day)
+    return route_inference.infer_routes(
+        *read_tables(spark, data_dir, "breadcrumb", "trip"), first_day
+    )
 
 
 def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +61,6 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_trip_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far each trip's path, speeds and stops are from those of its peers."""
-    return unusual_trips.score_trips(*read_tables(spark, data_dir, "breadcrumb", "trip", "stop_visits"))
+    return unusual_trips.score_trips(
+        *read_tables(spark, data_dir, "breadcrumb", "trip", "stop_visits")
+    )

@@ -10,56 +10,74 @@ from tripwake.streaming import feed_join, live_tables, receivers, trip_state
 from tripwake.streaming.subscription import Pace, Subscription, subscribe_to_table
 
 
-def _open(spark: SparkSession, data_dir: str, table: str, out_dir: str | None, pace: Pace) -> tuple[Subscription, str]:
+def _open(
+    spark: SparkSession, data_dir: str, table: str, out_dir: str | None, pace: Pace
+) -> tuple[Subscription, str]:
     out_dir = out_dir or scratch_path(spark, "live")
     return subscribe_to_table(spark, data_dir, table, out_dir, pace), f"{out_dir}/table"
 
 
-def stream_ingest_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_ingest_counters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Count the messages and bytes that both topics receive per minute."""
     readings, path = _open(spark, data_dir, "breadcrumb_messages", out_dir, pace)
     topics = {"breadcrumb": readings.topic, "stop_event": table_path(data_dir, "stop_messages")}
     return receivers.with_running_total(receivers.count_ingest(readings, topics, path).read())
 
 
-def stream_redelivery_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_redelivery_filter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Pass on reading messages unless the same payload came within the last hour."""
     messages, path = _open(spark, data_dir, "breadcrumb_messages", out_dir, pace)
     return receivers.filter_redeliveries(messages, path).read()
 
 
-def stream_latest_position(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_latest_position(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each vehicle's latest known position."""
     messages, path = _open(spark, data_dir, "breadcrumb_messages", out_dir, pace)
     return live_tables.track_latest_positions(messages, path).read()
 
 
-def stream_live_speeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_live_speeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Emit each reading's speed and filled position on arrival, setting late readings aside."""
     readings, path = _open(spark, data_dir, "staged_readings", out_dir, pace)
     return trip_state.emit_live_speeds(readings, path).read()
 
 
-def stream_cell_speed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_cell_speed_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep sliding 15-minute speed figures per grid cell for a congestion map."""
     readings, path = _open(spark, data_dir, "breadcrumb", out_dir, pace)
     return live_tables.track_cell_speeds(readings, path).read()
 
 
-def stream_vehicle_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_vehicle_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each vehicle's periods of continuous reporting."""
     readings, path = _open(spark, data_dir, "staged_readings", out_dir, pace)
     return live_tables.track_sessions(readings, path).read()
 
 
-def stream_stop_reading_join(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_stop_reading_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Pair each stop event with the readings that its bus sent while at the stop."""
     stop_events, path = _open(spark, data_dir, "stop_messages", out_dir, pace)
     readings = table_path(data_dir, "breadcrumb_messages")
     return feed_join.pair_stops_with_readings(stop_events, readings, path).read()
 
 
-def stream_delay_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_delay_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Raise and clear alerts for trips that are over five minutes late at three stops in a row."""
     visits, path = _open(spark, data_dir, "stop_visits", out_dir, pace)
     return trip_state.emit_delay_alerts(visits, path).read()

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwake.analytics.integrity import trip_states
-from tripwake.operators.reading_rules import SINGLE_DAY, UNCHECKED
-from tripwake.sources.tables import table_path
+from tripwake.jobs.validation import stop_verdicts
+from tripwake.operators import stop_rules
+from tripwake.operators.reading_rules import OK, SINGLE_DAY, UNCHECKED
+from tripwake.sources.tables import read_for_parsing, read_table, table_path
 from tripwake.storage.scratch import scratch_path
 from tripwake.storage.warehouse import Warehouse
+from tripwake.streaming import publishers
 from tripwake.streaming.daily import load_feeds
-from tripwake.streaming.reading_loader import ReadingLoader
+from tripwake.streaming.reading_loader import ReadingLoader, replay_misdated
 from tripwake.streaming.stop_loaders import StopEventLoader, TripEnricher
 from tripwake.streaming.subscription import Pace, subscribe_to_table
 
@@ -20,7 +23,9 @@ def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[str,
     return out_dir, Warehouse.starting_from(spark, f"{out_dir}/warehouse", data_dir)
 
 
-def breadcrumb_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def breadcrumb_load_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Check, rebuild, load and archive the reading stream; returns the readings added."""
     out_dir, warehouse = _open(spark, data_dir, out_dir)
     topic = subscribe_to_table(spark, data_dir, "breadcrumb_messages", out_dir, pace)
@@ -28,7 +33,9 @@ def breadcrumb_load_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return warehouse.breadcrumb.read_added()
 
 
-def breadcrumb_load_single_day_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def breadcrumb_load_single_day_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Load only the stream's first service day, readings without a position included."""
     out_dir, warehouse = _open(spark, data_dir, out_dir)
     topic = subscribe_to_table(spark, data_dir, "breadcrumb_messages", out_dir, pace)
@@ -36,15 +43,21 @@ def breadcrumb_load_single_day_job(spark: SparkSession, data_dir: str, out_dir:
     return warehouse.breadcrumb.read_added()
 
 
-def breadcrumb_load_unchecked_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def breadcrumb_load_unchecked_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Load every readable reading, with 0.0 for unknown coordinates, and keep the staged CSV."""
     out_dir, warehouse = _open(spark, data_dir, out_dir)
     topic = subscribe_to_table(spark, data_dir, "breadcrumb_messages", out_dir, pace)
-    ReadingLoader(topic, warehouse, f"{out_dir}/archive", UNCHECKED, codec="none", unknown_position=0.0).run()
+    ReadingLoader(
+        topic, warehouse, f"{out_dir}/archive", UNCHECKED, codec="none", unknown_position=0.0
+    ).run()
     return warehouse.breadcrumb.read_added()
 
 
-def stop_event_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stop_event_load_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Check, load, journal and archive the stop-event stream; returns the events added."""
     out_dir, warehouse = _open(spark, data_dir, out_dir)
     topic = subscribe_to_table(spark, data_dir, "stop_messages", out_dir, pace)
@@ -52,7 +65,9 @@ def stop_event_load_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return warehouse.stopevent.read_added()
 
 
-def trip_enrich_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def trip_enrich_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Set route, service key and direction of trips from stop events; returns all trips."""
     out_dir, warehouse = _open(spark, data_dir, out_dir)
     topic = subscribe_to_table(spark, data_dir, "stop_messages", out_dir, pace)
@@ -60,15 +75,53 @@ def trip_enrich_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse.trip.read()
 
 
-def feeds_to_warehouse_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all three subscribers into one warehouse, and report the state of every trip."""
+def quarantine_replay_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the readings, then also those rejected for their date; returns all that were added."""
     out_dir, warehouse = _open(spark, data_dir, out_dir)
-    load_feeds(
-        spark,
-        table_path(data_dir, "breadcrumb_messages"),
-        table_path(data_dir, "stop_messages"),
-        warehouse,
-        f"{out_dir}/archive",
-        f"{out_dir}/state",
+    breadcrumb_load_job(spark, data_dir, out_dir)
+    replay_misdated(spark, warehouse, f"{out_dir}/replay_state", f"{out_dir}/archive")
+    return warehouse.breadcrumb.read_added()
+
+
+def stop_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the events that enrich trips, with vehicles and routes filled from later ones."""
+    verdicts = stop_verdicts(read_for_parsing(spark, data_dir, "stop_messages"), keep_payload=False)
+    events = stop_rules.to_stop_events(
+        verdicts.where(verdicts.reason == OK), stop_rules.FOR_ENRICHING
     )
-    return trip_states(warehouse.trip.read(), warehouse.breadcrumb.read(), warehouse.stopevent.read())
+    return stop_rules.fill_from_later_events(events).select(
+        "message_id", "flush_no", *stop_rules.STOPEVENT
+    )
+
+
+def _daily_run(
+    spark: SparkSession, topics: list[str], out_dir: str, warehouse: Warehouse
+) -> DataFrame:
+    load_feeds(spark, *topics, warehouse, f"{out_dir}/archive", f"{out_dir}/state")
+    return trip_states(*(table.read() for table in warehouse.tables().values()))
+
+
+def feeds_to_warehouse_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run all three subscribers into one warehouse, and report the state of every trip."""
+    topics = [table_path(data_dir, name) for name in ("breadcrumb_messages", "stop_messages")]
+    return _daily_run(spark, topics, *_open(spark, data_dir, out_dir))
+
+
+def polls_to_warehouse_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish both services' landed polls, load those topics, and report every trip's state."""
+    out_dir, warehouse = _open(spark, data_dir, out_dir)
+    fleet = read_table(spark, data_dir, "fleet")
+    sources = {
+        "breadcrumb_responses": publishers.publish_readings,
+        "stop_pages": publishers.publish_stop_events,
+    }
+    for name, publish in sources.items():
+        landed = subscribe_to_table(spark, data_dir, name, f"{out_dir}/{name}")
+        publish(landed, fleet, f"{out_dir}/{name}/topic", f"{out_dir}/{name}/failed_polls")
+    return _daily_run(spark, [f"{out_dir}/{name}/topic" for name in sources], out_dir, warehouse)

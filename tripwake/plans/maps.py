@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwake.analytics import movement, sketches, speeds
 from tripwake.jobs import map_files
-from tripwake.sources.extracts import extract_points
+from tripwake.sources.extracts import extract_points, read_extract_files
 from tripwake.sources.tables import read_table, read_tables
 from tripwake.storage.outputs import store
 from tripwake.storage.scratch import materialize, scratch_path
@@ -35,6 +35,15 @@ def geojson_export_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return map_files.export_points(points, f"{out_dir or scratch_path(spark, 'map')}/points")
 
 
+def rush_hour_map_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Go from the warehouse through extract files to GeoJSON; returns the exported points."""
+    extracts = scratch_path(spark, "map")
+    map_extract(spark, data_dir, extracts)
+    points = extract_points(read_extract_files(spark, extracts), footer=False)
+    exported = map_files.export_points(points, f"{out_dir or scratch_path(spark, 'map')}/points")
+    return exported.select("longitude", "latitude", "speed")
+
+
 def trip_linestrings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each trip's path as a GeoJSON line with its route."""
     lines = movement.trip_lines(*read_tables(spark, data_dir, "breadcrumb", "trip"))
@@ -47,7 +56,9 @@ def speed_tile_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store(tiles, f"{out_dir or scratch_path(spark, 'map')}/tiles", "zoom")
 
 
-def approx_distinct_trips_per_cell(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_distinct_trips_per_cell(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of the trips per area and day, and estimate from those how many there are."""
     daily = sketches.daily_trip_sketches(read_table(spark, data_dir, "breadcrumb"))
     path = f"{out_dir or scratch_path(spark, 'map')}/trip_sketches"

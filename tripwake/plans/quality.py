@@ -18,13 +18,17 @@ def _written(spark: SparkSession, verdicts: DataFrame, out_dir: str | None) -> D
     return write_verdicts(verdicts, path).select("message_id", "flush_no", "reason")
 
 
-def breadcrumb_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def breadcrumb_verdicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give every reading message its verdict, and store the accepted and the rejected apart."""
     messages = read_for_parsing(spark, data_dir, "breadcrumb_messages")
     return _written(spark, reading_verdicts(messages), out_dir)
 
 
-def stop_event_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stop_event_verdicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give every stop-event message its verdict, and store the accepted and the rejected apart."""
     messages = read_for_parsing(spark, data_dir, "stop_messages")
     return _written(spark, stop_verdicts(messages), out_dir)

@@ -5,7 +5,8 @@ WITH RECURSIVE hub AS (
     SELECT a.service_date, a.location_id, a.leave_time, b.location_id AS target, b.arrive_time
     FROM hops WHERE a.service_date = b.service_date AND b.arrive_time > a.leave_time
 ), reached AS (
-    SELECT DISTINCT service_date, (SELECT location_id FROM hub) AS location_id, 25200::BIGINT AS at_time
+    SELECT DISTINCT service_date, (SELECT location_id FROM hub) AS location_id,
+           25200::BIGINT AS at_time
     FROM visits
     UNION
     SELECT service_date, target, arrive_time

@@ -2,7 +2,8 @@
 WITH trips AS (
     SELECT * FROM trip
     UNION ALL BY NAME
-    SELECT event_no_trip AS trip_id, first(vehicle_id ORDER BY received_at, message_id) AS vehicle_id
+    SELECT event_no_trip AS trip_id,
+           first(vehicle_id ORDER BY received_at, message_id) AS vehicle_id
     FROM accepted WHERE event_no_trip NOT IN (SELECT trip_id FROM trip) GROUP BY 1
 ), all_readings AS (
     SELECT trip_id FROM breadcrumb UNION ALL SELECT trip_id FROM loaded_readings

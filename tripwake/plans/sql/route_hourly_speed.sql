@@ -1,4 +1,5 @@
-SELECT route_id, direction, service_key, hour(tstamp)::INTEGER AS hour_of_day, count(*) AS n_readings,
+SELECT route_id, direction, service_key, hour(tstamp)::INTEGER AS hour_of_day,
+       count(*) AS n_readings,
        count(DISTINCT trip_id) AS n_trips, avg(speed) AS mean_speed,
        quantile_cont(speed, 0.5) AS p50_speed, quantile_cont(speed, 0.85) AS p85_speed
 FROM breadcrumb JOIN trip USING (trip_id)

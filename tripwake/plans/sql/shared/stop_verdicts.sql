@@ -22,7 +22,8 @@ stop_verdicts AS (
            CASE code WHEN 'S' THEN 'Saturday' WHEN 'U' THEN 'Sunday'
                ELSE if(code = 'M' AND purpose = 'load', 'M', 'Weekday') END AS service_key,
            coalesce(early_reason,
-                    if(code <> first(code) OVER arrivals, 'other_service_key', late_reason)) AS reason
+                    if(code <> first(code) OVER arrivals,
+                       'other_service_key', late_reason)) AS reason
     FROM screened_stops
     WINDOW arrivals AS (
         PARTITION BY purpose, early_reason, flush_no ORDER BY received_at, message_id)
@@ -31,17 +32,19 @@ loaded_events AS (
     SELECT vehicle_number, route_number, direction, service_key, trip_id
     FROM stop_verdicts WHERE purpose = 'load' AND reason = 'ok'
 ),
+filled_events AS (
+    SELECT message_id, flush_no,
+           last_value(vehicle_number IGNORE NULLS) OVER backwards AS vehicle_number,
+           last_value(route_number IGNORE NULLS) OVER backwards AS route_number,
+           direction, service_key, trip_id,
+           row_number() OVER (ORDER BY received_at DESC, message_id DESC) AS age
+    FROM stop_verdicts WHERE purpose = 'enrich' AND reason = 'ok'
+    WINDOW backwards AS (
+        PARTITION BY flush_no, trip_id, if(trip_id IS NULL, message_id, NULL)
+        ORDER BY received_at DESC, message_id DESC)
+),
 trip_updates AS (
-    SELECT trip_id, vehicle_id, arg_min(route_id, age) AS new_route,
+    SELECT trip_id, vehicle_number AS vehicle_id, arg_min(route_number, age) AS new_route,
            arg_min(service_key, age) AS new_service_key, arg_min(direction, age) AS new_direction
-    FROM (
-        SELECT trip_id, service_key, direction,
-               row_number() OVER (ORDER BY received_at DESC, message_id DESC) AS age,
-               last_value(vehicle_number IGNORE NULLS) OVER backwards AS vehicle_id,
-               last_value(route_number IGNORE NULLS) OVER backwards AS route_id
-        FROM stop_verdicts WHERE purpose = 'enrich' AND reason = 'ok'
-        WINDOW backwards AS (
-            PARTITION BY flush_no, trip_id ORDER BY received_at DESC, message_id DESC)
-    )
-    GROUP BY ALL
+    FROM filled_events GROUP BY ALL
 )

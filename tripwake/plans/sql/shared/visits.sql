@@ -12,7 +12,8 @@ visits AS (
     )
 ),
 hops AS (
-    SELECT a, b FROM visits AS a JOIN visits AS b ON a.trip_id = b.trip_id AND a.stop_no + 1 = b.stop_no
+    SELECT a, b FROM visits AS a JOIN visits AS b
+      ON a.trip_id = b.trip_id AND a.stop_no + 1 = b.stop_no
 ),
 trip_ends AS (
     SELECT a, z FROM visits AS a JOIN visits AS z ON a.trip_id = z.trip_id

@@ -7,7 +7,8 @@ WITH instants AS (
     FROM instants WINDOW trip AS (PARTITION BY trip_id ORDER BY tstamp)
 ), episodes AS (
     SELECT trip_id, tstamp,
-           max(if(continues, NULL, tstamp)) OVER (PARTITION BY trip_id ORDER BY tstamp) AS started_at
+           max(if(continues, NULL, tstamp))
+               OVER (PARTITION BY trip_id ORDER BY tstamp) AS started_at
     FROM linked WHERE halted
 )
 SELECT trip_id, started_at, max(tstamp) AS ended_at, count(DISTINCT tstamp) AS n_instants,

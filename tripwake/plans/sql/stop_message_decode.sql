@@ -3,7 +3,8 @@ WITH numbers AS (
     SELECT message_id, key, text,
            CASE WHEN key NOT SIMILAR TO '.*_(mileage|distance|coordinate)' THEN whole
                 WHEN text SIMILAR TO '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*'
-                    AND isfinite(try_cast(text AS DOUBLE)) THEN try_cast(text AS DOUBLE) END AS value
+                    AND isfinite(try_cast(text AS DOUBLE))
+                    THEN try_cast(text AS DOUBLE) END AS value
     FROM stop_members WHERE key NOT IN ('service_key', 'estimated_load')
 ), converted AS (
     SELECT message_id, map_from_entries(list((key, value))) AS number,

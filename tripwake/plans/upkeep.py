@@ -16,7 +16,9 @@ def _warehouse_path(spark: SparkSession, out_dir: str | None) -> str:
     return f"{out_dir or scratch_path(spark, 'upkeep')}/warehouse"
 
 
-def warehouse_setup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_setup_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Create the warehouse afresh from the given tables; counts the loaded and refused rows."""
     tables = read_tables(spark, data_dir, "trip", "breadcrumb", "stopevent")
     return maintenance.set_up(Warehouse(spark, _warehouse_path(spark, out_dir)), *tables)
@@ -39,13 +41,17 @@ def whole_trip_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
     return maintenance.rebuild_trips(warehouse, read_table(spark, data_dir, "staged_readings"))
 
 
-def breadcrumb_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def breadcrumb_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rewrite the breadcrumb table by date without copies and placeholders; counts per date."""
     warehouse = Warehouse.starting_from(spark, _warehouse_path(spark, out_dir), data_dir)
     return maintenance.compact_breadcrumbs(warehouse)
 
 
-def staging_archive_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def staging_archive_restore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Archive staged readings as gzip CSV by service day, and read them back with their types."""
     archive = f"{out_dir or scratch_path(spark, 'staging')}/archive"
     archive_readings(read_table(spark, data_dir, "staged_readings"), archive)

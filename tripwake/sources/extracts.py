@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripwake.functions.columns import once
 from tripwake.functions.numbers import decimal_text, integer_text
-from tripwake.operators.sequences import Sequences, position
+from tripwake.operators.joins import look_up
 from tripwake.storage.scratch import materialize
 
 # Fields are separated by the two characters backslash and t, not by a tab.
@@ -17,15 +17,28 @@ SEPARATOR = "\\t"
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files under `path`: `file_id`, `line_no` from 1 and `line_text`."""
+    """The lines of all files under `path`: `file_id`, `line_no` and `line_text`.
+
+    Files are numbered from 1 in the order of their paths, and lines from 1 within their file,
+    also when a large file is read by many tasks.
+    """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place_in_split"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line_text"),
     )
-    files = Sequences.of(materialize(lines, "lines"), ["file_id"], ["split_start", "place_in_split"])
-    return files.scan(line_no=position()).rows.select("file_id", "line_no", "line_text")
+    lines = materialize(lines, "lines")
+    split = ["file_path", "file_block_start"]
+    sizes = lines.groupBy(split).agg(F.min("counter").alias("first"), F.count("*").alias("n"))
+    # This window holds one row per split, no more than Spark lists to plan the scan.
+    splits = sizes.selectExpr(
+        *split,
+        "bigint(dense_rank() OVER (ORDER BY file_path)) AS file_id",
+        "sum(n) OVER (PARTITION BY file_path ORDER BY file_block_start) - n - first AS shift",
+    )
+    numbered = look_up(lines, splits, split, salt_by="counter")
+    return numbered.selectExpr("file_id", "counter + shift + 1 AS line_no", "line_text")
 
 
 def extract_points(lines: DataFrame, separator: str = SEPARATOR, footer: bool = True) -> DataFrame:
@@ -40,16 +53,15 @@ def extract_points(lines: DataFrame, separator: str = SEPARATOR, footer: bool =
         .agg(F.array(*ends).alias("ends"))
         .select("file_id", F.explode("ends").alias("line_no"))
     )
-    fields = F.split("line_text", re.escape(separator), 4)
+    point = F.struct(
+        decimal_text(F.get("fields", 0)).alias("longitude"),
+        decimal_text(F.get("fields", 1)).alias("latitude"),
+        integer_text(F.get("fields", 2)).alias("speed"),
+    )
     return (
-        lines.select("file_id", "line_no", once(fields).alias("fields"))
-        .select(
-            "file_id",
-            "line_no",
-            decimal_text(F.get("fields", 0)).alias("longitude"),
-            decimal_text(F.get("fields", 1)).alias("latitude"),
-            integer_text(F.get("fields", 2)).alias("speed"),
-        )
+        lines.withColumn("fields", F.split("line_text", re.escape(separator), 4))
+        .select("file_id", "line_no", once(point).alias("point"))
+        .select("file_id", "line_no", "point.*")
         .dropna()
         .join(skipped, ["file_id", "line_no"], "left_anti")
     )

@@ -2,71 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.functions import strict_json
 from tripwake.functions.clock import add_seconds, operation_date
 from tripwake.functions.columns import once
 from tripwake.functions.numbers import decimal_text, integer_text
-from tripwake.schemas import READING_FIELDS, STOP_MESSAGE_FIELDS, ddl
+from tripwake.schemas import READING_COLUMNS, READING_FIELDS, STOP_MESSAGE_FIELDS, ddl
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_flaw",
 }
-# The variant types that may stand for each column type.
+# The variant types that may stand for each column type, besides null.
 _VARIANT_TYPES = {
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "double": "BIGINT|DOUBLE|DECIMAL",
-    "string": "STRING",
+    "int": ["BIGINT"],
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "string": ["STRING"],
 }
 _STOP_TEXTS = dict.fromkeys(STOP_MESSAGE_FIELDS, "string")
 
+# The payload's only closing brace is its last character: nothing is nested, nothing follows.
+_IS_FLAT = """endswith(payload, '}')
+    AND NOT contains(string(substr(binary(payload), 1, octet_length(payload) - 1)), '}')"""
+# Every colon is followed by a quote, so all values are strings.
+_IS_ALL_TEXT = """NOT contains(replace(replace(payload, ': "'), ':"'), ':')"""
 
-def _record_of_members(fields: dict[str, str]) -> str:
-    """SQL for the typed fields and absent keys of the `_members` map; null if a type is wrong."""
-    values = {
-        key: f"try_variant_get(_members['{key}'], '$', '{kind}')" for key, kind in fields.items()
-    }
-    checks = []
+
+def variant_fields(fields: dict[str, str]) -> str:
+    """The type that keeps the named fields of a parsed object as variants."""
+    return f"struct<{ddl(dict.fromkeys(fields, 'variant'))}>"
+
+
+def _checked_record(fields: dict[str, str]) -> str:
+    """SQL for the typed fields of the `_parsed` struct of variants; null if a type is wrong."""
+    checks = ["_parsed IS NOT NULL"]
     for kind in sorted(set(fields.values())):
-        keys = ", ".join(f"'{key}'" for key in fields if fields[key] == kind)
-        checks.append(f"""
-            forall(array({keys}), key -> _members[key] IS NULL
-                OR is_variant_null(_members[key])
-                OR schema_of_variant(_members[key]) RLIKE '^({_VARIANT_TYPES[kind]})'
-                    AND try_variant_get(_members[key], '$', '{kind}') IS NOT NULL)""")
-    all_keys = ", ".join(f"'{key}'" for key in sorted(fields))
-    return f"""
-        CASE WHEN _members IS NOT NULL AND {" AND ".join(checks)} THEN struct(
-            {", ".join(f"{value} AS {key}" for key, value in values.items())},
-            filter(array({all_keys}), key -> _members[key] IS NULL) AS absent_keys
-        ) END"""
-
-
-def _with_record(messages: DataFrame, fields: dict[str, str], suspect: str = "false") -> DataFrame:
-    """Add `_record`: the payload's fields and absent keys, or null if it is no such object.
-
-    Nearly all payloads are flat objects with a value for every field, which one typed parse
-    proves. Only the others, and those for which the SQL `suspect` holds, are parsed again as a
-    variant, which is three times slower but tells what is wrong.
+        variants = ", ".join(f"_parsed.{key}" for key in fields if fields[key] == kind)
+        allowed = ", ".join(f"'{name}'" for name in ["VOID", *_VARIANT_TYPES[kind]])
+        fits = f"substring_index(schema_of_variant(v), '(', 1) IN ({allowed})"
+        if kind == "int":
+            fits += " AND try_cast(v AS int) <=> try_cast(v AS bigint)"
+        checks.append(f"forall(array({variants}), v -> v IS NULL OR {fits})")
+    values = ", ".join(f"try_cast(_parsed.{key} AS {kind}) {key}" for key, kind in fields.items())
+    return f"CASE WHEN {' AND '.join(checks)} THEN struct({values}, string(NULL) AS _flaw) END"
+
+
+def _with_record(messages: DataFrame, fields: dict[str, str], plain: str = "true") -> DataFrame:
+    """Add `_record`: the payload's typed fields, or null if it is no object with such fields.
+
+    For nearly all payloads one typed parse settles this. Only those that it faults, that are not
+    flat or that fail the SQL condition `plain` are parsed again as a variant, which is several
+    times slower but forgives nothing.
     """
-    plain = f"""
-        _typed._flaw IS NULL AND instr(payload, '}}') = length(payload) AND NOT ({suspect})
-        AND {" AND ".join(f"_typed.{key} IS NOT NULL" for key in fields)}"""
-    typed = ", ".join(f"_typed.{key}" for key in fields)
-    record = f"if(_plain, struct({typed}, array() AS absent_keys), {_record_of_members(fields)})"
-    members = strict_json.members(strict_json.parse(messages.sparkSession, "payload"))
+    typed = F.from_json("payload", f"{ddl(fields)}, _flaw string", _STRICT)
+    parsed = strict_json.parse(messages.sparkSession, "payload").try_cast(variant_fields(fields))
     return (
-        messages.withColumn(
-            "_typed", F.from_json("payload", f"{ddl(fields)}, _flaw string", _STRICT)
+        messages.withColumn("_typed", typed)
+        .withColumn("_settled", F.expr(f"_typed._flaw IS NULL AND {_IS_FLAT} AND {plain}"))
+        .withColumn("_parsed", F.when(~F.col("_settled"), parsed))
+        .selectExpr(
+            *messages.columns, f"if(_settled, _typed, {_checked_record(fields)}) AS _record"
         )
-        .withColumn("_plain", F.expr(plain))
-        .withColumn("_members", F.when(~F.col("_plain"), members))
-        .select(*messages.columns, F.expr(record).alias("_record"))
     )
 
 
@@ -76,16 +76,16 @@ def _reading_columns(records: DataFrame) -> DataFrame:
     sound = F.expr(f"""
         _record IS NOT NULL AND greatest(0, {", ".join(numbers)}) < double('inf')
         AND (_record.OPD_DATE IS NULL OR _midnight IS NOT NULL)""")
-    reading = F.struct("_record", add_seconds("_midnight", "_record.ACT_TIME").alias("tstamp"))
+    reading = F.when(sound, F.struct("_record", "_midnight"))
     return (
         records.withColumn("_midnight", operation_date("_record.OPD_DATE"))
-        .select(*kept, once(F.when(sound, reading)).alias("_reading"))
+        .select(*kept, once(reading).alias("_reading"))
+        .withColumn("tstamp", add_seconds("_reading._midnight", "_reading._record.ACT_TIME"))
         .selectExpr(
             *kept,
             "_reading IS NOT NULL AS well_formed",
             *(f"_reading._record.{key} AS {key.lower()}" for key in READING_FIELDS),
-            "_reading.tstamp",
-            "_reading._record.absent_keys",
+            "tstamp",
         )
     )
 
@@ -98,14 +98,19 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     the date is an operation date. Otherwise all the other new columns are null. `absent_keys`
     is a sorted array; a key with an explicit null is not in it.
     """
-    return _reading_columns(_with_record(messages, READING_FIELDS))
+    keys = ", ".join(f"'{key}'" for key in sorted(READING_FIELDS))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in READING_COLUMNS)
+    absent = f"""CASE WHEN {complete} THEN array()
+        WHEN well_formed THEN array_except(array({keys}), json_object_keys(payload)) END"""
+    readings = _reading_columns(_with_record(messages, READING_FIELDS))
+    return readings.withColumn("absent_keys", F.expr(absent))
 
 
-def decode_parsed_readings(rows: DataFrame, members: str) -> DataFrame:
-    """As `decode_readings`, for a column that already holds a map from key to variant."""
-    parsed = rows.withColumnRenamed(members, "_members")
-    records = parsed.withColumn("_record", F.expr(_record_of_members(READING_FIELDS)))
-    return _reading_columns(records.drop("_members"))
+def decode_parsed_readings(rows: DataFrame, column: str) -> DataFrame:
+    """As `decode_readings`, but from a `column` of `variant_fields`, and without `absent_keys`."""
+    parsed = rows.withColumnRenamed(column, "_parsed")
+    records = parsed.withColumn("_record", F.expr(_checked_record(READING_FIELDS)))
+    return _reading_columns(records.drop("_parsed"))
 
 
 def decode_stop_events(messages: DataFrame) -> DataFrame:
@@ -114,9 +119,8 @@ def decode_stop_events(messages: DataFrame) -> DataFrame:
     A stop event is well formed if it is one strict JSON object whose known keys are absent, null
     or strings. Otherwise all its fields are null.
     """
-    unquoted_value = r"""payload RLIKE r':\s*+[^"]'"""
     return (
-        _with_record(messages, _STOP_TEXTS, suspect=unquoted_value)
+        _with_record(messages, _STOP_TEXTS, plain=_IS_ALL_TEXT)
         .select(*messages.columns, once(F.col("_record")).alias("_event"))
         .selectExpr(
             *messages.columns,
@@ -127,18 +131,23 @@ def decode_stop_events(messages: DataFrame) -> DataFrame:
 
 
 def convert_stop_fields(events: DataFrame) -> DataFrame:
-    """Give decoded stop events their numeric types; `bad_fields` lists what did not convert."""
-    converters = {"bigint": integer_text, "double": decimal_text}
-    numbers = {
-        name: converters[kind](name)
-        for name, kind in sorted(STOP_MESSAGE_FIELDS.items())
-        if kind in converters
-    }
-    failures = (f"if(_text.{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in numbers)
-    return (
-        events.withColumns({**numbers, "_text": F.struct(*numbers)})
-        .withColumn("bad_fields", F.expr(f"array_compact(array({', '.join(failures)}))"))
-        .drop("_text")
+    """Give decoded stop events their numeric types; `bad_fields` lists what did not convert.
+
+    The fields of a type are converted as one array. Spelled out one by one, they make a method
+    too long for the JVM to compile.
+    """
+    arrays, numbers = {}, {}
+    for kind, convert in {"bigint": integer_text, "double": decimal_text}.items():
+        names = [name for name in STOP_MESSAGE_FIELDS if STOP_MESSAGE_FIELDS[name] == kind]
+        arrays[f"_{kind}s"] = F.transform(F.array(*names), convert)
+        numbers |= {name: f"_{kind}s[{place}]" for place, name in enumerate(names)}
+    failures = ", ".join(
+        f"if({name} IS NOT NULL AND {number} IS NULL, '{name}', NULL)"
+        for name, number in sorted(numbers.items())
+    )
+    return events.withColumns(arrays).selectExpr(
+        *(f"{numbers.get(name, name)} AS {name}" for name in events.columns),
+        f"if(well_formed, array_compact(array({failures})), NULL) AS bad_fields",
     )
 
 

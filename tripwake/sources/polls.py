@@ -61,78 +61,32 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     cases = {
         "no_answer": F.col("html").isNull(),
         "http_error": ~F.col("http_status").eqNullSafe(200),
-        "no_table": ~markup.bare("html").rlike("(?i)<table>"),
+        "no_table": ~markup.has_table("html"),
     }
     return failed_polls(pages, first_match(cases))
 
 
-def _answered(pages: DataFrame) -> DataFrame:
-    answered = pages.where("html IS NOT NULL AND http_status = 200")
-    return answered.select(*POLL, markup.bare("html").alias("page"))
-
-
-def _stop_records(tables: DataFrame, header: Column, cells: Column, kept: list[str]) -> DataFrame:
-    """Explode the `rows` after the first, giving each field the cell under its last mention."""
+def _stop_records(pages: DataFrame, tables: Column, trip_column: str) -> DataFrame:
+    """One row per table row; each stop field takes the cell under the last column of its name."""
     names = ", ".join(f"'{name}'" for name in STOP_FIELDS)
     places = f"""transform(array({names}),
         name -> size(header) - int(nullif(array_position(reverse(header), name), 0)))"""
     fields = [f"get(cells, places[{at}]) AS {name}" for at, name in enumerate(STOP_FIELDS)]
+    kept = [*POLL, "heading_no", trip_column]
     return (
-        tables.withColumn("header", header)
-        .selectExpr(*kept, "rows", f"{places} AS places")
-        .select(*kept, "places", F.posexplode_outer("rows").alias("row_no", "row"))
-        .where("row_no > 0")
-        .withColumn("cells", cells)
-        .selectExpr(*kept, "bigint(row_no) AS row_no", *fields)
+        pages.where("html IS NOT NULL AND http_status = 200")
+        .select(*POLL, F.inline(tables))
+        .withColumns({trip_column: F.col("last_word"), "places": F.expr(places)})
+        .select(*kept, "places", F.posexplode("rows").alias("place", "cells"))
+        .selectExpr(*kept, "place + 1L AS row_no", *fields)
     )
 
 
 def all_trip_tables(pages: DataFrame) -> DataFrame:
-    """The stop records of every trip on the pages, as trimmed text.
-
-    Each `h2` takes the next table among its siblings, so two headings can share one. The last
-    word of the heading is `event_no_trip`, and the table's first row names its columns.
-    """
-    page_blocks = F.col("blocks")
-    tables = (
-        _answered(pages)
-        .select(*POLL, markup.blocks("page").alias("blocks"))
-        .select(*POLL, "blocks", F.inline(markup.heading_tables("blocks")))
-        .select(
-            *POLL,
-            "heading_no",
-            page_blocks[F.col("heading_at")].alias("heading"),
-            markup.without_inline_tags(page_blocks[F.col("table_at")]).alias("table"),
-        )
-        .withColumns(
-            {"event_no_trip": markup.last_word("heading"), "rows": markup.table_rows("table")}
-        )
-    )
-    return _stop_records(
-        tables,
-        header=markup.trimmed(markup.cell_texts(F.get("rows", 0))),
-        cells=markup.trimmed(markup.cell_texts("row")),
-        kept=[*POLL, "heading_no", "event_no_trip"],
-    )
+    """The stop records of every trip on the pages; `event_no_trip` is its heading's last word."""
+    return _stop_records(pages, markup.tables_under_headings("html"), "event_no_trip")
 
 
 def first_trip_table(pages: DataFrame) -> DataFrame:
-    """The stop records in each page's first table, as untrimmed text.
-
-    The table's `th` cells name its `td` cells. `trip_id` is the last word of the first `h2`.
-    """
-    tables = (
-        _answered(pages)
-        .select(
-            *POLL,
-            markup.first_element("page", "h2").alias("heading"),
-            markup.without_inline_tags(markup.first_element("page", "table")).alias("table"),
-        )
-        .withColumns({"trip_id": markup.last_word("heading"), "rows": markup.table_rows("table")})
-    )
-    return _stop_records(
-        tables,
-        header=markup.cell_texts("table", "th"),
-        cells=markup.cell_texts("row", "td"),
-        kept=[*POLL, "trip_id"],
-    )
+    """The stop records in each page's first table; `trip_id` is the first heading's last word."""
+    return _stop_records(pages, markup.first_table("html"), "trip_id")

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwake.functions import strict_json
-from tripwake.sources.messages import decode_parsed_readings
+from tripwake.schemas import READING_FIELDS
+from tripwake.sources.messages import decode_parsed_readings, variant_fields
 from tripwake.storage.outputs import read_output
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under `path/snapshot_date=<date>/`, however many lines it spans."""
     files = read_output(spark, path, "text", "body string, snapshot_date date", wholetext=True)
-    file_id = F.xxhash64("_metadata.file_path").alias("snapshot_id")
+    file_id = F.xxhash64(F.input_file_name()).alias("snapshot_id")
     return files.select(file_id, "snapshot_date", "body")
 
 
@@ -41,7 +42,7 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
 
 def explode_snapshots(snapshots: DataFrame) -> DataFrame:
     """One decoded reading per array element, with `vehicle_key` and `record_no` from 1."""
-    entries = _arrays_of(snapshots, "map<string, variant>")
+    entries = _arrays_of(snapshots, variant_fields(READING_FIELDS))
     elements = (
         snapshots.select("snapshot_id", F.explode(entries).alias("vehicle_key", "records"))
         .select("snapshot_id", "vehicle_key", F.posexplode("records").alias("place", "record"))

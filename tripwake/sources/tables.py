@@ -19,13 +19,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions with it."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a file scan has too few splits to occupy half of the cores."""
     return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of texts that are costly to parse. A small one is dealt out to all cores by its id."""
+    """A table of texts that are costly to parse. A small one is dealt out to all cores."""
     scan = read_table(spark, data_dir, name)
     if not leaves_cores_idle(scan):
         return scan

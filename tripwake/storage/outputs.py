@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwake.functions.clock import date_of
 from tripwake.schemas import ddl
+from tripwake.sources.tables import empty_table
 from tripwake.storage.files import Folder
 from tripwake.storage.table import Step
 
@@ -26,14 +27,16 @@ def replacing(rows: DataFrame, *folders: str, step: Step | None = None) -> DataF
 def read_output(spark: SparkSession, path: str, kind: str, schema: str, **options) -> DataFrame:
     """Read a file output of the given format; one that was never written has no rows."""
     if not Folder(spark, path).names():
-        return spark.read.schema(schema).parquet().limit(0)
+        return empty_table(spark, schema)
     return spark.read.format(kind).schema(schema).options(**options).load(path).drop("step")
 
 
 def store(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     """Write rows as Parquet under the `folders` columns, and return all that `path` then holds."""
     replacing(rows, *folders).parquet(path)
-    return read_output(rows.sparkSession, path, "parquet", ddl(dict(rows.dtypes))).select(rows.columns)
+    return read_output(rows.sparkSession, path, "parquet", ddl(dict(rows.dtypes))).select(
+        rows.columns
+    )
 
 
 def write_quarantine(rejected: DataFrame, path: str, step: Step | None = None) -> None:
@@ -59,6 +62,8 @@ def write_journal(messages: DataFrame, path: str, step: Step) -> None:
     lines = messages.select(
         date_of("received_at").alias("journal_date"), _one_line("payload").alias("line_text")
     )
+    # Readers drop a byte order mark from a file's first line, so lines with one come last.
+    lines = lines.sortWithinPartitions("journal_date", F.col("line_text").startswith("\ufeff"))
     replacing(lines, "journal_date", step=step).text(path)
 
 

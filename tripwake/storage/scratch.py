@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwake.storage.files import Folder
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+_until_exit: dict[str, Folder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,10 +51,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.release_all()
 
 
+@atexit.register
+def _release_at_exit() -> None:
+    with suppress(Py4JError, ConnectionError):
+        for folder in _until_exit.values():
+            folder.release_all()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, as a Parquet table with no lineage and a known size."""
+    """Compute rows once, as a Parquet table with no lineage and a known size.
+
+    The table lasts until the enclosing `scratch_scope` ends, or else until Python does.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    folder = _scope.get() or _until_exit.setdefault(
+        spark.sparkContext.applicationId, _application_folder(spark)
+    )
+    path = f"{folder.path}/{folder.new_name(label)}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

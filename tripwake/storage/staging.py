@@ -15,15 +15,15 @@ from tripwake.storage.outputs import read_output, replacing
 from tripwake.storage.scratch import cached
 from tripwake.storage.table import Step
 
-# RFC 4180 quoting; text keeps its padding and times their microseconds.
+# RFC 4180 quoting; text keeps its padding.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # A gzip file is read by one task, so archive files stay below this many rows.
 _ARCHIVE_FILE_ROWS = 2_000_000
 
@@ -39,7 +39,7 @@ def staged(rows: DataFrame, staging: str) -> Iterator[DataFrame]:
     folder = Folder(rows.sparkSession, staging)
     path = f"{folder.path}/{folder.new_name('load')}"
     try:
-        rows.write.options(**CSV_DIALECT).csv(path)
+        rows.write.options(**CSV_DIALECT, timestampNTZFormat=_WITH_MICROSECONDS).csv(path)
         with cached(read_staging(rows.sparkSession, path, ddl(dict(rows.dtypes)))) as read_back:
             yield read_back
     finally:

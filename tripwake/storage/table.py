@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripwake.sources.tables import empty_table
 from tripwake.storage.files import Folder, Record
 
 # After this many upserts a table is rewritten, which keeps reading it cheap.
@@ -76,6 +77,17 @@ class Table:
         """The table as it is now; later changes do not show in the result."""
         return self._live_rows(self._current()[1]).select(self.columns)
 
+    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The part of the table within the range that `column` has in `rows`.
+
+        For a column that rises with time, Parquet's statistics then skip nearly all history.
+        """
+        if not self.exists():
+            return self.read()
+        kind = self.schema[column].dataType
+        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        return self.read().where(F.col(column).between(*(F.lit(end).cast(kind) for end in bounds)))
+
     def read_marking_last_change(self, flag: str) -> DataFrame:
         """The table, with a `flag` column that is true for the rows of the latest change."""
         _, version = self._current()
@@ -127,11 +139,10 @@ class Table:
         return {name: F.col(source).cast("date") for name, source in self._dates.items()}
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema)
         if not parts:
-            return reader.parquet().limit(0)
-        paths = [f"{self._data.path}/part={part}" for part in parts]
-        return reader.option("basePath", self._data.path).parquet(*paths)
+            return empty_table(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self._data.path)
+        return reader.parquet(*(f"{self._data.path}/part={part}" for part in parts))
 
     def _live_rows(self, version: _Version) -> DataFrame:
         rows = self._scan(version.parts).where("deleted IS NOT TRUE").select(*self.columns, "part")

@@ -93,10 +93,14 @@ class FlushingSubscriber(ABC):
             return
         newest = max(last for _, (_, last) in spans)
         complete = newest if close_last else newest - 1
-        due = {name: (first, min(last, complete)) for name, (first, last) in spans if first <= complete}
+        due = {
+            name: (first, min(last, complete)) for name, (first, last) in spans if first <= complete
+        }
         if due:
             self._progress.loading = due
-            self._progress.waiting = {name: (last, last) for name, (_, last) in spans if last > complete}
+            self._progress.waiting = {
+                name: (last, last) for name, (_, last) in spans if last > complete
+            }
             self._save({})
             self._finish_load(schema)
 

@@ -80,7 +80,7 @@ def track_cell_speeds(
 
     def handle(batch: DataFrame, step: Step) -> None:
         with cached(merged(batch)) as arrived:
-            touched = windows.read().join(arrived, key, "left_semi")
+            touched = windows.read_near(arrived, "window_start").join(arrived, key, "left_semi")
             windows.upsert(merged(touched.unionByName(arrived)), step)
 
     readings = speeds_by_cell(subscription.stream(TABLES["breadcrumb"]), cells_per_degree)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwake.operators import reading_rules
-from tripwake.operators.reading_rules import FIRST_COPIES, OK, STANDARD, ReadingRules
+from tripwake.operators.reading_rules import ANY_DATE, FIRST_COPIES, OK, STANDARD, ReadingRules
 from tripwake.operators.trajectory import rebuild
 from tripwake.operators.trips import absent_trips
-from tripwake.schemas import ARRIVAL, READING_COLUMNS
+from tripwake.schemas import ARRIVAL, MESSAGE, READING_COLUMNS
 from tripwake.session import in_parallel
-from tripwake.storage.files import Record
+from tripwake.storage.files import Folder, Record
 from tripwake.storage.outputs import write_quarantine
 from tripwake.storage.staging import archive_readings, staged
 from tripwake.storage.table import Step, Table
@@ -52,8 +52,8 @@ class ReadingLoader(FlushingSubscriber):
 
     def load(self, screened: DataFrame, step: Step) -> dict[str, int]:
         if self.rules.checked:
-            unseen = reading_rules.first_copies(screened, self._seen_before(screened))
-            firsts = self._seen.append(unseen, step)
+            seen = self._seen.read_near(screened, "event_no_trip")
+            firsts = self._seen.append(reading_rules.first_copies(screened, seen), step)
             judged = reading_rules.judge(firsts, self.rules, self._held_date(firsts))
             verdicts = reading_rules.verdicts(screened, judged)
         else:
@@ -66,16 +66,9 @@ class ReadingLoader(FlushingSubscriber):
         )
         return counts
 
-    def _seen_before(self, screened: DataFrame) -> DataFrame | None:
-        """The remembered readings in this load's range of trips, which skips old files."""
-        if not self._seen.exists():
-            return None
-        lowest, highest = screened.agg(F.min("event_no_trip"), F.max("event_no_trip")).first()
-        return self._seen.read().where(F.col("event_no_trip").between(lowest, highest))
-
     def _held_date(self, firsts: DataFrame) -> str | None:
         """For a single-day run, the first operation date of the whole stream."""
-        if not self.rules.single_day:
+        if self.rules.one_date_per != "stream":
             return None
         date = self._service_day.latest()[1].get("date")
         if date is None and (date := reading_rules.first_date(firsts)):
@@ -111,3 +104,21 @@ class ReadingLoader(FlushingSubscriber):
     def _write_archive(self, readings: DataFrame, step: Step) -> None:
         if self.archive:
             archive_readings(readings, self.archive, step, self.codec)
+
+
+def replay_misdated(
+    spark: SparkSession, warehouse: Warehouse, state: str, archive: str
+) -> dict[str, int]:
+    """Load the quarantined readings whose only fault may have been their date.
+
+    A message that comes a day late is rejected, and if it opens a flush, all the others are. The
+    quarantine is read as a topic of its own, so each of them is given one second chance.
+    """
+    quarantine = warehouse.quarantine("readings")
+    if not Folder(spark, quarantine).names():
+        return {}
+    rejected = spark.readStream.schema(f"{MESSAGE}, reason string").parquet(
+        quarantine, recursiveFileLookup=True
+    )
+    misdated = rejected.where("reason = 'other_date'").drop("reason")
+    return ReadingLoader(Subscription(spark, misdated, state), warehouse, archive, ANY_DATE).run()

@@ -102,7 +102,9 @@ def filter_redeliveries(subscription: Subscription, path: str, memory_seconds: i
     into it at once.
     """
     spark = subscription.spark
-    passed = Table(spark, path, "message_id bigint, received_at timestamp_ntz, polled_vehicle_id bigint")
+    passed = Table(
+        spark, path, "message_id bigint, received_at timestamp_ntz, polled_vehicle_id bigint"
+    )
     recent = Table(
         spark,
         f"{subscription.state}/recent",
@@ -127,5 +129,7 @@ def filter_redeliveries(subscription: Subscription, path: str, memory_seconds: i
             recent.replace(remembered.withColumnRenamed("last_seen", "received_at"), step)
 
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    subscription.for_each_batch(subscription.stream().select(*ARRIVAL, "polled_vehicle_id", digest), handle)
+    subscription.for_each_batch(
+        subscription.stream().select(*ARRIVAL, "polled_vehicle_id", digest), handle
+    )
     return passed

@@ -42,7 +42,8 @@ def _run_with_trip_state(
     state = Table(subscription.spark, f"{subscription.state}/trips", state_schema, key=["trip_id"])
 
     def handle(batch: DataFrame, step: Step) -> None:
-        known = state.read().join(batch.select("trip_id").distinct(), "trip_id", "left_semi")
+        trips = batch.select("trip_id").distinct()
+        known = state.read_near(batch, "trip_id").join(trips, "trip_id", "left_semi")
         with cached(advance(known.unionByName(batch, allowMissingColumns=True))) as rows:
             output.append(emit(rows), step)
             state.upsert(remember(rows), step)
