@@ -12,6 +12,8 @@ from tests import odd_tables
 from tests.rows import write_tables
 from tripwake.session import BROADCAST_ROWS, SLICE_ROWS, Limit, build_session
 
+TINY_LIMITS = {SLICE_ROWS: 5, BROADCAST_ROWS: 2}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -59,5 +61,5 @@ def set_limit(spark) -> Iterator[Callable[[Limit, int], None]]:
 
 @pytest.fixture
 def tiny_limits(set_limit) -> None:
-    set_limit(SLICE_ROWS, 5)
-    set_limit(BROADCAST_ROWS, 2)
+    for limit, value in TINY_LIMITS.items():
+        set_limit(limit, value)

@@ -206,8 +206,8 @@ def test_published_elements_keep_their_value(spark, sample_dir, tmp_path):
     )
 
 
-def test_a_subscriber_gets_each_published_reading_once(spark, tmp_path):
-    fleet = frame(spark, "fleet", [{"vehicle_id": 1}])
+def test_a_subscriber_gets_each_published_reading_once(spark, tiny_limits, tmp_path):
+    fleet = frame(spark, "fleet", [{"vehicle_id": vehicle} for vehicle in (1, 5, 6)])
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     deliveries = [
         [poll(1, body=f"[{reading(METERS=1)}, {reading(METERS=2)}]"), poll(2, status=None)],

@@ -2,14 +2,15 @@
 
 import gzip
 import json
-import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.rows import at, cut, deliver, messages, reading, stop_event, write_tables
+from tripwake.operators.stop_rules import StopRules
 from tripwake.plans import loads
 from tripwake.plans.sql import statement
 from tripwake.schemas import READING_FIELDS
@@ -141,27 +142,29 @@ def test_the_journal_continues_where_the_drain_ended(spark, tmp_path):
     )
 
 
-def test_a_consumer_runs_until_it_is_stopped(spark, tmp_path):
-    def wait_for_lines(count: int) -> None:
-        deadline = time.monotonic() + 60
-        while len(list(tmp_path.glob("journal/journal_date=*/*/part-*"))) < count:
+def test_a_running_loader_closes_a_flush_when_its_topic_falls_silent(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+
+    def wait_for_events(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while warehouse.stopevent.read().count() < count:
             assert time.monotonic() < deadline
-            time.sleep(0.1)
+            time.sleep(0.5)
 
-    topic = deliver(tmp_path, "breadcrumb_messages", messages("first"))
-    subscription = Subscription(spark, topic, f"{tmp_path}/state", Pace(every="200 milliseconds"))
-    consumer = threading.Thread(
-        target=receivers.journal, args=(subscription, f"{tmp_path}/journal")
+    topic = deliver(tmp_path, "stop_messages", messages(stop_event()))
+    subscription = Subscription(spark, topic, f"{tmp_path}/state", Pace(every=0.2))
+    rules = StopRules(flush_seconds=1, route_required=False)
+    loader = StopEventLoader(
+        subscription, warehouse, f"{tmp_path}/archive", f"{tmp_path}/journal", rules
     )
-    consumer.start()
-    try:
-        wait_for_lines(1)
-        deliver(tmp_path, "breadcrumb_messages", messages("second", first_id=2))
-        wait_for_lines(2)
-        assert consumer.is_alive()
-    finally:
-        for query in spark.streams.active:
-            query.processAllAvailable()
-            query.stop()
-        consumer.join(60)
-    assert not consumer.is_alive()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(loader.run)
+        try:
+            wait_for_events(1)
+            deliver(tmp_path, "stop_messages", messages((60, stop_event()), first_id=2))
+            wait_for_events(2)
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result() == {"received": 2, "accepted": 2}

@@ -38,7 +38,7 @@ def stop_patterns(stop_visits: DataFrame) -> DataFrame:
     return (
         Sequences.of(patterns, line, ["rarity", "first_trip"])
         .scan(pattern_rank=position(), line_trips=overall("sum", "n_trips"))
-        .rows.join(usual, line)
+        .rows.join(materialize(usual, "usual"), line)
         .selectExpr(
             *line,
             "pattern_rank",

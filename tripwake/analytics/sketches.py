@@ -15,7 +15,7 @@ from tripwake.operators.tracks import CELLS_PER_DEGREE, POINT, has_speed, is_hal
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
-_SKETCH_SHARDS = 16
+_SKETCH_SHARDS = 64
 
 
 def speed_quantiles(

@@ -50,7 +50,7 @@ _OPTIONS = {
     "--journal": {"required": True, "help": "folder for the accepted payloads"},
     "--failures": {"required": True, "help": "folder for the list of failed polls"},
     "--fleet": {"required": True, "help": "Parquet table of the listed vehicle ids"},
-    "--every": {"help": "run until stopped, at an interval such as '1 minute'"},
+    "--every": {"type": float, "help": "run until stopped, with so many seconds between batches"},
     "--files-per-batch": {"type": int, "help": "most topic files per micro-batch"},
     "--keep-open": {"action": "store_true", "help": "leave the last flush for a later run"},
     "--rules": {"choices": _RULES, "default": "standard", "help": "how strictly to check"},

@@ -28,6 +28,8 @@ _LINE = ["route_id", "direction"]
 _SQUARE = ["square_x", "square_y"]
 
 VERTEX_SPACING_FEET = 300
+# A line of more than about 180 km gets wider spacing instead of more vertices.
+MAX_VERTICES = 2000
 SNAP_FEET = 250
 # Steps shorter than this are the jitter of a standing bus.
 _JITTER_FEET = 40
@@ -66,9 +68,10 @@ def _route_points(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
 def _segments(placed: DataFrame) -> DataFrame:
     """The line through the median positions of readings that know how far `along` they are.
 
-    A line's vertices are few however many readings there are, so they fit one window.
+    `line_feet` is the whole length. The number of vertices is bounded, so they fit one window.
     """
-    vertex_no = F.round(F.col("along") / VERTEX_SPACING_FEET).alias("vertex_no")
+    spacing = F.greatest(F.lit(VERTEX_SPACING_FEET), F.col("line_feet") / MAX_VERTICES)
+    vertex_no = F.round(F.col("along") / spacing).alias("vertex_no")
     onwards = Window.partitionBy(_LINE).orderBy("vertex_no")
     segments = (
         placed.groupBy(*_LINE, vertex_no)
@@ -81,6 +84,7 @@ def _segments(placed: DataFrame) -> DataFrame:
             *_LINE,
             F.row_number().over(onwards).cast("bigint").alias("segment_no"),
             (F.sum("feet").over(onwards) - F.col("feet")).alias("start_feet"),
+            F.sum("feet").over(Window.partitionBy(_LINE)).alias("line_feet"),
             "feet",
             "a",
             "b",
@@ -90,12 +94,12 @@ def _segments(placed: DataFrame) -> DataFrame:
 
 
 def _first_line(points: DataFrame) -> DataFrame:
-    lengths = points.where("length > 0").select(*_LINE, "trip_id", F.col("length").alias("usual"))
-    usual = lengths.distinct().groupBy(_LINE).agg(_median("usual"))
+    lengths = points.where("length > 0").selectExpr(*_LINE, "trip_id", "length AS line_feet")
+    usual = lengths.distinct().groupBy(_LINE).agg(_median("line_feet"))
     whole_trips = points.join(materialize(usual, "lengths"), _LINE).where(
-        f"abs(length - usual) <= {_USUAL_LENGTH_TOLERANCE} * usual"
+        f"abs(length - line_feet) <= {_USUAL_LENGTH_TOLERANCE} * line_feet"
     )
-    return _segments(whole_trips.withColumn("along", F.expr("driven / length * usual")))
+    return _segments(whole_trips.withColumn("along", F.expr("driven / length * line_feet")))
 
 
 def snap(points: DataFrame, segments: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def snap(points: DataFrame, segments: DataFrame) -> DataFrame:
         .join(materialize(squares, "squares"), [*_LINE, *_SQUARE])
         .withColumns({"offset": distance_to_segment("a", "b"), "along": along})
         .where(F.col("offset") <= SNAP_FEET)
-        .groupBy(*_LINE, "trip_id", "tstamp", "x", "y", "speed")
+        .groupBy(*_LINE, "line_feet", "trip_id", "tstamp", "x", "y", "speed")
         .agg(*(F.min_by(name, nearness).alias(name) for name in ("offset", "segment_no", "along")))
     )
 

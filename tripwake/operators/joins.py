@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tripwake.session import BROADCAST_ROWS
 from tripwake.storage.scratch import materialize
 
+# A stream's rows cannot be counted in advance, so all its keys get this many salts.
+_STREAM_SALTS = 64
 
-def fetch_bounded(rows: DataFrame, max_rows: int) -> DataFrame | None:
+
+def _fetch_bounded(rows: DataFrame, max_rows: int) -> DataFrame | None:
     """The rows as a constant table, fit to broadcast; None if there are more than `max_rows`."""
     fetched = rows.limit(max_rows + 1).toArrow()
     if fetched.num_rows > max_rows:
@@ -19,27 +22,38 @@ def fetch_bounded(rows: DataFrame, max_rows: int) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(fetched, rows.schema)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
-    """Left-join a narrow `table` with one row per key, without gathering any key in one task.
+def _with_salt_counts(
+    rows: DataFrame, table: DataFrame, keys: list[str], limit: int
+) -> list[DataFrame]:
+    """Both sides with `_salts`, the number of tasks among which a key is shared."""
+    if rows.isStreaming:
+        return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
+    heaviest = (
+        rows.groupBy(keys)
+        .agg(F.ceil(F.count("*") / limit).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(limit)
+    )
+    salts = F.broadcast(materialize(heaviest, "salts"))
+    return [side.join(salts, keys, "left").fillna({"_salts": 1}) for side in (rows, table)]
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left"
+) -> DataFrame:
+    """Join a narrow `table` with one row per key, without gathering any key in one task.
 
     The table is broadcast if a check shows it small. Otherwise each key gets as many salts as
     its row count calls for, and rows pick theirs by the well-spread column `salt_by`.
     """
     keys = list(keys)
     limit = BROADCAST_ROWS.of(rows.sparkSession)
-    small = fetch_bounded(table, limit)
+    small = _fetch_bounded(table, limit)
     if small is not None:
-        return rows.join(F.broadcast(small), keys, "left")
-
-    heaviest = rows.groupBy(keys).count().orderBy(F.desc("count")).limit(limit)
-    n_salts = F.ceil(F.col("count") / limit).alias("_salts")
-    salts = F.broadcast(materialize(heaviest.select(*keys, n_salts), "salts"))
-    width = F.coalesce("_salts", F.lit(1))
-    salted_rows = rows.join(salts, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(salt_by), width)
-    )
-    copies = table.join(salts, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), width - 1))
-    )
-    joined = salted_rows.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], "left")
-    return joined.drop("_salt")
+        return rows.join(F.broadcast(small), keys, how)
+
+    rows, table = _with_salt_counts(rows, table, keys, limit)
+    salted = rows.withColumn("_salts", F.pmod(F.xxhash64(salt_by), F.col("_salts")))
+    copies = table.withColumn("_salts", F.expr("explode(sequence(0L, _salts - 1))"))
+    return salted.join(copies, [*keys, "_salts"], how).drop("_salts")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tripwake.storage.scratch import materialize
 
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 16_384
+_MAX_TASKS = 4096
 
 _FRAMES = {
     "before": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
@@ -178,7 +179,7 @@ class Sequences:
             f"_others_{name}": F.expr(scan.over_other_slices(name, across))
             for name, scan in scans.items()
         }
-        # At most one row per cut and one per heavy key, so twice _MAX_SLICES in all.
+        # At most one row per cut and one per heavy key, so 2 * _MAX_TASKS * _SLICES_PER_TASK.
         others = (
             rows.where("_slice IS NOT NULL")
             .groupBy(slice_key)
@@ -193,18 +194,21 @@ class Sequences:
         return _attach(scanned, others, slice_key).withColumns(merged).drop(*carried)
 
     def _find_cuts(self) -> tuple[DataFrame, int] | None:
-        """Each heavy key's sorted array of `_cuts` and the longest array's size, if any."""
+        """Each heavy key's sorted array of `_cuts` and the most that a key has; None without any.
+
+        A key is heavy if it has more rows than `SLICE_ROWS` and a quarter of a task's share.
+        """
         spark = self.frame.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        max_samples = min(tasks * _SLICES_PER_TASK, _MAX_SLICES) * _SAMPLES_PER_SLICE
-        slice_rows = SLICE_ROWS.of(spark)
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
         points = self.frame.select(*self.keys, *self.order)
-        drawn = points.withColumn("_draw", F.rand(seed=1))
-        if self.keys:
-            drawn = drawn.where(F.col("_draw") < stride / slice_rows)
-        sample = drawn.orderBy("_draw").limit(max_samples).drop("_draw").toArrow()
-        if sample.num_rows < stride:
+        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+        slice_rows = (
+            SLICE_ROWS.of(spark) if self.keys else 1 + points.count() // (tasks * _SLICES_PER_TASK)
+        )
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = _sample(points, stride / slice_rows, tasks, stride * _SLICES_PER_TASK)
+        sizes = sample.group_by(self.keys).aggregate([([], "count_all")])["count_all"]
+        most = max(sizes.to_pylist(), default=0) // stride
+        if not most:
             return None
 
         place = F.row_number().over(Window.partitionBy("_key").orderBy(*self.order))
@@ -217,8 +221,7 @@ class Sequences:
             .agg(F.sort_array(F.collect_set(F.struct(*self.order))).alias("_cuts"))
             .select(*(f"_key.{key}" for key in self.keys), "_cuts")
         )
-        most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        return (cuts, most) if most else None
+        return cuts, most
 
     def _cut(self, cuts: DataFrame, most: int) -> Sequences:
         """Number the slices of heavy keys by binary search; other keys get a null `_slice`."""
@@ -231,6 +234,19 @@ class Sequences:
         return replace(self, frame=materialize(rows.drop("_cuts", "_point"), "slices"), sliced=True)
 
 
+def _sample(rows: DataFrame, fraction: float, groups: int, per_group: int) -> pa.Table:
+    """A uniform `fraction` of the rows, thinned in parallel to at most `groups * per_group`."""
+    by_lot = Window.partitionBy(F.pmod(F.hash("_draw"), groups)).orderBy("_draw")
+    return (
+        rows.withColumn("_draw", F.rand(seed=1))
+        .where(F.col("_draw") < fraction)
+        .withColumn("_rank", F.row_number().over(by_lot))
+        .where(F.col("_rank") <= per_group)
+        .select(rows.columns)
+        .toArrow()
+    )
+
+
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     grouping = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"{grouping}ORDER BY {', '.join(order)}"

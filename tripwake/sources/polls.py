@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tripwake.functions import markup, strict_json
 from tripwake.functions.clock import date_of
 from tripwake.functions.columns import first_match, is_true, once
+from tripwake.operators.joins import look_up
 from tripwake.schemas import STOP_FIELDS
 
 POLL = ("fetch_id", "fetched_at", "vehicle_id")
 
 
 def for_fleet(polls: DataFrame, fleet: DataFrame) -> DataFrame:
-    """The rows whose `vehicle_id` is listed."""
-    return polls.join(fleet.select("vehicle_id"), "vehicle_id", "left_semi")
+    """The polls whose `vehicle_id` is listed."""
+    listed = fleet.select("vehicle_id")
+    return look_up(polls, listed, ["vehicle_id"], salt_by="fetch_id", how="left_semi")
 
 
 def failed_polls(polls: DataFrame, failure: Column) -> DataFrame:

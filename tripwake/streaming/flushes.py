@@ -3,13 +3,15 @@
 A flush is all messages received in one period of the clock. Some rules and fills work per flush,
 so results would depend on where micro-batches happen to end if they were loaded as they come.
 Instead each micro-batch is decoded into an inbox, and flushes are loaded once they are complete:
-when a message of a later period has come, or the backlog has ended. All flushes that are
-complete at that moment go through one set of Spark jobs.
+when a message of a later period has come, the backlog has ended, or the topic has been silent for
+a whole period. All flushes that are complete at that moment go through one set of Spark jobs.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
+import time
 from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import asdict, dataclass, field
@@ -45,8 +47,9 @@ class FlushingSubscriber(ABC):
     the same rows and the same step, and the outputs ignore or replace a step they have seen.
     """
 
-    def __init__(self, subscription: Subscription):
+    def __init__(self, subscription: Subscription, flush_seconds: int):
         self.subscription = subscription
+        self.flush_seconds = flush_seconds
         self.spark = subscription.spark
         self.staging = f"{subscription.state}/staging"
         self._inbox = Folder(self.spark, f"{subscription.state}/inbox")
@@ -64,28 +67,44 @@ class FlushingSubscriber(ABC):
 
     def run(self) -> dict[str, int]:
         """Work through the topic, and return the totals over all runs of this subscriber."""
+        pace = self.subscription.pace
         stream = self.screen(self.subscription.stream(spread_by="message_id"))
         self._finish_load(stream.schema)
-        self.subscription.for_each_batch(stream, self._receive)
-        pace = self.subscription.pace
-        self._load_waiting(stream.schema, close_last=pace.close_last_flush and not pace.every)
+        busy, last_receipt = threading.Lock(), time.monotonic()
+
+        def receive(batch: DataFrame, step: Step) -> None:
+            nonlocal last_receipt
+            with busy:
+                self._put_in_inbox(batch, step.number)
+                if pace.every or pace.files_per_batch:
+                    self._load_waiting(stream.schema, close_last=False)
+                last_receipt = time.monotonic()
+
+        def close_after_silence() -> None:
+            with busy:
+                if time.monotonic() - last_receipt > self.flush_seconds + pace.every:
+                    self._load_waiting(stream.schema, close_last=True)
+
+        if pace.every:
+            self.subscription.for_each_batch(stream, receive, when_idle=close_after_silence)
+        else:
+            self.subscription.for_each_batch(stream, receive)
+            self._load_waiting(stream.schema, close_last=pace.close_last_flush)
         return self._progress.counts
 
-    def _receive(self, batch: DataFrame, step: Step) -> None:
-        if step.number > self._progress.last_batch:
-            name = self._inbox.new_name(f"batch-{step.number:08d}")
-            batch.write.parquet(f"{self._inbox.path}/{name}")
-            span = F.count("*"), F.min("flush_no"), F.max("flush_no")
-            n_messages, first, last = self._read([name], batch.schema).agg(*span).first()
-            if n_messages:
-                self._progress.waiting[name] = (first, last)
-            else:
-                self._inbox.release(name)
-            self._progress.last_batch = step.number
-            self._save({"received": n_messages})
-        pace = self.subscription.pace
-        if pace.every or pace.files_per_batch:
-            self._load_waiting(batch.schema, close_last=False)
+    def _put_in_inbox(self, batch: DataFrame, number: int) -> None:
+        if number <= self._progress.last_batch:
+            return
+        name = self._inbox.new_name(f"batch-{number:08d}")
+        batch.write.parquet(f"{self._inbox.path}/{name}")
+        span = F.count("*"), F.min("flush_no"), F.max("flush_no")
+        n_messages, first, last = self._read([name], batch.schema).agg(*span).first()
+        if n_messages:
+            self._progress.waiting[name] = (first, last)
+        else:
+            self._inbox.release(name)
+        self._progress.last_batch = number
+        self._save({"received": n_messages})
 
     def _load_waiting(self, schema: StructType, close_last: bool) -> None:
         spans = self._progress.waiting.items()

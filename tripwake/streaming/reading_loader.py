@@ -38,7 +38,7 @@ class ReadingLoader(FlushingSubscriber):
         codec: str = "gzip",
         unknown_position: float | None = None,
     ):
-        super().__init__(subscription)
+        super().__init__(subscription, rules.flush_seconds)
         self.warehouse = warehouse
         self.archive = archive
         self.rules = rules

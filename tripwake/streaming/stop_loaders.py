@@ -35,7 +35,7 @@ class _StopSubscriber(FlushingSubscriber):
         rules: StopRules,
         journal: str | None = None,
     ):
-        super().__init__(subscription)
+        super().__init__(subscription, rules.flush_seconds)
         self.warehouse = warehouse
         self.archive = archive
         self.rules = rules

@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripwake.schemas import MESSAGE
 from tripwake.sources.tables import leaves_cores_idle, table_path
@@ -22,21 +22,21 @@ from tripwake.storage.files import Folder, Record
 from tripwake.storage.scratch import scratch_scope
 from tripwake.storage.table import Step, Table
 
-_PROGRESS_POLL_SECONDS = 5
+_PROGRESS_POLL_SECONDS = 2
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a consumer works through its topic.
 
-    `every`: a trigger interval such as "1 minute" to run until stopped; by default the consumer
-    ends when the backlog is done.
+    `every`: seconds between micro-batches, to run until stopped; by default the consumer ends
+    when the backlog is done.
     `files_per_batch`: the most topic files to take into one micro-batch.
     `close_last_flush`: whether the end of the backlog also ends its last flush. Turn it off if
     more messages of that period may follow; they are then loaded together by a later run.
     """
 
-    every: str | None = None
+    every: float | None = None
     files_per_batch: int | None = None
     close_last_flush: bool = True
 
@@ -46,6 +46,14 @@ def counted(stream: DataFrame) -> DataFrame:
     return stream.observe("counted", F.count("*").alias("n_rows"))
 
 
+def _recent_counts(query: StreamingQuery) -> dict[int, int]:
+    return {
+        progress.batchId: progress.observedMetrics["counted"].n_rows
+        for progress in query.recentProgress
+        if progress.numInputRows and "counted" in progress.observedMetrics
+    }
+
+
 @dataclass
 class Subscription:
     """The `topic` as seen by one consumer, which keeps all it needs to restart in `state`."""
@@ -86,24 +94,32 @@ class Subscription:
     def _has_small_batches(self, schema: str) -> bool:
         return leaves_cores_idle(self.spark.read.schema(schema).parquet(self.topic))
 
-    def run(self, writer: DataStreamWriter) -> int:
-        """Run a streaming write at this pace, and return how many rows were `counted`."""
-        trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{self.state}/position")
-        n_rows, last_batch, ended = 0, -1, False
+    def run(self, writer: DataStreamWriter, when_idle: Callable[[], None] | None = None) -> int:
+        """Run a streaming write at this pace, and return how many rows were `counted`.
+
+        `when_idle` is called every few seconds while the stream waits for data.
+        """
+        if self.pace.every:
+            writer = writer.trigger(processingTime=f"{round(1000 * self.pace.every)} milliseconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        query = writer.start(checkpointLocation=f"{self.state}/position")
+        counts: dict[int, int] = {}
         try:
-            while not ended:
-                ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
-                for progress in query.recentProgress:
-                    metrics = progress.observedMetrics.get("counted")
-                    if metrics and progress.numInputRows and progress.batchId > last_batch:
-                        n_rows, last_batch = n_rows + metrics.n_rows, progress.batchId
+            while not query.awaitTermination(_PROGRESS_POLL_SECONDS):
+                counts |= _recent_counts(query)
+                if when_idle and query.status["message"].startswith("Waiting"):
+                    when_idle()
         finally:
             query.stop()
-        return n_rows
+        return sum((counts | _recent_counts(query)).values())
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Step], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, Step], object],
+        mode: str = "append",
+        when_idle: Callable[[], None] | None = None,
     ) -> int:
         """Hand each micro-batch to `handle`. After a stop the last one may come again."""
 
@@ -111,7 +127,7 @@ class Subscription:
             with scratch_scope(self.spark):
                 handle(batch, Step(self.job, number))
 
-        return self.run(stream.writeStream.outputMode(mode).foreachBatch(handle_step))
+        return self.run(stream.writeStream.outputMode(mode).foreachBatch(handle_step), when_idle)
 
     def write_to(self, table: Table, stream: DataFrame) -> Table:
         """Append a stream to a table or, if the table has a key, upsert its updates."""
