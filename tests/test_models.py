@@ -180,6 +180,8 @@ def test_the_centre_line_follows_the_street_despite_faults(spark):
     dice = Random(7)
     tracks = [corner_route(trip_id, dice) for trip_id in range(30)]
     tracks[0] = tracks[0][:15]
+    for trip_id in range(10, 30):
+        tracks[trip_id].append(point(trip_id, -9000, 400 * trip_id, -2000))
     tracks[1][20]["latitude"] += 0.1
     for row in tracks[2][5:12]:
         row["latitude"] -= 0.003
@@ -194,7 +196,7 @@ def test_the_centre_line_follows_the_street_despite_faults(spark):
     errors = [min(abs(y), abs(x - 6000)) for x, y in places]
     assert np.mean(errors) < 10 and max(errors) < 50
     assert sum(s.length_meters for s in segments) == pytest.approx(12_000 * 0.3048, rel=0.05)
-    assert sum(s.n_readings for s in segments) == breadcrumb.count() - 8
+    assert sum(s.n_readings for s in segments) == breadcrumb.count() - 8 - 20
     assert (segments[3].mean_speed, segments[-3].mean_speed) == (10.0, 1.0)
 
 

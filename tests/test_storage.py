@@ -53,6 +53,20 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().collect() == [(1, "a")]
 
 
+def test_a_rewrite_keeps_what_another_job_changes_meanwhile(spark, tmp_path):
+    table, other = (Table(spark, str(tmp_path), SCHEMA, key=["k"]) for _ in range(2))
+    table.append(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
+
+    def shout(content):
+        other.upsert(spark.createDataFrame([(2, "c"), (3, "d")], SCHEMA))
+        return content.selectExpr("k", "upper(v) AS v")
+
+    table.rewrite(shout)
+    assert_same_rows(table.read(), [(1, "A"), (2, "c"), (3, "d")])
+    with pytest.raises(RuntimeError, match="another job rewrote"):
+        table.rewrite(lambda content: other.replace(content) or content)
+
+
 def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
     Record(spark, str(tmp_path)).write(1, {"by": "first"})
     with pytest.raises(FileExistsError):

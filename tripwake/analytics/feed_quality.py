@@ -56,7 +56,7 @@ def schema_drift(feeds: dict[str, DataFrame]) -> DataFrame:
     `share` is taken of the day's payloads that are a JSON object.
     """
     payloads = _by_feed_and_day(feeds, "payload")
-    members = strict_json.members(strict_json.parse(payloads.sparkSession, "payload"))
+    members = strict_json.members(payloads.sparkSession, "payload")
     counts = materialize(
         payloads.select(*_FEED_DAY, once(members).alias("members"))
         .where("members IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.functions.clock import add_seconds, seconds_between
@@ -94,7 +94,7 @@ def nearest_readings(
         reading=F.min(F.when(F.col("visit_id").isNull(), F.struct(*POINT))),
     )
 
-    def candidate(side: str):
+    def candidate(side: str) -> Column:
         apart = F.abs(seconds_between("moment", f"{side}.tstamp"))
         return F.when(
             apart <= within_seconds, F.struct(apart.alias("apart"), F.col(side).alias("point"))

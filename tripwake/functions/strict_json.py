@@ -15,8 +15,10 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _VERBATIM_DEPTH = 24
 
 
-def parse(spark: SparkSession, text: ColumnOrName) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
+def parse(spark: SparkSession, text: ColumnOrName, shape: str = "variant") -> Column:
+    """The value of a text that is exactly one JSON value, else null.
+
+    Whatever does not have the type `shape` becomes null, at any level.
 
     The text is parsed inside an array that ends with its own hash. The hash comes out as the
     second element only if nothing follows the value. Of a repeated key the last value counts,
@@ -28,19 +30,19 @@ def parse(spark: SparkSession, text: ColumnOrName) -> Column:
 
     def unseal(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(intact, F.try_variant_get(pair, "$[0]", shape))
 
     return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
-def members(value: ColumnOrName) -> Column:
-    """The map from key to variant of an object; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def members(spark: SparkSession, text: ColumnOrName) -> Column:
+    """The map from key to variant of a JSON object; null for any other text."""
+    return parse(spark, text, "map<string, variant>")
 
 
-def array_length(value: ColumnOrName) -> Column:
-    """The length of an array; null for any other value. The elements are not copied."""
-    return F.array_size(F.try_variant_get(value, "$", "array<boolean>")).cast("bigint")
+def array_length(spark: SparkSession, text: ColumnOrName) -> Column:
+    """The length of a JSON array; null for any other text. The elements are not copied."""
+    return F.array_size(parse(spark, text, "array<boolean>"))
 
 
 def integer(value: Column) -> Column:
@@ -72,7 +74,7 @@ def element_texts(spark: SparkSession, text: ColumnOrName, length: Column) -> Co
         nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
     element = rf"\G\s*+[\[,]\s*+({nested}|{_STRING}|[-+.\w]++)"
     verbatim = F.regexp_extract_all(F.regexp_replace(text, r"[\r\n]\s*+", ""), F.lit(element))
-    parsed = F.try_variant_get(parse(spark, text), "$", "array<variant>")
+    parsed = parse(spark, text, "array<variant>")
     rewritten = F.transform(parsed, lambda value: F.to_json(value))
     complete = F.filter(F.array(verbatim), lambda texts: F.array_size(texts) == length)
     return F.coalesce(F.get(complete, 0), rewritten)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.functions.codes import DOMAINS, in_domain
@@ -18,21 +18,44 @@ from tripwake.storage.warehouse import Warehouse
 MAX_CODE_LENGTH = 10
 
 
-def _restore(warehouse: Warehouse, name: str, rows: DataFrame, reason: Column) -> DataFrame:
+def _restore(warehouse: Warehouse, name: str, checked: DataFrame) -> DataFrame:
+    """Load the rows without a `reason`, quarantine the others, and count both as stored."""
     table = warehouse.tables()[name]
     refused = Table(table.spark, warehouse.quarantine(name), f"{TABLES[name]}, reason string")
-    checked = rows.withColumn("reason", reason)
     in_parallel(
         table.spark,
-        lambda: table.replace(checked.where("reason IS NULL")),
+        lambda: table.append(checked.where("reason IS NULL")),
         lambda: refused.replace(checked.where("reason IS NOT NULL")),
     )
-    outcomes = table.read().selectExpr("'loaded' AS outcome").union(refused.read().select("reason"))
-    return outcomes.groupBy(F.lit(name).alias("table_name"), "outcome").agg(
-        F.count("*").alias("n_rows")
+    return (
+        table.read()
+        .selectExpr("'loaded' AS outcome")
+        .union(refused.read().select("reason"))
+        .groupBy(F.lit(name).alias("table_name"), "outcome")
+        .agg(F.count("*").alias("n_rows"))
     )
 
 
+def _checked_trips(trip: DataFrame) -> DataFrame:
+    repeated = trip.groupBy("trip_id").count().where("count > 1")
+    flaws = {
+        "bad_key": F.expr("trip_id IS NULL OR count > 1"),
+        **{f"bad_{name}": ~in_domain(name) for name in DOMAINS},
+    }
+    return trip.join(repeated, "trip_id", "left").withColumn("reason", first_match(flaws))
+
+
+def _checked_readings(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
+    known = trip.selectExpr("trip_id", "true AS known")
+    flaws = {"unknown_trip": F.expr("trip_id IS NOT NULL AND known IS NULL")}
+    return breadcrumb.join(known, "trip_id", "left").withColumn("reason", first_match(flaws))
+
+
+def _checked_events(stopevent: DataFrame) -> DataFrame:
+    flaws = {"too_long": F.greatest(*map(F.length, DOMAINS)) > MAX_CODE_LENGTH}
+    return stopevent.withColumn("reason", first_match(flaws))
+
+
 def set_up(
     warehouse: Warehouse, trip: DataFrame, breadcrumb: DataFrame, stopevent: DataFrame
 ) -> DataFrame:
@@ -44,29 +67,14 @@ def set_up(
     """
     for table in warehouse.tables().values():
         table.clear()
-
-    def trips_then_readings() -> DataFrame:
-        repeated = trip.groupBy("trip_id").count().where("count > 1")
-        trip_flaws = {
-            "bad_key": F.expr("trip_id IS NULL OR count > 1"),
-            **{f"bad_{name}": ~in_domain(name) for name in DOMAINS},
-        }
-        trips = _restore(
-            warehouse, "trip", trip.join(repeated, "trip_id", "left"), first_match(trip_flaws)
-        )
-        loaded = warehouse.trip.read().selectExpr("trip_id", "true AS known")
-        unknown = F.when(F.expr("trip_id IS NOT NULL AND known IS NULL"), "unknown_trip")
-        return trips.union(
-            _restore(warehouse, "breadcrumb", breadcrumb.join(loaded, "trip_id", "left"), unknown)
-        )
-
-    too_long = F.when(F.greatest(*map(F.length, DOMAINS)) > MAX_CODE_LENGTH, "too_long")
-    linked, events = in_parallel(
+    trips = _restore(warehouse, "trip", _checked_trips(trip))
+    checked = _checked_readings(breadcrumb, warehouse.trip.read())
+    readings, events = in_parallel(
         trip.sparkSession,
-        trips_then_readings,
-        lambda: _restore(warehouse, "stopevent", stopevent, too_long),
+        lambda: _restore(warehouse, "breadcrumb", checked),
+        lambda: _restore(warehouse, "stopevent", _checked_events(stopevent)),
     )
-    return linked.union(events)
+    return trips.union(readings).union(events)
 
 
 def register_trips(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -85,6 +93,13 @@ def rebuild_trips(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return warehouse.breadcrumb.read_marking_last_change("rebuilt")
 
 
+def _compacted(breadcrumb: DataFrame) -> DataFrame:
+    unknown = {axis: F.nullif(axis, F.lit(0.0)) for axis in ("latitude", "longitude")}
+    layout = ["reading_date", "trip_id", "tstamp"]
+    cleaned = breadcrumb.withColumns(unknown).distinct()
+    return cleaned.repartitionByRange(*layout).sortWithinPartitions(layout)
+
+
 def compact_breadcrumbs(warehouse: Warehouse) -> DataFrame:
     """Rewrite the readings sorted by date and trip, without copies and 0.0 placeholders.
 
@@ -92,11 +107,7 @@ def compact_breadcrumbs(warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.breadcrumb
     before = table.read()
-    cleaned = before.withColumns(
-        {axis: F.nullif(axis, F.lit(0.0)) for axis in ("latitude", "longitude")}
-    )
-    layout = ["reading_date", "trip_id", "tstamp"]
-    table.replace(cleaned.distinct().repartitionByRange(*layout).sortWithinPartitions(layout))
+    table.rewrite(_compacted)
 
     old = before.groupBy("reading_date").agg(
         F.count("*").alias("rows_before"),

@@ -29,10 +29,11 @@ _SQUARE = ["square_x", "square_y"]
 
 VERTEX_SPACING_FEET = 300
 # A line of more than about 180 km gets wider spacing instead of more vertices.
-MAX_VERTICES = 2000
+MAX_SEGMENTS = 2000
 SNAP_FEET = 250
 # Steps shorter than this are the jitter of a standing bus.
 _JITTER_FEET = 40
+_MAX_SILENCE_SECONDS = 120
 _USUAL_LENGTH_TOLERANCE = 0.1
 
 
@@ -45,36 +46,44 @@ def _feet_to(point: str) -> Column:
 
 
 def _route_points(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
-    """Track points with their line, the feet `driven` so far and the trip's `length`."""
+    """Track points with their line, and the feet of their `step`, `driven` so far and in all.
 
-    def too_far(point: str) -> Column:
+    A point stays only if a bus could just have come from a neighbour, or go on to one.
+    """
+
+    def follows_on(point: str) -> Column:
         seconds = F.abs(seconds_between("tstamp", f"{point}.tstamp"))
-        return _feet_to(point) > _JITTER_FEET + seconds * MAX_BUS_SPEED / METERS_PER_FOOT
+        reach = _JITTER_FEET + seconds * MAX_BUS_SPEED / METERS_PER_FOOT
+        return (seconds <= _MAX_SILENCE_SECONDS) & (_feet_to(point) <= reach)
 
-    jump = F.coalesce(too_far("before") & too_far("after"), too_far("before"), too_far("after"))
     step = F.when(_feet_to("before") >= _JITTER_FEET, _feet_to("before")).otherwise(0.0)
     return (
         tracks(breadcrumb, speed=F.max(F.when(has_speed(), F.col("speed"))))
         .with_columns(**plane_feet())
         .scan(before=previous("tstamp", "x", "y"), after=following("tstamp", "x", "y"))
-        .where(~jump)
+        .where(follows_on("before") | follows_on("after"))
         .scan(before=previous("x", "y"))
-        .scan(driven=running("sum", step), length=overall("sum", step))
+        .with_columns(step=step)
+        .scan(driven=running("sum", "step"), length=overall("sum", "step"))
         .rows.join(routed_trips(trip), "trip_id")
-        .select(*_LINE, "trip_id", "tstamp", "x", "y", "speed", "driven", "length")
+        .select(
+            *_LINE, "trip_id", "tstamp", "x", "y", "speed", "before", "step", "driven", "length"
+        )
     )
 
 
+def _n_segments() -> Column:
+    return F.least(F.ceil(F.col("line_feet") / VERTEX_SPACING_FEET), F.lit(MAX_SEGMENTS))
+
+
 def _segments(placed: DataFrame) -> DataFrame:
-    """The line through the median positions of readings that know how far `along` they are.
+    """The line through the median position of each `vertex_no`; `line_feet` is its length.
 
-    `line_feet` is the whole length. The number of vertices is bounded, so they fit one window.
+    The number of vertices is bounded, so a line fits one window.
     """
-    spacing = F.greatest(F.lit(VERTEX_SPACING_FEET), F.col("line_feet") / MAX_VERTICES)
-    vertex_no = F.round(F.col("along") / spacing).alias("vertex_no")
     onwards = Window.partitionBy(_LINE).orderBy("vertex_no")
     segments = (
-        placed.groupBy(*_LINE, vertex_no)
+        placed.groupBy(*_LINE, "vertex_no")
         .agg(_median("x"), _median("y"))
         .withColumn("a", F.struct("x", "y"))
         .withColumn("b", F.lead("a").over(onwards))
@@ -94,12 +103,26 @@ def _segments(placed: DataFrame) -> DataFrame:
 
 
 def _first_line(points: DataFrame) -> DataFrame:
+    """Every trip of usual length tells where it was at each vertex's share of its way."""
     lengths = points.where("length > 0").selectExpr(*_LINE, "trip_id", "length AS line_feet")
     usual = lengths.distinct().groupBy(_LINE).agg(_median("line_feet"))
-    whole_trips = points.join(materialize(usual, "lengths"), _LINE).where(
-        f"abs(length - line_feet) <= {_USUAL_LENGTH_TOLERANCE} * line_feet"
+    first, last = "ceil((driven - step) / stride)", "floor(driven / stride + 1e-9)"
+    short_by = "(driven - vertex_no * stride) / step"
+    passings = (
+        points.join(materialize(usual, "lengths"), _LINE)
+        .where(f"step > 0 AND abs(length - line_feet) <= {_USUAL_LENGTH_TOLERANCE} * line_feet")
+        .withColumn("stride", F.col("length") / _n_segments())
+        .withColumn(
+            "vertex_no", F.expr(f"explode(if({first} > {last}, NULL, sequence({first}, {last})))")
+        )
+        .withColumns({to: F.expr(f"{to} + (before.{to} - {to}) * {short_by}") for to in "xy"})
     )
-    return _segments(whole_trips.withColumn("along", F.expr("driven / length * line_feet")))
+    return _segments(passings)
+
+
+def _refined(points: DataFrame, segments: DataFrame) -> DataFrame:
+    vertex_no = F.round(F.col("along") / F.col("line_feet") * _n_segments())
+    return _segments(snap(points, segments).withColumn("vertex_no", vertex_no))
 
 
 def snap(points: DataFrame, segments: DataFrame) -> DataFrame:
@@ -137,7 +160,7 @@ def route_shapes(breadcrumb: DataFrame, trip: DataFrame, refinements: int = 1) -
     points = materialize(_route_points(breadcrumb, trip), "points")
     segments = _first_line(points)
     for _ in range(refinements):
-        segments = _segments(snap(points, segments))
+        segments = _refined(points, segments)
     speeds = (
         snap(points, segments)
         .groupBy(*_LINE, "segment_no")

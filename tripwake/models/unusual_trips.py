@@ -48,11 +48,10 @@ _USUAL_SHARE = 0.5
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 
-def _own_measures(breadcrumb: DataFrame, trip: DataFrame, stop_visits: DataFrame) -> DataFrame:
-    """Each trip's line and start, and the measures that need no other trip."""
+def _reading_measures(breadcrumb: DataFrame) -> DataFrame:
     sound = is_true(SERVICE_AREA.holds() & F.col("speed").between(0, MAX_BUS_SPEED))
     enough = F.count("*") >= _MIN_READINGS
-    driven = (
+    return (
         breadcrumb.where("trip_id IS NOT NULL")
         .groupBy("trip_id")
         .agg(
@@ -61,39 +60,36 @@ def _own_measures(breadcrumb: DataFrame, trip: DataFrame, stop_visits: DataFrame
             F.when(enough, F.avg((~sound).cast("int"))).alias("faulty_share"),
         )
     )
+
+
+def _visit_measures(stop_visits: DataFrame) -> DataFrame:
+    columns = ("service_date", "route_number", "direction", "arrive_time", "leave_time")
     direction = code_name(F.col("direction").cast("string"), DIRECTION_NAMES)
-    reported_line = F.when(
-        F.expr("route_number IS NOT NULL AND direction IN (0, 1)"),
-        F.struct(
-            "stop_time",
-            F.struct(F.col("route_number").alias("route_id"), direction.alias("direction")).alias(
-                "line"
-            ),
-        ),
-    )
+    line = F.struct(F.col("route_number").alias("route_id"), direction.alias("direction"))
+    has_line = F.expr("route_number IS NOT NULL AND direction IN (0, 1)")
+    first_named = F.min(F.when(has_line, F.struct("stop_time", line.alias("line"))))
     delay = F.expr("arrive_time - stop_time")
-    served = (
-        visits(
-            stop_visits, "service_date", "route_number", "direction", "arrive_time", "leave_time"
-        )
+    return (
+        visits(stop_visits, *columns)
         .groupBy("trip_id")
         .agg(
-            F.min(reported_line)["line"].alias("reported_line"),
+            first_named["line"].alias("reported_line"),
             F.min(add_seconds("service_date", "stop_time")).alias("first_stop"),
             (F.max(delay) - F.min(delay)).cast("double").alias("delay_range_seconds"),
             F.expr("double(max(leave_time - arrive_time))").alias("longest_stay_seconds"),
         )
     )
+
+
+def _own_measures(breadcrumb: DataFrame, trip: DataFrame, stop_visits: DataFrame) -> DataFrame:
+    """Each trip's line and start, and the measures that need no other trip."""
     stored = routed_trips(trip).select("trip_id", F.struct("route_id", "direction").alias("line"))
     return (
-        driven.join(served, "trip_id", "full")
+        _reading_measures(breadcrumb)
+        .join(_visit_measures(stop_visits), "trip_id", "full")
         .join(stored, "trip_id", "left")
-        .withColumns(
-            {
-                "line": F.coalesce("line", "reported_line"),
-                "started_at": F.coalesce("first_reading", "first_stop"),
-            }
-        )
+        .withColumn("line", F.coalesce("line", "reported_line"))
+        .withColumn("started_at", F.coalesce("first_reading", "first_stop"))
         .drop("reported_line", "first_reading", "first_stop")
     )
 

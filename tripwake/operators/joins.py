@@ -14,14 +14,6 @@ from tripwake.storage.scratch import materialize
 _STREAM_SALTS = 64
 
 
-def _fetch_bounded(rows: DataFrame, max_rows: int) -> DataFrame | None:
-    """The rows as a constant table, fit to broadcast; None if there are more than `max_rows`."""
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
-        return None
-    return rows.sparkSession.createDataFrame(fetched, rows.schema)
-
-
 def _with_salt_counts(
     rows: DataFrame, table: DataFrame, keys: list[str], limit: int
 ) -> list[DataFrame]:
@@ -42,16 +34,15 @@ def _with_salt_counts(
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join a narrow `table` with one row per key, without gathering any key in one task.
+    """Join a narrow, stored `table` with one row per key, without gathering any key in one task.
 
-    The table is broadcast if a check shows it small. Otherwise each key gets as many salts as
+    The table is broadcast if its count shows it small. Otherwise each key gets as many salts as
     its row count calls for, and rows pick theirs by the well-spread column `salt_by`.
     """
     keys = list(keys)
     limit = BROADCAST_ROWS.of(rows.sparkSession)
-    small = _fetch_bounded(table, limit)
-    if small is not None:
-        return rows.join(F.broadcast(small), keys, how)
+    if table.count() <= limit:
+        return rows.join(F.broadcast(table), keys, how)
 
     rows, table = _with_salt_counts(rows, table, keys, limit)
     salted = rows.withColumn("_salts", F.pmod(F.xxhash64(salt_by), F.col("_salts")))

@@ -30,6 +30,7 @@ from tripwake.functions.geo import SERVICE_AREA, Area
 from tripwake.operators.joins import look_up
 from tripwake.schemas import ARRIVAL, READING_COLUMNS, ddl
 from tripwake.sources.messages import decode_readings
+from tripwake.storage.scratch import materialize
 
 OK = "ok"
 
@@ -131,7 +132,7 @@ def judge(firsts: DataFrame, rules: ReadingRules = STANDARD, date: str | None =
         date = first_date(firsts)
     if not date and rules.one_date_per == "flush":
         dates = _date_setters(firsts).groupBy("flush_no").agg(_earliest_date())
-        dated = look_up(firsts, dates, ["flush_no"], salt_by="message_id")
+        dated = look_up(firsts, materialize(dates, "dates"), ["flush_no"], salt_by="message_id")
     else:
         dated = firsts.withColumn("first_date", F.lit(date))
     cases = {

@@ -80,7 +80,7 @@ def _split(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
 
     def with_aggregates(rows: DataFrame, *aggregates: str) -> DataFrame:
         totals = rows.groupBy(stretch).agg(*map(F.expr, aggregates))
-        return look_up(rows, totals, stretch, salt_by="point_no")
+        return look_up(rows, materialize(totals, "totals"), stretch, salt_by="point_no")
 
     rows = with_aggregates(
         points, "min_by(struct(x, y), point_no) AS a", "max_by(struct(x, y), point_no) AS b"

@@ -27,6 +27,7 @@ from tripwake.operators.reading_rules import OK
 from tripwake.operators.sequences import Sequences, next_known
 from tripwake.schemas import ARRIVAL
 from tripwake.sources.messages import decode_stop_events
+from tripwake.storage.scratch import materialize
 
 STOPEVENT = ("vehicle_number", "route_number", "direction", "service_key", "trip_id")
 
@@ -91,7 +92,7 @@ def judge(screened: DataFrame, service_code: str | None = None) -> DataFrame:
             .groupBy("flush_no")
             .agg(F.min_by("service_key", F.struct(*ARRIVAL)).alias("first_code"))
         )
-        coded = look_up(screened, first_codes, ["flush_no"], salt_by="message_id")
+        coded = look_up(screened, materialize(first_codes, "codes"), ["flush_no"], "message_id")
     other = F.when(F.expr("service_key != first_code"), "other_service_key")
     reason = F.coalesce("reason", other, "flaw", F.lit(OK))
     return coded.withColumn("reason", reason).drop("first_code", "flaw")

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwake.analytics.feed_quality import snapshot_totals
-from tripwake.functions import strict_json
 from tripwake.jobs import landing
 from tripwake.schemas import READING_COLUMNS, STOP_MESSAGE_FIELDS
 from tripwake.sources import messages, snapshots
@@ -34,10 +32,8 @@ def snapshot_gather_job(
         f"{out_dir}/snapshots",
         f"{out_dir}/failed_polls",
     )
-    entries = snapshots.snapshot_entries(
-        snapshots.read_snapshot_files(spark, f"{out_dir}/snapshots")
-    )
-    return entries.selectExpr(
+    files = snapshots.read_snapshot_files(spark, f"{out_dir}/snapshots")
+    return snapshots.snapshot_entries(files).selectExpr(
         "snapshot_date",
         "bigint(vehicle_key) AS vehicle_id",
         "n_records IS NOT NULL AS is_array",
@@ -78,20 +74,9 @@ def breadcrumb_publish_job(
         f"{out_dir}/topic",
         f"{out_dir}/failed_polls",
     )
-    return (
-        publishers.read_topic(spark, f"{out_dir}/topic")
-        .withColumn("members", strict_json.members(strict_json.parse(spark, "payload")))
-        .select(
-            "fetch_id",
-            "record_no",
-            F.col("polled_vehicle_id").alias("vehicle_id"),
-            "payload",
-            F.expr("bigint(array_size(map_keys(members))) AS n_keys"),
-            F.array_size(F.filter(F.map_values("members"), F.is_variant_null))
-            .cast("bigint")
-            .alias("n_nulls"),
-            strict_json.integer(F.col("members")["ACT_TIME"]).alias("act_time"),
-        )
+    published = messages.describe_payloads(publishers.read_topic(spark, f"{out_dir}/topic"))
+    return published.withColumnRenamed("polled_vehicle_id", "vehicle_id").select(
+        "fetch_id", "record_no", "vehicle_id", "payload", "n_keys", "n_nulls", "act_time"
     )
 
 

@@ -59,7 +59,7 @@ def _with_record(messages: DataFrame, fields: dict[str, str], plain: str = "true
     times slower but forgives nothing.
     """
     typed = F.from_json("payload", f"{ddl(fields)}, _flaw string", _STRICT)
-    parsed = strict_json.parse(messages.sparkSession, "payload").try_cast(variant_fields(fields))
+    parsed = strict_json.parse(messages.sparkSession, "payload", variant_fields(fields))
     return (
         messages.withColumn("_typed", typed)
         .withColumn("_settled", F.expr(f"_typed._flaw IS NULL AND {_IS_FLAT} AND {plain}"))
@@ -151,6 +151,26 @@ def convert_stop_fields(events: DataFrame) -> DataFrame:
     )
 
 
+def describe_payloads(messages: DataFrame) -> DataFrame:
+    """Add each payload's `n_keys`, `n_nulls` and whole `act_time`; null where it is no object."""
+    members = F.col("_members")
+    figures = {
+        "n_keys": F.array_size(F.map_keys(members)),
+        "n_nulls": F.array_size(F.filter(F.map_values(members), F.is_variant_null)),
+        "act_time": strict_json.integer(members["ACT_TIME"]),
+    }
+    return (
+        messages.withColumn("_members", strict_json.members(messages.sparkSession, "payload"))
+        .withColumns({name: figure.cast("bigint") for name, figure in figures.items()})
+        .drop("_members")
+    )
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Give messages the columns that Spark's Kafka sink takes; the key is the vehicle."""
+    return messages.selectExpr("string(polled_vehicle_id) AS key", "payload AS value")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Give the rows of Spark's Kafka source the columns of a message; the key is the vehicle."""
     return records.select(

@@ -33,7 +33,7 @@ def _succeeded() -> Column:
 
 
 def _array_length(responses: DataFrame) -> Column:
-    return strict_json.array_length(strict_json.parse(responses.sparkSession, "body"))
+    return strict_json.array_length(responses.sparkSession, "body")
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:

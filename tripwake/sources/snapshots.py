@@ -19,9 +19,7 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _arrays_of(snapshots: DataFrame, element_type: str) -> Column:
-    """The body as a map of arrays; whatever has another shape is null, at any level."""
-    body = strict_json.parse(snapshots.sparkSession, "body")
-    return F.try_variant_get(body, "$", f"map<string, array<{element_type}>>")
+    return strict_json.parse(snapshots.sparkSession, "body", f"map<string, array<{element_type}>>")
 
 
 def snapshot_entries(snapshots: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ under `data/`, and becomes visible when the list of live folders under `versions
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from tripwake.storage.files import Folder, Record
 
 # After this many upserts a table is rewritten, which keeps reading it cheap.
 MAX_UPSERTS = 32
+_COMMIT_ATTEMPTS = 10
 
 
 class Step(NamedTuple):
@@ -43,9 +44,16 @@ class _Version:
         number, part = self.last_steps.get(step.job, (-1, None))
         return part if step.number <= number else None
 
+    def drop_content_of(self, older: _Version) -> None:
+        """Keep only what has been added since an older version."""
+        if (self.adopted, self.parts[: len(older.parts)]) != (older.adopted, older.parts):
+            raise RuntimeError("another job rewrote the table in the meantime")
+        self.adopted, self.parts = None, self.parts[len(older.parts) :]
+        self.upserts = [part for part in self.upserts if part in self.parts]
+
 
 class Table:
-    """A table that one job at a time appends to, upserts into by `key`, or replaces.
+    """A table that jobs append to, upsert into by `key`, or rewrite, also side by side.
 
     `date_column` pairs a column name with the timestamp column whose date it holds; the files
     are divided by it. A table that was never written is empty.
@@ -113,20 +121,36 @@ class Table:
 
     def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Add rows, and return them as stored. A repeated step returns what it stored before."""
-        return self._scan([self._write(rows, step, "append")]).select(self.schema.names)
+        return self._scan([self._add(rows, step, upsert=False)]).select(self.schema.names)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
         """Put rows in the place of all that have their key.
 
         A row with a true `deleted` column only removes its key. Null keys match nothing.
         """
-        self._write(rows, step, "upsert")
+        self._add(rows, step, upsert=True)
         if len(self._current()[1].upserts) > MAX_UPSERTS:
-            self.replace(self.read())
+            self.rewrite(lambda content: content)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Swap the whole content for `rows`, which may be computed from the table itself."""
-        self._write(rows, step, "replace")
+        """Swap the whole content for `rows`."""
+        if not (step and self.has_taken(step)):
+            self.rewrite(lambda _: rows, step)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], step: Step | None = None) -> None:
+        """Swap the content for what `change` makes of it. What other jobs add meanwhile stays."""
+        _, start = self._current()
+        part = self._write_part(change(self._live_rows(start).select(self.columns)), rank=0)
+
+        def swap(version: _Version) -> None:
+            version.drop_content_of(start)
+            version.parts.insert(0, part)
+
+        self._commit(swap, step, part)
+        # This run's folders are freed one rewrite late, which gives readers time to finish.
+        for retired in self._retired:
+            self._data.release(f"part={retired}")
+        self._retired = start.parts
 
     def _current(self) -> tuple[int, _Version]:
         number, content = self._versions.latest()
@@ -157,32 +181,38 @@ class Table:
         same_key = [F.col(name) == F.col(f"new_{name}") for name in self.key]
         return rows.join(newer, [*same_key, F.col("part") < F.col("new_part")], "left_anti")
 
-    def _write(self, rows: DataFrame, step: Step | None, mode: str) -> str:
-        number, version = self._current()
-        if step and (written := version.part_of(step)):
+    def _add(self, rows: DataFrame, step: Step | None, upsert: bool) -> str:
+        number, start = self._current()
+        if step and (written := start.part_of(step)):
             return written
+        part = self._write_part(rows, rank=number + 1)
+
+        def add(version: _Version) -> None:
+            version.parts.append(part)
+            if upsert:
+                version.upserts.append(part)
 
+        self._commit(add, step, part)
+        return part
+
+    def _write_part(self, rows: DataFrame, rank: int) -> str:
+        """Write a new folder; an upsert replaces rows in the folders of lower `rank`."""
         typed = [f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema]
         rows = rows.selectExpr(*typed, *({"deleted"} & set(rows.columns)))
-        folder = self._data.new_name(f"part={number + 1:010d}")
+        folder = self._data.new_name(f"part={rank:010d}")
         writer = rows.withColumns(self._date_columns()).write.partitionBy(list(self._dates))
         writer.parquet(f"{self._data.path}/{folder}")
-
-        part, older_parts = folder.removeprefix("part="), list(version.parts)
-        if mode == "replace":
-            version = _Version(last_steps=version.last_steps)
-        version.parts.append(part)
-        if mode == "upsert":
-            version.upserts.append(part)
-        if step:
-            version.last_steps[step.job] = (step.number, part)
-        self._versions.write(number + 1, asdict(version))
-        if mode == "replace":
-            self._retire(older_parts)
-        return part
-
-    def _retire(self, parts: list[str]) -> None:
-        """Free this run's folders one replacement late, which gives readers time to finish."""
-        for part in self._retired:
-            self._data.release(f"part={part}")
-        self._retired = parts
+        return folder.removeprefix("part=")
+
+    def _commit(self, edit: Callable[[_Version], None], step: Step | None, part: str) -> None:
+        """Publish an edit of the newest version, anew if another job was faster."""
+        for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
+            number, version = self._current()
+            edit(version)
+            if step:
+                version.last_steps[step.job] = (step.number, part)
+            try:
+                return self._versions.write(number + 1, asdict(version))
+            except FileExistsError:
+                if not attempts_left:
+                    raise
