@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from tests.rows import reading, stop_event
 from tripwake.cli import main
 from tripwake.plans.catalog import PLANS
+from tripwake.storage.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -57,6 +59,29 @@ def test_from_landed_polls_to_a_query(spark, command, sample_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/answer").count() == totals["readings"]["accepted"] > 0
 
 
+def test_loading_json_lines_one_command_at_a_time(spark, command, tmp_path):
+    def load(name: str, *lines: str, more: str = "") -> dict:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "messages.json").write_text("".join(f"{line}\n" for line in lines))
+        source = f"--source {tmp_path}/{name} --json-lines --state {tmp_path}/state/{name}"
+        return json.loads(command(f"{name} {source} {places} {more}"))
+
+    places = f"--warehouse {tmp_path}/warehouse --archive {tmp_path}/archive"
+    misdated = reading(METERS=500, OPD_DATE="07MAR2024:00:00:00")
+    totals = load("load-readings", reading(), reading(METERS=300, ACT_TIME=30020), "", misdated)
+    assert (totals["received"], totals["accepted"]) == (4, 2)
+    load("load-stop-events", stop_event(), more=f"--journal {tmp_path}/journal")
+    load("enrich-trips", stop_event(), stop_event(direction="1"))
+    command(f"replay-quarantine {places} --state {tmp_path}/state/replay")
+    assert "rows_after" in command(f"compact --warehouse {tmp_path}/warehouse")
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    speeds = warehouse.breadcrumb.read().orderBy("tstamp").select("speed")
+    assert speeds.collect() == [(None,), (10.0,), (10.0,)]
+    assert warehouse.trip.read().collect() == [(1, 20, 3, "Weekday", "Back")]
+    assert warehouse.refresh_view().collect() == [(1, 3, 20, "Weekday", "Out")]
+
+
 def test_exporting_geojson(command, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "extract.tsv").write_text(

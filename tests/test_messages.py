@@ -14,7 +14,8 @@ from tripwake.analytics.feed_quality import schema_drift
 from tripwake.functions.clock import operation_date, period_number, period_start
 from tripwake.functions.numbers import decimal_text, integer_text
 from tripwake.schemas import READING_COLUMNS, READING_FIELDS, STOP_MESSAGE_FIELDS
-from tripwake.sources.messages import decode_readings, decode_stop_events, from_kafka, to_kafka
+from tripwake.sources.messages import decode_readings, decode_stop_events
+from tripwake.sources.topics import from_kafka, to_kafka
 
 LITERALS = r"""
     null true 0 -0 1.0 1e2 1E-2 -0.0 01 +1 1. .5 1e999 NaN Infinity "NaN" "" "1" [] {}

@@ -37,6 +37,7 @@ ODD_PAGES = [
     "&apos;&#x1F68C;&eacute 1 < 2</td><td>x<!-- </td> -->y</td></tr></tbody></table>",
     "<h2>7</h2><table><tr><th>ons</th></tr><tr><th>offs</th><td>1</td><td>2</td></tr></table>",
     "<h2>8</h2><table></table>",
+    f"<table><tr><td><h2>in a cell</h2></td></tr><tr><td/></tr></table><h2>9</h2><p id=a />{TABLE}",
 ]
 
 

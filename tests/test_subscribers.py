@@ -63,6 +63,7 @@ def test_cutting_and_restarting_changes_nothing(spark, odd_rows, odd_dir, tmp_pa
 
 
 def test_the_daily_run_survives_a_failure_at_every_stage(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripwake.storage.table.MAX_PARTS", 0)
     fail_once_after(monkeypatch, Table, "append")
     for subscriber in (ReadingLoader, StopEventLoader, TripEnricher):
         fail_once_after(monkeypatch, subscriber, "load")

@@ -20,6 +20,7 @@ from tripwake.schemas import TABLES
 from tripwake.session import build_session
 from tripwake.sources import extracts
 from tripwake.sources.snapshots import read_snapshot_files
+from tripwake.sources.topics import from_json_lines
 from tripwake.storage.scratch import scratch_scope
 from tripwake.storage.warehouse import Warehouse
 from tripwake.streaming import publishers, receivers
@@ -52,6 +53,7 @@ _OPTIONS = {
     "--fleet": {"required": True, "help": "Parquet table of the listed vehicle ids"},
     "--every": {"type": float, "help": "run until stopped, with so many seconds between batches"},
     "--files-per-batch": {"type": int, "help": "most topic files per micro-batch"},
+    "--json-lines": {"action": "store_true", "help": "the topic is a folder of JSON-lines files"},
     "--keep-open": {"action": "store_true", "help": "leave the last flush for a later run"},
     "--rules": {"choices": _RULES, "default": "standard", "help": "how strictly to check"},
     "--codec": {"default": "gzip", "help": "compression of the archive, or none"},
@@ -63,7 +65,7 @@ _OPTIONS = {
 }
 _STREAM = ("--source", "--state", "--every", "--files-per-batch")
 _WAREHOUSE = ("--warehouse", "--history")
-_LOAD = (*_STREAM, "--keep-open", *_WAREHOUSE, "--archive")
+_LOAD = (*_STREAM, "--json-lines", "--keep-open", *_WAREHOUSE, "--archive")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | dict | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -82,7 +84,9 @@ def _pace(args: Namespace) -> Pace:
 
 
 def _subscription(spark: SparkSession, args: Namespace) -> Subscription:
-    return Subscription(spark, args.source, args.state, _pace(args))
+    in_lines = getattr(args, "json_lines", False)
+    topic = from_json_lines(spark, args.source) if in_lines else args.source
+    return Subscription(spark, topic, args.state, _pace(args))
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -26,7 +26,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _HIDDEN = r"!--.*?(?:-->|\Z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|[!?][^>]*+>"
 _ATTRIBUTES = r"""[\s/](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _NOISE = re.compile(rf"(?is)<(?!/?t[rdh]>)(?:{_HIDDEN}|(/?[a-z][^\s/>]*+){_ATTRIBUTES}>)")
-_BLOCK = re.compile(r"(?is)<(h2|table)>(.*?)(?:</\1>|\Z)|<(/?)([a-z][^>]*+)>")
+_BLOCK = re.compile(r"(?is)<(h2|table)>(.*?)(?:</\1>|\Z)|<(/?[a-z][^>]*+)>")
+_HEADING, _TABLE = (re.compile(rf"(?is)<{tag}>(.*?)(?:</{tag}>|\Z)") for tag in ("h2", "table"))
 _INLINE_TAG = re.compile(r"(?i)<(?!/?t[rdh]>)/?[a-z][^>]*+>")
 _ROW_START = re.compile(r"(?i)<tr>")
 _CELL_TEXT = r"([^<]*+(?:<(?!/?t[rdh]>)[^<]*+)*+)"
@@ -36,19 +37,23 @@ _ANY_CELL, _HEADER_CELL, _DATA_CELL = (
 
 # A heading's number and last word, a table's column names, and the cells of its later rows.
 Table = tuple[int, str | None, list[str], list[list[str]]]
-_TABLES = """array<struct<
+_SPARK_TYPE = """array<struct<
     heading_no: bigint, last_word: string, header: array<string>, rows: array<array<string>>>>"""
 _TEXTS = pa.list_(pa.string())
-_ARROW_TABLE = pa.struct(
+_ARROW_TYPE = pa.struct(
     {"heading_no": pa.int64(), "last_word": pa.string(), "header": _TEXTS, "rows": pa.list_(_TEXTS)}
 )
 
 
-def _blocks(page: str) -> Iterator[tuple[str, str]]:
-    """Each `h2` and `table` with its content, and the names of the tags between them."""
-    bare = _NOISE.sub(lambda noise: f"<{noise[2]}>" if noise[2] else "", page)
-    for element, content, slash, tag in _BLOCK.findall(bare):
-        yield (element or slash + tag).lower(), content
+def _bare(page: str) -> str:
+    """The page without comments, scripts and attributes."""
+
+    def bare_tag(noise: re.Match) -> str:
+        if not noise[2]:
+            return ""
+        return f"<{noise[2]}></{noise[2]}>" if noise[0].endswith("/>") else f"<{noise[2]}>"
+
+    return _NOISE.sub(bare_tag, page)
 
 
 def _last_word(heading: str) -> str | None:
@@ -67,7 +72,8 @@ def _cells(row: str, cell: re.Pattern) -> list[str]:
 
 def _tables_under_headings(page: str) -> Iterator[Table]:
     open_tags, waiting, heading_no = [""], [[]], 0
-    for tag, content in _blocks(page):
+    for element, content, other_tag in _BLOCK.findall(_bare(page)):
+        tag = (element or other_tag).lower()
         if tag == "h2":
             heading_no += 1
             waiting[-1].append((heading_no, _last_word(content)))
@@ -75,6 +81,7 @@ def _tables_under_headings(page: str) -> Iterator[Table]:
             grid = [list(map(str.strip, _cells(row, _ANY_CELL))) for row in _rows(content)]
             yield from ((*heading, grid[0], grid[1:]) for heading in waiting[-1] if grid)
             waiting[-1] = []
+            heading_no += content.lower().count("<h2>")
         elif tag.startswith("/"):
             if tag[1:] in open_tags:
                 depth = len(open_tags) - 1 - open_tags[::-1].index(tag[1:])
@@ -85,20 +92,20 @@ def _tables_under_headings(page: str) -> Iterator[Table]:
 
 
 def _first_table(page: str) -> Iterator[Table]:
-    firsts = dict(reversed(list(_blocks(page))))
-    if "table" in firsts:
-        rows = _rows(firsts["table"])
+    page = _bare(page)
+    if table := _TABLE.search(page):
+        heading, rows = _HEADING.search(page), _rows(table[1])
         header = [name for row in rows for name in _cells(row, _HEADER_CELL)]
         cells = [_cells(row, _DATA_CELL) for row in rows[1:]]
-        yield 1, _last_word(firsts.get("h2", "")), header, cells
+        yield 1, heading and _last_word(heading[1]), header, cells
 
 
 def _scraped(page: ColumnOrName, scrape: Callable[[str], Iterator[Table]]) -> Column:
     def scrape_all(pages: pa.Array) -> pa.Array:
         tables = [list(scrape(text or "")) for text in pages.to_pylist()]
-        return pa.array(tables, pa.list_(_ARROW_TABLE))
+        return pa.array(tables, pa.list_(_ARROW_TYPE))
 
-    return F.arrow_udf(scrape_all, _TABLES)(page)
+    return F.arrow_udf(scrape_all, _SPARK_TYPE)(page)
 
 
 def tables_under_headings(page: ColumnOrName) -> Column:

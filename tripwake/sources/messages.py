@@ -164,18 +164,3 @@ def describe_payloads(messages: DataFrame) -> DataFrame:
         .withColumns({name: figure.cast("bigint") for name, figure in figures.items()})
         .drop("_members")
     )
-
-
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Give messages the columns that Spark's Kafka sink takes; the key is the vehicle."""
-    return messages.selectExpr("string(polled_vehicle_id) AS key", "payload AS value")
-
-
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Give the rows of Spark's Kafka source the columns of a message; the key is the vehicle."""
-    return records.select(
-        (F.shiftleft("offset", 16) + F.col("partition")).alias("message_id"),
-        F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
-        integer_text(F.col("key").cast("string")).alias("polled_vehicle_id"),
-        F.coalesce(F.col("value").cast("string"), F.lit("")).alias("payload"),
-    )

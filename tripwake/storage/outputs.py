@@ -64,7 +64,7 @@ def write_journal(messages: DataFrame, path: str, step: Step) -> None:
     )
     # Readers drop a byte order mark from a file's first line, so lines with one come last.
     lines = lines.sortWithinPartitions("journal_date", F.col("line_text").startswith("\ufeff"))
-    replacing(lines, "journal_date", step=step).text(path)
+    replacing(lines, "journal_date", step=step).option("maxRecordsPerFile", 200_000).text(path)
 
 
 def read_journal(spark: SparkSession, path: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from tripwake.sources.tables import empty_table
 from tripwake.storage.files import Folder, Record
 
-# After this many upserts a table is rewritten, which keeps reading it cheap.
 MAX_UPSERTS = 32
+MAX_PARTS = 1024
 _COMMIT_ATTEMPTS = 10
 
 
@@ -129,8 +129,13 @@ class Table:
         A row with a true `deleted` column only removes its key. Null keys match nothing.
         """
         self._add(rows, step, upsert=True)
-        if len(self._current()[1].upserts) > MAX_UPSERTS:
-            self.rewrite(lambda content: content)
+        self.tidy()
+
+    def tidy(self, arrange: Callable[[DataFrame], DataFrame] = lambda content: content) -> None:
+        """Rewrite the table if it has gathered so many changes that reading it gets slow."""
+        _, version = self._current()
+        if len(version.upserts) > MAX_UPSERTS or len(version.parts) > MAX_PARTS:
+            self.rewrite(arrange)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Swap the whole content for `rows`."""

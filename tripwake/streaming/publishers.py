@@ -17,14 +17,12 @@ from tripwake.functions import strict_json
 from tripwake.schemas import MESSAGE, STOP_FIELDS, TABLES
 from tripwake.session import in_parallel
 from tripwake.sources import polls
+from tripwake.sources.topics import message_id
 from tripwake.storage.outputs import read_output
 from tripwake.streaming.subscription import Subscription, counted
 
 log = logging.getLogger(__name__)
 
-# A message id is the poll's id followed by this many bits of the record's number.
-_RECORD_BITS = 24
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -35,7 +33,7 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
 
 def _as_messages(records: DataFrame) -> DataFrame:
     return records.select(
-        (F.shiftleft("fetch_id", _RECORD_BITS) + F.col("record_no")).alias("message_id"),
+        message_id("fetch_id", "record_no"),
         F.col("fetched_at").alias("received_at"),
         F.col("vehicle_id").alias("polled_vehicle_id"),
         "payload",

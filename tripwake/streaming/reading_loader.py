@@ -52,8 +52,7 @@ class ReadingLoader(FlushingSubscriber):
 
     def load(self, screened: DataFrame, step: Step) -> dict[str, int]:
         if self.rules.checked:
-            seen = self._seen.read_near(screened, "event_no_trip")
-            firsts = self._seen.append(reading_rules.first_copies(screened, seen), step)
+            firsts = self._remember_first_copies(screened, step)
             judged = reading_rules.judge(firsts, self.rules, self._held_date(firsts))
             verdicts = reading_rules.verdicts(screened, judged)
         else:
@@ -66,6 +65,12 @@ class ReadingLoader(FlushingSubscriber):
         )
         return counts
 
+    def _remember_first_copies(self, screened: DataFrame, step: Step) -> DataFrame:
+        """The readings that no earlier load has seen, added to the memory of duplicates."""
+        self._seen.tidy(lambda seen: seen.orderBy(*reading_rules.READING_IDENTITY))
+        seen = self._seen.read_near(screened, "event_no_trip")
+        return self._seen.append(reading_rules.first_copies(screened, seen), step)
+
     def _held_date(self, firsts: DataFrame) -> str | None:
         """For a single-day run, the first operation date of the whole stream."""
         if self.rules.one_date_per != "stream":
