@@ -1,10 +1,13 @@
 """Live tables end up the same however the stream is cut, and when a batch is done twice."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import at, cut, deliver, messages
+from tests.side_by_side import run_selected
 from tripwake.plans import live
 from tripwake.plans.sql import statement
 from tripwake.storage.table import Table
@@ -22,38 +25,46 @@ TOPICS = {
 }
 
 
-def fail_after_second_batch(monkeypatch) -> None:
+def fail_once_after_second_batch(patch: pytest.MonkeyPatch) -> None:
     """The batch has written everything, but Spark does not know, and hands it over again."""
-    original = Subscription.for_each_batch
+    original, failed = Subscription.for_each_batch, set()
 
     def for_each_batch(self, stream, handle, **options):
         def failing(batch, step):
             handle(batch, step)
-            assert step.number != 1, "failure made up for the test"
+            if step.number == 1 and step not in failed:
+                failed.add(step)
+                raise RuntimeError("failure made up for the test")
 
         return original(self, stream, failing, **options)
 
-    monkeypatch.setattr(Subscription, "for_each_batch", for_each_batch)
+    patch.setattr(Subscription, "for_each_batch", for_each_batch)
+
+
+@pytest.fixture(scope="class")
+def restarted_tables(request, spark, odd_rows, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def run(name: str):
+        def consume(*pieces: int):
+            for piece, topic in product(pieces, TOPICS[name]):
+                deliver(root / name, topic, cut(odd_rows[topic], 3)[piece])
+            plan = getattr(live, name)
+            return plan(spark, f"{root}/{name}", f"{root}/{name}/out", Pace(files_per_batch=1))
 
+        with pytest.raises(StreamingQueryException, match="made up"):
+            consume(0, 1)
+        return consume(2)
 
-@pytest.mark.parametrize("name", TOPICS)
-def test_cutting_failing_and_restarting_changes_nothing(
-    spark, odd_rows, odd_dir, tmp_path, monkeypatch, name
-):
-    def run():
-        return getattr(live, name)(spark, str(tmp_path), f"{tmp_path}/out", Pace(files_per_batch=1))
+    with pytest.MonkeyPatch.context() as patch:
+        fail_once_after_second_batch(patch)
+        yield from run_selected(request, run)
 
-    def deliver_piece(number: int) -> None:
-        for topic in TOPICS[name]:
-            deliver(tmp_path, topic, cut(odd_rows[topic], 3)[number])
 
-    deliver_piece(0)
-    deliver_piece(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        fail_after_second_batch(patch)
-        run()
-    deliver_piece(2)
-    assert_matches_sql(run(), statement(name), odd_dir)
+class TestRestarts:
+    @pytest.mark.parametrize("name", TOPICS)
+    def test_cutting_failing_and_restarting_changes_nothing(self, restarted_tables, odd_dir, name):
+        assert_matches_sql(restarted_tables[name].result(), statement(name), odd_dir)
 
 
 def test_a_suppressed_copy_renews_the_memory_and_old_payloads_are_forgotten(spark, tmp_path):

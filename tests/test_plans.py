@@ -1,49 +1,39 @@
 """Every plan that SQL can state gives what its statement gives, and all cope with no rows."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.conftest import TINY_LIMITS
 from tests.rows import write_tables
+from tests.side_by_side import run_selected
 from tripwake.plans.catalog import PLANS
 from tripwake.plans.sql import statement, statement_names
 from tripwake.schemas import TABLES
 
 
-def run_selected(request, spark, data_dir: str, settings: dict) -> Iterator[dict[str, Future]]:
-    """Start the plans that the selected tests ask for, a few at once, as each leaves cores idle."""
-
-    def run(name: str):
-        session = spark.newSession()
-        for key, value in settings.items():
-            session.conf.set(key, value)
-        return PLANS[name](session, data_dir).toArrow()
-
-    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    names = [test.callspec.params["name"] for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+def run_plan(spark, data_dir: str, limits: dict, name: str):
+    session = spark.newSession()
+    for limit, value in limits.items():
+        session.conf.set(limit.key, value)
+    return PLANS[name](session, data_dir).toArrow()
 
 
 @pytest.fixture(scope="module")
 def sample_results(request, spark, sample_dir):
-    yield from run_selected(request, spark, sample_dir, {})
+    yield from run_selected(request, partial(run_plan, spark, sample_dir, {}))
 
 
 @pytest.fixture(scope="module")
 def odd_results(request, spark, odd_dir):
-    limits = {limit.key: value for limit, value in TINY_LIMITS.items()}
-    yield from run_selected(request, spark, odd_dir, limits)
+    yield from run_selected(request, partial(run_plan, spark, odd_dir, TINY_LIMITS))
 
 
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
-    yield from run_selected(request, spark, data_dir, {})
+    yield from run_selected(request, partial(run_plan, spark, data_dir, {}))
 
 
 @pytest.mark.parametrize("name", statement_names())

@@ -10,6 +10,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.rows import at, cut, deliver, messages, reading, stop_event, write_tables
+from tests.side_by_side import run_selected
 from tripwake.operators.stop_rules import StopRules
 from tripwake.plans import loads
 from tripwake.plans.sql import statement
@@ -47,19 +48,28 @@ def fail_once_after(monkeypatch, owner: type, method: str) -> None:
     monkeypatch.setattr(owner, method, failing)
 
 
+@pytest.fixture(scope="module")
+def restarted_loads(request, spark, odd_rows, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+    history = {table: odd_rows[table] for table in ("trip", "breadcrumb", "stopevent")}
+
+    def run(name: str):
+        job, topic, folder = getattr(loads, name), TOPICS[name], root / name
+        data_dir = write_tables(folder, **history)
+        first, second, last = cut(odd_rows[topic], 3)
+        for piece in (first[:1], [], first[1:], second):
+            deliver(folder, topic, piece)
+        job(spark, data_dir, f"{folder}/out", Pace(files_per_batch=1, close_last_flush=False))
+        deliver(folder, topic, last)
+        job(spark, data_dir, f"{folder}/out")
+        return job(spark, data_dir, f"{folder}/out")
+
+    yield from run_selected(request, run)
+
+
 @pytest.mark.parametrize("name", TOPICS)
-def test_cutting_and_restarting_changes_nothing(spark, odd_rows, odd_dir, tmp_path, name):
-    job, topic = getattr(loads, name), TOPICS[name]
-    data_dir = write_tables(
-        tmp_path, **{table: odd_rows[table] for table in ("trip", "breadcrumb", "stopevent")}
-    )
-    *early, last = cut(odd_rows[topic], 3)
-    for piece in (early[0][:1], [], early[0][1:], early[1]):
-        deliver(tmp_path, topic, piece)
-    job(spark, data_dir, f"{tmp_path}/out", Pace(files_per_batch=1, close_last_flush=False))
-    deliver(tmp_path, topic, last)
-    job(spark, data_dir, f"{tmp_path}/out")
-    assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), statement(name), odd_dir)
+def test_cutting_and_restarting_changes_nothing(restarted_loads, odd_dir, name):
+    assert_matches_sql(restarted_loads[name].result(), statement(name), odd_dir)
 
 
 def test_the_daily_run_survives_a_failure_at_every_stage(spark, odd_dir, tmp_path, monkeypatch):

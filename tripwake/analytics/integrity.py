@@ -18,13 +18,20 @@ def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_trips(tables: dict[str, DataFrame], trip: DataFrame) -> DataFrame:
-    """The trip ids that the named tables use but `trip` lacks, with their row counts."""
+    """The trip ids that the named tables use but `trip` lacks, with their row counts.
+
+    Counting comes first, so that no trip reaches the join with more than one row. Where `trip`
+    is small enough to broadcast, Spark moves the join ahead of the counting by itself.
+    """
 
     def counts(rows: DataFrame) -> DataFrame:
-        copies = orphans(rows, trip).groupBy(rows.columns).count()
-        return copies.groupBy("trip_id").agg(
-            F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows")
+        per_trip = (
+            rows.groupBy(rows.columns)
+            .count()
+            .groupBy("trip_id")
+            .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
         )
+        return orphans(per_trip, trip)
 
     return _stacked({name: counts(rows) for name, rows in tables.items()})
 
@@ -73,9 +80,8 @@ def reconcile(trip: DataFrame, stopevent: DataFrame) -> DataFrame:
         "conflicting": F.col("n_variants") > 1,
         "trip_differs": F.col("n_agreeing") == 0,
     }
-    return trips.withColumn("status", first_match(statuses, "consistent")).drop(
-        "n_known", "n_agreeing"
-    )
+    status = first_match(statuses, otherwise="consistent").alias("status")
+    return trips.select("trip_id", "n_events", "n_matched", "n_variants", status)
 
 
 def trip_states(trip: DataFrame, breadcrumb: DataFrame, stopevent: DataFrame) -> DataFrame:

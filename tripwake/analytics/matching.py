@@ -14,7 +14,7 @@ from tripwake.operators.tracks import POINT, has_speed, is_halted, is_slow, loca
 from tripwake.operators.visits import consecutive_visits, visits
 from tripwake.storage.scratch import materialize
 
-# Speeds up to here are summed as decimals; no real one comes close.
+# Speeds up to here are summed exactly. Absurd ones are kept apart, or they would drown the others.
 _MAX_EXACT_SPEED = 1e6
 
 
@@ -114,14 +114,9 @@ def nearest_readings(
     )
 
 
-def segment_speeds(stop_visits: DataFrame, breadcrumb: DataFrame) -> DataFrame:
-    """The speeds read between leaving a stop and reaching the next, per pair of stops.
-
-    Runs may overlap, so a range join could be quadratic. Instead each trip's readings get
-    running totals, and a run holds the totals at its end less those at its start.
-    """
-    link = ["from_location_id", "to_location_id"]
-    run_ends = (
+def _run_ends(stop_visits: DataFrame) -> DataFrame:
+    """When each run between two stops starts, with `sign` -1, and ends, with `sign` 1."""
+    return (
         consecutive_visits(stop_visits, "service_date", "arrive_time", "leave_time")
         .withColumns(
             {
@@ -138,6 +133,15 @@ def segment_speeds(stop_visits: DataFrame, breadcrumb: DataFrame) -> DataFrame:
             "stack(2, left_at, -1, arrived_at, 1) AS (tstamp, sign)",
         )
     )
+
+
+def segment_speeds(stop_visits: DataFrame, breadcrumb: DataFrame) -> DataFrame:
+    """The speeds read between leaving a stop and reaching the next, per pair of stops.
+
+    Runs may overlap, so a range join could be quadratic. Instead each trip's readings get
+    running totals, and a run holds the totals at its end less those at its start.
+    """
+    link = ["from_location_id", "to_location_id"]
     readings = timed_rows(breadcrumb).where(has_speed()).select("trip_id", "tstamp", "speed")
     ordinary = F.col("speed") <= _MAX_EXACT_SPEED
     amounts = {
@@ -147,8 +151,9 @@ def segment_speeds(stop_visits: DataFrame, breadcrumb: DataFrame) -> DataFrame:
         "n_huge": F.count_if(~ordinary),
         "huge_total": F.sum(F.when(~ordinary, F.col("speed"))),
     }
+    run_ends = materialize(_run_ends(stop_visits), "runs")
     timeline = Sequences.of_distinct(
-        readings.unionByName(materialize(run_ends, "runs"), allowMissingColumns=True),
+        readings.unionByName(run_ends, allowMissingColumns=True),
         ["trip_id"],
         ["tstamp", "visit_id", "sign", *link],
         **amounts,

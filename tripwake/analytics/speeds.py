@@ -1,7 +1,7 @@
 """Where and when buses are slow.
 
-Every report first condenses the readings into grid cells, whose number is bounded by the service
-area, so only partial aggregates are shuffled. Repeated rows each count.
+The service area bounds the number of grid cells, so what is done per cell does not grow with the
+readings. Repeated rows each count.
 """
 
 from __future__ import annotations

@@ -233,6 +233,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; print its counts as JSON, or show or save its rows."""
     args = _parser().parse_args(argv)
     if not args.command:
         print("\n".join(f"{name:32}{plan.__doc__}" for name, plan in PLANS.items()))

@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import html
 import re
-import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripwake.functions.columns import ColumnOrName
+from tripwake.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # The HTML elements that have no closing tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

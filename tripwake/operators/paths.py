@@ -9,20 +9,18 @@ number of passes follows how often a best path changes blocks.
 from __future__ import annotations
 
 import heapq
-import sys
 from collections import defaultdict
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.operators.sequences import Sequences, position
-from tripwake.session import GRAPH_BLOCK_EDGES
+from tripwake.session import GRAPH_BLOCK_EDGES, ship_with_tasks
 from tripwake.storage.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 Label = tuple[float, int]
 Extend = Callable[[Label, float, float], Label | None]

@@ -47,6 +47,7 @@ def percentile(value: ColumnOrName, share: float) -> Column:
 
 
 def median(value: ColumnOrName) -> Column:
+    """The middle value, or the mean of the middle two."""
     return percentile(value, 0.5)
 
 

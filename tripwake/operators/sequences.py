@@ -238,8 +238,8 @@ def _sample(rows: DataFrame, fraction: float, groups: int, per_group: int) -> pa
     """A uniform `fraction` of the rows, thinned in parallel to at most `groups * per_group`."""
     by_lot = Window.partitionBy(F.pmod(F.hash("_draw"), groups)).orderBy("_draw")
     return (
-        rows.withColumn("_draw", F.rand(seed=1))
-        .where(F.col("_draw") < fraction)
+        rows.where(F.rand(seed=1) < fraction)
+        .withColumn("_draw", F.rand(seed=-1_000_003))
         .withColumn("_rank", F.row_number().over(by_lot))
         .where(F.col("_rank") <= per_group)
         .select(rows.columns)

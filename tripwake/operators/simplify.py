@@ -7,22 +7,20 @@ bounded length, which is nearly every whole track, are finished by NumPy, many a
 
 from __future__ import annotations
 
-import sys
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.functions.geo import distance_to_segment
 from tripwake.operators.joins import look_up
 from tripwake.operators.sequences import Sequences, overall, position
-from tripwake.session import SLICE_ROWS
+from tripwake.session import SLICE_ROWS, ship_with_tasks
 from tripwake.storage.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Distances this close to the greatest are a tie, which the earliest point wins.
 TIE = 1e-6

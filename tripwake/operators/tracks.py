@@ -40,6 +40,7 @@ def speeds_by_cell(breadcrumb: DataFrame, cells_per_degree: int = CELLS_PER_DEGR
 
 
 def timed_rows(breadcrumb: DataFrame) -> DataFrame:
+    """The rows with a trip and a time."""
     return breadcrumb.where("trip_id IS NOT NULL AND tstamp IS NOT NULL")
 
 

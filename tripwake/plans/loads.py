@@ -88,12 +88,10 @@ def quarantine_replay_job(
 def stop_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the events that enrich trips, with vehicles and routes filled from later ones."""
     verdicts = stop_verdicts(read_for_parsing(spark, data_dir, "stop_messages"), keep_payload=False)
-    events = stop_rules.to_stop_events(
-        verdicts.where(verdicts.reason == OK), stop_rules.FOR_ENRICHING
-    )
-    return stop_rules.fill_from_later_events(events).select(
-        "message_id", "flush_no", *stop_rules.STOPEVENT
-    )
+    accepted = verdicts.where(verdicts.reason == OK)
+    events = stop_rules.to_stop_events(accepted, stop_rules.FOR_ENRICHING)
+    filled = stop_rules.fill_from_later_events(events)
+    return filled.select("message_id", "flush_no", *stop_rules.STOPEVENT)
 
 
 def _daily_run(

@@ -13,11 +13,13 @@ _USES = "-- uses:"
 
 
 def statement_names() -> list[str]:
+    """The plans that have a statement."""
     entries = (entry.name for entry in files(__name__).iterdir())
     return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
+    """A plan's statement, complete with the shared parts that it uses."""
     folder = files(__name__)
     text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     if not text.startswith(_USES):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -16,6 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Stream state then spills to disk instead of filling the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A snapshot or a response can be megabytes long.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # One load generates more classes than the default cache of 100 keeps.
@@ -51,6 +57,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the UDFs that call them; executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results.
 

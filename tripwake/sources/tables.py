@@ -12,6 +12,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema, which spares a pass over the files' footers."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

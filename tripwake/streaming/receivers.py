@@ -111,10 +111,13 @@ def filter_redeliveries(subscription: Subscription, path: str, memory_seconds: i
         "polled_vehicle_id bigint, digest binary, received_at timestamp_ntz",
     )
 
+    digest = F.coalesce("digest", F.unhex(F.sha2("payload", 256)))
+    period = period_number("received_at", memory_seconds)
+
     def handle(batch: DataFrame, step: Step) -> None:
         sightings = recent.read().unionByName(batch, allowMissingColumns=True)
         copies = Sequences.of_distinct(
-            sightings.withColumn("period", period_number("received_at", memory_seconds)),
+            sightings.withColumns({"digest": digest, "period": period}),
             ["polled_vehicle_id", "digest"],
             ["period"],
             first=F.min(F.struct(*ARRIVAL)),
@@ -128,8 +131,5 @@ def filter_redeliveries(subscription: Subscription, path: str, memory_seconds: i
             remembered = periods.where(seconds_between("last_seen", now) <= memory_seconds)
             recent.replace(remembered.withColumnRenamed("last_seen", "received_at"), step)
 
-    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    subscription.for_each_batch(
-        subscription.stream().select(*ARRIVAL, "polled_vehicle_id", digest), handle
-    )
+    subscription.for_each_batch(subscription.stream(), handle)
     return passed
