@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import at, cut, deliver, messages
+from tests.rows import at, cut, deliver, messages, reading, stop_event, write_tables
 from tests.side_by_side import run_selected
 from tripwake.plans import live
 from tripwake.plans.sql import statement
@@ -79,6 +79,19 @@ def test_a_suppressed_copy_renews_the_memory_and_old_payloads_are_forgotten(spar
     assert memory.read().collect() == [(at(10_800.5),)]
 
 
+@pytest.mark.parametrize("start", [0, -2e9])
+def test_messages_pair_up_to_exactly_an_hour_apart_also_before_1970(spark, tmp_path, start):
+    data_dir = write_tables(
+        tmp_path,
+        stop_messages=messages((start, stop_event())),
+        breadcrumb_messages=messages(
+            *((start + s, reading()) for s in (-3600.5, -3600, 3600, 3600.5))
+        ),
+    )
+    pairs = live.stream_stop_reading_join(spark, data_dir)
+    assert_same_rows(pairs.select("reading_message_id"), [(2,), (3,)])
+
+
 def test_a_late_reading_joins_two_stored_sessions(spark, tmp_path):
     sizes = []
     for times in ([1000, 2200], [1600, 400]):

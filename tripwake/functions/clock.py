@@ -49,9 +49,14 @@ def period_start(time: ColumnOrName, seconds: int) -> Column:
     return add_seconds(_epoch(), period_number(time, seconds) * seconds)
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """The clock time read as UTC, for watermarks, which need a timestamp with a zone."""
-    return F.timestamp_seconds(_since_epoch(time))
+def watermark_time(time: ColumnOrName) -> Column:
+    """A stand-in for a clock time that keeps all differences, for use in a watermark.
+
+    Watermarks need a timestamp with a zone and count all before 1970 as late, so year 0 is
+    mapped to 1970 in UTC.
+    """
+    since_year_zero = as_column(time) - F.expr("timestamp_ntz '0000-01-01 00:00:00'")
+    return F.timestamp_seconds(since_year_zero.cast(_EXACT_SECONDS))
 
 
 def date_of(time: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwake.functions.clock import as_instant
+from tripwake.functions.clock import watermark_time
 from tripwake.functions.numbers import integer_text
 from tripwake.sources.messages import decode_readings, decode_stop_events
 from tripwake.storage.table import Table
@@ -31,7 +31,7 @@ def _stop_side(messages: DataFrame, slack: str) -> DataFrame:
         decode_stop_events(messages)
         .select(
             F.col("message_id").alias("stop_message_id"),
-            as_instant("received_at").alias("stop_received"),
+            watermark_time("received_at").alias("stop_received"),
             *(integer_text(name).alias(name) for name in numbers),
         )
         .withWatermark("stop_received", slack)
@@ -47,7 +47,7 @@ def _reading_side(messages: DataFrame, slack: str) -> DataFrame:
         decode_readings(messages)
         .select(
             F.col("message_id").alias("reading_message_id"),
-            as_instant("received_at").alias("reading_received"),
+            watermark_time("received_at").alias("reading_received"),
             F.col("event_no_trip").alias("trip_id"),
             F.col("vehicle_id").alias("vehicle_number"),
             F.pmod(_slot("act_time"), _SLOTS).alias("slot"),
