@@ -4,9 +4,11 @@ import json
 
 import pytest
 
-from tests.rows import reading, stop_event
+from tests.compare import assert_matches_sql
+from tests.rows import deliver, messages, reading, stop_event
 from tripwake.cli import main
 from tripwake.plans.catalog import PLANS
+from tripwake.plans.sql import statement
 from tripwake.storage.warehouse import Warehouse
 
 
@@ -82,6 +84,35 @@ def test_loading_json_lines_one_command_at_a_time(spark, command, tmp_path):
     assert warehouse.refresh_view().collect() == [(1, 3, 20, "Weekday", "Out")]
 
 
+def test_counting_snapshot_files_equals_counting_their_table(
+    spark, command, odd_rows, odd_dir, tmp_path
+):
+    for row in odd_rows["vehicle_snapshots"]:
+        folder = tmp_path / "files" / f"snapshot_date={row['snapshot_date']}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{row['snapshot_id']}.json").write_text(row["body"])
+    source = f"--source {tmp_path}/files --fleet {odd_dir}/fleet.parquet"
+    command(f"count-snapshots {source} --save {tmp_path}/totals")
+    totals = spark.read.parquet(f"{tmp_path}/totals")
+    assert_matches_sql(totals, statement("snapshot_count_job"), odd_dir)
+
+
+def test_draining_and_then_journalling(command, tmp_path):
+    topic = deliver(tmp_path, "breadcrumb_messages", messages("old", "old"))
+    place = f"--source {topic} --state {tmp_path}/state"
+    assert "n_messages" in command(f"drain {place}")
+    deliver(tmp_path, "breadcrumb_messages", messages("new", first_id=3))
+    assert json.loads(command(f"journal {place} --target {tmp_path}/journal")) == {"received": 1}
+
+
+def test_rebuilding_trips_in_a_warehouse_with_history(spark, command, odd_dir, tmp_path):
+    places = f"--warehouse {tmp_path}/warehouse --history {odd_dir} --save {tmp_path}/counts"
+    command(f"rebuild-trips --source {odd_dir}/staged_readings.parquet {places}")
+    rows = statement("whole_trip_rebuild")
+    counts = f"SELECT rebuilt, count(*) AS count FROM ({rows}) GROUP BY rebuilt"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/counts"), counts, odd_dir)
+
+
 def test_exporting_geojson(command, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "extract.tsv").write_text(
