@@ -97,7 +97,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
     rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id div 50) AS k", "id AS t")
     ordered = Sequences.of(rows, ["k"], ["t"])
     largest = ordered.frame.groupBy("k", "_slice").count().agg(F.max("count")).first()[0]
-    assert largest < 2 * SLICE_ROWS.default
+    assert largest < 1_500_000 / 16
     numbered = ordered.scan(place=seq.position()).rows
     assert numbered.where("k = -1 AND place != t div 3 + 1").isEmpty()
 

@@ -196,18 +196,25 @@ class Sequences:
     def _find_cuts(self) -> tuple[DataFrame, int] | None:
         """Each heavy key's sorted array of `_cuts` and the most that a key has; None without any.
 
-        A key is heavy if it has more rows than `SLICE_ROWS` and a quarter of a task's share.
+        A key is heavy if it has more than a quarter of a task's share of the rows. Nothing is
+        cut, though, unless some key also has more rows than `SLICE_ROWS`.
         """
         spark = self.frame.sparkSession
         points = self.frame.select(*self.keys, *self.order)
         tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
-        slice_rows = (
-            SLICE_ROWS.of(spark) if self.keys else 1 + points.count() // (tasks * _SLICES_PER_TASK)
-        )
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = _sample(points, stride / slice_rows, tasks, stride * _SLICES_PER_TASK)
-        sizes = sample.group_by(self.keys).aggregate([([], "count_all")])["count_all"]
-        most = max(sizes.to_pylist(), default=0) // stride
+        n_slices = tasks * _SLICES_PER_TASK
+
+        def draw(slice_rows: int) -> tuple[pa.Table, int, int]:
+            stride = min(_SAMPLES_PER_SLICE, slice_rows)
+            sample = _sample(points, stride / slice_rows, tasks, stride * _SLICES_PER_TASK)
+            sizes = sample.group_by(self.keys).aggregate([([], "count_all")])["count_all"]
+            return sample, stride, max(sizes.to_pylist(), default=0) // stride
+
+        slice_rows = SLICE_ROWS.of(spark) if self.keys else 1 + points.count() // n_slices
+        sample, stride, most = draw(slice_rows)
+        if most and self.keys and 2 * sample.num_rows < stride * n_slices:
+            # The table is too small to spread evenly in slices of that size.
+            sample, stride, most = draw(1 + slice_rows * sample.num_rows // (stride * n_slices))
         if not most:
             return None
 
