@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwake.operators.joins import look_up
 from tripwake.storage.scratch import materialize
 
 
@@ -18,7 +19,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.min("other").alias("least")), "node")
+    """The centre of a large star has many edges, so the join is one that spreads heavy keys."""
+    least = materialize(edges.groupBy("node").agg(F.min("other").alias("least")), "least")
+    return look_up(edges, least, ["node"], salt_by="other", how="inner")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,8 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves are not listed.
     """
-    stars = edges.toDF("node", "other").where("node != other")
-    while True:
-        stars = materialize(_small_star(_large_star(stars)).distinct(), "stars")
-        if _are_stars(stars):
-            return stars.withColumnRenamed("other", "root")
+    pairs = edges.toDF("a", "b").where("a != b")
+    stars = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    while not _are_stars(stars := materialize(stars.distinct(), "stars")):
+        stars = _small_star(_large_star(stars))
+    return stars.withColumnRenamed("other", "root")
