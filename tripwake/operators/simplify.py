@@ -1,12 +1,14 @@
 """Douglas-Peucker line simplification for tracks of any length.
 
-Once a point is kept, the stretches before and after it are independent. Spark therefore splits
-stretches that are too long for one task at their farthest point, again and again. Stretches of
-bounded length, which is nearly every whole track, are finished by NumPy, many at a time.
+Short tracks, which is nearly all, are finished by NumPy, many at a time. A long one is packed once
+into chunks, each with its convex hull. The hulls tell which chunk holds the farthest point, so a
+task needs the points of only a bounded number of chunks, and makes all cuts that those allow. The
+stretches that it leaves open are independent, and go on side by side in the next pass.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -14,112 +16,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwake.functions.geo import distance_to_segment
-from tripwake.operators.joins import look_up
+from tripwake.operators.douglas_peucker import Stretch, convex_hull, kept_points
 from tripwake.operators.sequences import Sequences, overall, position
 from tripwake.session import SLICE_ROWS, ship_with_tasks
 from tripwake.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# Distances this close to the greatest are a tie, which the earliest point wins.
-TIE = 1e-6
-
-
-def _kept_points(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep of lines laid end to end; each turn splits all open stretches."""
-    last = np.cumsum(sizes) - 1
-    first = last - sizes + 1
-    kept = np.zeros(len(x), bool)
-    kept[first] = kept[last] = True
-    while (has_inner := last - first > 1).any():
-        first, last = first[has_inner], last[has_inner]
-        n_inner = last - first - 1
-        offsets = np.cumsum(n_inner) - n_inner
-        a, b = np.repeat(first, n_inner), np.repeat(last, n_inner)
-        inner = a + 1 + np.arange(len(a)) - np.repeat(offsets, n_inner)
-
-        dx, dy, px, py = x[b] - x[a], y[b] - y[a], x[inner] - x[a], y[inner] - y[a]
-        length = dx * dx + dy * dy
-        along = np.clip((px * dx + py * dy) / np.where(length > 0, length, 1), 0, 1)
-        distance = np.hypot(px - along * dx, py - along * dy)
-
-        greatest = np.maximum.reduceat(distance, offsets)
-        tied = distance >= np.repeat(greatest, n_inner) - TIE
-        too_far = greatest > tolerance
-        split = np.minimum.reduceat(np.where(tied, inner, len(x)), offsets)[too_far]
-        kept[split] = True
-        first, last = np.append(first[too_far], split), np.append(split, last[too_far])
-    return kept
-
-
-def _finish(points: DataFrame, keys: list[str], columns: list[str], tolerance: float) -> DataFrame:
-    """Simplify stretches of bounded length. A stretch leaves its first point to the one before."""
-
-    def keep(x: pa.Array, y: pa.Array) -> pa.Array:
-        sizes = x.value_lengths().to_numpy()
-        kept = _kept_points(x.flatten().to_numpy(), y.flatten().to_numpy(), sizes, tolerance)
+_SHORT_TRACK = 4096
+# A packed point takes so many times less memory than a row, so a task may hold that many slices.
+_PACKED_SLICES = 24
+
+
+def _complex(coordinates: pa.Array) -> np.ndarray:
+    """Points from their coordinates in the order x, y, x, y and so on."""
+    return coordinates.to_numpy().view(complex)
+
+
+def _in_chunks(points: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("point_no", *columns))).alias("point")
+    coordinates = F.expr("flatten(transform(point, each -> array(each.x, each.y)))")
+    return points.groupBy(keys).agg(in_order).withColumn("xy", coordinates)
+
+
+def _simplify_short(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    def keep(tracks: pa.Array) -> pa.Array:
+        sizes = tracks.value_lengths().to_numpy() // 2
+        kept = kept_points(_complex(tracks.flatten()), sizes, tolerance)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype("int32"), kept)
 
-    mask = F.arrow_udf(keep, "array<boolean>")("point.x", "point.y")
+    columns = [name for name in points.columns if name not in (*keys, "point_no")]
     return (
-        points.groupBy(*keys, "first_no")
-        .agg(F.sort_array(F.collect_list(F.struct("point_no", *columns))).alias("point"))
-        .withColumn("kept", mask)
-        .select(*keys, "first_no", F.inline(F.arrays_zip("point", "kept")))
-        .where("kept AND (point.point_no > first_no OR first_no = 1)")
+        _in_chunks(points, keys, columns)
+        .withColumn("kept", F.arrow_udf(keep, "array<boolean>")("xy"))
+        .select(*keys, F.inline(F.arrays_zip("point", "kept")))
+        .where("kept")
         .select(*keys, "point.*")
     )
 
 
-def _split(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    """Cut each stretch in two at its farthest point, or down to its ends if none is too far."""
-    stretch = [*keys, "first_no"]
+def _hulls(chunks: pa.Array) -> pa.Array:
+    corners = [convex_hull(_complex(chunk.values)).view(float) for chunk in chunks]
+    return pa.array(corners, pa.list_(pa.float64()))
 
-    def with_aggregates(rows: DataFrame, *aggregates: str) -> DataFrame:
-        totals = rows.groupBy(stretch).agg(*map(F.expr, aggregates))
-        return look_up(rows, materialize(totals, "totals"), stretch, salt_by="point_no")
 
-    rows = with_aggregates(
-        points, "min_by(struct(x, y), point_no) AS a", "max_by(struct(x, y), point_no) AS b"
-    ).withColumn("distance", distance_to_segment("a", "b"))
-    rows = with_aggregates(rows, "max(distance) AS greatest")
-    farthest = f"greatest > {tolerance} AND distance >= greatest - {TIE} AND point_no > first_no"
-    rows = with_aggregates(rows, f"min(point_no) FILTER (WHERE {farthest}) AS cut")
-    last_no = "first_no + n_points - 1"
+def _cut(
+    stretches: DataFrame, chunks: DataFrame, keys: list[str], size: int, tolerance: float
+) -> DataFrame:
+    """One pass. A result row is a kept point, `first`, or a stretch that is still open."""
+    reach = math.ceil(_PACKED_SLICES * SLICE_ROWS.of(chunks.sparkSession) / size / 4)
+
+    def settle(rows):
+        rows = rows.sort_by("chunk")
+        first, last, base = (rows[name][0].as_py() for name in ("first", "last", "chunk"))
+        at_hand = {n: _complex(xy.values) for n, xy in enumerate(rows["xy"]) if xy.is_valid}
+        stretch = Stretch(size, [_complex(hull.values) for hull in rows["hull"]], at_hand)
+        kept, left_open = stretch.settle(first - base * size, last - base * size, tolerance)
+        found = np.array([(point, point, 0) for point in kept] + left_open, np.int64).reshape(-1, 3)
+        found = dict(zip(("first", "last", "needed"), (found + (base * size, base * size, base)).T))
+        of_track = {key: pa.repeat(rows[key][0], len(kept) + len(left_open)) for key in keys}
+        return pa.table(of_track | found)
+
+    ends = f"first div {size}", f"last div {size}"
+    nearest = ", ".join(f"abs(chunk - {place})" for place in (*ends, "needed"))
     return (
-        rows.selectExpr(
-            "*",
-            f"""stack(3,
-                point_no <= cut, first_no, cut - first_no + 1,
-                point_no >= cut, cut, {last_no} - cut + 1,
-                cut IS NULL AND point_no IN (first_no, {last_no}), first_no, 2L
-            ) AS (belongs, new_first_no, new_size)""",
-        )
-        .where("belongs")
-        .withColumns({"first_no": F.col("new_first_no"), "n_points": F.col("new_size")})
-        .select(points.columns)
+        stretches.selectExpr("*", f"explode(sequence({ends[0]}, {ends[1]})) AS chunk")
+        .join(chunks, [*keys, "chunk"])
+        .withColumn("xy", F.expr(f"if(least({nearest}) <= {reach}, xy, NULL)"))
+        .groupBy(*keys, "first")
+        .applyInArrow(settle, stretches.schema.toNullable())
     )
 
 
+def _simplify_long(points: DataFrame, keys: list[str], size: int, tolerance: float) -> DataFrame:
+    numbered = points.withColumn("chunk", F.expr(f"(point_no - 1) div {size}"))
+    chunks = _in_chunks(numbered, [*keys, "chunk"], ["x", "y"]).drop("point")
+    hull = F.arrow_udf(_hulls, "array<double>")("xy")
+    chunks = materialize(chunks.withColumn("hull", hull), "chunks")
+
+    tracks = points.where("point_no = 1")
+    kept = [tracks.selectExpr(*keys, "explode(array(1, n_points)) AS point_no")]
+    stretches = tracks.selectExpr(*keys, "0L AS first", "n_points - 1 AS last", "0L AS needed")
+    while not stretches.isEmpty():
+        found = materialize(_cut(stretches, chunks, keys, size, tolerance), "cuts")
+        kept.append(found.where("first = last").selectExpr(*keys, "first + 1"))
+        stretches = found.where("first < last")
+    return points.join(reduce(DataFrame.union, kept), [*keys, "point_no"], "left_semi")
+
+
 def simplify(lines: Sequences, tolerance: float, longest: int) -> DataFrame:
     """The points that draw each line within `tolerance`, with `point_no`, their place from 1.
 
     The lines have plane coordinates `x` and `y`, non-null keys, and at most `longest` points.
     """
     keys = list(lines.keys)
-    columns = [name for name in lines.rows.columns if name not in keys]
-    limit = max(SLICE_ROWS.of(lines.frame.sparkSession), 2)
-    numbered = lines.scan(point_no=position(), n_points=overall("sum", F.lit(1)))
-    points = numbered.rows.withColumn("first_no", F.lit(1).cast("bigint"))
-    if longest <= limit:
-        return _finish(points, keys, columns, tolerance)
-
-    bounded = []
-    while True:
-        points = materialize(points, "stretches")
-        bounded.append(points.where(F.col("n_points") <= limit))
-        too_long = points.where(F.col("n_points") > limit)
-        if too_long.isEmpty():
-            return _finish(reduce(DataFrame.unionByName, bounded), keys, columns, tolerance)
-        points = _split(too_long, keys, tolerance)
+    size = min(max(_SHORT_TRACK, math.isqrt(longest)), SLICE_ROWS.of(lines.frame.sparkSession))
+    if longest <= size:
+        return _simplify_short(lines.scan(point_no=position()).rows, keys, tolerance)
+    numbered = lines.scan(point_no=position(), n_points=overall("sum", F.lit(1))).rows
+    is_long = F.col("n_points") > size
+    long = _simplify_long(materialize(numbered.where(is_long), "tracks"), keys, size, tolerance)
+    short = _simplify_short(numbered.where(~is_long), keys, tolerance)
+    return short.unionByName(long).drop("n_points")
