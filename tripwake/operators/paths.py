@@ -1,7 +1,7 @@
 """Best paths from a source, over fixed costs or over a timetable.
 
 Relaxing one edge per Spark job would take as many jobs as the longest path has stops. Instead the
-edges are cut into blocks of bounded size that keep each line together. A pass runs Dijkstra's
+edges are packed once into blocks that keep each line together. A pass runs Dijkstra's
 algorithm inside every block that has news, and Spark then keeps the best label of each node. The
 number of passes follows how often a best path changes blocks.
 """
@@ -9,6 +9,7 @@ number of passes follows how often a best path changes blocks.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.operators.sequences import Sequences, position
-from tripwake.session import GRAPH_BLOCK_EDGES, ship_with_tasks
+from tripwake.session import BROADCAST_ROWS, GRAPH_BLOCK_EDGES, ship_with_tasks
 from tripwake.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -58,10 +59,9 @@ def _take_ride(label: Label, leaves: float, arrives: float) -> Label | None:
     return (arrives, 0) if label[0] <= leaves else None
 
 
-def _dijkstra(edges: pa.Table, starts: pa.Table, extend: Extend) -> dict[int, Label]:
+def _dijkstra(edges: pa.StructArray, starts: pa.StructArray, extend: Extend) -> dict[int, Label]:
     outgoing = defaultdict(list)
-    columns = (edges[name].to_pylist() for name in ("source", "target", "leaves", "cost"))
-    for source, *edge in zip(*columns):
+    for source, *edge in zip(*(column.to_pylist() for column in edges.flatten())):
         outgoing[source].append(edge)
     best = {row["node"]: (row["cost"], row["hops"]) for row in starts.to_pylist()}
     queue = sorted((label, node) for node, label in best.items())
@@ -75,52 +75,66 @@ def _dijkstra(edges: pa.Table, starts: pa.Table, extend: Extend) -> dict[int, La
     return best
 
 
-def _relax_blocks(edges: DataFrame, starts: DataFrame, extend: Extend) -> DataFrame:
-    def relax(key: tuple, block: pa.Table, block_starts: pa.Table) -> pa.Table:
-        best = _dijkstra(block, block_starts, extend)
-        return pa.table(
-            {
-                "graph": pa.repeat(key[0], len(best)),
-                "node": pa.array(best.keys(), pa.int64()),
-                "cost": pa.array([cost for cost, _ in best.values()], pa.float64()),
-                "hops": pa.array([hops for _, hops in best.values()], pa.int64()),
-            }
-        )
+def _lay_out(edges: DataFrame) -> DataFrame:
+    """One stored row per `block`, with the array of its `edges`, all of one `graph`.
 
-    grouped = edges.groupBy(_BLOCK).cogroup(starts.groupBy(_BLOCK))
-    return grouped.applyInArrow(relax, "graph int, node bigint, cost double, hops bigint")
+    There are at least as many blocks as the cluster has cores, unless it has fewer edges.
+    """
+    spark = edges.sparkSession
+    edges = materialize(edges, "edges")
+    per_core = math.ceil(edges.count() / spark.sparkContext.defaultParallelism)
+    size = max(1, min(per_core, GRAPH_BLOCK_EDGES.of(spark)))
+    numbered = Sequences.of(edges, ["graph"], ["line", "source", "target", "leaves"])
+    blocks = (
+        numbered.scan(place=position())
+        .rows.withColumn("block", F.expr(f"(place - 1) div {size}"))
+        .groupBy(_BLOCK)
+        .agg(F.collect_list(F.struct("source", "target", "leaves", "cost")).alias("edges"))
+    )
+    return materialize(blocks, "blocks", folders=_BLOCK)
+
+
+def _relax(blocks: DataFrame, starts: DataFrame, extend: Extend) -> DataFrame | None:
+    """The best labels within each block that has `starts`; only those blocks are read."""
+    active = starts.groupBy(_BLOCK).count().collect()
+    if not active:
+        return None
+    labels = starts.groupBy(_BLOCK).agg(F.expr("collect_list(struct(node, cost, hops)) AS starts"))
+    if sum(count for *_, count in active) <= BROADCAST_ROWS.of(blocks.sparkSession):
+        labels = F.broadcast(labels)
+
+    def relax(batches):
+        for batch in batches:
+            for graph, edges, known in zip(batch["graph"], batch["edges"], batch["starts"]):
+                best = _dijkstra(edges.values, known.values, extend)
+                yield pa.record_batch(
+                    {
+                        "graph": pa.repeat(graph, len(best)),
+                        "node": pa.array(best.keys(), pa.int64()),
+                        "cost": pa.array([cost for cost, _ in best.values()], pa.float64()),
+                        "hops": pa.array([hops for _, hops in best.values()], pa.int64()),
+                    }
+                )
+
+    is_active = F.concat_ws(" ", *_BLOCK).isin([f"{graph} {block}" for graph, block, _ in active])
+    schema = "graph int, node bigint, cost double, hops bigint"
+    return blocks.where(is_active).join(labels, _BLOCK).mapInArrow(relax, schema)
 
 
 def _settle(edges: DataFrame, starts: DataFrame, extend: Extend) -> DataFrame:
-    block_size = GRAPH_BLOCK_EDGES.of(edges.sparkSession)
-    edges = materialize(edges, "edges")
-    labels = starts.selectExpr("graph", "node", "double(cost) AS cost", "0L AS hops")
-    if edges.groupBy("graph").count().where(F.col("count") > block_size).isEmpty():
-        return _relax_blocks(
-            *(rows.withColumn("block", F.lit(0)) for rows in (edges, labels)), extend
-        )
-
-    numbered = Sequences.of(edges, ["graph"], ["line", "source", "target", "leaves"])
-    block = F.expr(f"(block - 1) div {block_size}")
-    edges = materialize(numbered.scan(block=position()).rows.withColumn("block", block), "blocks")
-    entries = materialize(edges.selectExpr(*_BLOCK, "source AS node").distinct(), "entries")
-    labels = news = materialize(labels, "labels")
-    while not news.isEmpty():
-        block_starts = news.join(entries, ["graph", "node"])
-        active = _promising(edges, labels).join(block_starts, _BLOCK, "left_semi")
-        offers = _relax_blocks(active, block_starts, extend).withColumn("new", F.lit(True))
+    blocks = _lay_out(edges)
+    entries = blocks.selectExpr(*_BLOCK, "explode(array_distinct(edges.source)) AS node")
+    entries = materialize(entries, "entries")
+    labels = starts.selectExpr("graph", "node", "double(cost) AS cost", "0L AS hops", "true AS new")
+    labels = materialize(labels, "labels")
+    while True:
+        offers = _relax(blocks, labels.where("new").join(entries, ["graph", "node"]), extend)
+        if offers is None:
+            return labels.drop("new")
         best = (
-            offers.unionByName(labels.withColumn("new", F.lit(False)))
+            offers.withColumn("new", F.lit(True))
+            .unionByName(labels.withColumn("new", F.lit(False)))
             .groupBy("graph", "node")
             .agg(F.min(F.struct("cost", "hops", "new")).alias("best"))
         )
         labels = materialize(best.select("graph", "node", "best.*"), "labels")
-        news = labels.where("new")
-    return labels.drop("new")
-
-
-def _promising(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Leave out edges whose own cost is above their target's label, such as most later rides."""
-    reached = labels.selectExpr("graph", "node AS target", "cost AS reached")
-    compared = edges.join(reached, ["graph", "target"], "left")
-    return compared.where("reached IS NULL OR cost <= reached").drop("reached")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
@@ -58,9 +58,10 @@ def _release_at_exit() -> None:
             folder.release_all()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, folders: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, as a Parquet table with no lineage and a known size.
 
+    It is divided by the `folders` columns, which then come last, and a filter on those skips files.
     The table lasts until the enclosing `scratch_scope` ends, or else until Python does.
     """
     spark = rows.sparkSession
@@ -68,7 +69,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
         spark.sparkContext.applicationId, _application_folder(spark)
     )
     path = f"{folder.path}/{folder.new_name(label)}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(list(folders)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
