@@ -60,6 +60,8 @@ def nearest_stops(
     return (
         located_rows(breadcrumb)
         .where(is_halted())
+        .select("trip_id", *POINT)
+        .distinct()
         .withColumns({"square_x": F.rint(x / side), "square_y": F.rint(y / side)})
         .join(materialize(stops.drop("shift"), "stops"), square, "left")
         .groupBy("trip_id", *POINT)

@@ -64,14 +64,13 @@ def trip_lines(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
     lines = (
         tracks(breadcrumb)
         .scan(before=previous("latitude", "longitude"))
-        .rows.where(~position.eqNullSafe(F.col("before")))
-        .groupBy("trip_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("points"))
+        .where(~position.eqNullSafe(F.col("before")))
+        .as_arrays(["longitude", "latitude"])
         .selectExpr(
             "trip_id",
-            "bigint(size(points)) AS n_points",
-            "points.longitude AS longitudes",
-            "points.latitude AS latitudes",
+            "bigint(size(longitude)) AS n_points",
+            "longitude AS longitudes",
+            "latitude AS latitudes",
         )
         .where("n_points >= 2")
     )

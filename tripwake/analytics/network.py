@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripwake.operators.paths import earliest_arrivals, shortest_paths
 from tripwake.operators.quantiles import median, ranked_values
 from tripwake.operators.sequences import Sequences, overall, position, previous
-from tripwake.operators.visits import VISIT_ORDER, trip_visits, visits
+from tripwake.operators.visits import trip_visits
 from tripwake.storage.scratch import materialize
 
 
@@ -18,16 +18,10 @@ def stop_patterns(stop_visits: DataFrame) -> DataFrame:
     `n_missing` counts the stops of the most common pattern that a variant does not serve.
     """
     line = ["route_number", "direction"]
-    calls = F.sort_array(F.collect_list(F.struct(*VISIT_ORDER, *line))).alias("calls")
     patterns = (
-        visits(stop_visits, *line)
-        .groupBy("trip_id")
-        .agg(calls)
-        .selectExpr(
-            "trip_id",
-            *(f"calls[0].{name} AS {name}" for name in line),
-            "calls.location_id AS stops",
-        )
+        trip_visits(stop_visits, *line)
+        .as_arrays(["location_id"], of_first=line)
+        .withColumnRenamed("location_id", "stops")
         .where("route_number IS NOT NULL AND direction IN (0, 1)")
         .groupBy(*line, "stops")
         .agg(F.count("*").alias("n_trips"), F.min("trip_id").alias("first_trip"))

@@ -58,6 +58,7 @@ def _stages(stop_visits: DataFrame, stage_visits: int) -> DataFrame:
             "trip_id",
             "location_id",
             "stop_no",
+            "n_stops",
             "ons",
             f"(stop_no - 1) div {stage_visits} AS stage",
             f"stop_no % {stage_visits} = 0 AND stop_no < n_stops AS ends_stage",
@@ -122,20 +123,22 @@ def rider_flows(stop_visits: DataFrame, stage_visits: int = STAGE_VISITS) -> Dat
     a trip's last visit everyone alights.
     """
     stages = _stages(stop_visits, stage_visits)
-    has_long_trips = most_rows_of_a_trip(stop_visits) > stage_visits
-    if has_long_trips:
-        stages = materialize(stages, "stages")
-    exits = stages.where("stay < 1").withColumnRenamed("location_id", "destination_id")
+
+    def exits(of_stages: DataFrame) -> DataFrame:
+        return of_stages.where("stay < 1").withColumnRenamed("location_id", "destination_id")
+
     flows = (
-        exits.selectExpr("*", "explode(boarded_before) AS group")
+        exits(stages)
+        .selectExpr("*", "explode(boarded_before) AS group")
         .where("group.leg = alighting_leg")
         .selectExpr("group.origin_id", "destination_id", "group.weight * alighting AS riders")
     )
-    if has_long_trips:
+    if most_rows_of_a_trip(stop_visits) > stage_visits:
+        of_long_trips = materialize(stages.where(F.col("n_stops") > stage_visits), "stages")
         flows = flows.union(
-            _aboard_after_stages(stages)
+            _aboard_after_stages(of_long_trips)
             .withColumn("stage", F.col("stage") + 1)
-            .join(exits.where("alighting_leg = 0 AND stage > 0"), _STAGE)
+            .join(exits(of_long_trips).where("alighting_leg = 0 AND stage > 0"), _STAGE)
             .selectExpr("origin_id", "destination_id", "riders * alighting AS riders")
         )
     return flows.groupBy("origin_id", "destination_id").agg(F.sum("riders").alias("riders"))

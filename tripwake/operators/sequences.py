@@ -25,6 +25,7 @@ from tripwake.storage.scratch import materialize
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
 _MAX_TASKS = 4096
+_RUN_ROWS = 4096
 
 _FRAMES = {
     "before": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
@@ -167,6 +168,24 @@ class Sequences:
             scanned = self._add_other_slices(scanned, rows, scans)
         return replace(self, frame=scanned.drop(*inputs))
 
+    def as_arrays(self, listed: Sequence[str], of_first: Sequence[str] = ()) -> DataFrame:
+        """One row per key: each `listed` column as an array in order, and `of_first` of its first.
+
+        Short runs of rows are sorted side by side, so the task that ends up with a heavy key only
+        joins plain arrays end to end.
+        """
+        collected = F.collect_list(F.struct("_place", *listed, *of_first))
+        in_order = F.sort_array(collected).alias("_all")
+        firsts = [f"_all[0].{name} AS {name}" for name in of_first]
+        runs = (
+            self.scan(_place=position())
+            .rows.groupBy(*self.keys, F.expr(f"_place div {_RUN_ROWS} AS _run"))
+            .agg(in_order)
+            .selectExpr(*self.keys, "_run AS _place", *(f"_all.{name}" for name in listed), *firsts)
+        )
+        arrays = (f"flatten(_all.{name}) AS {name}" for name in listed)
+        return runs.groupBy(*self.keys).agg(in_order).selectExpr(*self.keys, *arrays, *firsts)
+
     def _add_other_slices(
         self, scanned: DataFrame, rows: DataFrame, scans: dict[str, Scan]
     ) -> DataFrame:
