@@ -200,6 +200,13 @@ def test_the_centre_line_follows_the_street_despite_faults(spark):
     assert (segments[3].mean_speed, segments[-3].mean_speed) == (10.0, 1.0)
 
 
+def test_a_line_of_300_km_keeps_its_spacing(spark):
+    laps = [(1000 * min(n, 990 - n) - 330_000, 0 if n <= 495 else 1000) for n in range(991)]
+    breadcrumb = frame(spark, "breadcrumb", [point(0, 20 * n, *at) for n, at in enumerate(laps)])
+    segments = route_shapes.route_shapes(breadcrumb, one_line(spark, 1), refinements=0).toPandas()
+    assert segments.length_meters.sum() > 300_000 and segments.length_meters.max() <= 300 * 0.3048
+
+
 def test_most_sample_readings_lie_on_their_centre_line(spark, sample_dir):
     breadcrumb, trip = read_tables(spark, sample_dir, "breadcrumb", "trip")
     routed = breadcrumb.join(
@@ -238,6 +245,8 @@ def test_planted_incidents_are_found_and_named(spark):
     del calls[3][3:8]
     calls[4][-1]["leave_time"] += 600
     calls[5][-1] |= {"arrive_time": 2000, "leave_time": 2000}
+    for n, recovering in enumerate(calls[6]):
+        recovering |= dict.fromkeys(["arrive_time", "leave_time"], 90 * n + 80 * (9 - n))
     scores = unusual_trips.score_trips(
         frame(spark, "breadcrumb", [row for track in tracks for row in track]),
         one_line(spark, 30),

@@ -2,8 +2,9 @@
 
 A track is described by its moves: the grid cells that it touched and its heading in each. A
 route and direction is the share of its known trips that made each move. A trip gets the route
-most like it by cosine similarity, found through a join on the moves, so it meets only the routes
-that run along its streets.
+most like it by cosine similarity. Each of its moves votes for the few lines that it tells of most,
+and only the lines with the most votes are scored, so the work per trip does not grow with the
+network.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwake.functions.clock import date_of
 from tripwake.functions.geo import CELL, grid_cell, plane_feet
+from tripwake.operators.joins import look_up
 from tripwake.operators.sequences import overall, previous
 from tripwake.operators.tracks import CELLS_PER_DEGREE, tracks
 from tripwake.operators.trips import routed_trips
@@ -28,6 +30,8 @@ _HEADINGS = 6
 # Shorter steps are GPS noise and have no heading.
 _MIN_STEP_FEET = 60
 _NO_HEADING = -1
+_LINES_PER_MOVE = 2
+CANDIDATES_PER_TRIP = 3
 
 
 def _moves(breadcrumb: DataFrame, min_points: int) -> DataFrame:
@@ -57,6 +61,22 @@ def _line_weights(training: DataFrame) -> DataFrame:
     return counts.join(lengths, _LINE).select(*_MOVE, F.struct(*_LINE).alias("line"), weight)
 
 
+def _best_lines(rows: DataFrame, per: list[str], by: str, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(per).orderBy(F.desc(by), "line"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _candidates(moves: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each trip's most likely lines. A move's vote counts less the more lines share it."""
+    totals = weights.groupBy(_MOVE).agg(F.sum("weight").alias("total"))
+    vote = F.expr("CAST(try_divide(weight * weight, total) AS decimal(8, 7)) AS vote")
+    telling = _best_lines(weights, _MOVE, "weight", _LINES_PER_MOVE).join(totals, _MOVE)
+    telling = materialize(telling.select(*_MOVE, "line", vote), "votes")
+    votes = look_up(moves, telling, _MOVE, salt_by="trip_id", how="inner")
+    votes = votes.groupBy("trip_id", "line").agg(F.sum("vote").alias("votes"))
+    return _best_lines(votes, ["trip_id"], "votes", CANDIDATES_PER_TRIP).drop("votes")
+
+
 def infer_routes(
     breadcrumb: DataFrame, trip: DataFrame, first_day: date, min_points: int = 10
 ) -> DataFrame:
@@ -76,8 +96,10 @@ def infer_routes(
         .agg(F.expr("min_by(line, struct(-n_trips, line))"))
         .scalar()
     )
+    weights = materialize(_line_weights(training), "weights")
     return (
-        others.join(_line_weights(training), _MOVE, "left")
+        others.join(_candidates(others, weights), "trip_id", "left")
+        .join(weights, [*_MOVE, "line"], "left")
         .groupBy("trip_id", *_LINE, "line")
         .agg(F.sum("weight").alias("likeness"))
         .groupBy("trip_id", *_LINE)

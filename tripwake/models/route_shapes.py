@@ -8,7 +8,7 @@ line deaf to GPS jumps and to the detours of single trips.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.functions.clock import seconds_between
@@ -19,7 +19,7 @@ from tripwake.functions.geo import (
     plane_feet,
     share_along_segment,
 )
-from tripwake.operators.sequences import following, overall, previous, running
+from tripwake.operators.sequences import Sequences, following, overall, position, previous, running
 from tripwake.operators.tracks import MAX_BUS_SPEED, has_speed, is_slow, tracks
 from tripwake.operators.trips import routed_trips
 from tripwake.storage.scratch import materialize
@@ -28,8 +28,6 @@ _LINE = ["route_id", "direction"]
 _SQUARE = ["square_x", "square_y"]
 
 VERTEX_SPACING_FEET = 300
-# A line of more than about 180 km gets wider spacing instead of more vertices.
-MAX_SEGMENTS = 2000
 SNAP_FEET = 250
 # Steps shorter than this are the jitter of a standing bus.
 _JITTER_FEET = 40
@@ -72,37 +70,26 @@ def _route_points(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
     )
 
 
-def _n_segments() -> Column:
-    return F.least(F.ceil(F.col("line_feet") / VERTEX_SPACING_FEET), F.lit(MAX_SEGMENTS))
+def _n_segments(spacing_feet: float) -> Column:
+    return F.ceil(F.col("line_feet") / spacing_feet)
 
 
 def _segments(placed: DataFrame) -> DataFrame:
-    """The line through the median position of each `vertex_no`; `line_feet` is its length.
-
-    The number of vertices is bounded, so a line fits one window.
-    """
-    onwards = Window.partitionBy(_LINE).orderBy("vertex_no")
+    """The line through the median position of each `vertex_no`; `line_feet` is its length."""
+    vertices = placed.groupBy(*_LINE, "vertex_no").agg(_median("x"), _median("y"))
     segments = (
-        placed.groupBy(*_LINE, "vertex_no")
-        .agg(_median("x"), _median("y"))
-        .withColumn("a", F.struct("x", "y"))
-        .withColumn("b", F.lead("a").over(onwards))
-        .withColumn("feet", _feet_to("b"))
+        Sequences.of(materialize(vertices, "vertices"), _LINE, ["vertex_no"])
+        .scan(b=following("x", "y"))
+        .with_columns(a=F.struct("x", "y"), feet=_feet_to("b"))
         .where("feet > 0")
-        .select(
-            *_LINE,
-            F.row_number().over(onwards).cast("bigint").alias("segment_no"),
-            (F.sum("feet").over(onwards) - F.col("feet")).alias("start_feet"),
-            F.sum("feet").over(Window.partitionBy(_LINE)).alias("line_feet"),
-            "feet",
-            "a",
-            "b",
-        )
+        .scan(segment_no=position(), end=running("sum", "feet"), line_feet=overall("sum", "feet"))
+        .rows.withColumn("start_feet", F.col("end") - F.col("feet"))
+        .select(*_LINE, "segment_no", "start_feet", "line_feet", "feet", "a", "b")
     )
     return materialize(segments, "segments")
 
 
-def _first_line(points: DataFrame) -> DataFrame:
+def _first_line(points: DataFrame, spacing_feet: float) -> DataFrame:
     """Every trip of usual length tells where it was at each vertex's share of its way."""
     lengths = points.where("length > 0").selectExpr(*_LINE, "trip_id", "length AS line_feet")
     usual = lengths.distinct().groupBy(_LINE).agg(_median("line_feet"))
@@ -111,7 +98,7 @@ def _first_line(points: DataFrame) -> DataFrame:
     passings = (
         points.join(materialize(usual, "lengths"), _LINE)
         .where(f"step > 0 AND abs(length - line_feet) <= {_USUAL_LENGTH_TOLERANCE} * line_feet")
-        .withColumn("stride", F.col("length") / _n_segments())
+        .withColumn("stride", F.col("length") / _n_segments(spacing_feet))
         .withColumn(
             "vertex_no", F.expr(f"explode(if({first} > {last}, NULL, sequence({first}, {last})))")
         )
@@ -120,8 +107,8 @@ def _first_line(points: DataFrame) -> DataFrame:
     return _segments(passings)
 
 
-def _refined(points: DataFrame, segments: DataFrame) -> DataFrame:
-    vertex_no = F.round(F.col("along") / F.col("line_feet") * _n_segments())
+def _refined(points: DataFrame, segments: DataFrame, spacing_feet: float) -> DataFrame:
+    vertex_no = F.round(F.col("along") / F.col("line_feet") * _n_segments(spacing_feet))
     return _segments(snap(points, segments).withColumn("vertex_no", vertex_no))
 
 
@@ -155,12 +142,17 @@ def snap(points: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def route_shapes(breadcrumb: DataFrame, trip: DataFrame, refinements: int = 1) -> DataFrame:
+def route_shapes(
+    breadcrumb: DataFrame,
+    trip: DataFrame,
+    refinements: int = 1,
+    spacing_feet: float = VERTEX_SPACING_FEET,
+) -> DataFrame:
     """The segments of each route and direction's centre line, with the speeds read on them."""
     points = materialize(_route_points(breadcrumb, trip), "points")
-    segments = _first_line(points)
+    segments = _first_line(points, spacing_feet)
     for _ in range(refinements):
-        segments = _refined(points, segments)
+        segments = _refined(points, segments, spacing_feet)
     speeds = (
         snap(points, segments)
         .groupBy(*_LINE, "segment_no")

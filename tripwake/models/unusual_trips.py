@@ -17,9 +17,10 @@ from tripwake.functions.codes import DIRECTION_NAMES, code_name
 from tripwake.functions.columns import is_true
 from tripwake.functions.geo import CELL, SERVICE_AREA, grid_cell
 from tripwake.operators.joins import look_up
+from tripwake.operators.sequences import running
 from tripwake.operators.tracks import CELLS_PER_DEGREE, MAX_BUS_SPEED, is_slow, located_rows
 from tripwake.operators.trips import routed_trips
-from tripwake.operators.visits import visits
+from tripwake.operators.visits import trip_visits
 from tripwake.session import in_parallel
 from tripwake.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ MEASURES = {
     "off_route_share": Measure("detour", 0.04),
     "missed_stop_share": Measure("missed_stops", 0.06),
     "slow_share": Measure("held_up", 0.06),
-    "delay_range_seconds": Measure("lost_time", 60),
+    "time_lost_seconds": Measure("lost_time", 60),
     "longest_stay_seconds": Measure("long_stay", 30),
     "faulty_share": Measure("faulty_unit", 0.05),
 }
@@ -70,12 +71,13 @@ def _visit_measures(stop_visits: DataFrame) -> DataFrame:
     first_named = F.min(F.when(has_line, F.struct("stop_time", line.alias("line"))))
     delay = F.expr("arrive_time - stop_time")
     return (
-        visits(stop_visits, *columns)
-        .groupBy("trip_id")
+        trip_visits(stop_visits, *columns)
+        .scan(least_delay=running("min", delay))
+        .rows.groupBy("trip_id")
         .agg(
             first_named["line"].alias("reported_line"),
             F.min(add_seconds("service_date", "stop_time")).alias("first_stop"),
-            (F.max(delay) - F.min(delay)).cast("double").alias("delay_range_seconds"),
+            F.max(delay - F.col("least_delay")).cast("double").alias("time_lost_seconds"),
             F.expr("double(max(leave_time - arrive_time))").alias("longest_stay_seconds"),
         )
     )

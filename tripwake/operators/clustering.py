@@ -7,7 +7,7 @@ and it fails on fewer distinct rows than clusters. Here the starts are picked by
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,6 @@ from tripwake.functions.columns import constant
 Centres = list[list[float]]
 
 _STARTS = 8
-_MAX_PASSES = 100
 # A grouping has settled when no more than this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.005
 
@@ -40,9 +39,10 @@ def _distances(columns: Sequence[str], centres: str, k: int) -> str:
     return f"array({', '.join(squares)})"
 
 
-def _first_centres(rows: DataFrame, columns: Sequence[str], k: int) -> list[Centres]:
+def _first_centres(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[Centres]:
     points = rows.select(F.array(*(F.round(name, 9) for name in columns)).alias("point")).distinct()
-    drawn = [row.point for row in points.orderBy(F.xxhash64("point")).take(k * _STARTS)]
+    by_lot = points.orderBy(F.xxhash64("point", F.lit(seed)))
+    drawn = [row.point for row in by_lot.take(k * _STARTS)]
     if len(drawn) < k:
         return [drawn] if drawn else []
     return [drawn[first : first + k] for first in range(0, len(drawn) - k + 1, k)]
@@ -80,28 +80,37 @@ def _group(
     return groupings
 
 
-def k_means(rows: DataFrame, columns: Sequence[str], k: int) -> Column:
-    """Each row's cluster, numbered from 1 by the rising sum of the cluster's means.
+def _settle(rows: DataFrame, columns: Sequence[str], starts: list[Centres]) -> list[_Grouping]:
+    """Iterate until most runs have settled; one that loses a cluster is given up.
 
-    The rows are read once per pass, so they should be materialized. No cluster is empty, and
-    there are fewer than `k` only if there are fewer distinct rows.
+    Every pass lowers a run's cost, so this ends.
     """
-    starts = _first_centres(rows, columns, k)
-    if not starts:
-        return F.lit(1)
     running, settled = _group(rows, columns, list(zip(starts, starts))), []
-    for _ in range(_MAX_PASSES):
+    k = max(len(grouping.centres) for grouping in running)
+    while True:
+        running = [grouping for grouping in running if len(grouping.means) == k]
+        if not running or len(settled) > len(running):
+            return settled
         moves = [(grouping.centres, grouping.means) for grouping in running]
         steps = list(zip(running, _group(rows, columns, moves)))
         settled += [old for old, new in steps if new.moved_share <= _SETTLED_SHARE]
-        moving = [
-            new for _, new in steps if new.moved_share > _SETTLED_SHARE and len(new.means) == k
-        ]
-        if not moving or len(settled) > len(moving):
+        running = [new for _, new in steps if new.moved_share > _SETTLED_SHARE]
+
+
+def k_means(rows: DataFrame, columns: Sequence[str], k: int) -> Column:
+    """Each row's cluster, numbered from 1 by the rising sum of the cluster's means.
+
+    The rows are read once per pass, so they should be materialized. No cluster is empty, and
+    there are fewer than `k` only if there are fewer distinct rows. The grouping has always settled.
+    """
+    for seed in count():
+        starts = _first_centres(rows, columns, k, seed)
+        if not starts:
+            return F.lit(1)
+        if settled := _settle(rows, columns, starts):
             break
-        running = moving
 
-    best = min(settled or running)
+    best = min(settled)
     ranked = [centre for _, centre in sorted(zip(map(sum, best.means), best.centres))]
 
     def distance(centre: Column) -> Column:
