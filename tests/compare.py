@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -10,8 +11,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripwake.schemas import TABLES
-
 
 def _sort_key(row: Sequence) -> tuple:
     """Floats are nudged off short decimals, so that two sums of one value print alike."""
@@ -37,11 +36,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over whichever input tables the folder has."""
+    """Run a statement in DuckDB over the folder's tables that it names."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{(name := path.stem)}\b", statement):
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()

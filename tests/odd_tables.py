@@ -63,6 +63,8 @@ class _Dice(Random):
             arrive_time=self.mostly(str(arrives), "x", None, "10000", str(-(2**63))),
             leave_time=self.mostly(str(arrives + self.choice([0, 20, 130])), "9" * 18, "9" * 19),
             x_coordinate=self.mostly("7640000.5", None, "1e3", "NaN", "1e999", ".5"),
+            location_id=["1", "2", " 2", "3", "", ABSENT, "1"][arrives % 7],
+            stop_time=["7000", "7060", str(2**31)][arrives % 3],
         )
         return self.mostly(text, text[:-1], "", '"detail"', text, text)
 

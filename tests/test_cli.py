@@ -69,20 +69,27 @@ def test_loading_json_lines_one_command_at_a_time(spark, command, tmp_path):
         return json.loads(command(f"{name} {source} {places} {more}"))
 
     places = f"--warehouse {tmp_path}/warehouse --archive {tmp_path}/archive"
-    misdated = reading(METERS=500, OPD_DATE="07MAR2024:00:00:00")
+    misdated = reading(METERS=400, OPD_DATE="07MAR2024:00:00:00", ACT_TIME=86_400 + 30040)
     totals = load("load-readings", reading(), reading(METERS=300, ACT_TIME=30020), "", misdated)
     assert (totals["received"], totals["accepted"]) == (4, 2)
     load("load-stop-events", stop_event(), more=f"--journal {tmp_path}/journal")
     load("enrich-trips", stop_event(), stop_event(direction="1"))
-    command(f"replay-quarantine {places} --state {tmp_path}/state/replay")
+    command(f"replay-quarantine {places}")
+    command(f"rebuild-from-archive {places}")
     assert "rows_after" in command(f"compact --warehouse {tmp_path}/warehouse")
 
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     speeds = warehouse.breadcrumb.read().orderBy("tstamp").select("speed")
-    assert speeds.collect() == [(None,), (10.0,), (10.0,)]
+    assert speeds.collect() == [(10.0,), (10.0,), (5.0,)]
     assert warehouse.trip.read().collect() == [(1, 20, 3, "Weekday", "Back")]
     assert warehouse.refresh_view().collect() == [(1, 3, 20, "Weekday", "Out")]
 
+    assert load("load-stop-visits", stop_event(location_id="7", stop_time="9"))["accepted"] == 1
+    assert "2024-03-08" in command(f"query --warehouse {tmp_path}/warehouse", "TABLE stop_visits")
+    export = f"export-tables --warehouse {tmp_path}/warehouse --state {tmp_path}/state/export"
+    report = json.loads(command(f"{export} --record {tmp_path}/sent"))
+    assert report == {"sent": {"breadcrumb": 3, "stopevent": 1, "trip": 1}, "held_back": {}}
+
 
 def test_counting_snapshot_files_equals_counting_their_table(
     spark, command, odd_rows, odd_dir, tmp_path

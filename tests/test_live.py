@@ -11,6 +11,7 @@ from tests.side_by_side import run_selected
 from tripwake.plans import live
 from tripwake.plans.sql import statement
 from tripwake.storage.table import Table
+from tripwake.streaming.feed_join import late_messages
 from tripwake.streaming.subscription import Pace, Subscription
 
 TOPICS = {
@@ -103,3 +104,27 @@ def test_a_late_reading_joins_two_stored_sessions(spark, tmp_path):
         sessions = live.stream_vehicle_sessions(spark, str(tmp_path), f"{tmp_path}/out")
         sizes.append([row.n_readings for row in sessions.collect()])
     assert sizes == [[1, 1], [4]]
+
+
+def test_overlapping_files_and_a_flooded_key_lose_no_pair(
+    spark, odd_rows, odd_dir, tmp_path, tiny_limits
+):
+    for piece, topic in product(range(3), TOPICS["stream_stop_reading_join"]):
+        deliver(tmp_path, topic, odd_rows[topic][piece::3])
+    pace = Pace(files_per_batch=1)
+    pairs = live.stream_stop_reading_join(spark, str(tmp_path), pace=pace, slack_seconds=0)
+    assert_matches_sql(pairs, statement("stream_stop_reading_join"), odd_dir)
+
+
+def test_old_messages_are_forgotten_and_those_too_late_for_them_are_listed(spark, tmp_path):
+    for first_id, times in {1: [0, 90_000], 3: [1, 90_001]}.items():
+        readings = messages(*((seconds, reading()) for seconds in times), first_id=first_id)
+        events = messages(*((seconds, stop_event()) for seconds in times if first_id == 1))
+        deliver(tmp_path, "breadcrumb_messages", readings)
+        topic = deliver(tmp_path, "stop_messages", events)
+        pairs = live.stream_stop_reading_join(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(
+        pairs.select("stop_message_id", "reading_message_id"), [(1, 1), (2, 2), (2, 4)]
+    )
+    late = late_messages(Subscription(spark, topic, f"{tmp_path}/out/state"))
+    assert late.read().collect() == [("breadcrumb", 3, at(1))]

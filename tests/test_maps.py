@@ -12,7 +12,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import frame, point, read_rows, tracks_of, write_tables
-from tripwake.analytics.movement import simplified_tracks
+from tripwake.analytics.movement import simplified_tracks, trip_lines
+from tripwake.operators import simplify
 from tripwake.plans import maps, trips
 from tripwake.session import FEATURES_PER_FILE, SLICE_ROWS
 from tripwake.sources.extracts import extract_points, read_extract_files
@@ -153,3 +154,37 @@ def test_tracks_too_long_for_one_task(spark, set_limit):
         point(5, 1, 0, 0),
     ]
     assert_same_rows(simplified_tracks(frame(spark, "breadcrumb", rows)), simplified_by_hand(rows))
+
+
+def test_a_track_that_is_cut_one_point_at_a_time_takes_few_passes(spark, set_limit, monkeypatch):
+    set_limit(SLICE_ROWS, 40)
+    dice, places = Random(3), [(0, 0), (1000, 0), (0, 1000)]
+    cycling = [point(1, n, *places[n % 3]) for n in range(800)]
+    wandering = [point(2, n, 9 * n + dice.gauss(0, 90), dice.gauss(0, 90)) for n in range(3000)]
+    cut, passes = simplify._cut, []
+    monkeypatch.setattr(simplify, "_cut", lambda *args: passes.append(1) or cut(*args))
+    for rows, most_passes in ((cycling, 4), (wandering, 8)):
+        passes.clear()
+        assert_same_rows(
+            simplified_tracks(frame(spark, "breadcrumb", rows)), simplified_by_hand(rows)
+        )
+        assert len(passes) <= most_passes
+
+
+def test_a_long_line_is_put_together_from_sorted_runs(spark, set_limit):
+    set_limit(SLICE_ROWS, 1000)
+    rows = [point(1, n, n % 977, n % 13) for n in range(10_000)]
+    breadcrumb = frame(spark, "breadcrumb", Random(1).sample(rows, len(rows)))
+    (line,) = trip_lines(breadcrumb, frame(spark, "trip", [])).collect()
+    assert line.longitudes == [row["longitude"] for row in rows]
+
+
+def test_each_map_names_its_route_direction_and_rush(spark, sample_dir, tmp_path):
+    points = maps.rush_hour_map_job(spark, sample_dir, str(tmp_path)).collect()
+    folder = "route_id={}/direction={}/rush={}".format(*points[0])
+    written = [
+        (item,) for items in collections_under(tmp_path / "points" / folder) for item in items
+    ]
+    own = (row for row in points if row[:3] == points[0][:3])
+    assert_same_rows(written, [(feature("Point", [x, y], speed=speed),) for *_, x, y, speed in own])
+    assert list(tmp_path.glob(f"extracts/{folder}/*.csv"))

@@ -2,10 +2,12 @@
 
 import json
 import math
+import os
 import re
 from datetime import datetime, timedelta
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -15,7 +17,7 @@ from tripwake.functions.clock import operation_date, period_number, period_start
 from tripwake.functions.numbers import decimal_text, integer_text
 from tripwake.schemas import READING_COLUMNS, READING_FIELDS, STOP_MESSAGE_FIELDS
 from tripwake.sources.messages import decode_readings, decode_stop_events
-from tripwake.sources.topics import from_kafka, to_kafka
+from tripwake.sources.topics import from_json_lines, from_kafka, message_id, to_kafka
 
 LITERALS = r"""
     null true 0 -0 1.0 1e2 1E-2 -0.0 01 +1 1. .5 1e999 NaN Infinity "NaN" "" "1" [] {}
@@ -154,8 +156,33 @@ def test_kafka_records_become_messages(spark):
     records = spark.createDataFrame(
         [(b"12", b"{}", 1, 7), (None, None, 2, 7)],
         "key binary, value binary, partition int, offset bigint",
-    ).withColumn("timestamp", F.expr("timestamp '2024-03-09 06:00:00'"))
-    first, second = from_kafka(records).collect()
+    ).withColumn("timestamp", F.expr("timestamp '2024-03-09 05:00:00Z'"))
+    first, second = from_kafka(records, "Europe/Paris").collect()
     assert first[1:] == (datetime(2024, 3, 9, 6), 12, "{}")
     assert second.payload == "" and second.message_id != first.message_id
     assert to_kafka(from_kafka(records)).first() == ("12", "{}")
+
+
+def test_json_lines_keep_their_order_and_time_in_any_split_and_zone(spark, tmp_path):
+    (tmp_path / "lines").write_text("".join(f"{n}\n" for n in range(2000)))
+    os.utime(tmp_path / "lines", (86_400, 86_400))
+    for zone in ("Asia/Tokyo", "America/Los_Angeles"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+        lines = sorted(from_json_lines(session, str(tmp_path), streaming=False).collect())
+        assert [line.payload for line in lines] == list(map(str, range(2000)))
+        assert len({line.message_id for line in lines}) == 2000
+        assert {line.received_at for line in lines} == {datetime(1970, 1, 2)}
+
+
+def test_large_poll_ids_never_share_a_message_id(spark):
+    def ids(*records: tuple[int, int]) -> list:
+        rows = spark.createDataFrame(records, "poll bigint, record bigint")
+        return rows.select(message_id("poll", "record")).collect()
+
+    found = ids((-1, 5), (7, 1), (7, 2), (7 + 2**40, 1), (1_710_000_000_000, 1))
+    assert found == sorted(set(found))
+    for record in [(2**43, 1), (7, 2**20)]:
+        with pytest.raises(Exception, match="does not fit"):
+            ids(record)

@@ -10,11 +10,13 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.outages import Outage, fail_once_after
 from tests.rows import at, deliver, frame, read_rows, reading, write_tables
-from tripwake.jobs.landing import gather_snapshots
+from tripwake.jobs.landing import failure_report, gather_snapshots
 from tripwake.plans import ingest, loads
 from tripwake.plans.sql import statement
 from tripwake.schemas import STOP_FIELDS
+from tripwake.sources.polls import explode_responses
 from tripwake.storage.warehouse import Warehouse
 from tripwake.streaming.publishers import publish_readings
 from tripwake.streaming.reading_loader import ReadingLoader
@@ -261,9 +263,67 @@ def test_snapshots_hold_the_last_json_answer_and_a_rerun_replaces_its_date(spark
     )
     assert written == {"2024-03-09": 3, "2024-03-10": 1}
     assert stored("2024-03-09") == {"1": [2], "2": {"detail": "none"}, "500": None}
-    assert (
-        spark.read.parquet(f"{tmp_path}/failed").select("fetch_id", "reason").collect()
-        == [(3, "not_json")]
-    )
+    failed = failure_report(spark, f"{tmp_path}/failed")
+    assert failed.read().select("fetch_id", "reason").collect() == [(3, "not_json")]
     gather(poll(7, body="[7]"))
     assert (stored("2024-03-09"), stored("2024-03-10")) == ({"1": [7]}, {"1": [6]})
+    assert failed.read().isEmpty()
+
+
+def trip_section(trip_id: int, *codes: str) -> str:
+    names = "vehicle_number route_number direction service_key trip_number".split()
+    rows = [names, *((1, 10 * trip_id, 1, code, 5) for code in codes)]
+    cells = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+    return f"<h2>Trip {trip_id}</h2><table>{''.join(f'<tr>{row}</tr>' for row in cells)}</table>"
+
+
+def three_trips(folder: Path, *pages: dict) -> str:
+    trips = [{"trip_id": trip_id, "vehicle_id": 1} for trip_id in (1, 2, 3)]
+    empty = dict.fromkeys(["breadcrumb", "stopevent", "breadcrumb_responses"], [])
+    return write_tables(
+        folder, stop_pages=list(pages), fleet=[{"vehicle_id": 1}], trip=trips, **empty
+    )
+
+
+def test_every_trip_on_a_page_is_enriched_by_the_run_from_polls(spark, tmp_path):
+    page = poll(1, html="".join(trip_section(n, *"W" * n) for n in (1, 2, 3)))
+    states = loads.polls_to_warehouse_job(spark, three_trips(tmp_path, page))
+    assert_same_rows(states, [(n, 10 * n, 1, "Weekday", "Back", 0, n, 1) for n in (1, 2, 3)])
+
+
+def test_a_dump_is_loaded_once_despite_a_failure_and_later_pages(spark, tmp_path, monkeypatch):
+    first = poll(9, html=trip_section(1, "M", "S") + "<h2>Trip 7</h2>" + trip_section(2, "M"))
+    same_day = poll(5, seconds=1, html=trip_section(3, "S"))
+    next_day = poll(6, seconds=86_400, html=trip_section(1, "S"))
+
+    def load(*pages: dict):
+        return loads.stop_dump_load_job(spark, three_trips(tmp_path, *pages), f"{tmp_path}/out")
+
+    fail_once_after(monkeypatch, Warehouse, "enrich_trips")
+    with pytest.raises(Outage):
+        load(first)
+    expected = [
+        (9, 1, 1, 1, 10, "Back", "M", 1),
+        (9, 2, 1, 1, 20, "Back", "M", 7),
+        (9, 3, 1, 1, 20, "Back", "M", 2),
+        (6, 1, 1, 1, 10, "Back", "Saturday", 1),
+    ]
+    for _ in range(2):
+        assert_same_rows(load(first, same_day, next_day), expected)
+    warehouse = Warehouse(spark, f"{tmp_path}/out/warehouse")
+    assert_same_rows(warehouse.stopevent.read(), [row[3:] for row in expected])
+    trips = [
+        (1, 10, 1, "Saturday", "Back"), (2, 20, 1, "Weekday", "Back"), (3, None, 1, None, None)
+    ]
+    assert_same_rows(warehouse.trip.read(), trips)
+    rejected = spark.read.parquet(warehouse.quarantine("dumped_stop_events"))
+    assert_same_rows(
+        rejected.select("fetch_id", "row_no", "reason"),
+        [(9, 2, "other_service_key"), (5, 1, "other_service_key")],
+    )
+
+
+def test_a_deep_element_leaves_its_neighbours_as_they_were_written(spark):
+    elements = ['{"ACT_TIME":5.0,"x":1e999}', "[" * 300 + '"],"' + "]" * 300, '{"a": {"b": 1E2}}']
+    responses = frame(spark, "breadcrumb_responses", [poll(1, body=f"[{' , '.join(elements)}]")])
+    assert [row.payload for row in explode_responses(responses).collect()] == elements

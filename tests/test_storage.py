@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import frame
@@ -15,32 +14,55 @@ from tripwake.storage import table as table_module
 from tripwake.storage.files import Folder, Record
 from tripwake.storage.scratch import materialize, scratch_scope, shared_folder
 from tripwake.storage.staging import archive_readings, restore_readings
-from tripwake.storage.table import Step, Table
+from tripwake.storage.table import Division, Step, Table
 from tripwake.storage.warehouse import Warehouse
 
 SCHEMA = "k int, v string"
+BY_KEY = Division.by_range("k", bits=0)
 
 
 def test_appends_upserts_and_deletes(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA, key=["k"])
+    table = Table(spark, str(tmp_path), SCHEMA, ["k"], BY_KEY)
     assert table.read().collect() == []
     table.append(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], SCHEMA))
     earlier = table.read()
-    table.upsert(
-        spark.createDataFrame([(1, "e", None), (2, None, True)], f"{SCHEMA}, deleted boolean")
-    )
+    table.upsert(spark.createDataFrame([(1, "e")], SCHEMA), keys=spark.range(3).toDF("k"))
     table.append(spark.createDataFrame([(1, "f")], SCHEMA))
     assert_same_rows(table.read(), [(1, "e"), (1, "f"), (None, "d")])
     assert earlier.count() == 4
 
 
-def test_a_step_is_taken_once_even_across_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERTS", 1)
-    table = Table(spark, str(tmp_path), SCHEMA, key=["k"])
-    for number in (0, 1, 2, 3, 1):
-        table.upsert(spark.sql(f"SELECT {number % 2} AS k, '{number}' AS v"), Step("job", number))
-    assert_same_rows(table.read(), [(0, "2"), (1, "3")])
-    assert len(list(tmp_path.glob("data/part=*"))) == 4
+def test_an_upsert_writes_only_its_partitions_and_reading_needs_no_join(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA).write.parquet(f"{tmp_path}/history")
+    table = Table(spark, f"{tmp_path}/table", SCHEMA, ["k"], BY_KEY)
+    table.adopt(f"{tmp_path}/history")
+    table.append(spark.createDataFrame([(2, "c"), (3, "d")], SCHEMA))
+    before = set(table.read().inputFiles())
+    table.upsert(spark.createDataFrame([(2, "e")], SCHEMA))
+    assert_same_rows(table.read(), [(1, "a"), (2, "e"), (3, "d")])
+    assert all("slot=2" in file for file in before ^ set(table.read().inputFiles()))
+    assert "Join" not in table.read()._jdf.queryExecution().toString()
+
+
+def test_a_step_is_taken_once_and_appended_folders_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLDERS_PER_MERGE", 3)
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for number in (*range(20), 7):
+        table.append(spark.sql(f"SELECT {number} AS k, '' AS v"), Step("job", number))
+    assert_same_rows(table.read().select("k"), zip(range(20)))
+    assert len(table.read().inputFiles()) <= 6 and len(list(tmp_path.glob("data/*"))) <= 12
+
+
+def test_a_draft_can_be_replaced_after_merges_upserts_and_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLDERS_PER_MERGE", 1)
+    table, flushes = Table(spark, str(tmp_path), SCHEMA, ["k"]), f"{SCHEMA}, flush_no int"
+    first, second = (Step("job", number, ((8, "draft"),), "draft") for number in range(2))
+    table.append(spark.createDataFrame([(1, "a", 7), (2, "b", 8)], flushes), first)
+    table.append(spark.createDataFrame([(3, "c")], SCHEMA))
+    table.upsert(spark.createDataFrame([(3, "d")], SCHEMA))
+    table.rewrite(lambda content: content.selectExpr("k", "upper(v) AS v"))
+    table.append(spark.createDataFrame([(4, "e", 8)], flushes), second)
+    assert_same_rows(table.read(), [(1, "A"), (3, "D"), (4, "e")])
 
 
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
@@ -53,18 +75,13 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().collect() == [(1, "a")]
 
 
-def test_a_rewrite_keeps_what_another_job_changes_meanwhile(spark, tmp_path):
+def test_of_two_changes_that_overlap_the_second_fails_and_loses_nothing(spark, tmp_path):
     table, other = (Table(spark, str(tmp_path), SCHEMA, key=["k"]) for _ in range(2))
     table.append(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
-
-    def shout(content):
-        other.upsert(spark.createDataFrame([(2, "c"), (3, "d")], SCHEMA))
-        return content.selectExpr("k", "upper(v) AS v")
-
-    table.rewrite(shout)
-    assert_same_rows(table.read(), [(1, "A"), (2, "c"), (3, "d")])
-    with pytest.raises(RuntimeError, match="another job rewrote"):
-        table.rewrite(lambda content: other.replace(content) or content)
+    newer = spark.createDataFrame([(2, "c"), (3, "d")], SCHEMA)
+    with pytest.raises(FileExistsError, match="another job"):
+        table.rewrite(lambda content: other.upsert(newer) or content)
+    assert_same_rows(table.read(), [(1, "a"), (2, "c"), (3, "d")])
 
 
 def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
@@ -152,7 +169,7 @@ def test_compacting_again_finds_nothing(spark, odd_dir, tmp_path):
     assert list(tmp_path.glob("warehouse/breadcrumb/data/*/reading_date=2024-03-10"))
 
 
-def test_set_up_enforces_the_trip_key_and_export_sends_trips_first(spark, tmp_path, monkeypatch):
+def test_set_up_enforces_the_trip_key(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     ids = [{"trip_id": trip_id} for trip_id in (1, 2, 2, None)]
     outcomes = maintenance.set_up(
@@ -168,9 +185,12 @@ def test_set_up_enforces_the_trip_key_and_export_sends_trips_first(spark, tmp_pa
             ("stopevent", "loaded", 4),
         ],
     )
-    sent = []
-    monkeypatch.setattr(
-        DataFrameWriter, "jdbc", lambda _, url, name, mode, properties: sent.append((name, mode))
-    )
-    maintenance.export_tables(warehouse, "jdbc:made-up", {})
-    assert sent == [("trip", "append"), ("breadcrumb", "append"), ("stopevent", "append")]
+
+
+def test_only_the_last_rebuilt_trip_is_flagged_after_many_rebuilds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLDERS_PER_MERGE", 1)
+    warehouse = Warehouse(spark, str(tmp_path))
+    for trip_id in range(4):
+        staged = dict(seq=1, event_no_trip=trip_id, act_time=5, opd_date="08MAR2024:00:00:00")
+        table = maintenance.rebuild_trips(warehouse, frame(spark, "staged_readings", [staged]))
+    assert_same_rows(table.select("trip_id", "rebuilt"), [(n, n == 3) for n in range(4)])

@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.rows import at, cut, deliver, messages, reading, stop_event, write_tables
+from tests.outages import Outage, fail_once_after
+from tests.rows import START, at, cut, deliver, messages, reading, stop_event, write_tables
 from tests.side_by_side import run_selected
 from tripwake.operators.stop_rules import StopRules
 from tripwake.plans import loads
@@ -30,36 +31,22 @@ TOPICS = {
     "breadcrumb_load_unchecked_job": "breadcrumb_messages",
     "stop_event_load_job": "stop_messages",
     "trip_enrich_job": "stop_messages",
+    "stop_visit_load_job": "stop_messages",
 }
 
 
-class Outage(Exception):
-    """A failure made up for the tests."""
-
-
-def fail_once_after(monkeypatch, owner: type, method: str) -> None:
-    original = getattr(owner, method)
-
-    def failing(*args):
-        original(*args)
-        monkeypatch.setattr(owner, method, original)
-        raise Outage
-
-    monkeypatch.setattr(owner, method, failing)
-
-
 @pytest.fixture(scope="module")
 def restarted_loads(request, spark, odd_rows, tmp_path_factory):
     root = tmp_path_factory.mktemp("restarts")
-    history = {table: odd_rows[table] for table in ("trip", "breadcrumb", "stopevent")}
 
     def run(name: str):
         job, topic, folder = getattr(loads, name), TOPICS[name], root / name
-        data_dir = write_tables(folder, **history)
+        others = {table: rows for table, rows in odd_rows.items() if table != topic}
+        data_dir = write_tables(folder, **others)
         first, second, last = cut(odd_rows[topic], 3)
         for piece in (first[:1], [], first[1:], second):
             deliver(folder, topic, piece)
-        job(spark, data_dir, f"{folder}/out", Pace(files_per_batch=1, close_last_flush=False))
+        job(spark, data_dir, f"{folder}/out", Pace(files_per_batch=1))
         deliver(folder, topic, last)
         job(spark, data_dir, f"{folder}/out")
         return job(spark, data_dir, f"{folder}/out")
@@ -72,15 +59,32 @@ def test_cutting_and_restarting_changes_nothing(restarted_loads, odd_dir, name):
     assert_matches_sql(restarted_loads[name].result(), statement(name), odd_dir)
 
 
-def test_the_daily_run_survives_a_failure_at_every_stage(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("tripwake.storage.table.MAX_PARTS", 0)
+def test_the_daily_run_survives_an_end_inside_a_flush_and_a_failure_at_every_stage(
+    spark, odd_rows, odd_dir, tmp_path, monkeypatch
+):
+    history = {table: odd_rows[table] for table in ("trip", "breadcrumb", "stopevent")}
+    data_dir = write_tables(tmp_path / "in", **history)
+    later = {}
+    for topic, share in {"breadcrumb_messages": 0.9, "stop_messages": 0.3}.items():
+        rows = odd_rows[topic]
+        periods = [(row["received_at"] - START).total_seconds() // 10 for row in rows]
+        border = next(
+            n for n in range(int(share * len(rows)), 0, -1) if periods[n - 1] == periods[n]
+        )
+        deliver(tmp_path / "in", topic, rows[:border])
+        later[topic] = rows[border:]
+    loads.feeds_to_warehouse_job(spark, data_dir, str(tmp_path))
+    for topic, rows in later.items():
+        deliver(tmp_path / "in", topic, rows)
+
+    monkeypatch.setattr("tripwake.storage.table.FOLDERS_PER_MERGE", 1)
     fail_once_after(monkeypatch, Table, "append")
     for subscriber in (ReadingLoader, StopEventLoader, TripEnricher):
         fail_once_after(monkeypatch, subscriber, "load")
     for _ in range(4):
         with pytest.raises(Outage):
-            loads.feeds_to_warehouse_job(spark, odd_dir, str(tmp_path))
-    result = loads.feeds_to_warehouse_job(spark, odd_dir, str(tmp_path))
+            loads.feeds_to_warehouse_job(spark, data_dir, str(tmp_path))
+    result = loads.feeds_to_warehouse_job(spark, data_dir, str(tmp_path))
     assert_matches_sql(result, statement("feeds_to_warehouse_job"), odd_dir)
     assert spark.table(VIEW_NAME).count() == sum(row.n_view_rows for row in result.collect())
 
@@ -94,7 +98,7 @@ def test_the_daily_run_survives_a_failure_at_every_stage(spark, odd_dir, tmp_pat
     with gzip.open(
         next(tmp_path.glob("archive/readings/archive_date=2024-03-10/*/*.csv.gz")), "rt"
     ) as file:
-        assert file.readline() == ",".join(READING_FIELDS) + "\n"
+        assert file.readline() == ",".join(READING_FIELDS) + ",RECEIVED_AT,MESSAGE_ID\n"
 
     n_events = run_sql(statement("stop_event_load_job"), odd_dir).num_rows
     journal = read_journal(spark, f"{tmp_path}/archive/stop_journal").collect()
@@ -115,16 +119,53 @@ def test_no_reading_is_visible_before_its_trip(spark, tmp_path, monkeypatch):
     assert warehouse.trip.read().collect() == [(1, None, None, None, None)]
 
 
+def load_stop_events(warehouse: Warehouse, folder: Path, arrived: list[dict]) -> dict[str, int]:
+    topic = deliver(folder, "stop_messages", arrived)
+    subscription = Subscription(warehouse.spark, topic, f"{folder}/state")
+    return StopEventLoader(subscription, warehouse, f"{folder}/archive", f"{folder}/journal").run()
+
+
 def test_a_message_of_a_flush_that_is_already_loaded_is_not_lost(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    for number, seconds in enumerate([0, 5000, 1]):
-        topic = deliver(
-            tmp_path, "stop_messages", messages((seconds, stop_event()), first_id=number)
-        )
-    subscription = Subscription(spark, topic, f"{tmp_path}/state", Pace(files_per_batch=1))
-    StopEventLoader(subscription, warehouse, f"{tmp_path}/archive", f"{tmp_path}/journal").run()
-    assert warehouse.stopevent.read().collect() == [(3, 20, "Out", "Weekday", 1)] * 3
-    assert not list(tmp_path.glob("state/inbox/*"))
+    for number, seconds in enumerate([0, 5000, 1, 5001]):
+        arrived = messages((seconds, stop_event()), first_id=number)
+        totals = load_stop_events(warehouse, tmp_path, arrived)
+    assert warehouse.stopevent.read().collect() == [(3, 20, "Out", "Weekday", 1)] * 4
+    assert totals == {"received": 4, "accepted": 4}
+    assert not list(tmp_path.glob("state/inbox/batch*"))
+
+
+def test_a_flush_keeps_its_service_key_over_three_runs(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    for number, code in enumerate("WSW"):
+        arrived = messages((number, stop_event(service_key=code)), first_id=number)
+        totals = load_stop_events(warehouse, tmp_path, arrived)
+    assert warehouse.stopevent.read().collect() == [(3, 20, "Out", "Weekday", 1)] * 2
+    assert totals == {"received": 3, "accepted": 2}
+    quarantine = spark.read.parquet(warehouse.quarantine("stop_events"))
+    assert quarantine.select("message_id", "reason").collect() == [(1, "other_service_key")]
+    assert read_journal(spark, f"{tmp_path}/journal").count() == 2
+
+
+def test_a_stray_old_trip_costs_one_range_of_a_long_history(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+
+    def load(seconds: int, *ranges: int) -> dict[str, int]:
+        payloads = ((seconds, reading(EVENT_NO_TRIP=number << 18)) for number in ranges)
+        topic = deliver(tmp_path, "breadcrumb_messages", messages(*payloads, first_id=seconds))
+        return ReadingLoader(Subscription(spark, topic, f"{tmp_path}/state"), warehouse).run()
+
+    load(0, *range(40))
+    read_near, slots = Table.read_near, []
+
+    def spy(table, rows):
+        near = read_near(table, rows)
+        slots.append({Path(file).parents[1].name for file in near.inputFiles()})
+        return near
+
+    monkeypatch.setattr(Table, "read_near", spy)
+    assert load(5000, 1, 39, 40)["accepted"] == warehouse.trip.read().count() == 41
+    assert slots == [{"slot=1", "slot=39"}, set()]
 
 
 def test_a_flush_without_accepted_events_writes_nothing(spark, tmp_path):
@@ -153,7 +194,22 @@ def test_the_journal_continues_where_the_drain_ended(spark, tmp_path):
     )
 
 
-def test_a_running_loader_closes_a_flush_when_its_topic_falls_silent(spark, tmp_path):
+def test_delivery_continues_where_the_drain_ended(spark, tmp_path):
+    topic = deliver(tmp_path, "breadcrumb_messages", messages("discard me"))
+    receivers.drain(Subscription(spark, topic, f"{tmp_path}/state"), f"{tmp_path}/drained")
+    deliver(tmp_path, "breadcrumb_messages", messages("keep me", first_id=2))
+    table = receivers.deliver(Subscription(spark, topic, f"{tmp_path}/state"), f"{tmp_path}/table")
+    assert table.read().collect() == [(2, at(0), 3, "keep me")]
+
+
+def test_a_byte_order_mark_or_an_empty_line_alone_in_a_journal_file_survives(spark, tmp_path):
+    topic = deliver(tmp_path, "breadcrumb_messages", messages("\ufeffa", (86_400, "")))
+    receivers.journal(Subscription(spark, topic, f"{tmp_path}/state"), f"{tmp_path}/journal")
+    lines = read_journal(spark, f"{tmp_path}/journal").select("line_text")
+    assert_same_rows(lines, [("\ufeffa",), ("",)])
+
+
+def test_a_running_loader_loads_a_flush_when_its_topic_falls_silent(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
 
     def wait_for_events(count: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripwake.functions import strict_json
 from tripwake.functions.clock import date_of
 from tripwake.functions.columns import once
+from tripwake.session import allow_repeated_json_keys
 from tripwake.sources.snapshots import snapshot_entries
 from tripwake.storage.scratch import materialize
 
@@ -56,7 +57,8 @@ def schema_drift(feeds: dict[str, DataFrame]) -> DataFrame:
     `share` is taken of the day's payloads that are a JSON object.
     """
     payloads = _by_feed_and_day(feeds, "payload")
-    members = strict_json.members(payloads.sparkSession, "payload")
+    allow_repeated_json_keys(payloads.sparkSession)
+    members = strict_json.members("payload")
     counts = materialize(
         payloads.select(*_FEED_DAY, once(members).alias("members"))
         .where("members IS NOT NULL")

@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwake.analytics.feed_quality import snapshot_totals
-from tripwake.jobs import maintenance, map_files
+from tripwake.jobs import maintenance, map_files, repairs, stop_dump
+from tripwake.jobs.export import Export, RecordingTarget
 from tripwake.operators import reading_rules
 from tripwake.plans.catalog import PLANS
 from tripwake.schemas import TABLES
@@ -21,13 +22,16 @@ from tripwake.session import build_session
 from tripwake.sources import extracts
 from tripwake.sources.snapshots import read_snapshot_files
 from tripwake.sources.topics import from_json_lines
+from tripwake.storage.jdbc import JdbcTarget
 from tripwake.storage.scratch import scratch_scope
+from tripwake.storage.staging import restore_readings
 from tripwake.storage.warehouse import Warehouse
 from tripwake.streaming import publishers, receivers
 from tripwake.streaming.daily import load_feeds
-from tripwake.streaming.reading_loader import ReadingLoader, replay_misdated
+from tripwake.streaming.reading_loader import ReadingLoader
 from tripwake.streaming.stop_loaders import StopEventLoader, TripEnricher
 from tripwake.streaming.subscription import Pace, Subscription
+from tripwake.streaming.visit_loader import VisitLoader, service_dates
 
 _RULES = {
     "standard": reading_rules.STANDARD,
@@ -36,7 +40,7 @@ _RULES = {
 }
 _OPTIONS = {
     "plan": {"choices": PLANS, "metavar": "PLAN", "help": "a name that the `plans` command lists"},
-    "statement": {"help": "Spark SQL over trip, breadcrumb, stopevent and trip_stop_events"},
+    "statement": {"help": "Spark SQL over the warehouse's tables and trip_stop_events"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--out": {"help": "folder for the files and the state that the plan writes"},
     "--first-day": {"type": date.fromisoformat, "help": "first day to predict"},
@@ -54,18 +58,20 @@ _OPTIONS = {
     "--every": {"type": float, "help": "run until stopped, with so many seconds between batches"},
     "--files-per-batch": {"type": int, "help": "most topic files per micro-batch"},
     "--json-lines": {"action": "store_true", "help": "the topic is a folder of JSON-lines files"},
-    "--keep-open": {"action": "store_true", "help": "leave the last flush for a later run"},
+    "--zone": {"default": "UTC", "help": "clock on which JSON-lines files count as received"},
+    "--first-table-only": {"action": "store_true", "help": "publish only a page's first trip"},
     "--rules": {"choices": _RULES, "default": "standard", "help": "how strictly to check"},
     "--codec": {"default": "gzip", "help": "compression of the archive, or none"},
     "--unknown-position": {"type": float, "help": "value to store for unknown coordinates"},
     "--separator": {"default": extracts.SEPARATOR, "help": "text between fields"},
     "--no-footer": {"action": "store_true", "help": "keep the last line of each file"},
-    "--connection": {"required": True, "help": "JSON file with the JDBC url and properties"},
+    "--connection": {"help": "JSON file with the JDBC url and properties"},
+    "--record": {"help": "folder for a record of the rows sent, in place of a database"},
     "--save": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
 _STREAM = ("--source", "--state", "--every", "--files-per-batch")
 _WAREHOUSE = ("--warehouse", "--history")
-_LOAD = (*_STREAM, "--json-lines", "--keep-open", *_WAREHOUSE, "--archive")
+_LOAD = (*_STREAM, "--json-lines", "--zone", *_WAREHOUSE, "--archive")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | dict | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -80,12 +86,12 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _pace(args: Namespace) -> Pace:
-    return Pace(args.every, args.files_per_batch, not getattr(args, "keep_open", False))
+    return Pace(args.every, args.files_per_batch)
 
 
 def _subscription(spark: SparkSession, args: Namespace) -> Subscription:
     in_lines = getattr(args, "json_lines", False)
-    topic = from_json_lines(spark, args.source) if in_lines else args.source
+    topic = from_json_lines(spark, args.source, zone=args.zone) if in_lines else args.source
     return Subscription(spark, topic, args.state, _pace(args))
 
 
@@ -119,12 +125,12 @@ def publish_readings(spark: SparkSession, args: Namespace) -> dict:
     )
 
 
-@_command(*_STREAM, "--fleet", "--target", "--failures")
+@_command(*_STREAM, "--fleet", "--target", "--failures", "--first-table-only")
 def publish_stop_events(spark: SparkSession, args: Namespace) -> dict:
     """Publish the stop records on landed pages to a topic."""
     fleet = _table(spark, "fleet", args.fleet)
     return publishers.publish_stop_events(
-        _subscription(spark, args), fleet, args.target, args.failures
+        _subscription(spark, args), fleet, args.target, args.failures, args.first_table_only
     )
 
 
@@ -147,10 +153,29 @@ def load_readings(spark: SparkSession, args: Namespace) -> dict:
     return ReadingLoader(*places, _RULES[args.rules], args.codec, args.unknown_position).run()
 
 
-@_command(*_WAREHOUSE, "--archive", "--state")
+@_command(*_WAREHOUSE, "--archive")
 def replay_quarantine(spark: SparkSession, args: Namespace) -> dict:
     """Load the quarantined readings that were rejected for their date."""
-    return replay_misdated(spark, _warehouse(spark, args), args.state, args.archive)
+    return repairs.replay_misdated(_warehouse(spark, args), args.archive)
+
+
+@_command(*_WAREHOUSE, "--archive")
+def rebuild_from_archive(spark: SparkSession, args: Namespace) -> None:
+    """Mend the trips that flush borders cut, from the reading loader's archive."""
+    repairs.rebuild_from_archive(_warehouse(spark, args), args.archive)
+
+
+@_command("--source", *_WAREHOUSE, "--save")
+def load_stop_dump(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the dated JSON records of the full scrape into the warehouse."""
+    return stop_dump.load_stop_dump(args.source, _warehouse(spark, args))
+
+
+@_command(*_LOAD)
+def load_stop_visits(spark: SparkSession, args: Namespace) -> dict:
+    """Load stop events in full as visits, dated by the reading loader's archive."""
+    dates = service_dates(restore_readings(spark, args.archive, with_arrival=True))
+    return VisitLoader(_subscription(spark, args), _warehouse(spark, args), dates).run()
 
 
 @_command(*_LOAD, "--journal")
@@ -192,15 +217,24 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
     for name, table in warehouse.tables().items():
         table.read().createOrReplaceTempView(name)
+    warehouse.stop_visits.read().createOrReplaceTempView("stop_visits")
     warehouse.refresh_view()
     return spark.sql(args.statement)
 
 
-@_command(*_WAREHOUSE, "--connection")
-def export_tables(spark: SparkSession, args: Namespace) -> None:
-    """Append the warehouse's tables to a relational database."""
-    properties = json.loads(Path(args.connection).read_text(encoding="utf-8"))
-    maintenance.export_tables(_warehouse(spark, args), properties.pop("url"), properties)
+@_command(*_WAREHOUSE, "--state", "--connection", "--record")
+def export_tables(spark: SparkSession, args: Namespace) -> dict:
+    """Send new rows and changed trips to a relational database, or to a record of them."""
+    if bool(args.connection) == bool(args.record):
+        raise SystemExit("give either --connection or --record")
+    if args.connection:
+        properties = json.loads(Path(args.connection).read_text(encoding="utf-8"))
+        target = JdbcTarget(properties.pop("url"), properties)
+    else:
+        target = RecordingTarget(spark, args.record)
+    export = Export(_warehouse(spark, args), target, args.state)
+    sent = export.run()
+    return {"sent": sent, "held_back": dict(export.held_back().groupBy("reason").count().collect())}
 
 
 @_command("--source", "--target", "--separator", "--no-footer")

@@ -49,14 +49,10 @@ def period_start(time: ColumnOrName, seconds: int) -> Column:
     return add_seconds(_epoch(), period_number(time, seconds) * seconds)
 
 
-def watermark_time(time: ColumnOrName) -> Column:
-    """A stand-in for a clock time that keeps all differences, for use in a watermark.
-
-    Watermarks need a timestamp with a zone and count all before 1970 as late, so year 0 is
-    mapped to 1970 in UTC.
-    """
-    since_year_zero = as_column(time) - F.expr("timestamp_ntz '0000-01-01 00:00:00'")
-    return F.timestamp_seconds(since_year_zero.cast(_EXACT_SECONDS))
+def clock_time(instant: ColumnOrName, zone: str) -> Column:
+    """What the clock of `zone` showed at an instant, whatever the session's zone."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
 def date_of(time: ColumnOrName) -> Column:

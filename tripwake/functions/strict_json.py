@@ -6,25 +6,32 @@ and cannot tell an absent key from a null. Validation needs all three told apart
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripwake.functions.columns import ColumnOrName, first_match
+from tripwake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VERBATIM_DEPTH = 24
+# A whole object without nesting, a string, or else one of the signs that give structure.
+_STRUCTURE = re.compile(rf'\{{(?:[^"\[{{}}]++|{_STRING})*+\}}|{_STRING}|([\[\]{{}},])')
+_LINE_BREAK = re.compile(r"[\r\n]\s*+")
 
 
-def parse(spark: SparkSession, text: ColumnOrName, shape: str = "variant") -> Column:
+def parse(text: ColumnOrName, shape: str = "variant") -> Column:
     """The value of a text that is exactly one JSON value, else null.
 
     Whatever does not have the type `shape` becomes null, at any level.
 
     The text is parsed inside an array that ends with its own hash. The hash comes out as the
     second element only if nothing follows the value. Of a repeated key the last value counts,
-    which this function switches on for the session.
+    provided that `allow_repeated_json_keys` has been called for the session.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
@@ -35,14 +42,14 @@ def parse(spark: SparkSession, text: ColumnOrName, shape: str = "variant") -> Co
     return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
-def members(spark: SparkSession, text: ColumnOrName) -> Column:
+def members(text: ColumnOrName) -> Column:
     """The map from key to variant of a JSON object; null for any other text."""
-    return parse(spark, text, "map<string, variant>")
+    return parse(text, "map<string, variant>")
 
 
-def array_length(spark: SparkSession, text: ColumnOrName) -> Column:
+def array_length(text: ColumnOrName) -> Column:
     """The length of a JSON array; null for any other text. The elements are not copied."""
-    return F.array_size(parse(spark, text, "array<boolean>"))
+    return F.array_size(parse(text, "array<boolean>"))
 
 
 def integer(value: Column) -> Column:
@@ -63,21 +70,27 @@ def type_name(variant_schema: Column) -> Column:
     return first_match(cases, otherwise="number")
 
 
-def element_texts(spark: SparkSession, text: ColumnOrName, length: Column) -> Column:
-    """The elements of a valid JSON array of `length` elements, each as one line of JSON.
+def _elements(array: str) -> list[str]:
+    elements, depth, start = [], 0, array.index("[") + 1
+    for token in _STRUCTURE.finditer(array, start):
+        if sign := token[1]:
+            depth += (sign in "[{") - (sign in "]}")
+            if depth < 0 or (depth == 0 and sign == ","):
+                elements.append(_LINE_BREAK.sub("", array[start : token.start()].strip()))
+                start = token.end()
+    return elements
+
 
-    Elements are cut out of the text, so numbers and escapes keep their spelling. An array that
-    nests too deeply for that is written anew from its parsed value.
+def element_texts(text: ColumnOrName) -> Column:
+    """The elements of a valid, non-empty JSON array, each as one line of JSON.
+
+    Elements are cut out of the text at any depth, so numbers and escapes keep their spelling.
     """
-    nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    element = rf"\G\s*+[\[,]\s*+({nested}|{_STRING}|[-+.\w]++)"
-    verbatim = F.regexp_extract_all(F.regexp_replace(text, r"[\r\n]\s*+", ""), F.lit(element))
-    parsed = parse(spark, text, "array<variant>")
-    rewritten = F.transform(parsed, lambda value: F.to_json(value))
-    complete = F.filter(F.array(verbatim), lambda texts: F.array_size(texts) == length)
-    return F.coalesce(F.get(complete, 0), rewritten)
+
+    def cut(arrays: pa.Array) -> pa.Array:
+        return pa.array([_elements(array.as_py()) for array in arrays], pa.list_(pa.string()))
+
+    return F.arrow_udf(cut, "array<string>")(text)
 
 
 def encode(struct: ColumnOrName) -> Column:

@@ -11,10 +11,11 @@ from tripwake.functions import strict_json
 from tripwake.functions.clock import date_of
 from tripwake.functions.columns import first_match
 from tripwake.schemas import STOP_FIELDS, ddl
-from tripwake.session import in_parallel
+from tripwake.session import allow_repeated_json_keys, in_parallel
 from tripwake.sources import polls
 from tripwake.storage.outputs import read_output, replacing
 from tripwake.storage.scratch import materialize
+from tripwake.storage.table import Division, Table
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +24,26 @@ VEHICLES_PER_SNAPSHOT = 32
 
 _STOP_RECORD = {
     "fetch_id": "bigint",
+    "fetched_at": "timestamp_ntz",
     "heading_no": "bigint",
     "row_no": "bigint",
     **dict.fromkeys(["event_no_trip", *STOP_FIELDS], "string"),
 }
+_JSON_WRITING = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def failure_report(spark: SparkSession, path: str) -> Table:
+    """The polls that the last run for their date could not use, and why."""
+    schema = (
+        "fetch_id bigint, fetched_at timestamp_ntz, vehicle_id bigint, "
+        "http_status int, reason string"
+    )
+    return Table(spark, path, schema, division=Division.by_date("poll_date", "fetched_at"))
+
+
+def _report_failures(failed: DataFrame, all_polls: DataFrame, path: str) -> None:
+    report = failure_report(failed.sparkSession, path)
+    report.replace(failed, partitions=report.partitions_of(all_polls))
 
 
 def _write_snapshots(answers: DataFrame, path: str) -> None:
@@ -52,8 +69,9 @@ def gather_snapshots(
     number of vehicles written per date.
     """
     spark = responses.sparkSession
+    allow_repeated_json_keys(spark)
     failure = first_match(
-        {"no_answer": F.col("body").isNull(), "not_json": strict_json.parse(spark, "body").isNull()}
+        {"no_answer": F.col("body").isNull(), "not_json": strict_json.parse("body").isNull()}
     )
     checked = materialize(
         polls.for_fleet(responses, fleet).withColumn("failure", failure).drop("body"), "polls"
@@ -68,7 +86,7 @@ def gather_snapshots(
         spark,
         lambda: latest.groupBy("day").count().collect(),
         lambda: _write_snapshots(responses.join(latest, "fetch_id", "left_semi"), path),
-        lambda: replacing(failed, "poll_date").parquet(failures),
+        lambda: _report_failures(failed, checked, failures),
     )
     written = dict(sorted(per_day))
     log.info("vehicles written per date: %s", written)
@@ -86,8 +104,8 @@ def dump_stop_pages(pages: DataFrame, fleet: DataFrame, path: str, failures: str
     )
     in_parallel(
         pages.sparkSession,
-        lambda: replacing(records, "poll_date").json(path, ignoreNullFields=False),
-        lambda: replacing(polls.failed_pages(listed), "poll_date").parquet(failures),
+        lambda: replacing(records, "poll_date").options(**_JSON_WRITING).json(path),
+        lambda: _report_failures(polls.failed_pages(listed), listed, failures),
     )
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwake.functions.clock import date_of
 from tripwake.functions.codes import DOMAINS, in_domain
 from tripwake.functions.columns import first_match
+from tripwake.operators.joins import look_up
 from tripwake.operators.trajectory import rebuild_whole_trips
 from tripwake.operators.trips import absent_trips
 from tripwake.schemas import TABLES
 from tripwake.session import in_parallel
+from tripwake.storage.scratch import materialize
 from tripwake.storage.table import Table
 from tripwake.storage.warehouse import Warehouse
 
@@ -36,7 +39,8 @@ def _restore(warehouse: Warehouse, name: str, checked: DataFrame) -> DataFrame:
     )
 
 
-def _checked_trips(trip: DataFrame) -> DataFrame:
+def checked_trips(trip: DataFrame) -> DataFrame:
+    """Add the `reason` why a trip breaks the key or a domain; null if it does not."""
     repeated = trip.groupBy("trip_id").count().where("count > 1")
     flaws = {
         "bad_key": F.expr("trip_id IS NULL OR count > 1"),
@@ -45,13 +49,15 @@ def _checked_trips(trip: DataFrame) -> DataFrame:
     return trip.join(repeated, "trip_id", "left").withColumn("reason", first_match(flaws))
 
 
-def _checked_readings(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
+def checked_readings(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
+    """Add a `reason` to the readings that name a trip which is not in `trip`."""
     known = trip.selectExpr("trip_id", "true AS known")
     flaws = {"unknown_trip": F.expr("trip_id IS NOT NULL AND known IS NULL")}
     return breadcrumb.join(known, "trip_id", "left").withColumn("reason", first_match(flaws))
 
 
-def _checked_events(stopevent: DataFrame) -> DataFrame:
+def checked_events(stopevent: DataFrame) -> DataFrame:
+    """Add a `reason` to the stop events whose codes are too long."""
     flaws = {"too_long": F.greatest(*map(F.length, DOMAINS)) > MAX_CODE_LENGTH}
     return stopevent.withColumn("reason", first_match(flaws))
 
@@ -67,35 +73,41 @@ def set_up(
     """
     for table in warehouse.tables().values():
         table.clear()
-    trips = _restore(warehouse, "trip", _checked_trips(trip))
-    checked = _checked_readings(breadcrumb, warehouse.trip.read())
+    trips = _restore(warehouse, "trip", checked_trips(trip))
+    checked = checked_readings(breadcrumb, warehouse.trip.read())
     readings, events = in_parallel(
         trip.sparkSession,
         lambda: _restore(warehouse, "breadcrumb", checked),
-        lambda: _restore(warehouse, "stopevent", _checked_events(stopevent)),
+        lambda: _restore(warehouse, "stopevent", checked_events(stopevent)),
     )
     return trips.union(readings).union(events)
 
 
 def register_trips(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Insert the staged readings' unknown trips; returns the table with an `inserted` flag."""
-    warehouse.trip.append(absent_trips(staged, warehouse.trip.read(), ["seq"]))
-    return warehouse.trip.read_marking_last_change("inserted")
+    known = warehouse.trip.read()
+    absent = materialize(absent_trips(staged, known, ["seq"]), "trips")
+    warehouse.trip.append(absent)
+    return known.selectExpr("*", "false AS inserted").union(absent.selectExpr("*", "true"))
 
 
 def rebuild_trips(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Replace the readings of the staged trips by ones computed over each whole trip.
 
     This mends the speeds and positions that a subscriber could not know at a flush's border.
-    Only those trips are written. Returns the table with a `rebuilt` flag.
+    Only the dates of those trips are written. Returns the table with a `rebuilt` flag.
     """
-    warehouse.breadcrumb.upsert(rebuild_whole_trips(staged))
-    return warehouse.breadcrumb.read_marking_last_change("rebuilt")
+    rebuilt = materialize(rebuild_whole_trips(staged), "rebuilt")
+    trips = materialize(rebuilt.select("trip_id").distinct(), "trips")
+    warehouse.breadcrumb.upsert(rebuilt, keys=trips)
+    flags = trips.withColumn("rebuilt", F.lit(True))
+    flagged = look_up(warehouse.breadcrumb.read(), flags, ["trip_id"], salt_by="tstamp")
+    return flagged.select(*rebuilt.columns, "rebuilt").fillna({"rebuilt": False})
 
 
 def _compacted(breadcrumb: DataFrame) -> DataFrame:
     unknown = {axis: F.nullif(axis, F.lit(0.0)) for axis in ("latitude", "longitude")}
-    layout = ["reading_date", "trip_id", "tstamp"]
+    layout = [date_of("tstamp"), "trip_id", "tstamp"]
     cleaned = breadcrumb.withColumns(unknown).distinct()
     return cleaned.repartitionByRange(*layout).sortWithinPartitions(layout)
 
@@ -109,19 +121,13 @@ def compact_breadcrumbs(warehouse: Warehouse) -> DataFrame:
     before = table.read()
     table.rewrite(_compacted)
 
-    old = before.groupBy("reading_date").agg(
+    old = before.groupBy(date_of("tstamp").alias("reading_date")).agg(
         F.count("*").alias("rows_before"),
         F.expr("count_if(latitude = 0 OR longitude = 0) AS n_placeholders"),
     )
     new = (
         table.read()
-        .groupBy(F.col("reading_date").alias("date"))
+        .groupBy(date_of("tstamp").alias("date"))
         .agg(F.count("*").alias("rows_after"), F.count_distinct("trip_id").alias("n_trips"))
     )
     return old.join(new, F.expr("reading_date <=> date")).drop("date")
-
-
-def export_tables(warehouse: Warehouse, url: str, properties: dict[str, str]) -> None:
-    """Append the three tables to a database over JDBC, trips first for the foreign key's sake."""
-    for name, table in warehouse.tables().items():
-        table.read().select(table.schema.names).write.jdbc(url, name, "append", properties)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +23,21 @@ def write_extracts(points: DataFrame, path: str, *folders: str, separator: str =
 
 
 def _write_collections(
-    features: DataFrame, path: str, folder: str, bundle: Column, order: str
+    features: DataFrame, path: str, folders: Sequence[str], bundle: Column, order: str
 ) -> None:
-    """Write one FeatureCollection file per `folder` and `bundle`, which bounds its size."""
+    """Write one FeatureCollection file per folder and `bundle`, which bounds its size."""
     members = F.sort_array(F.collect_list(F.struct(order, "feature")))["feature"]
     collections = (
-        features.groupBy(folder, bundle.alias("bundle"))
+        features.groupBy(*folders, bundle.alias("bundle"))
         .agg(F.lit("FeatureCollection").alias("type"), members.alias("features"))
         .drop("bundle")
     )
-    replacing(collections, folder).option("maxRecordsPerFile", 1).json(path, ignoreNullFields=False)
+    writer = replacing(collections, *folders).option("maxRecordsPerFile", 1)
+    writer.json(path, ignoreNullFields=False)
 
 
-def export_points(points: DataFrame, path: str) -> DataFrame:
-    """Write the points of extracts as GeoJSON under their `file_id`.
+def export_points(points: DataFrame, path: str, folders: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Write the points of extracts as GeoJSON under the `folders` columns.
 
     A long extract is spread over several collections, which a browser can still open. Returns
     the points with their `feature` text.
@@ -43,7 +46,7 @@ def export_points(points: DataFrame, path: str) -> DataFrame:
         "feature", point_feature("longitude", "latitude", "speed")
     )
     bundle = F.floor(F.col("line_no") / FEATURES_PER_FILE.of(points.sparkSession))
-    _write_collections(features, path, "file_id", bundle, order="line_no")
+    _write_collections(features, path, folders, F.struct("file_id", bundle), order="line_no")
     return features.withColumn("feature", strict_json.encode("feature"))
 
 
@@ -57,5 +60,5 @@ def export_lines(lines: DataFrame, path: str) -> DataFrame:
     routes = Sequences.of(features, ["route_id"], ["trip_id"])
     counted = routes.scan(points_so_far=running("sum", "n_points")).rows
     bundle = F.floor(F.col("points_so_far") / FEATURES_PER_FILE.of(lines.sparkSession))
-    _write_collections(counted, path, "route_id", bundle, order="trip_id")
+    _write_collections(counted, path, ["route_id"], bundle, order="trip_id")
     return features.withColumn("feature", strict_json.encode("feature"))

@@ -13,14 +13,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.functions.clock import period_number
 from tripwake.functions.codes import DIRECTION_NAMES, SERVICE_NAMES, code_name
-from tripwake.functions.columns import first_match
+from tripwake.functions.columns import ColumnOrName, first_match
 from tripwake.functions.numbers import integer_text
 from tripwake.operators.joins import look_up
 from tripwake.operators.reading_rules import OK
@@ -50,8 +51,16 @@ FOR_LOADING = StopRules(flush_seconds=10, route_required=False, kept_codes=("M",
 FOR_ENRICHING = StopRules(flush_seconds=500, route_required=True)
 
 
-def screen(messages: DataFrame, rules: StopRules = FOR_ENRICHING) -> DataFrame:
-    """Decode messages into the stopevent columns, `flush_no` and two partial verdicts.
+def screen(
+    messages: DataFrame, rules: StopRules = FOR_ENRICHING, more: Sequence[Column] = ()
+) -> DataFrame:
+    """Decode and `check` messages, adding `flush_no` and `more` columns of their text fields."""
+    flush_no = period_number("received_at", rules.flush_seconds).alias("flush_no")
+    return check(decode_stop_events(messages), rules, [*messages.columns, flush_no, *more])
+
+
+def check(events: DataFrame, rules: StopRules, keep: Sequence[ColumnOrName]) -> DataFrame:
+    """Decoded events as the columns to `keep`, the stopevent columns and two partial verdicts.
 
     `reason` is the first broken rule before the service-key comparison, `flaw` the first after.
     """
@@ -68,12 +77,11 @@ def screen(messages: DataFrame, rules: StopRules = FOR_ENRICHING) -> DataFrame:
         "arrive_after_leave": integer_text("arrive_time") > integer_text("leave_time"),
         "lone_coordinate": F.expr("(x_coordinate IS NULL) != (y_coordinate IS NULL)"),
     }
-    return decode_stop_events(messages).select(
-        *messages.columns,
+    return events.select(
+        *keep,
         *(integer_text(name).alias(name) for name in ("vehicle_number", "route_number", "trip_id")),
         "direction",
         "service_key",
-        period_number("received_at", rules.flush_seconds).alias("flush_no"),
         first_match(before).alias("reason"),
         first_match(after).alias("flaw"),
     )
@@ -109,10 +117,13 @@ def to_stop_events(accepted: DataFrame, rules: StopRules) -> DataFrame:
 
 
 def fill_from_later_events(events: DataFrame) -> DataFrame:
-    """Give an event without vehicle or route that of its trip's next event in the same flush."""
+    """Give an event without vehicle or route that of its trip's next event in the same flush.
+
+    Events without a trip, which can enrich nothing, are left out.
+    """
     filled = Sequences.of(
         events.where("trip_id IS NOT NULL"), ["flush_no", "trip_id"], ARRIVAL
     ).scan(
         vehicle_number=next_known("vehicle_number"), route_number=next_known("route_number")
     )
-    return filled.rows.unionByName(events.where("trip_id IS NULL"))
+    return filled.rows

@@ -13,6 +13,7 @@ from tripwake.functions.geo import SERVICE_AREA
 from tripwake.functions.numbers import finite, is_finite
 from tripwake.operators.reading_rules import READING_IDENTITY
 from tripwake.operators.sequences import Sequences, last_known, next_known, previous
+from tripwake.schemas import ARRIVAL
 from tripwake.storage.scratch import materialize
 
 BREADCRUMB = ("tstamp", "latitude", "longitude", "speed", "trip_id")
@@ -42,7 +43,7 @@ def _step_columns(before: Column) -> dict[str, Column]:
     return {"d_meters": meters, "d_seconds": seconds, "speed": speed}
 
 
-def _breadcrumbs(trips: Sequences) -> DataFrame:
+def _breadcrumbs(trips: Sequences, keep: Sequence[str] = ()) -> DataFrame:
     return (
         trips.scan(
             before=previous("meters", "tstamp"),
@@ -51,18 +52,25 @@ def _breadcrumbs(trips: Sequences) -> DataFrame:
         )
         .with_columns(**_step_columns(F.col("before")))
         .scan(speed=next_known("speed"))
-        .rows.select(*BREADCRUMB)
+        .rows.select(*BREADCRUMB, *keep)
     )
 
 
-def rebuild(readings: DataFrame, within: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+def rebuild(
+    readings: DataFrame, within: Sequence[str], arrival: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Breadcrumb rows for readings, sorted by time of day per trip and `within` columns.
 
     Each missing coordinate repeats its last known value. The speed is the odometer's change per
     second since the previous reading; where that is unknown it is the next known speed.
     """
     trips = Sequences.of(trip_readings(readings), [*within, "trip_id"], ["act_time", *arrival])
-    return _breadcrumbs(trips)
+    return _breadcrumbs(trips, keep)
+
+
+def rebuild_across_flushes(accepted: DataFrame) -> DataFrame:
+    """Breadcrumb rows for accepted readings, each trip as a whole in order of time and arrival."""
+    return _breadcrumbs(Sequences.of(trip_readings(accepted), ["trip_id"], ["tstamp", *ARRIVAL]))
 
 
 def rebuild_whole_trips(staged: DataFrame) -> DataFrame:

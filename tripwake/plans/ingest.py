@@ -89,7 +89,7 @@ def stop_page_dump_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         f"{out_dir}/records",
         f"{out_dir}/failed_polls",
     )
-    return landing.read_stop_records(spark, f"{out_dir}/records").drop("poll_date")
+    return landing.read_stop_records(spark, f"{out_dir}/records").drop("poll_date", "fetched_at")
 
 
 def stop_page_publish_job(
@@ -102,6 +102,7 @@ def stop_page_publish_job(
         read_table(spark, data_dir, "fleet"),
         f"{out_dir}/topic",
         f"{out_dir}/failed_polls",
+        first_table_only=True,
     )
     events = messages.decode_stop_events(publishers.read_topic(spark, f"{out_dir}/topic"))
     return events.selectExpr("fetch_id", "record_no AS row_no", *STOP_MESSAGE_FIELDS)

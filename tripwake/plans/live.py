@@ -67,12 +67,18 @@ def stream_vehicle_sessions(
 
 
 def stream_stop_reading_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    slack_seconds: int = feed_join.SLACK_SECONDS,
 ) -> DataFrame:
     """Pair each stop event with the readings that its bus sent while at the stop."""
     stop_events, path = _open(spark, data_dir, "stop_messages", out_dir, pace)
     readings = table_path(data_dir, "breadcrumb_messages")
-    return feed_join.pair_stops_with_readings(stop_events, readings, path).read()
+    return feed_join.pair_stops_with_readings(
+        stop_events, readings, path, slack_seconds=slack_seconds
+    ).read()
 
 
 def stream_delay_alerts(

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwake.analytics.integrity import trip_states
-from tripwake.jobs.validation import stop_verdicts
+from tripwake.jobs import repairs
+from tripwake.jobs.export import Export, RecordingTarget
+from tripwake.jobs.stop_dump import load_stop_dump
+from tripwake.jobs.validation import reading_verdicts, stop_verdicts
 from tripwake.operators import stop_rules
 from tripwake.operators.reading_rules import OK, SINGLE_DAY, UNCHECKED
+from tripwake.plans.ingest import stop_page_dump_job
 from tripwake.sources.tables import read_for_parsing, read_table, table_path
 from tripwake.storage.scratch import scratch_path
 from tripwake.storage.warehouse import Warehouse
 from tripwake.streaming import publishers
 from tripwake.streaming.daily import load_feeds
-from tripwake.streaming.reading_loader import ReadingLoader, replay_misdated
+from tripwake.streaming.reading_loader import ReadingLoader
 from tripwake.streaming.stop_loaders import StopEventLoader, TripEnricher
 from tripwake.streaming.subscription import Pace, subscribe_to_table
+from tripwake.streaming.visit_loader import VisitLoader, service_dates
 
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[str, Warehouse]:
@@ -78,11 +83,42 @@ def trip_enrich_job(
 def quarantine_replay_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the readings, then also those rejected for their date; returns all that were added."""
+    """Load the readings, then recover those rejected for their date; returns all readings."""
     out_dir, warehouse = _open(spark, data_dir, out_dir)
     breadcrumb_load_job(spark, data_dir, out_dir)
-    replay_misdated(spark, warehouse, f"{out_dir}/replay_state", f"{out_dir}/archive")
-    return warehouse.breadcrumb.read_added()
+    repairs.replay_misdated(warehouse, f"{out_dir}/archive")
+    return warehouse.breadcrumb.read()
+
+
+def archive_rebuild_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the readings, then mend the trips that flushes cut from the archive; returns all."""
+    out_dir, warehouse = _open(spark, data_dir, out_dir)
+    breadcrumb_load_job(spark, data_dir, out_dir)
+    repairs.rebuild_from_archive(warehouse, f"{out_dir}/archive")
+    return warehouse.breadcrumb.read()
+
+
+def stop_dump_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scrape all trip tables into dated records and load those; returns the events added."""
+    out_dir, warehouse = _open(spark, data_dir, out_dir)
+    stop_page_dump_job(spark, data_dir, out_dir)
+    return load_stop_dump(f"{out_dir}/records", warehouse)
+
+
+def stop_visit_load_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Load stop events in full as visits, dated by their trip's readings; returns those visits."""
+    out_dir, warehouse = _open(spark, data_dir, out_dir)
+    messages = read_for_parsing(spark, data_dir, "breadcrumb_messages")
+    readings = reading_verdicts(messages, keep_payload=False)
+    dates = service_dates(readings.where(readings.reason == OK))
+    topic = subscribe_to_table(spark, data_dir, "stop_messages", out_dir, pace)
+    loader = VisitLoader(topic, warehouse, dates)
+    loader.run()
+    return loader.loaded_visits().drop("visit_id")
 
 
 def stop_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +145,20 @@ def feeds_to_warehouse_job(
     return _daily_run(spark, topics, *_open(spark, data_dir, out_dir))
 
 
+def warehouse_export_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export before the daily run, after it, and once more; returns the rows sent per run."""
+    out_dir, warehouse = _open(spark, data_dir, out_dir)
+    target = RecordingTarget(spark, f"{out_dir}/sent")
+    export = Export(warehouse, target, f"{out_dir}/export_state")
+    export.run()
+    feeds_to_warehouse_job(spark, data_dir, out_dir)
+    export.run()
+    export.run()
+    return target.sent.read()
+
+
 def polls_to_warehouse_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

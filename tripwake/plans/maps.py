@@ -10,9 +10,11 @@ from tripwake.analytics import movement, sketches, speeds
 from tripwake.jobs import map_files
 from tripwake.sources.extracts import extract_points, read_extract_files
 from tripwake.sources.tables import read_table, read_tables
-from tripwake.storage.outputs import store
+from tripwake.storage.outputs import accumulate, store
 from tripwake.storage.scratch import materialize, scratch_path
 
+_MAP = {"route_id": "bigint", "direction": "string", "rush": "string"}
+
 
 def map_extract(
     spark: SparkSession,
@@ -25,7 +27,7 @@ def map_extract(
     tables = read_tables(spark, data_dir, "breadcrumb", "trip")
     points = materialize(speeds.rush_hour_points(*tables, hours, service_key), "points")
     path = f"{out_dir or scratch_path(spark, 'map')}/extracts"
-    map_files.write_extracts(points, path, "route_id", "direction", "rush")
+    map_files.write_extracts(points, path, *_MAP)
     return points
 
 
@@ -36,12 +38,13 @@ def geojson_export_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def rush_hour_map_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go from the warehouse through extract files to GeoJSON; returns the exported points."""
-    extracts = scratch_path(spark, "map")
-    map_extract(spark, data_dir, extracts)
-    points = extract_points(read_extract_files(spark, extracts), footer=False)
-    exported = map_files.export_points(points, f"{out_dir or scratch_path(spark, 'map')}/points")
-    return exported.select("longitude", "latitude", "speed")
+    """Go through extract files to one GeoJSON map per route, direction and rush hour."""
+    out_dir = out_dir or scratch_path(spark, "map")
+    selected = map_extract(spark, data_dir, out_dir).select(*_MAP, "longitude", "latitude", "speed")
+    if selected.isEmpty():
+        return selected
+    points = extract_points(read_extract_files(spark, f"{out_dir}/extracts", _MAP), footer=False)
+    return map_files.export_points(points, f"{out_dir}/points", list(_MAP)).select(selected.columns)
 
 
 def trip_linestrings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +65,7 @@ def approx_distinct_trips_per_cell(
     """Store a sketch of the trips per area and day, and estimate from those how many there are."""
     daily = sketches.daily_trip_sketches(read_table(spark, data_dir, "breadcrumb"))
     path = f"{out_dir or scratch_path(spark, 'map')}/trip_sketches"
-    return sketches.distinct_trips(store(daily, path, "reading_date"))
+    return sketches.distinct_trips(accumulate(daily, path, "reading_date"))
 
 
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 -- uses: stop_texts, stop_verdicts
-SELECT * EXCLUDE (age) FROM filled_events
+SELECT * EXCLUDE (age) FROM filled_events WHERE trip_id IS NOT NULL

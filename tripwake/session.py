@@ -57,6 +57,14 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count when this session parses a variant, as in the feeds.
+
+    Spark has no option for this on the expression, so the decoders ask for it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the UDFs that call them; executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

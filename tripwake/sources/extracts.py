@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,25 @@ from pyspark.sql import functions as F
 from tripwake.functions.columns import once
 from tripwake.functions.numbers import decimal_text, integer_text
 from tripwake.operators.joins import look_up
+from tripwake.schemas import ddl
 from tripwake.storage.scratch import materialize
 
 # Fields are separated by the two characters backslash and t, not by a tab.
 SEPARATOR = "\\t"
 
 
-def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_files(
+    spark: SparkSession, path: str, folders: Mapping[str, str] = {}
+) -> DataFrame:
     """The lines of all files under `path`: `file_id`, `line_no` and `line_text`.
 
     Files are numbered from 1 in the order of their paths, and lines from 1 within their file,
-    also when a large file is read by many tasks.
+    also when a large file is read by many tasks. `folders` gives the names and types of further
+    columns, whose values stand in folder names such as `route_id=4`.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    reader = spark.read.schema(ddl({"value": "string", **folders}))
+    lines = reader.text(path, recursiveFileLookup=not folders).select(
+        *folders,
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("counter"),
@@ -38,7 +45,7 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
         "sum(n) OVER (PARTITION BY file_path ORDER BY file_block_start) - n - first AS shift",
     )
     numbered = look_up(lines, splits, split, salt_by="counter")
-    return numbered.selectExpr("file_id", "counter + shift + 1 AS line_no", "line_text")
+    return numbered.selectExpr("file_id", "counter + shift + 1 AS line_no", "line_text", *folders)
 
 
 def extract_points(lines: DataFrame, separator: str = SEPARATOR, footer: bool = True) -> DataFrame:
@@ -58,10 +65,11 @@ def extract_points(lines: DataFrame, separator: str = SEPARATOR, footer: bool =
         decimal_text(F.get("fields", 1)).alias("latitude"),
         integer_text(F.get("fields", 2)).alias("speed"),
     )
+    kept = [name for name in lines.columns if name != "line_text"]
     return (
         lines.withColumn("fields", F.split("line_text", re.escape(separator), 4))
-        .select("file_id", "line_no", once(point).alias("point"))
-        .select("file_id", "line_no", "point.*")
+        .select(*kept, once(point).alias("point"))
+        .select(*kept, "point.*")
         .dropna()
         .join(skipped, ["file_id", "line_no"], "left_anti")
     )

@@ -10,6 +10,7 @@ from tripwake.functions.clock import add_seconds, operation_date
 from tripwake.functions.columns import once
 from tripwake.functions.numbers import decimal_text, integer_text
 from tripwake.schemas import READING_COLUMNS, READING_FIELDS, STOP_MESSAGE_FIELDS, ddl
+from tripwake.session import allow_repeated_json_keys
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -58,8 +59,9 @@ def _with_record(messages: DataFrame, fields: dict[str, str], plain: str = "true
     flat or that fail the SQL condition `plain` are parsed again as a variant, which is several
     times slower but forgives nothing.
     """
+    allow_repeated_json_keys(messages.sparkSession)
     typed = F.from_json("payload", f"{ddl(fields)}, _flaw string", _STRICT)
-    parsed = strict_json.parse(messages.sparkSession, "payload", variant_fields(fields))
+    parsed = strict_json.parse("payload", variant_fields(fields))
     return (
         messages.withColumn("_typed", typed)
         .withColumn("_settled", F.expr(f"_typed._flaw IS NULL AND {_IS_FLAT} AND {plain}"))
@@ -153,6 +155,7 @@ def convert_stop_fields(events: DataFrame) -> DataFrame:
 
 def describe_payloads(messages: DataFrame) -> DataFrame:
     """Add each payload's `n_keys`, `n_nulls` and whole `act_time`; null where it is no object."""
+    allow_repeated_json_keys(messages.sparkSession)
     members = F.col("_members")
     figures = {
         "n_keys": F.array_size(F.map_keys(members)),
@@ -160,7 +163,7 @@ def describe_payloads(messages: DataFrame) -> DataFrame:
         "act_time": strict_json.integer(members["ACT_TIME"]),
     }
     return (
-        messages.withColumn("_members", strict_json.members(messages.sparkSession, "payload"))
+        messages.withColumn("_members", strict_json.members("payload"))
         .withColumns({name: figure.cast("bigint") for name, figure in figures.items()})
         .drop("_members")
     )

@@ -10,6 +10,7 @@ from tripwake.functions.clock import date_of
 from tripwake.functions.columns import first_match, is_true, once
 from tripwake.operators.joins import look_up
 from tripwake.schemas import STOP_FIELDS
+from tripwake.session import allow_repeated_json_keys
 
 POLL = ("fetch_id", "fetched_at", "vehicle_id")
 
@@ -33,7 +34,8 @@ def _succeeded() -> Column:
 
 
 def _array_length(responses: DataFrame) -> Column:
-    return strict_json.array_length(responses.sparkSession, "body")
+    allow_repeated_json_keys(responses.sparkSession)
+    return strict_json.array_length("body")
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def failed_responses(responses: DataFrame) -> DataFrame:
 
 def explode_responses(responses: DataFrame) -> DataFrame:
     """One row per array element: `record_no` from 1, and `payload`, its JSON on one line."""
-    elements = strict_json.element_texts(responses.sparkSession, "body", F.col("length"))
+    elements = strict_json.element_texts("body")
     return (
         responses.where(_succeeded())
         .select(*POLL, "body", once(_array_length(responses)).alias("length"))
@@ -69,18 +71,25 @@ def failed_pages(pages: DataFrame) -> DataFrame:
 
 
 def _stop_records(pages: DataFrame, tables: Column, trip_column: str) -> DataFrame:
-    """One row per table row; each stop field takes the cell under the last column of its name."""
+    """One row per table row; each stop field takes the cell under the last column of its name.
+
+    `row_no` counts within a table and `record_no` within the page.
+    """
     names = ", ".join(f"'{name}'" for name in STOP_FIELDS)
     places = f"""transform(array({names}),
         name -> size(header) - int(nullif(array_position(reverse(header), name), 0)))"""
     fields = [f"get(cells, places[{at}]) AS {name}" for at, name in enumerate(STOP_FIELDS)]
+    rows_before = """aggregate(tables, array(0L),
+        (counts, table) -> array_append(counts, element_at(counts, -1) + size(table.rows)))"""
     kept = [*POLL, "heading_no", trip_column]
     return (
         pages.where("html IS NOT NULL AND http_status = 200")
-        .select(*POLL, F.inline(tables))
+        .select(*POLL, tables.alias("tables"))
+        .selectExpr(*POLL, f"inline(arrays_zip(tables, {rows_before})) AS (table, rows_before)")
+        .select(*POLL, "table.*", "rows_before")
         .withColumns({trip_column: F.col("last_word"), "places": F.expr(places)})
-        .select(*kept, "places", F.posexplode("rows").alias("place", "cells"))
-        .selectExpr(*kept, "place + 1L AS row_no", *fields)
+        .select(*kept, "places", "rows_before", F.posexplode("rows").alias("place", "cells"))
+        .selectExpr(*kept, "place + 1L AS row_no", "rows_before + place + 1 AS record_no", *fields)
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwake.functions import strict_json
 from tripwake.schemas import READING_FIELDS
+from tripwake.session import allow_repeated_json_keys
 from tripwake.sources.messages import decode_parsed_readings, variant_fields
 from tripwake.storage.outputs import read_output
 
@@ -19,7 +20,8 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _arrays_of(snapshots: DataFrame, element_type: str) -> Column:
-    return strict_json.parse(snapshots.sparkSession, "body", f"map<string, array<{element_type}>>")
+    allow_repeated_json_keys(snapshots.sparkSession)
+    return strict_json.parse("body", f"map<string, array<{element_type}>>")
 
 
 def snapshot_entries(snapshots: DataFrame) -> DataFrame:

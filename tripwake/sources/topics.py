@@ -2,38 +2,59 @@
 
 from __future__ import annotations
 
+from itertools import count, groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwake.functions.columns import ColumnOrName
+from tripwake.functions.clock import clock_time
 from tripwake.functions.numbers import integer_text
 
-_RECORD_BITS = 24
+# This leaves 43 bits and a sign for the poll, enough for ids that are epoch milliseconds.
+_RECORD_BITS = 20
 
 
-def message_id(document_id: ColumnOrName, record_no: str) -> Column:
-    """An id that keeps the order of the up to 16 million records in a file or a response."""
-    return (F.shiftleft(document_id, _RECORD_BITS) + F.col(record_no)).alias("message_id")
+def message_id(fetch_id: str, record_no: str) -> Column:
+    """An id in the order of polls and of their records. Numbers too large for it are an error."""
+    shifted = F.shiftleft(fetch_id, _RECORD_BITS)
+    fits = (F.shiftright(shifted, _RECORD_BITS) == F.col(fetch_id)) & (
+        F.col(record_no) < 2**_RECORD_BITS
+    )
+    complaint = F.format_string("record %d of poll %d does not fit an id", record_no, fetch_id)
+    packed = F.when(fits, shifted + F.col(record_no)).otherwise(F.raise_error(complaint))
+    return packed.alias("message_id")
 
 
-def from_json_lines(spark: SparkSession, path: str, streaming: bool = True) -> DataFrame:
+def from_json_lines(
+    spark: SparkSession, path: str, streaming: bool = True, zone: str = "UTC"
+) -> DataFrame:
     """One message per line of the files under `path`, such as a journal's.
 
-    A file's messages count as received when it was last changed, and name no polled vehicle.
-    A stream cannot number the lines of a split file, so each file is read by one task.
+    A file's messages count as received when it was last changed, on the clock of `zone`, and name
+    no polled vehicle. Their ids rise with the line, also when many tasks read one file: a split's
+    lines are counted from its byte offset, and it has no more lines than bytes.
     """
+
+    def number_lines(batches):
+        split, ids = None, None
+        for batch in batches:
+            numbers = []
+            for first_id, lines in groupby(batch["message_id"].to_pylist()):
+                if first_id != split:
+                    split, ids = first_id, count(first_id)
+                numbers += (next(ids) for _ in lines)
+            yield batch.set_column(0, "message_id", pa.array(numbers, pa.int64()))
+
     reader = spark.readStream if streaming else spark.read
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return (
-        reader.text(path, wholetext=True, recursiveFileLookup=True)
-        .select(F.col("_metadata").alias("file"), F.posexplode(lines).alias("place", "payload"))
-        .select(
-            message_id(F.xxhash64("file.file_path"), "place"),
-            F.col("file.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            F.lit(None).cast("bigint").alias("polled_vehicle_id"),
-            "payload",
-        )
+    of_file = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
+    lines = reader.text(path, recursiveFileLookup=True).select(
+        (of_file + F.col("_metadata.file_block_start")).alias("message_id"),
+        clock_time("_metadata.file_modification_time", zone).alias("received_at"),
+        F.lit(None).cast("bigint").alias("polled_vehicle_id"),
+        F.col("value").alias("payload"),
     )
+    return lines.mapInArrow(number_lines, lines.schema)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
@@ -41,11 +62,11 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("string(polled_vehicle_id) AS key", "payload AS value")
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Give the rows of Spark's Kafka source the columns of a message; the key is the vehicle."""
+def from_kafka(records: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Give the rows of Spark's Kafka source the columns of a message, on the clock of `zone`."""
     return records.select(
-        (F.shiftleft("offset", 16) + F.col("partition")).alias("message_id"),
-        F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+        (F.col("offset") * 2**16 + F.col("partition")).alias("message_id"),
+        clock_time("timestamp", zone).alias("received_at"),
         integer_text(F.col("key").cast("string")).alias("polled_vehicle_id"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("payload"),
     )

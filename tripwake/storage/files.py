@@ -34,6 +34,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of the entries below this folder that match a pattern with `*`."""
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return sorted(status.getPath().toString() for status in found)
+
     def new_name(self, prefix: str) -> str:
         """A name that nothing has used before, for something the caller is about to write."""
         name = f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -96,3 +101,16 @@ class Record:
         """Add a version; raises FileExistsError if another job added it first."""
         self._folder.create_text(self._name(version), json.dumps(content))
         self._folder.release(self._name(version - self.KEPT_VERSIONS))
+
+    def update(self, changes: dict) -> None:
+        """Add a version in which some members are changed."""
+        version, content = self.latest()
+        self.write(version + 1, content | changes)
+
+
+def lasting_name(spark: SparkSession, state: str) -> str:
+    """A name that lasts as long as a job's state folder, to tell its steps from those of others."""
+    record = Record(spark, f"{state}/identity")
+    if not record.latest()[0]:
+        record.write(1, {"job": uuid.uuid4().hex[:12]})
+    return record.latest()[1]["job"]

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tripwake.functions.clock import date_of
+from tripwake.functions.columns import ColumnOrName
 from tripwake.schemas import ddl
 from tripwake.sources.tables import empty_table
 from tripwake.storage.files import Folder
-from tripwake.storage.table import Step
+from tripwake.storage.table import Division, Step, Table
+
+_JOURNAL_FILE_LINES = 50_000
 
 
-def replacing(rows: DataFrame, *folders: str, step: Step | None = None) -> DataFrameWriter:
+def replacing(
+    rows: DataFrame,
+    *folders: str,
+    step: Step | None = None,
+    columns: Sequence[ColumnOrName] = ("*",),
+) -> DataFrameWriter:
     """A writer that files rows under the `folders` columns and replaces just those subfolders.
 
     With a `step` the rows go one level deeper, into a subfolder of their own. Steps then add
-    to each other, and a step that is done again replaces its first attempt.
+    to each other, and a step or a draft that is done again replaces its first attempt.
     """
     if step:
-        rows, folders = rows.withColumn("step", F.lit(str(step))), (*folders, "step")
-    writer = rows.write.partitionBy(*folders)
+        columns, folders = (*columns, step.draft_name(str(step)).alias("step")), (*folders, "step")
+    writer = rows.select(*columns).write.partitionBy(*folders)
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
@@ -31,7 +41,16 @@ def read_output(spark: SparkSession, path: str, kind: str, schema: str, **option
     return spark.read.format(kind).schema(schema).options(**options).load(path).drop("step")
 
 
-def store(rows: DataFrame, path: str, *folders: str) -> DataFrame:
+def store(rows: DataFrame, path: str, folder: str) -> DataFrame:
+    """Make rows the whole content of the table at `path`, divided by a column, and return them."""
+    types = dict(rows.dtypes)
+    division = Division.by_column(folder, types[folder])
+    table = Table(rows.sparkSession, path, ddl(types), division=division)
+    table.replace(rows)
+    return table.read()
+
+
+def accumulate(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     """Write rows as Parquet under the `folders` columns, and return all that `path` then holds."""
     replacing(rows, *folders).parquet(path)
     return read_output(rows.sparkSession, path, "parquet", ddl(dict(rows.dtypes))).select(
@@ -59,15 +78,16 @@ def _one_line(text: str) -> Column:
 
 def write_journal(messages: DataFrame, path: str, step: Step) -> None:
     """Add each payload as one line of plain text under the date it arrived."""
-    lines = messages.select(
-        date_of("received_at").alias("journal_date"), _one_line("payload").alias("line_text")
-    )
-    # Readers drop a byte order mark from a file's first line, so lines with one come last.
-    lines = lines.sortWithinPartitions("journal_date", F.col("line_text").startswith("\ufeff"))
-    replacing(lines, "journal_date", step=step).option("maxRecordsPerFile", 200_000).text(path)
+    lines = date_of("received_at").alias("journal_date"), _one_line("payload").alias("line_text")
+    writer = replacing(messages, "journal_date", step=step, columns=lines)
+    writer.option("maxRecordsPerFile", _JOURNAL_FILE_LINES).text(path)
 
 
 def read_journal(spark: SparkSession, path: str) -> DataFrame:
-    """The journal's lines: `journal_date` and `line_text`."""
-    lines = read_output(spark, path, "text", "line_text string, journal_date date")
-    return lines.select("journal_date", "line_text")
+    """The journal's lines: `journal_date` and `line_text`.
+
+    Its files, which are small, are read whole: a line reader drops a leading byte order mark.
+    """
+    files = read_output(spark, path, "text", "value string, journal_date date", wholetext=True)
+    lines = r"explode(split(left(value, length(value) - 1), '\n')) AS line_text"
+    return files.where("value != ''").selectExpr("journal_date", lines)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwake.functions.clock import date_of, operation_date
-from tripwake.schemas import READING_COLUMNS, READING_FIELDS, ddl
+from tripwake.functions.columns import ColumnOrName
+from tripwake.schemas import READING_COLUMNS, ddl
 from tripwake.storage.files import Folder
 from tripwake.storage.outputs import read_output, replacing
 from tripwake.storage.scratch import cached
@@ -23,7 +24,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_WRITING = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # A gzip file is read by one task, so archive files stay below this many rows.
 _ARCHIVE_FILE_ROWS = 2_000_000
 
@@ -39,33 +40,50 @@ def staged(rows: DataFrame, staging: str) -> Iterator[DataFrame]:
     folder = Folder(rows.sparkSession, staging)
     path = f"{folder.path}/{folder.new_name('load')}"
     try:
-        rows.write.options(**CSV_DIALECT, timestampNTZFormat=_WITH_MICROSECONDS).csv(path)
+        rows.write.options(**_WRITING).csv(path)
         with cached(read_staging(rows.sparkSession, path, ddl(dict(rows.dtypes)))) as read_back:
             yield read_back
     finally:
         folder.release_all()
 
 
-def archive(rows: DataFrame, path: str, step: Step | None = None, codec: str = "gzip") -> None:
-    """Keep rows as compressed CSV under their `archive_date`."""
-    writer = replacing(rows, "archive_date", step=step).options(**CSV_DIALECT)
+def archive(
+    rows: DataFrame,
+    columns: Sequence[ColumnOrName],
+    date: Column,
+    path: str,
+    step: Step | None = None,
+    codec: str = "gzip",
+) -> None:
+    """Keep some columns of the rows as compressed CSV under their `date`."""
+    columns = (*columns, date.alias("archive_date"))
+    writer = replacing(rows, "archive_date", step=step, columns=columns).options(**_WRITING)
     writer.options(compression=codec, maxRecordsPerFile=_ARCHIVE_FILE_ROWS).csv(path)
 
 
 def archive_readings(
-    readings: DataFrame, path: str, step: Step | None = None, codec: str = "gzip"
+    readings: DataFrame,
+    path: str,
+    step: Step | None = None,
+    codec: str = "gzip",
+    with_arrival: bool = False,
 ) -> None:
     """Archive readings under their service day, or under a null date if they name none.
 
-    Without a `step` the readings replace what the archive holds for their days.
+    Without a `step` the readings replace what the archive holds for their days. `with_arrival`
+    adds two columns from which the order of their messages can be recovered.
     """
-    fields = [F.col(key.lower()).alias(key) for key in READING_FIELDS]
-    service_day = date_of(operation_date("opd_date")).alias("archive_date")
-    archive(readings.select(*fields, service_day), path, step, codec)
+    fields = [F.col(name).alias(name.upper()) for name in _archived(with_arrival)]
+    archive(readings, fields, date_of(operation_date("opd_date")), path, step, codec)
 
 
-def restore_readings(spark: SparkSession, path: str) -> DataFrame:
+def restore_readings(spark: SparkSession, path: str, with_arrival: bool = False) -> DataFrame:
     """Archived readings with their types and `archive_date`; empty text comes back as null."""
-    schema = f"{ddl(READING_COLUMNS)}, archive_date date"
+    schema = f"{ddl(_archived(with_arrival))}, archive_date date"
     rows = read_output(spark, path, "csv", schema, multiLine=True, **CSV_DIALECT)
-    return rows.select("archive_date", *READING_COLUMNS)
+    return rows.select("archive_date", *_archived(with_arrival))
+
+
+def _archived(with_arrival: bool) -> dict[str, str]:
+    arrival = {"received_at": "timestamp_ntz", "message_id": "bigint"}
+    return READING_COLUMNS | arrival if with_arrival else READING_COLUMNS

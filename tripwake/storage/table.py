@@ -1,13 +1,19 @@
 """Parquet tables whose changes appear whole, and once.
 
-Spark cannot update a Parquet folder in place. Each change is therefore written to a new folder
-under `data/`, and becomes visible when the list of live folders under `versions/` names it.
+Spark cannot change a Parquet folder in place. A change is therefore written to new folders under
+`data/`, one per partition that it touches, and appears when the table's pointer, the list of its
+live folders, names them. Reading is a plain scan of those folders.
+
+A table has one writer at a time: of two changes that overlap, the second fails and leaves no trace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,48 +22,90 @@ from pyspark.sql.types import StructType
 
 from tripwake.sources.tables import empty_table
 from tripwake.storage.files import Folder, Record
+from tripwake.storage.scratch import materialize
 
-MAX_UPSERTS = 32
-MAX_PARTS = 1024
-_COMMIT_ATTEMPTS = 10
+# So many folders of one partition and generation are merged into one of the next generation.
+FOLDERS_PER_MERGE = 16
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+_FINAL = "none"
+_MOST_RANGES = 4096
+_MOST_PUSHED_RANGES = 32
 
 
 class Step(NamedTuple):
-    """A numbered unit of a job's work. A table ignores a step that it has already taken."""
+    """A numbered unit of a job's work. A table ignores a step that it has already taken.
+
+    A flush that may yet grow is written as a named *draft*, which a later step can write anew.
+    `drafts` pairs the flushes that this step writes so with their names, and `open_draft` names
+    the one that can still be replaced afterwards.
+    """
 
     job: str
     number: int
+    drafts: tuple[tuple[int, str], ...] = ()
+    open_draft: str | None = None
 
     def __str__(self) -> str:
         return f"{self.job}-{self.number:08d}"
 
+    def draft_name(self, otherwise: str) -> Column:
+        """The name of the draft that a row belongs to by its `flush_no`."""
+        name = F.lit(otherwise)
+        for flush_no, draft in self.drafts:
+            name = F.when(F.col("flush_no") == flush_no, draft).otherwise(name)
+        return name
+
+
+class Division(NamedTuple):
+    """How a table is divided: by `name`, of type `kind`, which `sql` derives from `source`."""
+
+    name: str = "slot"
+    kind: str = "bigint"
+    sql: str = "0"
+    source: str | None = None
+
+    @classmethod
+    def by_date(cls, name: str, source: str) -> Division:
+        return cls(name, "date", f"CAST({source} AS date)", source)
+
+    @classmethod
+    def by_range(cls, source: str, bits: int) -> Division:
+        """Ranges of 2**bits ids, on a ring, so that stray ids cannot make endless partitions."""
+        return cls("slot", "bigint", f"pmod(shiftright({source}, {bits}), {_MOST_RANGES})", source)
+
+    @classmethod
+    def by_column(cls, name: str, kind: str) -> Division:
+        return cls(name, kind, name, name)
+
+    def partition(self) -> Column:
+        """A row's partition, spelled as in the name of its folder."""
+        return F.expr(f"coalesce(string({self.sql}), '{_NULL}')")
+
+
+class _Leaf(NamedTuple):
+    part: str
+    partition: str
+    draft: str
+    generation: int
+
 
 @dataclass
-class _Version:
+class _Pointer:
+    version: int = 0
+    folders: list[_Leaf] = field(default_factory=list)
+    steps: dict[str, tuple[int, str | None]] = field(default_factory=dict)
     adopted: str | None = None
-    parts: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    last_steps: dict[str, tuple[int, str]] = field(default_factory=dict)
+    replaced_in_adopted: list[str] = field(default_factory=list)
 
-    def part_of(self, step: Step) -> str | None:
-        """What the step's job wrote last, if it has come as far as this step."""
-        number, part = self.last_steps.get(step.job, (-1, None))
-        return part if step.number <= number else None
+    def has_taken(self, step: Step | None) -> bool:
+        return step is not None and step.number <= self.steps.get(step.job, (-1,))[0]
 
-    def drop_content_of(self, older: _Version) -> None:
-        """Keep only what has been added since an older version."""
-        if (self.adopted, self.parts[: len(older.parts)]) != (older.adopted, older.parts):
-            raise RuntimeError("another job rewrote the table in the meantime")
-        self.adopted, self.parts = None, self.parts[len(older.parts) :]
-        self.upserts = [part for part in self.upserts if part in self.parts]
+    def open_drafts(self) -> list[str]:
+        return [draft for _, draft in self.steps.values() if draft]
 
 
 class Table:
-    """A table that jobs append to, upsert into by `key`, or rewrite, also side by side.
-
-    `date_column` pairs a column name with the timestamp column whose date it holds; the files
-    are divided by it. A table that was never written is empty.
-    """
+    """A table that jobs append to, upsert into by `key`, or rewrite. It is empty until written."""
 
     def __init__(
         self,
@@ -65,159 +113,193 @@ class Table:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        date_column: tuple[str, str] | None = None,
+        division: Division = Division(),
     ):
         self.spark = spark
         self.key = list(key)
         self.schema = StructType.fromDDL(schema)
-        self._dates = dict([date_column]) if date_column else {}
-        self.columns = [*self.schema.names, *self._dates]
-        extras = ["deleted boolean", "part string", *(f"{name} date" for name in self._dates)]
-        self._stored_schema = ", ".join([schema, *extras])
+        self.division = division
+        self._stored_schema = f"{schema}, part string, draft string"
+        if division.name not in self.schema.names:
+            self._stored_schema += f", {division.name} {division.kind}"
         self._data = Folder(spark, f"{path}/data")
         self._versions = Record(spark, f"{path}/versions")
-        self._retired: list[str] = []
+        self._retired: set[str] = set()
 
     def exists(self) -> bool:
-        return self._current()[0] > 0
+        return self._current().version > 0
+
+    def has_taken(self, step: Step) -> bool:
+        return self._current().has_taken(step)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes do not show in the result."""
-        return self._live_rows(self._current()[1]).select(self.columns)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some partitions of it, as it is now; later changes do not show."""
+        return self._rows(self._current(), partitions).drop("draft")
 
-    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The part of the table within the range that `column` has in `rows`.
+    def read_added(self) -> DataFrame:
+        """The rows that have been written, without those that are only adopted."""
+        return self._scan(self._current().folders).drop("draft")
 
-        For a column that rises with time, Parquet's statistics then skip nearly all history.
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that can agree with one of `rows` in the column that divides the table.
+
+        Only the partitions that the rows fall into are read, and in each only their range.
         """
         if not self.exists():
             return self.read()
-        kind = self.schema[column].dataType
-        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        return self.read().where(F.col(column).between(*(F.lit(end).cast(kind) for end in bounds)))
-
-    def read_marking_last_change(self, flag: str) -> DataFrame:
-        """The table, with a `flag` column that is true for the rows of the latest change."""
-        _, version = self._current()
-        newest = F.col("part").isin(version.parts[-1:]).alias(flag)
-        return self._live_rows(version).select(*self.schema.names, newest)
-
-    def read_added(self) -> DataFrame:
-        """The table without the rows that it adopted."""
-        _, version = self._current()
-        version.adopted = None
-        return self._live_rows(version).select(self.schema.names)
-
-    def has_taken(self, step: Step) -> bool:
-        return self._current()[1].part_of(step) is not None
+        source = F.col(self.division.source)
+        ends = F.min(source).cast("string"), F.max(source).cast("string")
+        by_partition = rows.where(source.isNotNull()).groupBy(self.division.partition())
+        found = by_partition.agg(*ends).collect()
+        near = self.read([partition for partition, *_ in found])
+        if len(found) > _MOST_PUSHED_RANGES:
+            return near
+        return near.where(reduce(or_, (source.between(*ends) for _, *ends in found), F.lit(False)))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self.division.partition()).distinct().collect()}
+
+    def contents(self) -> dict[str, list[str]]:
+        """For each written partition, names that change whenever its rows do."""
+        pointer = self._current()
+        contents = {name: [] for name in pointer.replaced_in_adopted}
+        for leaf in pointer.folders:
+            contents.setdefault(leaf.partition, []).append(f"{leaf.part}/{leaf.draft}")
+        return contents
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
-        self._start(_Version(adopted=Folder(self.spark, path).absolute()))
+        adopted = Folder(self.spark, path).absolute()
+        self._commit(_Pointer(self._current().version, adopted=adopted), [])
 
     def clear(self) -> None:
         """Start the table afresh, without rows."""
-        self._start(_Version())
-
-    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
-        """Add rows, and return them as stored. A repeated step returns what it stored before."""
-        return self._scan([self._add(rows, step, upsert=False)]).select(self.schema.names)
-
-    def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Put rows in the place of all that have their key.
-
-        A row with a true `deleted` column only removes its key. Null keys match nothing.
+        self._commit(_Pointer(self._current().version), [])
+
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Add rows. Those of a draft take the place of its earlier rows."""
+        pointer = self._current()
+        if not pointer.has_taken(step):
+            redone = {name for _, name in step.drafts} if step else ()
+            draft = step.draft_name(_FINAL) if step else F.lit(_FINAL)
+            older = [leaf for leaf in pointer.folders if leaf.draft not in redone]
+            older = self._merged(older, pointer.open_drafts())
+            self._commit(pointer, older + self._write(rows.withColumn("draft", draft)), step)
+
+    def upsert(
+        self, rows: DataFrame, step: Step | None = None, keys: DataFrame | None = None
+    ) -> None:
+        """Put rows in the place of all that have their key, or else of all that match `keys`.
+
+        Null matches nothing. Only the partitions that lose or gain rows are written.
         """
-        self._add(rows, step, upsert=True)
-        self.tidy()
-
-    def tidy(self, arrange: Callable[[DataFrame], DataFrame] = lambda content: content) -> None:
-        """Rewrite the table if it has gathered so many changes that reading it gets slow."""
-        _, version = self._current()
-        if len(version.upserts) > MAX_UPSERTS or len(version.parts) > MAX_PARTS:
-            self.rewrite(arrange)
-
-    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Swap the whole content for `rows`."""
-        if not (step and self.has_taken(step)):
-            self.rewrite(lambda _: rows, step)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], step: Step | None = None) -> None:
-        """Swap the content for what `change` makes of it. What other jobs add meanwhile stays."""
-        _, start = self._current()
-        part = self._write_part(change(self._live_rows(start).select(self.columns)), rank=0)
-
-        def swap(version: _Version) -> None:
-            version.drop_content_of(start)
-            version.parts.insert(0, part)
-
-        self._commit(swap, step, part)
-        # This run's folders are freed one rewrite late, which gives readers time to finish.
-        for retired in self._retired:
-            self._data.release(f"part={retired}")
-        self._retired = start.parts
-
-    def _current(self) -> tuple[int, _Version]:
-        number, content = self._versions.latest()
-        return number, _Version(**content)
-
-    def _start(self, version: _Version) -> None:
-        self._versions.write(self._current()[0] + 1, asdict(version))
-
-    def _date_columns(self) -> dict[str, Column]:
-        return {name: F.col(source).cast("date") for name, source in self._dates.items()}
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self._data.path)
-        return reader.parquet(*(f"{self._data.path}/part={part}" for part in parts))
-
-    def _live_rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(version.parts).where("deleted IS NOT TRUE").select(*self.columns, "part")
-        if version.adopted:
-            adopted = self.spark.read.schema(self.schema).parquet(version.adopted)
-            adopted = adopted.withColumns({**self._date_columns(), "part": F.lit("")})
-            rows = rows.unionByName(adopted.select(rows.columns))
-        if not version.upserts:
+        pointer = self._current()
+        if pointer.has_taken(step) or not (pointer.folders or pointer.adopted):
+            return self.append(rows, step and Step(step.job, step.number))
+        rows = materialize(self._typed(rows), "changes")
+        keys = rows.select(self.key) if keys is None else keys
+        source = [self.division.source] if self.division.source else []
+        leaving = keys
+        if not set(source) <= set(keys.columns):
+            leaving = self._rows(pointer).join(keys, keys.columns, "left_semi")
+        touched = self.partitions_of(leaving.select(source).union(rows.select(source)))
+        staying = self._rows(pointer, touched).join(keys.distinct(), keys.columns, "left_anti")
+        self._swap(pointer, touched, staying.unionByName(rows, allowMissingColumns=True), step)
+
+    def replace(
+        self, rows: DataFrame, step: Step | None = None, partitions: Collection[str] | None = None
+    ) -> None:
+        """Swap the whole content, or that of some partitions, for `rows`."""
+        pointer = self._current()
+        if not pointer.has_taken(step):
+            self._swap(pointer, partitions, rows.withColumn("draft", F.lit(_FINAL)), step)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap the content for what `change` makes of it. Open drafts are left as they are."""
+        pointer = self._current()
+        drafts = [leaf for leaf in pointer.folders if leaf.draft in pointer.open_drafts()]
+        settled = self._rows(pointer).where(~F.col("draft").isin(pointer.open_drafts()))
+        written = self._write(change(settled.drop("draft")).withColumn("draft", F.lit(_FINAL)))
+        pointer.adopted = None
+        self._commit(pointer, written + drafts)
+
+    def forget(self, is_old: Callable[[str], bool]) -> None:
+        """Take the written partitions for whose name `is_old` holds out of the table."""
+        pointer = self._current()
+        staying = [leaf for leaf in pointer.folders if not is_old(leaf.partition)]
+        if staying != pointer.folders:
+            self._commit(pointer, staying)
+
+    def _current(self) -> _Pointer:
+        pointer = _Pointer(**self._versions.latest()[1])
+        pointer.folders = [_Leaf(*leaf) for leaf in pointer.folders]
+        return pointer
+
+    def _typed(self, rows: DataFrame, *more: str) -> DataFrame:
+        typed = (f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema)
+        return rows.selectExpr(*typed, *more)
+
+    def _scan(self, leaves: list[_Leaf]) -> DataFrame:
+        root, name = self._data.path, self.division.name
+        paths = [f"{root}/{at.part}/{name}={at.partition}/draft={at.draft}" for at in leaves]
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", root)
+        rows = reader.parquet(*paths) if paths else empty_table(self.spark, self._stored_schema)
+        return rows.select(*self.schema.names, "draft")
+
+    def _rows(self, pointer: _Pointer, partitions: Collection[str] | None = None) -> DataFrame:
+        partition, replaced = self.division.partition(), pointer.replaced_in_adopted
+        if partitions is None:
+            rows, wanted = self._scan(pointer.folders), ~partition.isin(replaced)
+        else:
+            rows = self._scan([leaf for leaf in pointer.folders if leaf.partition in partitions])
+            wanted = partition.isin(set(partitions) - set(replaced))
+        if not pointer.adopted:
             return rows
-        renamed = [F.col(name).alias(f"new_{name}") for name in (*self.key, "part")]
-        newer = self._scan(version.upserts).select(renamed).distinct()
-        same_key = [F.col(name) == F.col(f"new_{name}") for name in self.key]
-        return rows.join(newer, [*same_key, F.col("part") < F.col("new_part")], "left_anti")
-
-    def _add(self, rows: DataFrame, step: Step | None, upsert: bool) -> str:
-        number, start = self._current()
-        if step and (written := start.part_of(step)):
-            return written
-        part = self._write_part(rows, rank=number + 1)
-
-        def add(version: _Version) -> None:
-            version.parts.append(part)
-            if upsert:
-                version.upserts.append(part)
-
-        self._commit(add, step, part)
-        return part
-
-    def _write_part(self, rows: DataFrame, rank: int) -> str:
-        """Write a new folder; an upsert replaces rows in the folders of lower `rank`."""
-        typed = [f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema]
-        rows = rows.selectExpr(*typed, *({"deleted"} & set(rows.columns)))
-        folder = self._data.new_name(f"part={rank:010d}")
-        writer = rows.withColumns(self._date_columns()).write.partitionBy(list(self._dates))
-        writer.parquet(f"{self._data.path}/{folder}")
-        return folder.removeprefix("part=")
-
-    def _commit(self, edit: Callable[[_Version], None], step: Step | None, part: str) -> None:
-        """Publish an edit of the newest version, anew if another job was faster."""
-        for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
-            number, version = self._current()
-            edit(version)
-            if step:
-                version.last_steps[step.job] = (step.number, part)
-            try:
-                return self._versions.write(number + 1, asdict(version))
-            except FileExistsError:
-                if not attempts_left:
-                    raise
+        adopted = self.spark.read.schema(self.schema).parquet(pointer.adopted).where(wanted)
+        return rows.union(adopted.withColumn("draft", F.lit(_FINAL)))
+
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[_Leaf]:
+        part, name = self._data.new_name(f"part={generation}"), self.division.name
+        divided = self._typed(rows, "draft").withColumn(name, F.expr(self.division.sql))
+        divided.write.partitionBy(name, "draft").parquet(f"{self._data.path}/{part}")
+        folders = (path.split("/")[-2:] for path in self._data.matching(f"{part}/*=*/draft=*"))
+        leaves = [_Leaf(part, *(each.split("=")[1] for each in at), generation) for at in folders]
+        if not leaves:
+            self._data.release(part)
+        return leaves
+
+    def _merged(self, leaves: list[_Leaf], open_drafts: list[str]) -> list[_Leaf]:
+        """The same rows in fewer folders. A row is written anew once per generation."""
+        settled = [leaf for leaf in leaves if leaf.draft not in open_drafts]
+        sizes = Counter((leaf.partition, leaf.generation) for leaf in settled)
+        crowded = [at for at in settled if sizes[at.partition, at.generation] >= FOLDERS_PER_MERGE]
+        for generation in {leaf.generation for leaf in crowded}:
+            rows = self._scan([leaf for leaf in crowded if leaf.generation == generation])
+            rows = rows.hint("rebalance").withColumn("draft", F.lit(_FINAL))
+            leaves = leaves + self._write(rows, generation + 1)
+        return [leaf for leaf in leaves if leaf not in crowded]
+
+    def _swap(
+        self, pointer: _Pointer, names: Collection[str] | None, rows: DataFrame, step: Step | None
+    ) -> None:
+        draft = F.when(F.col("draft").isin(pointer.open_drafts()), F.col("draft")).otherwise(_FINAL)
+        written = self._write(rows.withColumn("draft", draft))
+        if names is None:
+            pointer.adopted = None
+            return self._commit(pointer, written, step)
+        if pointer.adopted:
+            pointer.replaced_in_adopted = sorted({*pointer.replaced_in_adopted, *names})
+        others = [leaf for leaf in pointer.folders if leaf.partition not in names]
+        self._commit(pointer, others + written, step)
+
+    def _commit(self, pointer: _Pointer, folders: list[_Leaf], step: Step | None = None) -> None:
+        dead = {leaf.part for leaf in pointer.folders} - {leaf.part for leaf in folders}
+        pointer.version, pointer.folders = pointer.version + 1, folders
+        if step:
+            pointer.steps[step.job] = (step.number, step.open_draft)
+        self._versions.write(pointer.version, asdict(pointer))
+        if dead:
+            # This run's folders are freed one change late, which gives readers time to finish.
+            for part in self._retired:
+                self._data.release(part)
+            self._retired = dead

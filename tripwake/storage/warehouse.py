@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwake.operators.trips import trip_stop_events
+from tripwake.operators.trips import absent_trips, trip_stop_events, updated_trips
 from tripwake.schemas import TABLES
 from tripwake.sources.tables import table_path
-from tripwake.storage.table import Table
+from tripwake.storage.files import Folder
+from tripwake.storage.table import Division, Step, Table
 
 VIEW_NAME = "trip_stop_events"
+VISIT_KEY = ["trip_id", "location_id", "stop_time"]
+
+
+def by_trip_range(column: str = "trip_id") -> Division:
+    """Trip ids rise with time, so the rows of one load fall into a few ranges of them."""
+    return Division.by_range(column, bits=18)
 
 
 def register_view(trip: DataFrame, stopevent: DataFrame) -> DataFrame:
@@ -19,32 +28,44 @@ def register_view(trip: DataFrame, stopevent: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """The tables `trip`, `breadcrumb` and `stopevent` and the quarantine, under one folder."""
+    """The tables `trip`, `breadcrumb`, `stopevent` and `stop_visits`, and the quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
-        self.trip = Table(spark, f"{path}/trip", TABLES["trip"], key=["trip_id"])
-        self.breadcrumb = Table(
-            spark,
-            f"{path}/breadcrumb",
-            TABLES["breadcrumb"],
-            key=["trip_id"],
-            date_column=("reading_date", "tstamp"),
-        )
-        self.stopevent = Table(spark, f"{path}/stopevent", TABLES["stopevent"])
+
+        def table(name: str, division: Division, key: Sequence[str] = ("trip_id",)) -> Table:
+            return Table(spark, f"{path}/{name}", TABLES[name], key, division)
+
+        self.trip = table("trip", by_trip_range())
+        self.breadcrumb = table("breadcrumb", Division.by_date("reading_date", "tstamp"))
+        self.stopevent = table("stopevent", by_trip_range())
+        self.stop_visits = table("stop_visits", by_trip_range(), VISIT_KEY)
 
     @classmethod
     def starting_from(cls, spark: SparkSession, path: str, data_dir: str) -> Warehouse:
-        """Open a warehouse whose missing tables begin as the tables in `data_dir`, uncopied."""
+        """Open a warehouse whose missing tables begin as those that `data_dir` has, uncopied."""
+        if not Folder(spark, data_dir).names():
+            raise FileNotFoundError(f"{data_dir} holds no tables")
         warehouse = cls(spark, path)
-        for name, table in warehouse.tables().items():
-            if not table.exists():
+        for name, table in {**warehouse.tables(), "stop_visits": warehouse.stop_visits}.items():
+            if not table.exists() and Folder(spark, table_path(data_dir, name)).names():
                 table.adopt(table_path(data_dir, name))
         return warehouse
 
     def tables(self) -> dict[str, Table]:
+        """The tables that a relational copy has, each after the one it refers to."""
         return {"trip": self.trip, "breadcrumb": self.breadcrumb, "stopevent": self.stopevent}
 
+    def insert_trips(self, readings: DataFrame, arrival: Sequence[str], step: Step) -> None:
+        """Add the readings' trips that are not known yet."""
+        known = self.trip.read_near(readings.selectExpr("event_no_trip AS trip_id"))
+        self.trip.append(absent_trips(readings, known, arrival), Step(step.job, step.number))
+
+    def enrich_trips(self, events: DataFrame, step: Step) -> None:
+        """Give the trips that stop events match their route, service key and direction."""
+        self.trip.upsert(updated_trips(events, self.trip.read_near(events)), step)
+
     def quarantine(self, name: str) -> str:
         """The folder for what a job or a table refused."""
         return f"{self.path}/quarantine/{name}"

@@ -1,89 +1,153 @@
-"""Joining the two live topics: which readings did a bus send while it was at a stop?"""
+"""Joining the two live topics: which readings did a bus send while it was at a stop?
+
+Spark's own stream-stream join drops messages behind its watermark without a trace, and keeps a
+flooded key in one state partition. Here the messages that may still pair are a table divided by
+hour, and each micro-batch is an ordinary, salted join with the hours around it.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwake.functions.clock import watermark_time
+from tripwake.functions.clock import period_number, seconds_between
 from tripwake.functions.numbers import integer_text
+from tripwake.operators.joins import look_up
+from tripwake.session import in_parallel
 from tripwake.sources.messages import decode_readings, decode_stop_events
-from tripwake.storage.table import Table
+from tripwake.storage.files import Record
+from tripwake.storage.scratch import materialize
+from tripwake.storage.table import Division, Step, Table
 from tripwake.streaming.subscription import Subscription
 
+log = logging.getLogger(__name__)
+
+SLACK_SECONDS = 6 * 3600
+_SPAN_SECONDS = 3600
 # Times of day are matched through slots on a ring that is longer than a service day. A reading
 # meets only the stop events of its slot, and no event, however long, has more copies than slots.
 _SLOT_SECONDS = 64
 _SLOTS = 2048
+_RECENT = (
+    "feed string, batch_no bigint, message_id bigint, received_at timestamp_ntz, hour bigint, "
+    "trip_id bigint, vehicle_number bigint, arrive_time bigint, leave_time bigint, act_time int, "
+    "latitude double, longitude double"
+)
 
 
 def _slot(time: str) -> Column:
     return F.floor(F.col(time) / _SLOT_SECONDS)
 
 
-def _stop_side(messages: DataFrame, slack: str) -> DataFrame:
+def _both_feeds(stop_messages: DataFrame, reading_messages: DataFrame) -> DataFrame:
+    """The messages of both topics that have all they need to pair."""
     numbers = ("trip_id", "vehicle_number", "arrive_time", "leave_time")
+    stops = decode_stop_events(stop_messages).select(
+        F.lit("stop_event").alias("feed"),
+        *("message_id", "received_at"),
+        *(integer_text(name).alias(name) for name in numbers),
+    )
+    readings = decode_readings(reading_messages).selectExpr(
+        *("'breadcrumb' AS feed", "message_id", "received_at", "event_no_trip AS trip_id"),
+        *("vehicle_id AS vehicle_number", "act_time"),
+        *("gps_latitude AS latitude", "gps_longitude AS longitude"),
+    )
+    return (
+        stops.unionByName(readings, allowMissingColumns=True)
+        .dropna(subset=["trip_id", "vehicle_number"])
+        .where("arrive_time <= leave_time OR act_time IS NOT NULL")
+        .withColumn("hour", period_number("received_at", _SPAN_SECONDS))
+    )
+
+
+def _new_pairs(messages: DataFrame, batch_no: int, within_seconds: int) -> DataFrame:
+    """The pairs of which at least one message came in this batch."""
+    key = ["trip_id", "vehicle_number", "slot"]
     first = _slot("arrive_time")
     slots = F.sequence(first, F.least(_slot("leave_time"), first + _SLOTS - 1))
-    return (
-        decode_stop_events(messages)
-        .select(
-            F.col("message_id").alias("stop_message_id"),
-            watermark_time("received_at").alias("stop_received"),
-            *(integer_text(name).alias(name) for name in numbers),
-        )
-        .withWatermark("stop_received", slack)
-        .dropna()
-        .where("arrive_time <= leave_time")
+    stop = F.struct("message_id", "received_at", "batch_no", "arrive_time", "leave_time")
+    stops = (
+        messages.where("feed = 'stop_event'")
         .withColumn("slot", F.explode(slots))
         .withColumn("slot", F.pmod("slot", _SLOTS))
+        .select(*key, stop.alias("stop"))
+    )
+    readings = messages.where("feed = 'breadcrumb'").withColumn(
+        "slot", F.pmod(_slot("act_time"), _SLOTS)
     )
-
-
-def _reading_side(messages: DataFrame, slack: str) -> DataFrame:
     return (
-        decode_readings(messages)
-        .select(
-            F.col("message_id").alias("reading_message_id"),
-            watermark_time("received_at").alias("reading_received"),
-            F.col("event_no_trip").alias("trip_id"),
-            F.col("vehicle_id").alias("vehicle_number"),
-            F.pmod(_slot("act_time"), _SLOTS).alias("slot"),
-            "act_time",
-            F.col("gps_latitude").alias("latitude"),
-            F.col("gps_longitude").alias("longitude"),
-        )
-        .withWatermark("reading_received", slack)
-        .dropna(subset=["trip_id", "vehicle_number", "slot"])
+        look_up(readings, stops, key, salt_by="message_id", how="inner")
+        .where("act_time BETWEEN stop.arrive_time AND stop.leave_time")
+        .where(F.abs(seconds_between("received_at", "stop.received_at")) <= within_seconds)
+        .where(F.greatest("batch_no", "stop.batch_no") == batch_no)
+        .selectExpr("stop.message_id AS stop_message_id", "message_id AS reading_message_id", "*")
     )
 
 
+def late_messages(stop_events: Subscription) -> Table:
+    """The messages that came after some of their possible partners had been forgotten."""
+    schema = "feed string, message_id bigint, received_at timestamp_ntz"
+    return Table(stop_events.spark, f"{stop_events.state}/late", schema)
+
+
 def pair_stops_with_readings(
     stop_events: Subscription,
     reading_topic: str | DataFrame,
     path: str,
-    within: str = "1 hour",
-    slack: str = "1 minute",
+    within_seconds: int = 3600,
+    slack_seconds: int = SLACK_SECONDS,
 ) -> Table:
     """Append each pair of a stop event and a reading of its trip and bus taken during the stop.
 
-    Both must have been received `within` that time of each other. Watermarks, which trail each
-    topic by `slack`, let Spark forget messages that are too old to pair.
+    Both must have been received `within_seconds` of each other. A message is forgotten once both
+    topics are more than that and `slack_seconds` ahead of it. A backlog is worked off before
+    anything is forgotten, so the order of its files does not matter. Messages that come later
+    still are paired with what is left, counted in the log and listed in `late_messages`.
     """
+    spark, state = stop_events.spark, stop_events.state
     pairs = Table(
-        stop_events.spark,
+        spark,
         path,
         "stop_message_id bigint, reading_message_id bigint, trip_id bigint, "
         "act_time int, latitude double, longitude double",
     )
-    stops = _stop_side(stop_events.stream(spread_by="message_id"), slack)
-    reading_messages = replace(stop_events, topic=reading_topic).stream(spread_by="message_id")
-    matches = stops.join(
-        _reading_side(reading_messages, slack), ["trip_id", "vehicle_number", "slot"]
-    ).where(f"""
-        act_time >= arrive_time AND act_time <= leave_time
-        AND reading_received >= stop_received - INTERVAL {within}
-        AND reading_received <= stop_received + INTERVAL {within}""")
-    return stop_events.write_to(pairs, matches)
+    recent = Table(spark, f"{state}/recent", _RECENT, division=Division.by_column("hour", "bigint"))
+    clock = Record(spark, f"{state}/clock")
+    reach = math.ceil(within_seconds / _SPAN_SECONDS)
+
+    def forget() -> None:
+        newest = clock.latest()[1].get("newest", {})
+        if len(newest) == 2:
+            first_kept = min(newest.values()) - reach - math.ceil(slack_seconds / _SPAN_SECONDS)
+            clock.update({"first_kept": first_kept})
+            recent.forget(lambda hour: int(hour) < first_kept)
+
+    def handle(batch: DataFrame, step: Step) -> None:
+        stored = materialize(batch.withColumn("batch_no", F.lit(step.number)), "arrived")
+        hours = stored.groupBy("feed", "hour").count().collect()
+        around = {str(hour + shift) for _, hour, _ in hours for shift in range(-reach, reach + 1)}
+        known = recent.read(around).where(F.col("batch_no") < step.number)
+        found = _new_pairs(known.unionByName(stored), step.number, within_seconds)
+        in_parallel(spark, lambda: pairs.append(found, step), lambda: recent.append(stored, step))
+
+        times = clock.latest()[1]
+        first_whole, newest = times.get("first_kept", -math.inf) + reach, times.get("newest", {})
+        if n_late := sum(count for _, hour, count in hours if hour < first_whole):
+            log.warning("%d messages came too late to meet all their partners", n_late)
+            late_messages(stop_events).append(stored.where(F.col("hour") < first_whole), step)
+        for feed, hour, _ in hours:
+            newest[feed] = max(hour, newest.get(feed, hour))
+        clock.update({"newest": newest})
+        if stop_events.pace.every:
+            forget()
+
+    topics = stop_events, replace(stop_events, topic=reading_topic)
+    stop_events.for_each_batch(
+        _both_feeds(*(topic.stream(spread_by="message_id") for topic in topics)), handle
+    )
+    forget()
+    return pairs

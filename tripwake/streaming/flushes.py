@@ -2,9 +2,12 @@
 
 A flush is all messages received in one period of the clock. Some rules and fills work per flush,
 so results would depend on where micro-batches happen to end if they were loaded as they come.
-Instead each micro-batch is decoded into an inbox, and flushes are loaded once they are complete:
-when a message of a later period has come, the backlog has ended, or the topic has been silent for
-a whole period. All flushes that are complete at that moment go through one set of Spark jobs.
+Instead each micro-batch is decoded into an inbox, and many flushes go through one set of Spark
+jobs: when the backlog has ended or, for a running subscriber, when a later period has begun.
+
+The newest flush may be incomplete. It is loaded all the same when the backlog ends or the topic
+falls silent, but as a draft: its messages are kept, and if more of that period arrive, the flush
+is loaded again as a whole and replaces what the draft wrote.
 """
 
 from __future__ import annotations
@@ -17,10 +20,12 @@ from collections import Counter
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripwake.functions.columns import named
+from tripwake.session import in_parallel
 from tripwake.storage.files import Folder, Record
 from tripwake.storage.scratch import scratch_scope
 from tripwake.storage.table import Step
@@ -28,20 +33,45 @@ from tripwake.streaming.subscription import Subscription
 
 log = logging.getLogger(__name__)
 
+# Per name, how many rows of a load count, and how many of those belong to its open draft.
+Counts = dict[str, tuple[int, int]]
+
+
+class Tally:
+    """Counts rows while they are being written, which spares a Spark job."""
+
+    def __init__(self, rows: DataFrame, step: Step, **conditions: Column):
+        in_draft = step.draft_name("") == F.lit(step.open_draft)
+        counts = {name: F.count_if(holds) for name, holds in conditions.items()}
+        counts |= {f"_{name}": F.count_if(holds & in_draft) for name, holds in conditions.items()}
+        self._names, self._observation = list(conditions), Observation()
+        self.rows = rows.observe(self._observation, *named(counts))
+
+    def counts(self) -> Counts:
+        """To be called once `rows` has been written."""
+        seen = self._observation.get
+        return {name: (seen[name], seen[f"_{name}"]) for name in self._names}
+
 
 @dataclass
 class _Progress:
-    """`waiting` and `loading` give, per inbox folder, the first and last flush meant."""
+    """`waiting` and `loading` give, per inbox folder, the first and last flush meant.
+
+    `draft` has the `flush` that may yet grow, its `name`, the inbox `folder` that keeps its
+    messages, and the `counts` that it has added to the totals. `drafts` are those being written.
+    """
 
     last_batch: int = -1
     waiting: dict[str, tuple[int, int]] = field(default_factory=dict)
     loading: dict[str, tuple[int, int]] = field(default_factory=dict)
+    drafts: list[tuple[int, str]] = field(default_factory=list)
+    draft: dict = field(default_factory=dict)
     n_loads: int = 0
     counts: dict[str, int] = field(default_factory=dict)
 
 
 class FlushingSubscriber(ABC):
-    """A subscriber that loads whole flushes, each exactly once.
+    """A subscriber whose outputs hold every flush whole, and once.
 
     What a load covers is recorded before it starts. A load that was cut short is repeated with
     the same rows and the same step, and the outputs ignore or replace a step they have seen.
@@ -62,12 +92,12 @@ class FlushingSubscriber(ABC):
         """Decode a stream of messages, adding at least `flush_no`."""
 
     @abstractmethod
-    def load(self, screened: DataFrame, step: Step) -> dict[str, int]:
-        """Load the messages of whole flushes, and return counts to add to the totals."""
+    def load(self, screened: DataFrame, step: Step) -> Counts:
+        """Load the messages of whole flushes, and return the counts of a `Tally`."""
 
     def run(self) -> dict[str, int]:
         """Work through the topic, and return the totals over all runs of this subscriber."""
-        pace = self.subscription.pace
+        every = self.subscription.pace.every
         stream = self.screen(self.subscription.stream(spread_by="message_id"))
         self._finish_load(stream.schema)
         busy, last_receipt = threading.Lock(), time.monotonic()
@@ -76,77 +106,90 @@ class FlushingSubscriber(ABC):
             nonlocal last_receipt
             with busy:
                 self._put_in_inbox(batch, step.number)
-                if pace.every or pace.files_per_batch:
-                    self._load_waiting(stream.schema, close_last=False)
+                if every:
+                    self._load_waiting(stream.schema, with_newest=False)
                 last_receipt = time.monotonic()
 
-        def close_after_silence() -> None:
+        def load_after_silence() -> None:
             with busy:
-                if time.monotonic() - last_receipt > self.flush_seconds + pace.every:
-                    self._load_waiting(stream.schema, close_last=True)
+                if time.monotonic() - last_receipt > self.flush_seconds + every:
+                    self._load_waiting(stream.schema, with_newest=True)
 
-        if pace.every:
-            self.subscription.for_each_batch(stream, receive, when_idle=close_after_silence)
+        if every:
+            self.subscription.for_each_batch(stream, receive, when_idle=load_after_silence)
         else:
             self.subscription.for_each_batch(stream, receive)
-            self._load_waiting(stream.schema, close_last=pace.close_last_flush)
+            self._load_waiting(stream.schema, with_newest=True)
         return self._progress.counts
 
     def _put_in_inbox(self, batch: DataFrame, number: int) -> None:
         if number <= self._progress.last_batch:
             return
-        name = self._inbox.new_name(f"batch-{number:08d}")
-        batch.write.parquet(f"{self._inbox.path}/{name}")
-        span = F.count("*"), F.min("flush_no"), F.max("flush_no")
-        n_messages, first, last = self._read([name], batch.schema).agg(*span).first()
-        if n_messages:
-            self._progress.waiting[name] = (first, last)
+        name, seen = self._inbox.new_name(f"batch-{number:08d}"), Observation()
+        span = {"n": F.count("*"), "first": F.min("flush_no"), "last": F.max("flush_no")}
+        batch.observe(seen, *named(span)).write.parquet(f"{self._inbox.path}/{name}")
+        if seen.get["n"]:
+            self._progress.waiting[name] = (seen.get["first"], seen.get["last"])
         else:
             self._inbox.release(name)
         self._progress.last_batch = number
-        self._save({"received": n_messages})
-
-    def _load_waiting(self, schema: StructType, close_last: bool) -> None:
-        spans = self._progress.waiting.items()
-        if not spans:
+        self._save({"received": seen.get["n"]})
+
+    def _load_waiting(self, schema: StructType, with_newest: bool) -> None:
+        progress = self._progress
+        spans, old = progress.waiting.items(), progress.draft
+        newest = max((last for _, (_, last) in spans), default=0)
+        end = newest if with_newest else newest - 1
+        due = {name: (first, min(last, end)) for name, (first, last) in spans if first <= end}
+        if not due:
             return
-        newest = max(last for _, (_, last) in spans)
-        complete = newest if close_last else newest - 1
-        due = {
-            name: (first, min(last, complete)) for name, (first, last) in spans if first <= complete
-        }
-        if due:
-            self._progress.loading = due
-            self._progress.waiting = {
-                name: (last, last) for name, (_, last) in spans if last > complete
-            }
-            self._save({})
-            self._finish_load(schema)
+        drafts, taken_back = {}, {}
+        if old and any(first <= old["flush"] <= last for first, last in due.values()):
+            due[old["folder"]] = (old["flush"], old["flush"])
+            drafts[old["flush"]] = old["name"]
+            taken_back = {name: -count for name, count in old["counts"].items()}
+        if not old or old["flush"] <= end:
+            progress.draft = {}
+            if with_newest:
+                name = f"{Step(self.subscription.job, progress.n_loads)}-last"
+                progress.draft = {"flush": newest, "name": drafts.setdefault(newest, name)}
+        progress.loading, progress.drafts = due, list(drafts.items())
+        progress.waiting = {name: (last, last) for name, (_, last) in spans if last > end}
+        self._save(taken_back)
+        self._finish_load(schema)
 
     def _finish_load(self, schema: StructType) -> None:
-        loading = self._progress.loading
+        progress = self._progress
+        loading, draft = progress.loading, progress.draft
         if not loading:
             return
         by_span: dict[tuple[int, int], list[str]] = {}
         for name, span in loading.items():
-            by_span.setdefault(tuple(span), []).append(name)
+            by_span.setdefault(tuple(span), []).append(f"{self._inbox.path}/{name}")
         parts = (
-            self._read(names, schema).where(F.col("flush_no").between(*span))
-            for span, names in by_span.items()
+            self.spark.read.schema(schema).parquet(*paths).where(F.col("flush_no").between(*span))
+            for span, paths in by_span.items()
         )
+        screened = reduce(DataFrame.union, parts)
+        drafts = tuple(map(tuple, progress.drafts))
+        step = Step(self.subscription.job, progress.n_loads, drafts, draft.get("name"))
+        kept = self._inbox.new_name("draft") if draft and "folder" not in draft else None
+
+        def keep_draft() -> None:
+            if kept:
+                messages = screened.where(F.col("flush_no") == draft["flush"])
+                messages.write.parquet(f"{self._inbox.path}/{kept}")
+
         with scratch_scope(self.spark):
-            step = Step(self.subscription.job, self._progress.n_loads)
-            counts = self.load(reduce(DataFrame.union, parts), step)
-        self._progress.loading = {}
-        self._progress.n_loads += 1
-        self._save(counts)
-        for name in loading.keys() - self._progress.waiting.keys():
+            counts, _ = in_parallel(self.spark, lambda: self.load(screened, step), keep_draft)
+        if kept:
+            draft |= {"folder": kept, "counts": {name: n for name, (_, n) in counts.items()}}
+        progress.loading, progress.drafts = {}, []
+        progress.n_loads += 1
+        self._save({name: n for name, (n, _) in counts.items()})
+        for name in loading.keys() - progress.waiting.keys():
             self._inbox.release(name)
-        log.info("%s so far: %s", type(self).__name__, self._progress.counts)
-
-    def _read(self, names: list[str], schema: StructType) -> DataFrame:
-        paths = [f"{self._inbox.path}/{name}" for name in names]
-        return self.spark.read.schema(schema).parquet(*paths)
+        log.info("%s so far: %s", type(self).__name__, progress.counts)
 
     def _save(self, counts: dict[str, int]) -> None:
         totals = Counter(self._progress.counts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwake.functions.clock import period_number, seconds_between
+from tripwake.functions.clock import add_seconds, date_of, period_number, seconds_between
 from tripwake.functions.geo import CELL, SERVICE_AREA
 from tripwake.operators.sequences import Sequences, running
 from tripwake.operators.tracks import is_slow, speeds_by_cell
@@ -13,7 +13,7 @@ from tripwake.operators.trajectory import timed_readings
 from tripwake.schemas import ARRIVAL, TABLES
 from tripwake.sources.messages import decode_readings
 from tripwake.storage.scratch import cached
-from tripwake.storage.table import Step, Table
+from tripwake.storage.table import Division, Step, Table
 from tripwake.streaming.subscription import Subscription
 
 
@@ -29,6 +29,7 @@ def track_latest_positions(subscription: Subscription, path: str) -> Table:
         "vehicle_id bigint, message_id bigint, tstamp timestamp_ntz, "
         "latitude double, longitude double, trip_id bigint",
         key=["vehicle_id"],
+        division=Division.by_range("vehicle_id", bits=16),
     )
     newest_first = F.struct(
         (-period_number("tstamp", 1)).alias("age"),
@@ -59,7 +60,7 @@ def track_cell_speeds(
     """Keep speed figures per grid cell and sliding window, from a topic of breadcrumb rows.
 
     Rows count however late they are, so no window ever closes. The windows are therefore kept in
-    the table alone and not in the stream's state; a batch rewrites only those it touches.
+    the table alone and not in the stream's state; a batch rewrites only the dates it touches.
     """
     key = ["window_start", *CELL]
     windows = Table(
@@ -68,6 +69,7 @@ def track_cell_speeds(
         "window_start timestamp_ntz, cell_y bigint, cell_x bigint, "
         "n_readings bigint, n_slow bigint, mean_speed double, min_speed double",
         key=key,
+        division=Division.by_date("window_date", "window_start"),
     )
 
     def merged(parts: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def track_cell_speeds(
 
     def handle(batch: DataFrame, step: Step) -> None:
         with cached(merged(batch)) as arrived:
-            touched = windows.read_near(arrived, "window_start").join(arrived, key, "left_semi")
+            touched = windows.read_near(arrived).join(arrived, key, "left_semi")
             windows.upsert(merged(touched.unionByName(arrived)), step)
 
     readings = speeds_by_cell(subscription.stream(TABLES["breadcrumb"]), cells_per_degree)
@@ -123,28 +125,29 @@ def track_sessions(subscription: Subscription, path: str, gap_seconds: int = 600
     within one period of `gap_seconds` always share a session, so they are merged before any
     sorting, and even a vehicle id that many buses share leaves only a few rows per hour.
     """
-    key = ["vehicle_id", "started_at"]
     sessions = Table(
         subscription.spark,
         path,
         "vehicle_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "n_readings bigint, n_no_position bigint",
-        key=key,
+        division=Division.by_date("end_date", "ended_at"),
     )
 
     def handle(batch: DataFrame, step: Step) -> None:
         with cached(_merged_periods(batch, "period")) as arrived:
             earliest = arrived.groupBy("vehicle_id").agg(F.min("started_at").alias("earliest"))
+            first_day = date_of(add_seconds(F.min("earliest"), F.lit(-gap_seconds)))
+            first_day = earliest.agg(first_day.cast("string")).first()[0]
+            days = [day for day in sessions.contents() if first_day and day >= first_day]
             touched = (
-                sessions.read()
+                sessions.read(days)
                 .join(earliest, "vehicle_id")
                 .where(seconds_between("ended_at", "earliest") <= gap_seconds)
                 .withColumn("stored", F.lit(True))
                 .drop("earliest")
             )
             joined = _sessions(touched.unionByName(arrived, allowMissingColumns=True), gap_seconds)
-            absorbed = touched.join(joined, key, "left_anti").withColumnRenamed("stored", "deleted")
-            sessions.upsert(absorbed.unionByName(joined, allowMissingColumns=True), step)
+            sessions.upsert(joined, step, keys=touched.select("vehicle_id", "ended_at"))
 
     staged = subscription.stream(TABLES["staged_readings"]).where("vehicle_id IS NOT NULL")
     moments = timed_readings(staged).select(

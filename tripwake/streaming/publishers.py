@@ -75,20 +75,24 @@ def publish_readings(
     return _publish(responses, TABLES["breadcrumb_responses"], fleet, outputs)
 
 
-def _stop_messages(pages: DataFrame) -> DataFrame:
+def _stop_messages(pages: DataFrame, first_table_only: bool) -> DataFrame:
     vehicle = F.col("vehicle_id").cast("string").alias("vehicle_id")
     payload = strict_json.encode(F.struct(*STOP_FIELDS, vehicle, "trip_id"))
-    records = polls.first_trip_table(pages).withColumnRenamed("row_no", "record_no")
+    scrape = polls.first_trip_table if first_table_only else polls.all_trip_tables
+    records = scrape(pages).withColumnRenamed("event_no_trip", "trip_id")
     return _as_messages(records.withColumn("payload", payload))
 
 
 def publish_stop_events(
-    pages: Subscription, fleet: DataFrame, topic: str, failures: str
+    pages: Subscription, fleet: DataFrame, topic: str, failures: str, first_table_only: bool = False
 ) -> dict[str, int]:
-    """Publish the rows of the first table on each listed vehicle's pages, with vehicle and trip.
+    """Publish the stop records of all trips on the listed vehicles' pages, with vehicle and trip.
 
     Polls that failed and pages without a table are listed in `failures`. Returns how many
     messages this run published and how many such pages it met.
     """
-    outputs = {"published": (_stop_messages, topic), "failed_polls": (polls.failed_pages, failures)}
+    outputs = {
+        "published": (lambda rows: _stop_messages(rows, first_table_only), topic),
+        "failed_polls": (polls.failed_pages, failures),
+    }
     return _publish(pages, TABLES["stop_pages"], fleet, outputs)

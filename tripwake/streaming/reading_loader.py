@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.operators import reading_rules
-from tripwake.operators.reading_rules import ANY_DATE, FIRST_COPIES, OK, STANDARD, ReadingRules
+from tripwake.operators.reading_rules import OK, READING_IDENTITY, STANDARD, ReadingRules
 from tripwake.operators.trajectory import rebuild
-from tripwake.operators.trips import absent_trips
-from tripwake.schemas import ARRIVAL, MESSAGE, READING_COLUMNS
+from tripwake.schemas import ARRIVAL, READING_COLUMNS, ddl
 from tripwake.session import in_parallel
-from tripwake.storage.files import Folder, Record
+from tripwake.storage.files import Record
 from tripwake.storage.outputs import write_quarantine
+from tripwake.storage.scratch import materialize
 from tripwake.storage.staging import archive_readings, staged
 from tripwake.storage.table import Step, Table
-from tripwake.storage.warehouse import Warehouse
-from tripwake.streaming.flushes import FlushingSubscriber
+from tripwake.storage.warehouse import Warehouse, by_trip_range
+from tripwake.streaming.flushes import Counts, FlushingSubscriber, Tally
 from tripwake.streaming.subscription import Subscription
 
+# The memory of duplicates: each reading's identity, and the step or draft that first saw it.
+_SEEN = ddl({name: READING_COLUMNS[name] for name in READING_IDENTITY} | {"seen_by": "string"})
+
 
 class ReadingLoader(FlushingSubscriber):
     """Check readings, rebuild each flush's trips and append them to the breadcrumb table.
@@ -44,32 +47,35 @@ class ReadingLoader(FlushingSubscriber):
         self.rules = rules
         self.codec = codec
         self.unknown_position = unknown_position
-        self._seen = Table(self.spark, f"{subscription.state}/seen", FIRST_COPIES)
+        by_trip = by_trip_range("event_no_trip")
+        self._seen = Table(self.spark, f"{subscription.state}/seen", _SEEN, division=by_trip)
         self._service_day = Record(self.spark, f"{subscription.state}/service_day")
 
     def screen(self, messages: DataFrame) -> DataFrame:
         return reading_rules.screen(messages, self.rules)
 
-    def load(self, screened: DataFrame, step: Step) -> dict[str, int]:
+    def load(self, screened: DataFrame, step: Step) -> Counts:
         if self.rules.checked:
-            firsts = self._remember_first_copies(screened, step)
+            firsts = self._first_copies(screened, step)
             judged = reading_rules.judge(firsts, self.rules, self._held_date(firsts))
             verdicts = reading_rules.verdicts(screened, judged)
         else:
             judged = verdicts = screened.fillna({"reason": OK})
         rejected = verdicts.where(F.col("reason") != OK)
-        counts, _ = in_parallel(
-            self.spark,
+        actions = [
             lambda: self._load_accepted(judged.where(F.col("reason") == OK), step),
             lambda: write_quarantine(rejected, self.warehouse.quarantine("readings"), step),
-        )
-        return counts
+        ]
+        if self.rules.checked:
+            seen = firsts.withColumn("seen_by", step.draft_name(str(step)))
+            actions.append(lambda: self._seen.append(seen, step))
+        return in_parallel(self.spark, *actions)[0]
 
-    def _remember_first_copies(self, screened: DataFrame, step: Step) -> DataFrame:
-        """The readings that no earlier load has seen, added to the memory of duplicates."""
-        self._seen.tidy(lambda seen: seen.orderBy(*reading_rules.READING_IDENTITY))
-        seen = self._seen.read_near(screened, "event_no_trip")
-        return self._seen.append(reading_rules.first_copies(screened, seen), step)
+    def _first_copies(self, screened: DataFrame, step: Step) -> DataFrame:
+        """The readings that no load has seen, apart from earlier attempts at these flushes."""
+        attempts = [str(step), *(name for _, name in step.drafts)]
+        seen = self._seen.read_near(screened).where(~F.col("seen_by").isin(attempts))
+        return materialize(reading_rules.first_copies(screened, seen), "firsts")
 
     def _held_date(self, firsts: DataFrame) -> str | None:
         """For a single-day run, the first operation date of the whole stream."""
@@ -80,27 +86,27 @@ class ReadingLoader(FlushingSubscriber):
             self._service_day.write(1, {"date": date})
         return date
 
-    def _load_accepted(self, accepted: DataFrame, step: Step) -> dict[str, int]:
-        rows = accepted.select(*READING_COLUMNS, "flush_no", *ARRIVAL)
-        with staged(rows, self.staging) as readings:
-            counts = readings.agg(
-                F.count("*").alias("accepted"),
-                F.count_if(reading_rules.no_position()).alias("accepted_without_position"),
-            ).first()
-            if counts.accepted:
+    def _load_accepted(self, accepted: DataFrame, step: Step) -> Counts:
+        tally = Tally(
+            accepted.select(*READING_COLUMNS, "flush_no", *ARRIVAL),
+            step,
+            accepted=F.lit(True),
+            accepted_without_position=reading_rules.no_position(),
+        )
+        with staged(tally.rows, self.staging) as readings:
+            if tally.counts()["accepted"][0]:
                 in_parallel(
                     self.spark,
                     lambda: self._write_warehouse(readings, step),
                     lambda: self._write_archive(readings, step),
                 )
-        return counts.asDict()
+        return tally.counts()
 
     def _write_warehouse(self, readings: DataFrame, step: Step) -> None:
-        trip = self.warehouse.trip
         _, breadcrumbs = in_parallel(
             self.spark,
-            lambda: trip.append(absent_trips(readings, trip.read(), ARRIVAL), step),
-            lambda: rebuild(readings, within=["flush_no"], arrival=ARRIVAL),
+            lambda: self.warehouse.insert_trips(readings, ARRIVAL, step),
+            lambda: rebuild(readings, within=["flush_no"], arrival=ARRIVAL, keep=["flush_no"]),
         )
         if self.unknown_position is not None:
             breadcrumbs = breadcrumbs.fillna(self.unknown_position, ["latitude", "longitude"])
@@ -108,22 +114,4 @@ class ReadingLoader(FlushingSubscriber):
 
     def _write_archive(self, readings: DataFrame, step: Step) -> None:
         if self.archive:
-            archive_readings(readings, self.archive, step, self.codec)
-
-
-def replay_misdated(
-    spark: SparkSession, warehouse: Warehouse, state: str, archive: str
-) -> dict[str, int]:
-    """Load the quarantined readings whose only fault may have been their date.
-
-    A message that comes a day late is rejected, and if it opens a flush, all the others are. The
-    quarantine is read as a topic of its own, so each of them is given one second chance.
-    """
-    quarantine = warehouse.quarantine("readings")
-    if not Folder(spark, quarantine).names():
-        return {}
-    rejected = spark.readStream.schema(f"{MESSAGE}, reason string").parquet(
-        quarantine, recursiveFileLookup=True
-    )
-    misdated = rejected.where("reason = 'other_date'").drop("reason")
-    return ReadingLoader(Subscription(spark, misdated, state), warehouse, archive, ANY_DATE).run()
+            archive_readings(readings, self.archive, step, self.codec, with_arrival=True)

@@ -13,7 +13,7 @@ from tripwake.operators.sequences import Sequences, last_known, running
 from tripwake.schemas import ARRIVAL, MESSAGE
 from tripwake.storage.outputs import write_journal
 from tripwake.storage.scratch import cached
-from tripwake.storage.table import Step, Table
+from tripwake.storage.table import Division, Step, Table
 from tripwake.streaming.subscription import Subscription, counted
 
 
@@ -74,6 +74,7 @@ def count_ingest(subscription: Subscription, topics: dict[str, str], path: str)
         path,
         "feed string, minute_start timestamp_ntz, n_messages bigint, n_bytes bigint",
         key=["feed", "minute_start"],
+        division=Division.by_date("received_date", "minute_start"),
     )
     feeds = (
         replace(subscription, topic=topic).stream().withColumn("feed", F.lit(feed))

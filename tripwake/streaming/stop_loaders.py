@@ -11,14 +11,13 @@ from tripwake.functions.clock import date_of
 from tripwake.operators import stop_rules
 from tripwake.operators.reading_rules import OK
 from tripwake.operators.stop_rules import FOR_ENRICHING, FOR_LOADING, STOPEVENT, StopRules
-from tripwake.operators.trips import updated_trips
 from tripwake.session import in_parallel
 from tripwake.storage.outputs import write_journal, write_quarantine
 from tripwake.storage.scratch import cached
 from tripwake.storage.staging import archive, staged
 from tripwake.storage.table import Step
 from tripwake.storage.warehouse import Warehouse
-from tripwake.streaming.flushes import FlushingSubscriber
+from tripwake.streaming.flushes import Counts, FlushingSubscriber, Tally
 from tripwake.streaming.subscription import Subscription
 
 
@@ -48,7 +47,7 @@ class _StopSubscriber(FlushingSubscriber):
     def screen(self, messages: DataFrame) -> DataFrame:
         return stop_rules.screen(messages, self.rules)
 
-    def load(self, screened: DataFrame, step: Step) -> dict[str, int]:
+    def load(self, screened: DataFrame, step: Step) -> Counts:
         verdicts = stop_rules.judge(screened)
         accepted = verdicts.where(F.col("reason") == OK)
         rejected = verdicts.where(F.col("reason") != OK)
@@ -59,18 +58,17 @@ class _StopSubscriber(FlushingSubscriber):
         ]
         if self.journal:
             actions.append(lambda: write_journal(accepted, self.journal, step))
-        return {"accepted": in_parallel(self.spark, *actions)[0]}
+        return in_parallel(self.spark, *actions)[0]
 
-    def _stage_and_store(self, accepted: DataFrame, step: Step) -> int:
-        with staged(stop_rules.to_stop_events(accepted, self.rules), self.staging) as events:
-            n_events = events.count()
-            if n_events:
+    def _stage_and_store(self, accepted: DataFrame, step: Step) -> Counts:
+        tally = Tally(stop_rules.to_stop_events(accepted, self.rules), step, accepted=F.lit(True))
+        with staged(tally.rows, self.staging) as events:
+            if tally.counts()["accepted"][0]:
                 self.store(events, step)
-        return n_events
+        return tally.counts()
 
     def _archive(self, events: DataFrame, step: Step) -> None:
-        dated = events.select(*STOPEVENT, date_of("received_at").alias("archive_date"))
-        archive(dated, self.archive, step)
+        archive(events, STOPEVENT, date_of("received_at"), self.archive, step)
 
 
 class StopEventLoader(_StopSubscriber):
@@ -111,10 +109,9 @@ class TripEnricher(_StopSubscriber):
         super().__init__(subscription, warehouse, archive, rules)
 
     def store(self, events: DataFrame, step: Step) -> None:
-        trip = self.warehouse.trip
         with cached(stop_rules.fill_from_later_events(events)) as filled:
             in_parallel(
                 self.spark,
-                lambda: trip.upsert(updated_trips(filled, trip.read()), step),
+                lambda: self.warehouse.enrich_trips(filled, step),
                 lambda: self._archive(filled, step),
             )

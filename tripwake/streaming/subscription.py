@@ -7,7 +7,6 @@ consumer that stops continues where it left off.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripwake.schemas import MESSAGE
 from tripwake.sources.tables import leaves_cores_idle, table_path
-from tripwake.storage.files import Folder, Record
+from tripwake.storage.files import Folder, lasting_name
 from tripwake.storage.scratch import scratch_scope
 from tripwake.storage.table import Step, Table
 
@@ -32,13 +31,10 @@ class Pace:
     `every`: seconds between micro-batches, to run until stopped; by default the consumer ends
     when the backlog is done.
     `files_per_batch`: the most topic files to take into one micro-batch.
-    `close_last_flush`: whether the end of the backlog also ends its last flush. Turn it off if
-    more messages of that period may follow; they are then loaded together by a later run.
     """
 
     every: float | None = None
     files_per_batch: int | None = None
-    close_last_flush: bool = True
 
 
 def counted(stream: DataFrame) -> DataFrame:
@@ -65,13 +61,7 @@ class Subscription:
 
     @cached_property
     def job(self) -> str:
-        """A name that lasts as long as the state folder, to tell this consumer's steps apart."""
-        record = Record(self.spark, f"{self.state}/identity")
-        version, content = record.latest()
-        if not version:
-            content = {"job": uuid.uuid4().hex[:12]}
-            record.write(1, content)
-        return content["job"]
+        return lasting_name(self.spark, self.state)
 
     def stream(self, schema: str = MESSAGE, spread_by: str | None = None) -> DataFrame:
         """The topic's rows. With `spread_by`, a unique column, small batches use all cores."""

@@ -20,6 +20,7 @@ from tripwake.operators.trajectory import trip_readings
 from tripwake.schemas import TABLES
 from tripwake.storage.scratch import cached
 from tripwake.storage.table import Step, Table
+from tripwake.storage.warehouse import by_trip_range
 from tripwake.streaming.subscription import Subscription
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -39,11 +40,12 @@ def _run_with_trip_state(
     State rows have null in the columns they lack, so they sort first by arrival. The output is
     written before the state: a repeated batch then starts from the same state, or is skipped.
     """
-    state = Table(subscription.spark, f"{subscription.state}/trips", state_schema, key=["trip_id"])
+    path = f"{subscription.state}/trips"
+    state = Table(subscription.spark, path, state_schema, ["trip_id"], by_trip_range())
 
     def handle(batch: DataFrame, step: Step) -> None:
         trips = batch.select("trip_id").distinct()
-        known = state.read_near(batch, "trip_id").join(trips, "trip_id", "left_semi")
+        known = state.read_near(batch).join(trips, "trip_id", "left_semi")
         with cached(advance(known.unionByName(batch, allowMissingColumns=True))) as rows:
             output.append(emit(rows), step)
             state.upsert(remember(rows), step)
