@@ -79,10 +79,13 @@ class EmbeddingDedup:
         drawn = items.where(F.pmod(F.xxhash64("digest"), n_items) < self.sample_rows)
         drawn = drawn.orderBy("digest").limit(self.sample_rows).select("vector")
         sample, random = unit_vectors(drawn.toArrow()["vector"]), np.random.default_rng(0)
-        side = math.ceil(min(math.sqrt(n_items / self.cell_rows), len(sample) / 8))
-        index = MultiIndex.fit(sample, side, random)
+        # The queries are kept out of the fit, which would flatter their recall.
+        queries, fitted = sample[::2][: self.query_rows], sample
+        if len(sample) > 1:
+            fitted = np.delete(sample, 2 * np.arange(len(queries)), axis=0)
+        side = math.ceil(min(math.sqrt(n_items / self.cell_rows), len(fitted) / 8))
+        index = MultiIndex.fit(fitted, side, random)
 
-        queries = sample[: self.query_rows]
         true = self._true_neighbours(items, index, queries)
         farthest = self._farthest_neighbours(index, queries, random)
         n_cells = max(index.cells_for_recall(queries, n, self.recall) for n in (true, farthest))
