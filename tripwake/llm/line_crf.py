@@ -89,14 +89,22 @@ class LineCrf:
 
     @classmethod
     def fit(cls, lines: Lines, labels: np.ndarray, penalty: float = 0.05) -> LineCrf:
-        """Fit to one label per text, with a squared `penalty` on leaving the untrained model."""
+        """Fit to one label per text, with a squared `penalty` on leaving the untrained model.
+
+        Labels of whole texts reward a model in which all lines simply agree. The neighbours'
+        features and the coupling are therefore penalised more than a line's own features.
+        """
         start = cls.untrained()
         start = np.append(start.weights, start.coupling)
-        best = _minimise(training_loss(lines, labels, start, penalty), start)
+        n_own = len(FEATURES) + 1
+        penalties = penalty * np.repeat([1, 20, 400], [n_own, 2 * n_own, 1])
+        best = _minimise(training_loss(lines, labels, start, penalties), start)
         return cls(best[:-1], float(best[-1]))
 
 
-def training_loss(lines: Lines, labels: np.ndarray, centre: np.ndarray, penalty: float) -> Callable:
+def training_loss(
+    lines: Lines, labels: np.ndarray, centre: np.ndarray, penalty: np.ndarray | float
+) -> Callable:
     """The loss and its gradient, as a function of the weights followed by the coupling."""
     inputs, shares, text = _in_context(lines), _length_shares(lines), owners(lines.bounds)
     sign = np.where(labels == 1, 1, -1) * (1 - 2 * _LABEL_NOISE)
