@@ -221,7 +221,8 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     loss = read_loss_text(F.col("text"), F.col("loss_spans"))
-    in_order = F.struct(F.isnull("segment"), "segment", F.array_join("turns", "").alias("turns"), "loss")
+    turn_text = F.array_join("turns", "").alias("turns")
+    in_order = F.struct(F.isnull("segment"), "segment", turn_text, "loss")
     return (
         segments.select("conv_id", "segment", "text", turns.alias("turns"), loss.alias("loss"))
         .groupBy("conv_id")

@@ -49,9 +49,10 @@ def computed(
     The function takes an iterator of arrays (of lists, for several inputs), and yields the
     results as arrays by name, in the order of the rows and in pieces of any size.
     """
+    several = len(inputs) > 1
 
     def as_structs(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        batches = (each.flatten() if each.type.num_fields > 1 else each.field(0) for each in structs)
+        batches = (each.flatten() if several else each.field(0) for each in structs)
         for columns in compute(batches):
             yield pa.record_batch(columns).to_struct_array()
 

@@ -109,7 +109,8 @@ class JaccardJoin:
             frames.join_stored(texts, routes.select("id"), ["id"], "left_semi")
             .join(routes, "id")
             .select("id", "copies", "text", "block", F.explode("partners").alias("partner"))
-            .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner"))
         )
         return members, items, tiles.drop("partner")
 

@@ -22,7 +22,8 @@ def distinct_items(members: DataFrame, *payload: str) -> DataFrame:
     """One stored row per `digest`: its least `id`, its number of `copies`, and its payload."""
     merged = members.where("digest IS NOT NULL").groupBy("digest")
     firsts = [F.first(name).alias(name) for name in payload]
-    return store(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *firsts), "items")
+    items = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *firsts)
+    return store(items, "items")
 
 
 def _least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -31,11 +31,14 @@ def word_count(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
+def cyclic_weights(
+    docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """A `weight` per source: the cycle over and over, for the sources by code point, null last."""
     sources = docs.select(F.isnull(source_col).alias("unnamed"), F.col(source_col).alias("name"))
     in_order = Sequences.of(frames.store(sources.distinct(), "sources"), [], ["unnamed", "name"])
-    weight = F.get(F.lit([float(each) for each in cycle]), (F.col("n") - 1).cast("int") % len(cycle))
+    place = ((F.col("n") - 1) % len(cycle)).cast("int")
+    weight = F.get(F.lit([float(each) for each in cycle]), place)
     numbered = in_order.scan(n=position()).rows
     return numbered.select(F.col("name").alias(source_col), weight.alias("weight"))
 
@@ -72,7 +75,7 @@ class Mixer:
         """A stored row per source: `source_size`, and per budget its target and threshold."""
         lots = sizes.select(_key(self.source_col).alias("key"), self._lot().alias("lot"), "size")
         targets = frames.store(self._targets(lots, weights), "targets")
-        quota = F.struct("budget", "target", "epochs", F.expr("coalesce(threshold, 0) AS threshold"))
+        quota = F.expr("struct(budget, target, epochs, coalesce(threshold, 0) AS threshold)")
         plan = (
             targets.join(_thresholds(lots, targets), ["key", "budget"], "left")
             .groupBy("key", "source_size")

@@ -85,7 +85,9 @@ def score_quality(docs: DataFrame, model: LineCrf, text_col: str = "text") -> Da
     return frames.unpack(frames.pack(docs).select("row", scores), "score", "line_scores")
 
 
-def keep_good(docs: DataFrame, model: LineCrf, threshold: float, text_col: str = "text") -> DataFrame:
+def keep_good(
+    docs: DataFrame, model: LineCrf, threshold: float, text_col: str = "text"
+) -> DataFrame:
     """The documents that score `threshold` or more, with their columns as they were."""
     scored = score_quality(frames.pack(docs, text=F.col(text_col)), model)
     return frames.unpack(scored.where(F.col("score") >= threshold))

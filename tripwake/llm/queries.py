@@ -140,4 +140,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether it passes."""
     scored = score_quality(_documents(spark, data_dir), quality_model(spark, data_dir))
     passes = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", passes.alias("predicted"))
+    held_out = _held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", passes.alias("predicted"))

@@ -30,6 +30,7 @@ from tripwake.llm.texts import Texts, bounds_of, changes, list_array, mix, owner
 # A row is a parcel of pieces for a bucket, or spans of a document, each as start << 32 | end.
 _DEALT = "bucket long, parcel binary, id long, span long"
 _MOST_FREQUENT_ANCHORS = 2**20
+_BUCKETS_PER_TASK = 4
 _PIECES_AT_ONCE = 2**18
 _BYTES_AT_ONCE = 2**17
 
@@ -100,7 +101,8 @@ class SuffixDedup:
     def _removed(self, texts: DataFrame) -> DataFrame:
         """The `id` and the `removed` spans of every document that has any."""
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_buckets = max(4 * frames.shuffle_partitions(texts), math.ceil(n_bytes / self.bucket_bytes))
+        for_all_tasks = _BUCKETS_PER_TASK * frames.shuffle_partitions(texts)
+        n_buckets = max(for_all_tasks, math.ceil(n_bytes / self.bucket_bytes))
         frequent = self._frequent_anchors(texts, n_bytes / n_buckets / 2)
         dealer = _Dealer(self.width, self.block_bytes, n_buckets, frequent)
         schema = "removed array<struct<start long, end long>>"
@@ -181,7 +183,8 @@ class _Dealer:
         lead, (bucket, shelf) = lead[order], np.divmod(slots[order], SHELVES)
         n_places = np.diff(firsts, append=len(places))[order]
         offsets = runs.offset[places[ranges(firsts[order], n_places)]]
-        pieces = Pieces(runs.pieces.take(runs.piece[lead]), runs.doc[lead], shelf, n_places, offsets)
+        texts = runs.pieces.take(runs.piece[lead])
+        pieces = Pieces(texts, runs.doc[lead], shelf, n_places, offsets)
         opens = np.flatnonzero(changes(bucket))
         parcels = pa.array(pieces.parcels(np.append(opens, len(bucket))), pa.binary())
         nothing = pa.nulls(len(opens), pa.int64())
@@ -243,7 +246,8 @@ def _bucket_sorter(width: int, most_bytes: int):
                     room = max(room, 2 * n_bytes)
         if held:
             pieces, held = Pieces.joined(held), []
-            yield pa.record_batch(_span_columns(pieces.in_documents(pieces.repeats(width)).merged()))
+            removed = pieces.in_documents(pieces.repeats(width)).merged()
+            yield pa.record_batch(_span_columns(removed))
 
     return sort_bucket
 

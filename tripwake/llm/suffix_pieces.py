@@ -113,7 +113,8 @@ class Pieces:
             opens = changes(later - np.arange(len(later))) | changes(row_of[later])
             first, last = later[opens], later[np.roll(opens, -1)]
             origin = texts.bounds[row_of[first]]
-            found.append((rows[row_of[first]], starts[first] - origin, starts[last] - origin + width))
+            start, end = starts[first] - origin, starts[last] - origin + width
+            found.append((rows[row_of[first]], start, end))
         return Spans(*map(np.concatenate, zip(*found)))
 
     def in_documents(self, spans: Spans) -> Spans:
@@ -121,7 +122,8 @@ class Pieces:
         n_places = self.n_places[spans.doc]
         offsets = self.offsets[ranges(bounds_of(self.n_places)[spans.doc], n_places)]
         each = np.repeat(np.arange(len(n_places)), n_places)
-        return Spans(self.doc[spans.doc[each]], offsets + spans.start[each], offsets + spans.end[each])
+        start, end = offsets + spans.start[each], offsets + spans.end[each]
+        return Spans(self.doc[spans.doc[each]], start, end)
 
     def without_whole(self, spans: Spans) -> Pieces:
         """The pieces that no single one of the spans covers from end to end."""

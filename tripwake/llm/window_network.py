@@ -119,7 +119,8 @@ class Trainer:
         """One pass over the places, in random order."""
         places = self._random.permutation(places)
         for first in range(0, len(places), self._batch_tokens):
-            sparse, dense = self.network.gradients(tokens, places[first : first + self._batch_tokens])
+            batch = places[first : first + self._batch_tokens]
+            sparse, dense = self.network.gradients(tokens, batch)
             tables = self.network.embeddings, self.network.gates
             for table, rates, (rows, values) in zip(tables, self._rates, sparse):
                 width, rows = table.shape[1], rows.ravel()

@@ -32,6 +32,8 @@ _MOST_POSITIONS = 6
 # also holds other texts, it takes several pages to tell that from chance.
 _CONSTANT_SHARE = 0.8
 _FEWEST_WITNESSES = 4
+# Text counts so many times more within an article element, and again under a headline.
+_MARKUP_WEIGHT = 10
 
 
 @dataclass(slots=True, eq=False)
@@ -192,11 +194,11 @@ class Wrapper:
         return self._sizes[slot]
 
     def _weight(self, path: tuple[Node, ...]) -> float:
-        """The varying text that a container usually holds. Markup for articles counts for much."""
+        """The varying text that a container usually holds."""
         declared = any(node.tag in ("article", "main") for node in path)
-        titled = any(child.tag == "h1" for child in path[-1].children)
+        titled = any(child.tag == "h1" for child in path[-1].children[:-1])
         usual = self._size(path[-1])[0] / (len(self._slot[path[-1]].nodes) + 1)
-        return usual * (10 if declared else 1) * (10 if titled and len(path[-1].children) > 1 else 1)
+        return usual * _MARKUP_WEIGHT ** (declared + titled)
 
     def _varies(self, node: Node) -> bool:
         varying, total = self._size(node)
