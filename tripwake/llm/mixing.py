@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tripwake.functions.columns import ColumnOrName
 from tripwake.llm import frames
 from tripwake.operators.joins import look_up
-from tripwake.operators.sequences import Sequences, position
 
 _HASH_BITS = 60
 _BUCKET_BITS = 10
@@ -35,12 +34,18 @@ def cyclic_weights(
     docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
 ) -> DataFrame:
     """A `weight` per source: the cycle over and over, for the sources by code point, null last."""
-    sources = docs.select(F.isnull(source_col).alias("unnamed"), F.col(source_col).alias("name"))
-    in_order = Sequences.of(frames.store(sources.distinct(), "sources"), [], ["unnamed", "name"])
-    place = ((F.col("n") - 1) % len(cycle)).cast("int")
-    weight = F.get(F.lit([float(each) for each in cycle]), place)
-    numbered = in_order.scan(n=position()).rows
-    return numbered.select(F.col("name").alias(source_col), weight.alias("weight"))
+    in_order = docs.select(F.col(source_col).alias("name")).distinct()
+    in_order = in_order.orderBy(F.asc_nulls_last("name")).select(
+        "name", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+    )
+    in_order = frames.store(in_order, "sources")
+    # One row per partition of the sort turns places within a partition into ranks.
+    parts = in_order.groupBy("part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    shifts = parts.selectExpr("part", "sum(n) OVER (ORDER BY part) - n - first AS shift")
+    turn = F.expr(f"int((place + shift) % {len(cycle)})")
+    weight = F.get(F.lit([float(each) for each in cycle]), turn).alias("weight")
+    ranked = in_order.join(F.broadcast(shifts), "part")
+    return ranked.select(F.col("name").alias(source_col), weight)
 
 
 def _key(source_col: str) -> Column:
