@@ -76,14 +76,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_stored(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, size: int | None = None
-) -> DataFrame:
-    """Join on well-spread keys. A small table is broadcast, so that the rows stay in place.
-
-    `size` counts the table's values where its rows hold arrays; otherwise its rows are counted.
-    """
-    small = (table.count() if size is None else size) <= BROADCAST_ROWS.of(rows.sparkSession)
+def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a narrow table on well-spread keys. If it is small, the rows stay in place."""
+    small = table.count() <= BROADCAST_ROWS.of(rows.sparkSession)
     return rows.join(F.broadcast(table) if small else table, list(keys), how)
 
 

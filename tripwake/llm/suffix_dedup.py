@@ -82,7 +82,6 @@ class SuffixDedup:
         packed = frames.pack(docs, id=F.col(self.id_col).cast("long"))
         text = frames.utf8(F.col("row")[self.text_col])
         removed = frames.store(self._removed(packed.select("id", text.alias("text"))), "removed")
-        n_spans = removed.agg(F.sum(F.size("removed"))).first()[0] or 0
 
         def cut_out(batches):
             for texts, spans in batches:
@@ -92,7 +91,7 @@ class SuffixDedup:
 
         text_if_cut = F.when(F.col("removed").isNotNull(), text)
         return (
-            frames.join_stored(packed, removed, ["id"], "left", n_spans)
+            packed.join(removed, "id", "left")
             .select("*", frames.computed(cut_out, "rest binary", text_if_cut, "removed"))
             .withColumn("kept_bytes", F.coalesce("rest", text))
             .withColumn("removed", F.coalesce("removed", F.array()))
