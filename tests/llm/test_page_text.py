@@ -28,6 +28,12 @@ LAYOUTS = {
     "opaque_names": f"""<div class="qa">{LEGAL}</div><div class="qb"><div class="qc"><h1>{{title}}
         </h1></div><div class="qd">{{body}}<div class="qe">Print this</div>{{links}}</div>
         <div class="qf">{{comments}}</div></div>""",
+    "misleading_names": f"""<div id="header"><h1>Site</h1></div><div class="page sidebar-left">
+        <div class="story"><h2>{{title}}</h2>{{body}}</div><div class="side">{{advert}}</div>
+        <div><article>{{advert}}</article><article>{{title}}</article></div></div>""",
+    "sections": f"""<nav>{MENU}</nav><div><h1>{{title}}</h1><section id="lead"></section>
+        <div class="cookie-notice">{LEGAL}</div><section id="rest">{{body}}</section>
+        <section class="replies">{{comments}}</section></div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{advert}}
         <tr><td>{LEGAL}</table>""",
 }
@@ -66,9 +72,14 @@ def test_template_and_furniture_go_and_the_article_stays(layout):
     assert texts_of(*pages) == list(articles)
 
 
-def test_a_lone_page_and_near_copies_keep_their_article():
-    source, article = page("marked_up", 4)
+@pytest.mark.parametrize("layout", ["marked_up", "misleading_names", "sections", "table"])
+def test_a_lone_page_keeps_its_article(layout):
+    source, article = page(layout, 4)
     assert texts_of(source) == [article]
+
+
+def test_near_copies_keep_their_article():
+    source, article = page("marked_up", 4)
     copies = [source.replace("</header><p>", f"</header><p>Issue {n}<p>") for n in range(9)]
     assert texts_of(*copies) == [article.replace("\n", f"\nIssue {n}\n", 1) for n in range(9)]
 

@@ -17,17 +17,21 @@ from tripwake.llm.dom import FLOW, TEXT, Node
 
 # Elements, and words in class names, ids and roles, that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog foot footer masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sharing sidebar social sponsor sponsored subscribe widget""".split()
+_COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
+_FURNITURE_WORDS = _COMMENT_WORDS.union(
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies copyright dialog foot footer menu modal nav navbar navigation
+    newsletter notice pagination popup promo related share sharing side sidebar social sponsor
+    sponsored subscribe widget""".split()
 )
+_SITE_HEADERS = frozenset("head header logo masthead site-header".split())
 _DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# More siblings than this of one label are repeats of one slot, as paragraphs always are.
+# More siblings than this of one label are repeats of one slot, as paragraphs and teasers are.
 _MOST_POSITIONS = 6
+# An element that lays out this share of a page's text frames the page, whatever it is called.
+_FRAME_SHARE = 0.85
 # A text is constant if this share of the different pages has it in the same slot. In a slot that
 # also holds other texts, it takes several pages to tell that from chance.
 _CONSTANT_SHARE = 0.8
@@ -45,12 +49,16 @@ class Slot:
     children: list[Slot] = field(default_factory=list)
 
 
+def _is_placed(node: Node) -> bool:
+    return node.tag not in FLOW and node.tag != "article"
+
+
 def _slots(nodes: list[Node]) -> Slot:
     """The wrapper of one page, or of the repeats of one element."""
     slot = Slot((nodes[0].tag, nodes[0].names), nodes)
     groups: dict[tuple, list[Node]] = {}
     for node in nodes:
-        layout = [(child.tag, child.names) for child in node.children if child.tag not in FLOW]
+        layout = [(child.tag, child.names) for child in node.children if _is_placed(child)]
         counts, seen = (Counter(layout), Counter()) if len(layout) > 1 else ({}, {})
         for child in node.children:
             label, position = (child.tag, child.names), 1
@@ -111,23 +119,35 @@ def _holds(node: Node, tags: tuple[str, ...]) -> bool:
     return node.tag in tags or any(_holds(child, tags) for child in node.children)
 
 
-def _is_furniture(node: Node, in_article: bool) -> bool:
+def _unlinked_length(node: Node) -> int:
+    return sum(len(leaf.text) - leaf.linked for leaf in _leaves(node))
+
+
+def _is_furniture(node: Node, page_length: int, in_article: bool) -> bool:
+    """Names can mislead: a frame with a headline or most of the text only has a sidebar, say."""
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_article):
         return True
     if not node.names and node.tag != "form":
         return False
-    names = (name for name in node.names.split() if not name.startswith(_DESCRIBING_PREFIXES))
+    names = [name for name in node.names.split() if not name.startswith(_DESCRIBING_PREFIXES)]
     words = {word.lower() for name in names for word in _WORD.findall(name)}
-    marked = node.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-    return marked and not _holds(node, ("h1", "main"))
+    heads_site = not _SITE_HEADERS.isdisjoint(names)
+    if node.tag != "form" and words.isdisjoint(_FURNITURE_WORDS) and not heads_site:
+        return False
+    if _holds(node, ("main",)) or (_holds(node, ("h1",)) and not heads_site):
+        return False
+    is_frame = words.isdisjoint(_COMMENT_WORDS) and any(c.tag not in FLOW for c in node.children)
+    return not (is_frame and _unlinked_length(node) > _FRAME_SHARE * page_length)
 
 
-def _strip_furniture(node: Node, in_article: bool = False) -> None:
+def _strip_furniture(node: Node, page_length: int, in_article: bool = False) -> None:
     in_article = in_article or node.tag in ("article", "main")
-    node.children = [child for child in node.children if not _is_furniture(child, in_article)]
+    node.children = [
+        child for child in node.children if not _is_furniture(child, page_length, in_article)
+    ]
     for child in node.children:
         if child.children:
-            _strip_furniture(child, in_article)
+            _strip_furniture(child, page_length, in_article)
 
 
 def _leaves(node: Node, within: frozenset | None = None) -> list[Node]:
@@ -156,9 +176,10 @@ class Wrapper:
         for page in pages:
             own = _slots([page])
             _absorb(root, own, match_trees(root, own)[1])
-            _strip_furniture(page)
+            _strip_furniture(page, _unlinked_length(page))
         self._slot: dict[Node, Slot] = {}
         self._index(root)
+        self._n_pages = len(pages)
         self._sizes: dict[Slot, tuple[int, int]] = {}
 
         # Copies of one article agree on everything, so they count as a single witness.
@@ -195,7 +216,10 @@ class Wrapper:
 
     def _weight(self, path: tuple[Node, ...]) -> float:
         """The varying text that a container usually holds."""
-        declared = any(node.tag in ("article", "main") for node in path)
+        declared = any(
+            node.tag in ("article", "main") and len(self._slot[node].nodes) <= self._n_pages
+            for node in path
+        )
         titled = any(child.tag == "h1" for child in path[-1].children[:-1])
         usual = self._size(path[-1])[0] / (len(self._slot[path[-1]].nodes) + 1)
         return usual * _MARKUP_WEIGHT ** (declared + titled)
@@ -225,8 +249,9 @@ class Wrapper:
 
         def continues(node: Node) -> bool:
             alike = (node.tag, node.names) == (core.tag, core.names)
-            of_a_kind = core.names or core.tag == "section" or is_plain(core) and is_plain(node)
-            return bool(node.tag in FLOW or alike and of_a_kind) and self._varies(node)
+            of_a_kind = alike and (core.names or (is_plain(core) and is_plain(node)))
+            in_text = node.tag in FLOW or node.tag == core.tag == "section"
+            return bool(in_text or of_a_kind) and self._varies(node)
 
         region = [node for node in ancestors[-1].children if node is core or continues(node)]
         if any(_holds(node, ("h1",)) for node in region):
