@@ -98,6 +98,6 @@ def test_tied_turns_have_one_order(spark):
 
 def test_it_takes_one_shuffle_and_no_python_and_no_turns_give_no_rows(spark):
     segments = chat.format_conversations(text_turns(spark, []))
-    assert plan_of(segments).count("Exchange") == 1
+    assert plan_of(segments).count("Exchange hashpartitioning") == 1
     assert not re.search("Python|Arrow|Pandas", plan_of(chat.audit_conversations(segments)))
     assert chat.audit_conversations(segments).collect() == []

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwake.functions.columns import ColumnOrName, as_column
+from tripwake.operators.joins import look_up
+from tripwake.storage.scratch import materialize
 
 PART_FIELDS = {
     "type": "string",
@@ -178,19 +180,25 @@ def format_conversations(
     """Format rows of `conv_id`, `turn`, `role` and `parts`, an array of `content_part`.
 
     A row of the result is one `segment` of a conversation, `segment_turns` consecutive turn
-    numbers, so that a very long conversation is spread over many tasks. It has the `text`, the
-    `loss_spans` (the texts of the trained roles), the `attachments` in order with their `uri`,
-    `n_turns`, and `n_tokens` once the placeholders are expanded. Spans are a `start` from 0 and a
-    `length`, in code points.
+    numbers, so that a very long conversation is spread over many tasks; `is_whole` marks the usual
+    case of a single one. It has the `text`, the `loss_spans` (the texts of the trained roles), the
+    `attachments` in order with their `uri`, `n_turns`, and `n_tokens` once the placeholders are
+    expanded. Spans are a `start` from 0 and a `length`, in code points.
     """
-    formatted = _formatted_turns(turns, visitor, trained_roles)
-    segments = formatted.withColumn("segment", F.floor(F.col("turn") / segment_turns))
-    return _concatenated(segments, ["conv_id", "segment"], "turn")
+    segment, key = F.floor(F.col("turn") / segment_turns), F.struct("conv_id").alias("key")
+    number = F.coalesce(segment, F.lit(float("inf")))
+    spread = turns.groupBy(key).agg((F.min(number) == F.max(number)).alias("is_whole"))
+    divided = materialize(spread.where("NOT is_whole"), "divided")
+    formatted = _formatted_turns(turns, visitor, trained_roles).select("*", key)
+    placed = look_up(formatted, divided, ["key"], salt_by="turn").fillna({"is_whole": True})
+    keys = ["conv_id", "segment", "is_whole"]
+    return _concatenated(placed.withColumn("segment", segment), keys, "turn")
 
 
 def whole_conversations(segments: DataFrame) -> DataFrame:
     """One row per conversation, for consumers that need it so; each must then fit in a row."""
-    return _concatenated(segments, ["conv_id"], "segment")
+    joined = _concatenated(segments.where("NOT is_whole"), ["conv_id"], "segment")
+    return segments.where("is_whole").select(joined.columns).union(joined)
 
 
 def read_turns(text: Column) -> Column:
@@ -221,23 +229,18 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     loss = read_loss_text(F.col("text"), F.col("loss_spans"))
-    turn_text = F.array_join("turns", "").alias("turns")
-    in_order = F.struct(F.isnull("segment"), "segment", turn_text, "loss")
-    return (
-        segments.select("conv_id", "segment", "text", turns.alias("turns"), loss.alias("loss"))
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(in_order)).alias("read"),
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("loss")).alias("loss_chars"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("read.turns", ""), 256).alias("turns_sha256"),
-            "loss_chars",
-            F.sha2(F.array_join("read.loss", ""), 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    read = segments.withColumns({"turns": turns, "loss": loss}).selectExpr(
+        *("conv_id", "segment", "is_whole", "bigint(size(turns)) AS n_turns"),
+        *("array_join(turns, '') AS turns", "loss", "bigint(length(text)) AS formatted_chars"),
+    )
+    in_order = F.sort_array(F.collect_list(F.expr("struct(segment IS NULL, segment, turns, loss)")))
+    joined = read.where("NOT is_whole").groupBy("conv_id")
+    joined = joined.agg(
+        *(F.array_join(in_order[name], "").alias(name) for name in ("turns", "loss")),
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+    )
+    return joined.union(read.where("is_whole").select(joined.columns)).selectExpr(
+        *("conv_id", "n_turns", "sha2(turns, 256) AS turns_sha256"),
+        *("bigint(length(loss)) AS loss_chars", "sha2(loss, 256) AS loss_sha256"),
+        "formatted_chars",
     )
