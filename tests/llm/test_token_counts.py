@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import DOCS, documents, prose, with_clashing_columns
 from tests.rows import read_rows
 from tripwake.llm import queries
+from tripwake.llm.__main__ import main
 from tripwake.llm.token_counts import TokenizerFile, count_tokens
 
 TEXTS = [None, "", " ", "a  b\n", "a b", "<|endoftext|>", "é😀", "é", prose(1, 50_000), "a b"]
@@ -68,3 +69,10 @@ def test_the_sample_documents(spark, sample_dir):
         for row in read_rows(sample_dir, "documents")
     ]
     assert_same_rows(queries.token_counts(spark, sample_dir), expected)
+
+
+def test_the_command_line_reuses_a_cache(spark, sample_dir, tmp_path):
+    for run in ("first", "second"):
+        main(f"token_counts --data {sample_dir} --cache {tmp_path} --save {tmp_path}/{run}".split())
+        cached = spark.read.parquet(f"{tmp_path}/{run}").select("cached").distinct()
+        assert cached.collect() == [(run == "second",)]
