@@ -6,6 +6,8 @@ Its result is written as Parquet and read again, so no stage recomputes an earli
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tripwake.llm.quality import keep_good
 from tripwake.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, quality_model
 from tripwake.llm.suffix_dedup import SuffixDedup
 from tripwake.llm.tables import on_all_cores, read_corpus_table
+from tripwake.session import build_session
 from tripwake.storage.scratch import scratch_path, scratch_scope
 
 
@@ -65,3 +68,10 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             kept.write.parquet(f"{out_dir}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("sf_dir", metavar="DATA", help="folder with documents, labels, benchmark")
+    parser.add_argument("out_dir", metavar="OUT", help="new folder for the result of each stage")
+    run(build_session(), **vars(parser.parse_args()))
