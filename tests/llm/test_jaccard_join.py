@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpora import DOCS, classes_of, documents, edited, prose, with_clashing_columns
 from tests.rows import read_rows
-from tripwake.llm import queries
+from tripwake.llm import jaccard_join, queries
 from tripwake.llm.jaccard_join import JaccardJoin
 from tripwake.llm.minhash import Banding, ngram_hashes
 from tripwake.llm.texts import Texts
@@ -72,6 +72,21 @@ def test_small_blocks_and_no_broadcasts_give_the_same(spark, texts, tiny_limits)
     assert_classes(result, dict(enumerate(texts)))
 
 
+def test_a_flood_of_near_copies_is_linked_without_meeting_in_tiles(spark, monkeypatch):
+    base = prose(1, 300)
+    texts = [edited(base, seed, 1 if seed % 100 else 6) for seed in range(1200)]
+    tiles, sizes = jaccard_join._tiles, []
+
+    def counted(placed):
+        sizes.append(tiles(placed).count())
+        return tiles(placed)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    result = JaccardJoin(block_ngrams=6000).classes(documents(spark, texts))
+    assert_classes(result, dict(enumerate(texts)))
+    assert sizes[0] <= 3 * len(texts)
+
+
 def test_pairs_link_different_texts_once(spark, texts):
     links, membership = JaccardJoin(block_ngrams=4000).pairs(documents(spark, texts))
     names = [texts.index(text) if text and text.strip() else n for n, text in enumerate(texts)]

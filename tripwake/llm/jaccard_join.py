@@ -3,11 +3,15 @@
 1. Exact copies are merged, so that a text enters the join once however often it occurs.
 2. The distinct texts are shuffled on their MinHash band hashes, ids only. Texts that share a
    bucket are candidates.
-3. Each candidate joins the *block* of the least id in its buckets, so near copies mostly share a
-   block. Large blocks are cut up.
-4. A text is sent to one *tile* for each block with which it shares a bucket. A pair of texts thus
-   meets in exactly one tile, however many bands it shares, and is verified there on its full
-   n-gram sets. No list of candidate pairs is ever made, and no bucket is capped.
+3. Each candidate joins the *home* of the least id in its buckets, so near copies mostly share a
+   home. A home is one *block*, or several if it is large.
+4. A text is sent to one *tile* for each block of the homes with which it shares a bucket. A pair
+   of texts thus meets in exactly one tile, however many bands it shares, and is verified there on
+   its full n-gram sets. No list of candidate pairs is ever made, and no bucket is capped.
+
+The texts of a large home are first compared with its consensus. Jaccard distance is a metric, so
+those within half the allowed distance of it, the *core*, are all linked with each other. They skip
+their common tiles, which makes the work on a flood of near copies linear.
 """
 
 from __future__ import annotations
@@ -22,8 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.llm import frames
-from tripwake.llm.links import TILE_SUMMARY, distinct_items, link_classes, summarise_tile
-from tripwake.llm.minhash import Banding, jaccard_matrix, ngram_hashes
+from tripwake.llm.links import (
+    TILE_SUMMARY,
+    distinct_items,
+    link_classes,
+    summarise_cliques,
+    summarise_tile,
+)
+from tripwake.llm.minhash import Banding, consensus, jaccard_matrix, jaccard_with, ngram_hashes
 from tripwake.llm.texts import Texts, in_portions, list_array
 from tripwake.operators.joins import look_up
 
@@ -74,7 +84,9 @@ class JaccardJoin:
         A text is named by the least id that has it. The links have `left_id`, `right_id` and
         `jaccard`; the membership has every document's id and its `text_id`.
         """
-        members, items, tiles = self._tiles(frames.one_row_per_id(docs, self.id_col, self.text_col))
+        docs = frames.one_row_per_id(docs, self.id_col, self.text_col)
+        members, items, candidates = self._candidates(docs)
+        tiles = _tiles(self._in_blocks(candidates))
         verify = partial(_verify, ngram=self.ngram, threshold=self.threshold)
 
         def links(tile):
@@ -90,29 +102,30 @@ class JaccardJoin:
         return tiles.groupBy("low", "high").applyInArrow(links, schema), membership
 
     def _classes(self, docs: DataFrame) -> DataFrame:
-        members, items, tiles = self._tiles(docs)
+        members, items, candidates = self._candidates(docs)
+        placed = self._in_blocks(candidates)
+        if has_large_homes := not placed.where("n_blocks > 1").isEmpty():
+            placed = self._in_blocks(self._with_cores(placed))
         verify = partial(_verify, ngram=self.ngram, threshold=self.threshold)
-        summaries = tiles.groupBy("low", "high").applyInArrow(
+        summaries = _tiles(placed).groupBy("low", "high").applyInArrow(
             lambda tile: summarise_tile(tile, *verify(tile)[:2]), TILE_SUMMARY
         )
+        if has_large_homes:
+            cores = placed.where("core").selectExpr("id", "copies", "home AS clique")
+            summaries = summaries.union(summarise_cliques(cores))
         return link_classes(members, items, summaries)
 
-    def _tiles(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """All documents, their distinct texts, and the candidates' texts by tile."""
+    def _candidates(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All documents, their distinct texts, and those of the texts that share a bucket."""
         texts = docs.select(
             F.col(self.id_col).cast("long").alias("id"), frames.utf8(self.text_col).alias("text")
         )
         members = frames.store(self._signatures(texts), "signatures")
         items = distinct_items(members, "n_ngrams", "bands")
-        routes = _with_partner_blocks(self._in_blocks(_candidates(items)))
-        tiles = (
-            frames.join_stored(texts, routes.select("id"), ["id"], "left_semi")
-            .join(routes, "id")
-            .select("id", "copies", "text", "block", F.explode("partners").alias("partner"))
-            .withColumn("low", F.least("block", "partner"))
-            .withColumn("high", F.greatest("block", "partner"))
-        )
-        return members, items, tiles.drop("partner")
+        homes = _homes(items)
+        wanted = frames.join_stored(texts, homes.select("id"), ["id"], "left_semi")
+        candidates = wanted.join(homes, "id").withColumn("core", F.lit(False))
+        return members, items, frames.store(candidates, "candidates")
 
     def _signatures(self, texts: DataFrame) -> DataFrame:
         n, banding = self.ngram, Banding.for_recall(self.threshold, self.recall, self.max_hashes)
@@ -137,10 +150,39 @@ class JaccardJoin:
         for_memory = F.ceil(F.sum(weight) / self.block_ngrams)
         for_all_tasks = F.lit(math.isqrt(4 * frames.shuffle_partitions(candidates)))
         for_speed = F.least(F.ceil(F.count("*") / _FEWEST_BLOCK_TEXTS), for_all_tasks)
-        cuts = candidates.groupBy("home").agg(F.greatest(for_memory, for_speed).alias("n_blocks"))
+        home = ["home", "core"]
+        cuts = candidates.groupBy(home).agg(F.greatest(for_memory, for_speed).alias("n_blocks"))
         cuts = frames.store(cuts.where("n_blocks > 1"), "cuts")
-        block = F.expr("xxhash64(home, pmod(xxhash64(id), coalesce(n_blocks, 1)))")
-        return look_up(candidates, cuts, ["home"], salt_by="id").withColumn("block", block)
+        placed = look_up(candidates, cuts, home, salt_by="id").fillna({"n_blocks": 1})
+        return placed.withColumn("block_no", F.expr("pmod(xxhash64(id), n_blocks)"))
+
+    def _with_cores(self, placed: DataFrame) -> DataFrame:
+        """Set `core`. Any centre gives a true bound, so a home's first block chooses it."""
+        n, least = self.ngram, (1 + self.threshold) / 2
+
+        def centre(block):
+            hashes = consensus(*ngram_hashes(Texts.of(block["text"]), n))
+            home = block.select(["home", "n_blocks"])[:1]
+            return home.append_column("centre", [[hashes.tobytes()]])
+
+        def close_to_centre(block, centres):
+            if not (len(block) and len(centres)):
+                return block.select(["id"])[:0]
+            hashes = np.frombuffer(centres["centre"][0].as_py(), np.uint64)
+            similarity = jaccard_with(hashes, *ngram_hashes(Texts.of(block["text"]), n))
+            return block.select(["id"]).filter(similarity > least + 1e-12)
+
+        block = ["home", "block_no"]
+        large = placed.where("n_blocks > 1").select(*block, "n_blocks", "id", "text")
+        centres = large.where("block_no = 0").groupBy("home")
+        centres = centres.applyInArrow(centre, "home long, n_blocks long, centre binary")
+        centres = centres.withColumn("block_no", F.expr("explode(sequence(0L, n_blocks - 1))"))
+        cores = large.groupBy(block).cogroup(centres.groupBy(block))
+        cores = frames.store(cores.applyInArrow(close_to_centre, "id long"), "cores")
+        unplaced = placed.drop("core", "n_blocks", "block_no")
+        cores = cores.withColumn("core", F.lit(True))
+        flagged = frames.join_stored(unplaced, cores, ["id"], "left")
+        return frames.store(flagged.fillna({"core": False}), "candidates")
 
 
 def _verify(tile: pa.Table, ngram: int, threshold: float) -> tuple[np.ndarray, ...]:
@@ -153,26 +195,36 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> tuple[np.ndarray, .
     return left[rows], right[columns], similarity[rows, columns]
 
 
-def _candidates(items: DataFrame) -> DataFrame:
+def _homes(items: DataFrame) -> DataFrame:
     """The texts that share `buckets` with others, and `home`, the least id in those buckets."""
     banded = items.select("id", "copies", "n_ngrams", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     shared = frames.store(sizes.where("n > 1").drop("n"), "buckets")
-    candidates = (
+    homes = (
         look_up(banded, shared, ["bucket"], salt_by="id", how="inner")
         .groupBy("id", "copies", "n_ngrams")
         .agg(F.min("least").alias("home"), F.collect_list("bucket").alias("buckets"))
     )
-    return frames.store(candidates, "candidates")
+    return frames.store(homes, "homes")
 
 
-def _with_partner_blocks(placed: DataFrame) -> DataFrame:
-    """Each text's `block`, and as `partners` all blocks that have a text in one of its buckets."""
-    banded = placed.select("id", "copies", "block", F.explode("buckets").alias("bucket"))
-    blocks = banded.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    spanning = frames.store(blocks.where("size(blocks) > 1"), "spanning")
-    partners = "array_distinct(flatten(collect_set(coalesce(blocks, array(block))))) AS partners"
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each text with its `block`, once per pair of blocks, `low` and `high`, that needs it."""
+    own = "struct(home, core, n_blocks)"
+    banded = placed.selectExpr("id", f"{own} AS own", "explode(buckets) AS bucket")
+    homes = banded.groupBy("bucket").agg(F.sort_array(F.collect_set("own")).alias("homes"))
+    spanning = frames.store(homes.where("size(homes) > 1"), "spanning")
     # The lists have no fixed length, so Spark decides by their bytes whether to broadcast them,
     # and otherwise splits the partitions of large buckets.
-    routes = banded.join(spanning, "bucket", "left").groupBy("id", "copies", "block")
-    return frames.store(routes.agg(F.expr(partners)), "routes")
+    met = banded.join(spanning, "bucket").groupBy("id")
+    met = frames.store(met.agg(F.expr("array_distinct(flatten(collect_set(homes))) AS met")), "met")
+    partners = f"filter(coalesce(met, array({own})), other -> NOT (core AND other = {own}))"
+    blocks = "transform(sequence(0L, other.n_blocks - 1), n -> xxhash64(other.home, other.core, n))"
+    return (
+        placed.join(met, "id", "left")
+        .selectExpr(
+            *("id", "copies", "text", "xxhash64(home, core, block_no) AS block"),
+            f"explode(flatten(transform({partners}, other -> {blocks}))) AS partner",
+        )
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    )

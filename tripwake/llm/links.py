@@ -1,7 +1,8 @@
 """From verified links between distinct items to a class and a link count for every row.
 
 A group of n near copies has n² links. They are found a tile at a time, and a tile reports only
-one row per item: how many links it has there, and the least item that it reaches there.
+one row per item: how many links it has there, and the least item that it reaches there. Items
+so close to one centre that the triangle inequality links them all are a clique, and need no tiles.
 """
 
 from __future__ import annotations
@@ -49,6 +50,13 @@ def summarise_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Ta
     return pa.table({"id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
 
+def summarise_cliques(rows: DataFrame) -> DataFrame:
+    """The `TILE_SUMMARY` of items that are known to be linked with all others of their `clique`."""
+    totals = rows.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    counted = look_up(rows, store(totals, "cliques"), ["clique"], salt_by="id", how="inner")
+    return counted.selectExpr("id", "total - copies AS n_links", "root")
+
+
 def link_classes(members: DataFrame, items: DataFrame, summaries: DataFrame) -> DataFrame:
     """For every member: `id`, `n_links` to other members, and `root`, its class's least id.
 

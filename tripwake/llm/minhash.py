@@ -72,6 +72,27 @@ class Banding:
         return result.view(np.int64)
 
 
+def _as_sets(ngrams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, and the distinct pairs of a hash's number and a set, by hash."""
+    n_sets = len(bounds) - 1
+    hashes, numbers = np.unique(ngrams, return_inverse=True)
+    entries = np.sort(numbers * n_sets + owners(bounds))
+    return hashes, *np.divmod(entries[changes(entries)], n_sets)
+
+
+def consensus(ngrams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The n-grams that more than half of the sets hold."""
+    hashes, ngram, _ = _as_sets(ngrams, bounds)
+    return hashes[2 * np.bincount(ngram) > len(bounds) - 1]
+
+
+def jaccard_with(other: np.ndarray, ngrams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The similarity of each non-empty set with one other set of distinct hashes."""
+    hashes, ngram, owner = _as_sets(ngrams, bounds)
+    common = np.bincount(owner, np.isin(hashes, other)[ngram])
+    return common / (np.bincount(owner) + len(other) - common)
+
+
 def jaccard_matrix(
     ngrams: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
@@ -80,8 +101,7 @@ def jaccard_matrix(
     Intersections are products of 0/1 matrices over the n-grams that two or more sets hold.
     """
     n_sets = len(bounds) - 1
-    entries = np.sort(np.unique(ngrams, return_inverse=True)[1] * n_sets + owners(bounds))
-    ngram, owner = np.divmod(entries[changes(entries)], n_sets)
+    _, ngram, owner = _as_sets(ngrams, bounds)
     sizes = np.bincount(owner, minlength=n_sets)
     shared = np.bincount(ngram)[ngram] > 1
     column, owner = np.cumsum(changes(ngram[shared])) - 1, owner[shared]
