@@ -59,6 +59,21 @@ def test_crowded_cells_chains_and_copies_in_small_tiles(spark, tiny_limits):
     assert [row[:4] for row in found] == by_brute_force(vectors)
 
 
+def test_a_flood_of_near_copies_is_linked_without_meeting_in_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    spreads = np.repeat([0.05, 0.3, 9], [2000, 100, 2000])[:, None]
+    vectors = rng.normal(size=32) + spreads * rng.normal(size=(4100, 32))
+    tiles, sizes = EmbeddingDedup._tiles, []
+
+    def counted(*arguments):
+        sizes.append(tiles(*arguments).where("id < 2000 AND size(visits) > 0").count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(EmbeddingDedup, "_tiles", counted)
+    found = components(spark, EmbeddingDedup(recall=1, block_rows=256), vectors)
+    assert [row[:4] for row in found] == by_brute_force(vectors) and sizes == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(-1, [1.0, 1.0]), (-1, [1.0, 1.0]), (-2, [1e300, 1e300]), (-3, [1e-300, 1e-300])]

@@ -3,6 +3,10 @@
 Exact copies are merged first. Every distinct vector is then a *member* of one cell of the grid,
 and a *visitor* of the cells nearest to it. Neighbouring cells travel together as a shard, and a
 crowded shard is cut into tiles, so no cell is capped. Each tile verifies its pairs exactly.
+
+In a crowded cell, the vectors within half the allowed angle of its centre are all linked with each
+other. This *core* becomes a cell of its own that they need not visit, which makes the work on a
+flood of near copies linear.
 """
 
 from __future__ import annotations
@@ -17,12 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.llm import frames
-from tripwake.llm.links import TILE_SUMMARY, distinct_items, link_classes, summarise_tile
+from tripwake.llm.links import (
+    TILE_SUMMARY,
+    distinct_items,
+    link_classes,
+    summarise_cliques,
+    summarise_tile,
+)
 from tripwake.llm.multi_index import MultiIndex, unit_vectors
 from tripwake.llm.texts import bounds_of, list_array
 from tripwake.operators.joins import look_up
 from tripwake.sources.tables import empty_table
 
+_FEWEST_FOR_CENTRE = 16
+
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
@@ -91,12 +103,23 @@ class EmbeddingDedup:
         n_cells = max(index.cells_for_recall(queries, n, self.recall) for n in (true, farthest))
 
         shard_cells = min(side, max(1, self.block_rows * side**2 // (2 * n_items)))
-        tiles = self._tiles(self._with_visits(items, index, n_cells), shard_cells)
+        placed = self._with_visits(items, index, n_cells, self._centres(index, sample, n_items))
+        cores = placed.where(F.col("cell") >= side**2).selectExpr("id", "copies", "cell AS clique")
+        tiles = self._tiles(placed, shard_cells).groupBy("shard", "length", "tile")
         threshold = self.threshold
-        summaries = tiles.groupBy("shard", "length", "tile").applyInArrow(
+        summaries = tiles.applyInArrow(
             lambda tile: summarise_tile(tile, *_verify(tile, threshold)), TILE_SUMMARY
         )
-        return summaries, float(index.recall_curve(queries, true, n_cells)[-1])
+        recall = float(index.recall_curve(queries, true, n_cells)[-1])
+        return summaries.union(summarise_cliques(cores)), recall
+
+    def _centres(self, index: MultiIndex, sample: np.ndarray, n_items: int) -> dict:
+        """The mean direction of each cell that, going by the sample, fills much of a tile."""
+        cells = index.cells(sample)
+        names, counts = np.unique(cells, return_counts=True)
+        crowded = counts >= max(_FEWEST_FOR_CENTRE, self.block_rows / 8 * len(sample) / n_items)
+        means = {cell: sample[cells == cell].mean(axis=0) for cell in names[crowded]}
+        return {cell: mean / np.linalg.norm(mean) for cell, mean in means.items() if mean.any()}
 
     def _true_neighbours(
         self, items: DataFrame, index: MultiIndex, queries: np.ndarray
@@ -128,22 +151,36 @@ class EmbeddingDedup:
         cells = index.cells(self.threshold * queries + math.sqrt(1 - self.threshold**2) * aside)
         return np.column_stack((np.arange(len(cells)), cells, np.ones_like(cells)))
 
-    def _with_visits(self, items: DataFrame, index: MultiIndex, n_cells: int) -> DataFrame:
-        """Add each vector's `cell` and its `visits`. A pair is sought from its lesser cell only."""
+    def _with_visits(
+        self, items: DataFrame, index: MultiIndex, n_cells: int, centres: dict[int, np.ndarray]
+    ) -> DataFrame:
+        """Add each vector's `cell` and its `visits`. A pair is sought from its lesser cell only.
+
+        The core of a cell is numbered like the cell, on a second grid after the first.
+        """
+        grid, core_cosine = index.side**2, math.sqrt((1 + self.threshold) / 2) + 1e-12
 
         def traverse(columns):
             for column in columns:
-                cells = index.traverse(unit_vectors(column, index.width), n_cells)
-                onward = cells >= cells[:, :1]
+                vectors = unit_vectors(column, index.width)
+                is_whole = column.value_lengths().to_numpy() == index.width
+                nearest = index.traverse(vectors, n_cells)
+                own = nearest[:, :1].copy()
+                for cell in centres.keys() & set(own.ravel()):
+                    rows = np.flatnonzero(is_whole & (nearest[:, 0] == cell))
+                    own[rows[vectors[rows] @ centres[cell] > core_cosine]] += grid
+                has_core = np.isin(nearest, list(centres))
+                cells = np.hstack((nearest, nearest + grid))
+                onward = np.hstack((nearest >= own, has_core & (nearest + grid > own)))
                 visits = list_array(bounds_of(onward.sum(axis=1)), cells[onward])
-                yield {"cell": cells[:, 0], "visits": visits}
+                yield {"cell": own.ravel(), "visits": visits}
 
         placed = frames.computed(traverse, "cell long, visits array<long>", "vector")
         return frames.store(items.select("id", "copies", "vector", placed), "visits")
 
     def _tiles(self, placed: DataFrame, shard_cells: int) -> DataFrame:
         """Every slice of a shard's members beside every slice of its visitors."""
-        shards = f"array_distinct(transform(visits, cell -> cell div {shard_cells}))"
+        shards = f"array_distinct(transform(visits || array(cell), at -> at div {shard_cells}))"
         visitors = placed.withColumn("shard", F.explode(F.expr(shards))).withColumns(
             {
                 "visits": F.expr(f"filter(visits, cell -> cell div {shard_cells} = shard)"),
@@ -152,10 +189,10 @@ class EmbeddingDedup:
         )
         slices = visitors.groupBy("shard").agg(
             F.ceil(F.count_if("at_home") / self.block_rows).alias("rows"),
-            F.ceil(F.count("*") / self.block_rows).alias("columns"),
+            F.ceil((F.count_if(F.size("visits") > 0) + 1) / self.block_rows).alias("columns"),
         )
         crowded = frames.store(slices.where("rows * columns > 1"), "crowded")
-        as_visitor = "transform(sequence(0L, rows - 1), other -> other * columns + column)"
+        as_visitor = "if(size(visits) > 0, sequence(column, rows * columns - 1, columns), array())"
         as_member = "if(at_home, sequence(row * columns, (row + 1) * columns - 1), array())"
         return (
             look_up(visitors, crowded, ["shard"], salt_by="id")

@@ -37,7 +37,13 @@ def _nearest(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
 
 
 def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
-    codebook = points[random.choice(len(points), size, replace=False)]
+    """k-means++ seeds by distance, so a dense crowd of points takes one codeword, not many."""
+    codebook, norms = np.empty((size, points.shape[1])), np.square(points).sum(axis=1)
+    gaps = np.full(len(points), 4.0)
+    for codeword in codebook:
+        reach = np.cumsum(gaps.clip(1e-12))
+        codeword[:] = points[np.searchsorted(reach, random.random() * reach[-1])]
+        gaps = np.minimum(gaps, norms - 2 * (points @ codeword) + codeword @ codeword)
     for _ in range(_LLOYD_STEPS):
         nearest = _nearest(points, codebook)
         counts = np.bincount(nearest, minlength=size)[:, None]
