@@ -39,6 +39,8 @@ def test_a_trip_cut_by_a_flush_border_is_mended_in_order_of_arrival(spark, tmp_p
         repairs.rebuild_from_archive(warehouse, f"{tmp_path}/archive")
         assert in_order(warehouse, "speed") == [10.0, 0.0, 10.0]
         assert in_order(warehouse, "latitude") == [45.5] * 3
+    loaded(spark, tmp_path, (1001, reading(METERS=1000, ACT_TIME=30_040)))
+    assert in_order(warehouse, "speed") == [10.0, 0.0, 0.0, 5.0]
 
 
 def test_a_recovered_reading_takes_its_place_between_its_neighbours(spark, tmp_path, monkeypatch):

@@ -29,7 +29,8 @@ def rebuild_from_archive(
     if trips is not None:
         wanted = trips.select(F.col("trip_id").alias("event_no_trip")).distinct()
         archived = archived.join(wanted, "event_no_trip", "left_semi")
-    rebuilt = materialize(rebuild_across_flushes(materialize(archived, "archived")), "rebuilt")
+    archived = materialize(archived.withColumnRenamed("step", "draft"), "archived")
+    rebuilt = materialize(rebuild_across_flushes(archived, keep=["draft"]), "rebuilt")
     warehouse.breadcrumb.upsert(rebuilt, keys=rebuilt.select("trip_id", "tstamp"))
 
 

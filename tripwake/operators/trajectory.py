@@ -68,9 +68,10 @@ def rebuild(
     return _breadcrumbs(trips, keep)
 
 
-def rebuild_across_flushes(accepted: DataFrame) -> DataFrame:
+def rebuild_across_flushes(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Breadcrumb rows for accepted readings, each trip as a whole in order of time and arrival."""
-    return _breadcrumbs(Sequences.of(trip_readings(accepted), ["trip_id"], ["tstamp", *ARRIVAL]))
+    trips = Sequences.of(trip_readings(accepted), ["trip_id"], ["tstamp", *ARRIVAL])
+    return _breadcrumbs(trips, keep)
 
 
 def rebuild_whole_trips(staged: DataFrame) -> DataFrame:

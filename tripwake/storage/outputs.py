@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripwake.functions.clock import date_of
 from tripwake.functions.columns import ColumnOrName
@@ -38,7 +39,8 @@ def read_output(spark: SparkSession, path: str, kind: str, schema: str, **option
     """Read a file output of the given format; one that was never written has no rows."""
     if not Folder(spark, path).names():
         return empty_table(spark, schema)
-    return spark.read.format(kind).schema(schema).options(**options).load(path).drop("step")
+    rows = spark.read.format(kind).schema(schema).options(**options).load(path)
+    return rows.select(StructType.fromDDL(schema).names)
 
 
 def store(rows: DataFrame, path: str, folder: str) -> DataFrame:

@@ -78,10 +78,14 @@ def archive_readings(
 
 
 def restore_readings(spark: SparkSession, path: str, with_arrival: bool = False) -> DataFrame:
-    """Archived readings with their types and `archive_date`; empty text comes back as null."""
-    schema = f"{ddl(_archived(with_arrival))}, archive_date date"
+    """Archived readings with their types and `archive_date`; empty text comes back as null.
+
+    `with_arrival` reads a loader's archive, and adds the `step` or draft that wrote each reading.
+    """
+    columns = _archived(with_arrival) | ({"step": "string"} if with_arrival else {})
+    schema = f"{ddl(columns)}, archive_date date"
     rows = read_output(spark, path, "csv", schema, multiLine=True, **CSV_DIALECT)
-    return rows.select("archive_date", *_archived(with_arrival))
+    return rows.select("archive_date", *columns)
 
 
 def _archived(with_arrival: bool) -> dict[str, str]:

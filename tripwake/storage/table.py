@@ -191,12 +191,13 @@ class Table:
     ) -> None:
         """Put rows in the place of all that have their key, or else of all that match `keys`.
 
-        Null matches nothing. Only the partitions that lose or gain rows are written.
+        Null matches nothing. Only the partitions that lose or gain rows are written. A row that
+        names an open draft in a `draft` column will be replaced with that draft.
         """
         pointer = self._current()
         if pointer.has_taken(step) or not (pointer.folders or pointer.adopted):
             return self.append(rows, step and Step(step.job, step.number))
-        rows = materialize(self._typed(rows), "changes")
+        rows = materialize(self._typed(rows, *{"draft"} & set(rows.columns)), "changes")
         keys = rows.select(self.key) if keys is None else keys
         source = [self.division.source] if self.division.source else []
         leaving = keys
