@@ -28,7 +28,7 @@ from tripwake.llm.suffix_sort import anchored_runs, window_hashes
 from tripwake.llm.texts import Texts, bounds_of, changes, list_array, mix, owners, portions, ranges
 
 # A row is a parcel of pieces for a bucket, or spans of a document, each as start << 32 | end.
-_DEALT = "bucket long, parcel binary, id long, span long"
+_DEALT = "bucket int, parcel binary, id long, span long"
 _MOST_FREQUENT_ANCHORS = 2**20
 _BUCKETS_PER_TASK = 4
 _PIECES_AT_ONCE = 2**18
@@ -105,8 +105,12 @@ class SuffixDedup:
         frequent = self._frequent_anchors(texts, n_bytes / n_buckets / 2)
         dealer = _Dealer(self.width, self.block_bytes, n_buckets, frequent)
         schema = "removed array<struct<start long, end long>>"
+        # What a map task settles itself depends on the order of its rows, so that is fixed: a task
+        # that is run again after an executor is lost then sends exactly the same.
         return (
-            texts.mapInArrow(dealer.deal, _DEALT)
+            texts.sortWithinPartitions("id")
+            .mapInArrow(dealer.deal, _DEALT)
+            .repartitionById(math.ceil(n_buckets / _BUCKETS_PER_TASK), "bucket")
             .groupBy("bucket")
             .applyInArrow(_bucket_sorter(self.width, 6 * self.bucket_bytes), "id long, span long")
             .groupBy("id")
@@ -186,13 +190,13 @@ class _Dealer:
         pieces = Pieces(texts, runs.doc[lead], shelf, n_places, offsets)
         opens = np.flatnonzero(changes(bucket))
         parcels = pa.array(pieces.parcels(np.append(opens, len(bucket))), pa.binary())
-        nothing = pa.nulls(len(opens), pa.int64())
-        return pa.record_batch(dict(bucket=bucket[opens], parcel=parcels, id=nothing, span=nothing))
+        buckets, nothing = bucket[opens].astype(np.int32), pa.nulls(len(opens), pa.int64())
+        return pa.record_batch(dict(bucket=buckets, parcel=parcels, id=nothing, span=nothing))
 
     def _span_rows(self, spans: Spans) -> pa.RecordBatch:
         """Spans that are settled already. They pass through any one bucket."""
         bucket = mix(spans.doc.view(np.uint64)) % np.uint64(self.n_buckets)
-        routed = {"bucket": bucket.astype(np.int64), "parcel": pa.nulls(len(bucket), pa.binary())}
+        routed = {"bucket": bucket.astype(np.int32), "parcel": pa.nulls(len(bucket), pa.binary())}
         return pa.record_batch(routed | _span_columns(spans))
 
 
