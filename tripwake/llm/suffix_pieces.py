@@ -64,7 +64,7 @@ class Pieces:
         """
         texts, places = Texts.of(self.texts), bounds_of(self.n_places)
         fields = np.stack((self.doc, self.shelf, self.n_places, np.diff(texts.bounds)))
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=5).compress
         for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             offsets = self.offsets[places[first] : places[last]]
             numbers = np.concatenate(([last - first], fields[:, first:last].ravel(), offsets))
