@@ -145,14 +145,18 @@ class JaccardJoin:
         return signed.withColumn("digest", F.expr("if(n_ngrams > 0, digest, NULL)"))
 
     def _in_blocks(self, candidates: DataFrame) -> DataFrame:
-        """Add `block`. A large home is cut so that its tiles fit in memory and occupy all tasks."""
+        """Add `block_no` of `n_blocks`, such that tiles fit in memory and occupy all tasks."""
         weight = F.greatest("n_ngrams", F.lit(self.block_ngrams // _MOST_BLOCK_TEXTS))
-        for_memory = F.ceil(F.sum(weight) / self.block_ngrams)
-        for_all_tasks = F.lit(math.isqrt(4 * frames.shuffle_partitions(candidates)))
-        for_speed = F.least(F.ceil(F.count("*") / _FEWEST_BLOCK_TEXTS), for_all_tasks)
         home = ["home", "core"]
-        cuts = candidates.groupBy(home).agg(F.greatest(for_memory, for_speed).alias("n_blocks"))
-        cuts = frames.store(cuts.where("n_blocks > 1"), "cuts")
+        sizes = candidates.groupBy(home).agg(
+            F.ceil(F.sum(weight) / self.block_ngrams).alias("fewest"),
+            F.ceil(F.count("*") / _FEWEST_BLOCK_TEXTS).alias("most"),
+        )
+        large = frames.store(sizes.where("greatest(fewest, most) > 1"), "large")
+        enough = math.sqrt(4 * frames.shuffle_partitions(candidates))
+        share = min(1.0, enough / (large.agg(F.sum("most")).first()[0] or 1))
+        n_blocks = F.greatest("fewest", F.ceil(F.col("most") * share))
+        cuts = large.select(*home, n_blocks.alias("n_blocks"))
         placed = look_up(candidates, cuts, home, salt_by="id").fillna({"n_blocks": 1})
         return placed.withColumn("block_no", F.expr("pmod(xxhash64(id), n_blocks)"))
 
