@@ -11,7 +11,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import pyarrow as pa
@@ -114,8 +114,9 @@ class Decontaminator:
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that hold no window, with their columns as they were."""
-        packed = frames.pack(docs, **{self.text_col: F.col(self.text_col)})
-        return frames.unpack(self.mark(packed, benchmark).where("n_hit = 0"))
+        packed = frames.pack(docs, text=F.col(self.text_col))
+        marked = replace(self, text_col="text").mark(packed, benchmark)
+        return frames.unpack(marked.where("n_hit = 0"))
 
     def _shards(self, benchmark: DataFrame) -> list[DataFrame]:
         items = benchmark.select(

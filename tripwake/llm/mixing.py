@@ -11,7 +11,7 @@ All budgets use the same hash, so the mix for a smaller budget is part of that f
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,8 +99,8 @@ class Mixer:
 
     def take(self, docs: DataFrame, plan: DataFrame, budget: int = 0) -> DataFrame:
         """The mix for one of the budgets: every row as often as it is taken."""
-        ids = {name: F.col(name) for name in (self.id_col, self.source_col)}
-        marked = self.mark(frames.pack(docs, **ids), plan)
+        packed = frames.pack(docs, id=F.col(self.id_col), source=F.col(self.source_col))
+        marked = replace(self, id_col="id", source_col="source").mark(packed, plan)
         each = F.explode(F.array_repeat(F.lit(0), F.col("copies")[budget].cast("int")))
         return frames.unpack(marked.select("row", each))
 
