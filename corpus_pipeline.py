@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and returns the documents that it keeps, with their columns.
 Its result is written as Parquet and read again, so no stage recomputes an earlier one.
+
+All stages read whole texts, keep further columns as they are, and turn no documents into none.
 """
 
 from __future__ import annotations
@@ -23,27 +25,45 @@ from tripwake.storage.scratch import scratch_path, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the classifier, which learns from the folder's labelled documents."""
+    """Keep what passes the classifier, which learns from the folder's labelled documents.
+
+    Null and blank texts go. Every row is judged by its text alone, repeated ones too.
+    """
     return keep_good(on_all_cores(docs, "doc_id"), quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Null and blank texts are copies of nothing and stay. Rows without an id go, and of rows that
+    share an id one stays.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a passage only in the first document that has it."""
+    """Keep a passage only in the first document that has it, and count `n_chars` anew.
+
+    A document of which nothing is left goes; one that was null or empty stays. Ids are treated as
+    in the stage before.
+    """
     return SuffixDedup().deduplicate(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the folder's benchmark."""
+    """Keep the documents that hold no passage of the folder's benchmark.
+
+    Null and empty texts stay. Every row is judged by its text alone, repeated ones too.
+    """
     return Decontaminator().drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents so that the sources have their target weights."""
+    """Leave out and repeat documents so that the sources have their target weights.
+
+    Null is a source like any other, a null text has no words, and rows that share an id are taken
+    equally often.
+    """
     mixer = Mixer()
     sizes = mixer.sizes(docs, word_count("text"))
     return mixer.take(docs, mixer.plan(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS)))
