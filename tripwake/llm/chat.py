@@ -33,6 +33,7 @@ PART_FIELDS = {
 }
 _TURN_OPEN, _ROLE_CLOSE, _TURN_CLOSE = "<turn><role>", "</role>", "</turn>\n"
 _MARKS_PER_TURN = 4
+_PAGE = 1024
 
 
 def content_part(kind: str, **fields: ColumnOrName) -> Column:
@@ -213,9 +214,21 @@ def read_turns(text: Column) -> Column:
 
 
 def read_loss_text(text: Column, loss_spans: Column) -> Column:
-    """All that stands under the loss mask, unescaped."""
-    masked = F.transform(loss_spans, lambda span: F.substr(text, span["start"] + 1, span["length"]))
-    return unescape(F.array_join(masked, ""))
+    """All that stands under the loss mask, unescaped.
+
+    Finding a code point means counting from the start, so the text is first cut into short pages.
+    """
+
+    def masked(pages: Column) -> Column:
+        def under(span: Column) -> Column:
+            first, more = ((span[name] / _PAGE).cast("int") for name in ("start", "length"))
+            near = F.array_join(F.slice(pages, first + 1, more + 2), "")
+            return F.substr(near, span["start"] % _PAGE + 1, span["length"])
+
+        return F.array_join(F.transform(loss_spans, under), "")
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+    return unescape(F.transform(F.array(pages), masked)[0])
 
 
 def audit_conversations(segments: DataFrame) -> DataFrame:
