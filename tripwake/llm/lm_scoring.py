@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +113,8 @@ def train_masked_model(
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [_tokens(texts).hashes.view(np.int64) for texts in in_portions([batch["text"]])]
+    portions = in_portions(batch["text"] for batch in batches)
+    for parts in batched((_tokens(texts).hashes.view(np.int64) for texts in portions), 64):
         counted = pa.chunked_array(parts, pa.int64()).value_counts()
         yield pa.record_batch(counted.flatten(), ["token", "n"])
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -143,8 +144,9 @@ class SuffixDedup:
 
 def _blocks(texts: Texts, width: int, block_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The anchored runs of the texts, a block at a time. A long text spans several blocks."""
-    for first in range(0, len(texts.data), block_bytes):
-        runs = anchored_runs(texts, first, first + block_bytes, width)
+    n_blocks = max(1, round(len(texts.data) / block_bytes))
+    for first, last in pairwise(np.linspace(0, len(texts.data), n_blocks + 1, dtype=int)):
+        runs = anchored_runs(texts, first, last, width)
         if len(runs[0]):
             yield runs
 

@@ -14,10 +14,21 @@ SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
+# Spark's own batch sizes suit short rows. With whole documents they hold far more memory.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with whatever columns it has; the queries need those in `SCHEMAS`."""
+    """A table with whatever columns it has; the queries need those in `SCHEMAS`.
+
+    A session that has not chosen its batch sizes is given small ones.
+    """
+    for key, value in _SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark.read.parquet(table_path(data_dir, name))
 
 
