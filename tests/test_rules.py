@@ -39,7 +39,7 @@ def test_reading_rules(spark, tmp_path):
     expected, payloads = zip(*cases)
     rows = frame(spark, "breadcrumb_messages", messages(*payloads))
     assert reasons(write_verdicts(reading_verdicts(rows), str(tmp_path))) == list(expected)
-    rejected = spark.read.parquet(f"{tmp_path}/outcome=rejected")
+    rejected = spark.read.parquet(f"{tmp_path}/data/*/outcome=rejected")
     assert rejected.where("reason = 'malformed'").first().payload == payloads[0]
     assert spark.read.parquet(f"{tmp_path}/outcome=accepted").count() == expected.count("ok")
 
