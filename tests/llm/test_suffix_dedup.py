@@ -54,8 +54,12 @@ def test_tied_groups_are_the_repeated_windows_in_order(bits, width):
 
 @pytest.mark.parametrize(
     "dedup",
-    [SuffixDedup(), SuffixDedup(block_bytes=5000, bucket_bytes=300, sample_share=1)],
-    ids=["default", "tiny_buckets_and_frequent_anchors"],
+    [
+        SuffixDedup(),
+        SuffixDedup(block_bytes=5000, bucket_bytes=300, sample_share=1),
+        SuffixDedup(block_bytes=5000, bucket_bytes=1000, fan_out=7),
+    ],
+    ids=["default", "tiny_buckets_and_frequent_anchors", "three_passes"],
 )
 def test_copies_passages_and_periodic_texts(spark, dedup):
     passage, long = prose(1, 60), prose(2, 12_000)

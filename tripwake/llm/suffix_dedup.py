@@ -9,6 +9,9 @@
 Two things keep buckets even. Equal pieces within a map task are settled there, so a passage that
 a third of the documents share is sent once per block. And the windows of a frequent anchor, such
 as those around a common line, are dealt one by one, by a hash of all their bytes.
+
+Pieces travel in compressed parcels. Where there are so many buckets that a block's parcels would be
+tiny, they are dealt in several passes, each by one more digit of their bucket's number.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripwake.llm import frames
@@ -48,18 +51,20 @@ class SuffixDedup:
     The other settings change the plan, never the result. A map task works on `block_bytes` of text
     at a time and a bucket gets the suffixes of about `bucket_bytes`; either takes some 12 times
     that in memory. `sample_share` of the documents are read to find the frequent anchors.
+    One pass deals into `fan_out` parcels at most.
     """
 
     width: int = 50
     block_bytes: int = 2**22
     bucket_bytes: int = 2**24
     sample_share: float = 0.02
+    fan_out: int = 4096
     id_col: str = "doc_id"
     text_col: str = "text"
 
     def __post_init__(self):
-        if self.width < 1:
-            raise ValueError("the width must be at least one byte")
+        if self.width < 1 or self.fan_out < 2:
+            raise ValueError("the width must be at least 1 and the fan-out at least 2")
 
     def mark(self, docs: DataFrame) -> DataFrame:
         """Add `removed`, the maximal byte spans (start from 0, end), and `kept_bytes`, the rest."""
@@ -104,16 +109,24 @@ class SuffixDedup:
         for_all_tasks = _BUCKETS_PER_TASK * frames.shuffle_partitions(texts)
         n_buckets = max(for_all_tasks, math.ceil(n_bytes / self.bucket_bytes))
         frequent = self._frequent_anchors(texts, n_bytes / n_buckets / 2)
-        dealer = _Dealer(self.width, self.block_bytes, n_buckets, frequent)
-        schema = "removed array<struct<start long, end long>>"
+        n_passes = math.ceil(math.log(n_buckets, self.fan_out))
+        base = math.ceil(n_buckets ** (1 / n_passes))
+        stride, *later_strides = (base**power for power in reversed(range(n_passes)))
+        dealer = _Dealer(self.width, self.block_bytes, n_buckets, stride, frequent)
+        most_bytes, n_tasks = 6 * self.bucket_bytes, math.ceil(n_buckets / _BUCKETS_PER_TASK)
+
+        def by_bucket(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
         # What a map task settles itself depends on the order of its rows, so that is fixed: a task
         # that is run again after an executor is lost then sends exactly the same.
+        dealt = texts.sortWithinPartitions("id").mapInArrow(dealer.deal, _DEALT)
+        for stride in later_strides:
+            dealt = by_bucket(dealt).applyInArrow(_forwarder(stride, most_bytes), _DEALT)
+        schema = "removed array<struct<start long, end long>>"
         return (
-            texts.sortWithinPartitions("id")
-            .mapInArrow(dealer.deal, _DEALT)
-            .repartitionById(math.ceil(n_buckets / _BUCKETS_PER_TASK), "bucket")
-            .groupBy("bucket")
-            .applyInArrow(_bucket_sorter(self.width, 6 * self.bucket_bytes), "id long, span long")
+            by_bucket(dealt)
+            .applyInArrow(_bucket_sorter(self.width, most_bytes), "id long, span long")
             .groupBy("id")
             .agg(F.collect_list("span").alias("spans"))
             .select("id", frames.computed(_merge_spans, schema, "spans"))
@@ -153,11 +166,12 @@ def _blocks(texts: Texts, width: int, block_bytes: int) -> Iterator[tuple[np.nda
 
 @dataclass(frozen=True)
 class _Dealer:
-    """The map side. Where a window goes depends on its bytes alone."""
+    """The map side. Where a window ends up depends on its bytes alone."""
 
     width: int
     block_bytes: int
     n_buckets: int
+    stride: int
     frequent: np.ndarray
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +198,10 @@ class _Dealer:
         firsts = np.flatnonzero(changes(runs.piece[places]))
         lead = places[firsts]
         slots = (mix(routes[lead]) % np.uint64(self.n_buckets * SHELVES)).astype(np.int64)
-        order = np.argsort(slots // SHELVES, kind="stable")
-        lead, (bucket, shelf) = lead[order], np.divmod(slots[order], SHELVES)
-        n_places = np.diff(firsts, append=len(places))[order]
-        offsets = runs.offset[places[ranges(firsts[order], n_places)]]
+        n_places, offsets = np.diff(firsts, append=len(places)), runs.offset[places]
         texts = runs.pieces.take(runs.piece[lead])
-        pieces = Pieces(texts, runs.doc[lead], shelf, n_places, offsets)
-        opens = np.flatnonzero(changes(bucket))
-        parcels = pa.array(pieces.parcels(np.append(opens, len(bucket))), pa.binary())
-        buckets, nothing = bucket[opens].astype(np.int32), pa.nulls(len(opens), pa.int64())
-        return pa.record_batch(dict(bucket=buckets, parcel=parcels, id=nothing, span=nothing))
+        pieces = Pieces(texts, runs.doc[lead], slots, n_places, offsets)
+        return _as_parcels(pieces, self.stride, lot=int(mix(routes[:1])[0]))
 
     def _span_rows(self, spans: Spans) -> pa.RecordBatch:
         """Spans that are settled already. They pass through any one bucket."""
@@ -231,6 +239,40 @@ def _span_columns(spans: Spans) -> dict[str, np.ndarray]:
     return {"id": spans.doc, "span": spans.start << 32 | spans.end}
 
 
+def _as_parcels(pieces: Pieces, stride: int, lot: int) -> pa.RecordBatch:
+    """One parcel for every `stride` consecutive buckets, sent to the one that `lot` picks."""
+    bucket = pieces.slot // (SHELVES * stride) * stride + lot % stride
+    order = np.argsort(bucket, kind="stable")
+    opens = np.flatnonzero(changes(bucket[order]))
+    parcels = pa.array(pieces.take(order).parcels(np.append(opens, len(order))), pa.binary())
+    buckets, nothing = bucket[order[opens]].astype(np.int32), pa.nulls(len(opens), pa.int64())
+    return pa.record_batch(dict(bucket=buckets, parcel=parcels, id=nothing, span=nothing))
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[Pieces]:
+    return Pieces.from_parcels(parcel.as_py() for parcel in batch["parcel"].drop_null())
+
+
+def _forwarder(stride: int, most_bytes: int):
+    """A pass between map and reduce side, which brings pieces one digit nearer to their bucket."""
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for batch in batches:
+            here = batch["bucket"][0].as_py()
+            yield batch.filter(batch["parcel"].is_null())
+            for pieces in _unpacked(batch):
+                if n_bytes > most_bytes:
+                    yield _as_parcels(Pieces.joined(held), stride, here)
+                    held, n_bytes = [], 0
+                held.append(pieces)
+                n_bytes += pieces.n_bytes
+        if held:
+            yield _as_parcels(Pieces.joined(held), stride, here)
+
+    return forward
+
+
 def _bucket_sorter(width: int, most_bytes: int):
     """The reduce side. A bucket that outgrows its memory is sorted early to shed its repeats."""
 
@@ -238,8 +280,7 @@ def _bucket_sorter(width: int, most_bytes: int):
         held, n_bytes, room = [], 0, most_bytes
         for batch in batches:
             yield batch.select(["id", "span"]).drop_null()
-            parcels = (parcel.as_py() for parcel in batch["parcel"].drop_null())
-            for pieces in Pieces.from_parcels(parcels):
+            for pieces in _unpacked(batch):
                 held.append(pieces)
                 n_bytes += pieces.n_bytes
                 if n_bytes > room:

@@ -38,19 +38,20 @@ class Spans:
 class Pieces:
     """Piece `i` has the bytes `texts[i]` and stands at `n_places[i]` of `offsets` in `doc[i]`.
 
-    Pieces that hold equal windows are on the same `shelf`, so shelves are sorted one by one.
+    Pieces that hold equal windows have the same `slot`. Each bucket has `SHELVES` consecutive
+    slots, and sorts only a few of them at a time.
     """
 
     texts: pa.Array
     doc: np.ndarray
-    shelf: np.ndarray
+    slot: np.ndarray
     n_places: np.ndarray
     offsets: np.ndarray
 
     def take(self, rows: np.ndarray) -> Pieces:
         n_places = self.n_places[rows]
         offsets = self.offsets[ranges(bounds_of(self.n_places)[rows], n_places)]
-        return Pieces(self.texts.take(rows), self.doc[rows], self.shelf[rows], n_places, offsets)
+        return Pieces(self.texts.take(rows), self.doc[rows], self.slot[rows], n_places, offsets)
 
     @property
     def n_bytes(self) -> int:
@@ -63,7 +64,7 @@ class Pieces:
         tightly as Spark would pack them as rows.
         """
         texts, places = Texts.of(self.texts), bounds_of(self.n_places)
-        fields = np.stack((self.doc, self.shelf, self.n_places, np.diff(texts.bounds)))
+        fields = np.stack((self.doc, self.slot, self.n_places, np.diff(texts.bounds)))
         compress = zstandard.ZstdCompressor(level=5).compress
         for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             offsets = self.offsets[places[first] : places[last]]
@@ -81,13 +82,13 @@ class Pieces:
             head = np.frombuffer(decompress(parcel[4:body]), np.uint8)
             numbers = np.frombuffer(head.reshape(8, -1).T.tobytes(), np.int64)
             fields, offsets = numbers[1 : 1 + 4 * numbers[0]], numbers[1 + 4 * numbers[0] :]
-            doc, shelf, n_places, lengths = fields.reshape(4, -1)
+            doc, slot, n_places, lengths = fields.reshape(4, -1)
             texts = Texts(np.frombuffer(decompress(parcel[body:]), np.uint8), bounds_of(lengths))
-            yield cls(texts.to_arrow(), doc, shelf, n_places, offsets)
+            yield cls(texts.to_arrow(), doc, slot, n_places, offsets)
 
     @classmethod
     def joined(cls, parts: Sequence[Pieces]) -> Pieces:
-        numbers = zip(*((part.doc, part.shelf, part.n_places, part.offsets) for part in parts))
+        numbers = zip(*((part.doc, part.slot, part.n_places, part.offsets) for part in parts))
         return cls(pa.concat_arrays([part.texts for part in parts]), *map(np.concatenate, numbers))
 
     def repeats(self, width: int) -> Spans:
@@ -96,8 +97,9 @@ class Pieces:
         `doc` of the result is the number of the piece.
         """
         n_windows = np.diff(Texts.of(self.texts).bounds) - width + 1
-        by_shelf = np.argsort(self.shelf.astype(np.uint8), kind="stable")
-        shelf_bounds = bounds_of(np.bincount(self.shelf))
+        shelf = self.slot % SHELVES
+        by_shelf = np.argsort(shelf.astype(np.uint8), kind="stable")
+        shelf_bounds = bounds_of(np.bincount(shelf))
         found = []
         for shelves in portions(bounds_of(n_windows[by_shelf])[shelf_bounds], _WINDOWS_PER_SORT):
             rows = by_shelf[shelf_bounds[shelves.start] : shelf_bounds[shelves.stop]]
