@@ -101,7 +101,7 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on all documents, averaging once each of the shares in `steps` is done, and at the end.
 
-    The driver holds only the model, whose size the arguments fix. The weights depend a little on
+    Only the model is collected, and the arguments fix its size. The weights depend a little on
     how the documents are partitioned. Without any token the model gives every text a score of 0.
     """
     texts = docs.select(frames.utf8(text_col).alias("text"))

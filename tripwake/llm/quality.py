@@ -35,7 +35,7 @@ def train_quality_model(
 
     The sample is drawn by a hash of the id. It has at most `sample_docs` labels, and only as many
     whole documents as have `sample_lines` lines together. Tasks turn them into line features, and
-    only those reach the driver. Without any labelled text, the model takes every line to be good.
+    only those are collected. Without any labelled text, the model takes every line to be good.
     """
     drawn = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))

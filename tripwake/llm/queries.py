@@ -131,7 +131,7 @@ def _held_out() -> Column:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> LineCrf:
-    """The classifier of a data folder. A quarter of the documents is held out to judge it by."""
+    """The classifier of a data folder. A quarter of the documents is held out to measure it."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
     return train_quality_model(_documents(spark, data_dir), labels)
 
