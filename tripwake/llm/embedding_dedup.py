@@ -12,11 +12,11 @@ flood of near copies linear.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +29,12 @@ from tripwake.llm.links import (
     summarise_tile,
 )
 from tripwake.llm.multi_index import MultiIndex, unit_vectors
-from tripwake.llm.texts import bounds_of, list_array
+from tripwake.llm.texts import bounds_of, list_array, owners
 from tripwake.operators.joins import look_up
 from tripwake.sources.tables import empty_table
 
 _FEWEST_FOR_CENTRE = 16
+_VISITOR_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class EmbeddingDedup:
     vectors a cell; every vector is indexed. Vectors visit as many cells as it takes for
     `query_rows` sampled vectors to find the share `recall` of two kinds of neighbours: their true
     ones, found by brute force among all rows, and made-up ones that lie right at the threshold.
-    A tile holds about `block_rows` members and as many visitors at most.
+    A tile holds about `block_rows` members and eight times as many visitors at most.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Ids are integers. Rows without an id are
@@ -106,10 +107,13 @@ class EmbeddingDedup:
         placed = self._with_visits(items, index, n_cells, self._centres(index, sample, n_items))
         cores = placed.where(F.col("cell") >= side**2).selectExpr("id", "copies", "cell AS clique")
         tiles = self._tiles(placed, shard_cells).groupBy("shard", "length", "tile")
-        threshold = self.threshold
-        summaries = tiles.applyInArrow(
-            lambda tile: summarise_tile(tile, *_verify(tile, threshold)), TILE_SUMMARY
-        )
+        threshold, block_rows = self.threshold, self.block_rows
+
+        def summarise(tile):
+            links = _verify(tile, threshold, block_rows)
+            return pa.concat_tables(summarise_tile(tile, *some) for some in links)
+
+        summaries = tiles.applyInArrow(summarise, TILE_SUMMARY)
         recall = float(index.recall_curve(queries, true, n_cells)[-1])
         return summaries.union(summarise_cliques(cores)), recall
 
@@ -187,9 +191,10 @@ class EmbeddingDedup:
                 "at_home": F.expr(f"cell div {shard_cells} = shard"),
             }
         )
+        most_visitors = _VISITOR_BLOCKS * self.block_rows
         slices = visitors.groupBy("shard").agg(
             F.ceil(F.count_if("at_home") / self.block_rows).alias("rows"),
-            F.ceil((F.count_if(F.size("visits") > 0) + 1) / self.block_rows).alias("columns"),
+            F.ceil((F.count_if(F.size("visits") > 0) + 1) / most_visitors).alias("columns"),
         )
         crowded = frames.store(slices.where("rows * columns > 1"), "crowded")
         as_visitor = "if(size(visits) > 0, sequence(column, rows * columns - 1, columns), array())"
@@ -207,20 +212,21 @@ class EmbeddingDedup:
         )
 
 
-def _verify(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of a tile that are linked: each cell's visitors against its members."""
+def _verify(tile: pa.Table, threshold: float, block_rows: int) -> Iterator[np.ndarray]:
+    """The linked rows of a tile: each cell's members against its visitors, a block at a time."""
     vectors = unit_vectors(tile["vector"])
-    ids, cells = tile["id"].to_numpy(), tile["cell"].to_numpy()
-    is_member, visits = tile["is_member"].to_numpy(), tile["visits"].combine_chunks()
-    visitor, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
-    links = [np.empty((2, 0), np.int64)]
-    for cell in np.intersect1d(cells[is_member], visited):
-        guests, hosts = visitor[visited == cell], np.flatnonzero(is_member & (cells == cell))
-        once = (cells[guests, None] != cell) | (ids[guests, None] < ids[hosts])
-        near = vectors[guests] @ vectors[hosts].T >= threshold
-        rows, columns = np.nonzero(near & once)
-        links.append(np.stack((guests[rows], hosts[columns])))
-    return tuple(np.concatenate(links, axis=1))
+    ids, cells, is_member = (tile[name].to_numpy() for name in ("id", "cell", "is_member"))
+    for first in range(0, len(tile), block_rows):
+        visits = tile["visits"].slice(first, block_rows).combine_chunks()
+        visitor = first + owners(bounds_of(visits.value_lengths().to_numpy()))
+        visited, links = visits.flatten().to_numpy(), [np.empty((2, 0), np.int64)]
+        for cell in np.intersect1d(cells[is_member], visited):
+            guests, hosts = visitor[visited == cell], np.flatnonzero(is_member & (cells == cell))
+            once = (cells[guests, None] != cell) | (ids[guests, None] < ids[hosts])
+            near = vectors[guests] @ vectors[hosts].T >= threshold
+            rows, columns = np.nonzero(near & once)
+            links.append(np.stack((guests[rows], hosts[columns])))
+        yield np.concatenate(links, axis=1)
 
 
 def _digest_if_usable(vector: Column) -> Column:
