@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.rows import numbered_visits, write_tables
+from tripwake.operators import paths
 from tripwake.operators.riders import rider_flows
 from tripwake.plans import maps, service
 from tripwake.plans.sql import statement
@@ -39,6 +40,14 @@ def test_paths_across_blocks(spark, tmp_path, set_limit, name):
     assert_matches_sql(getattr(service, name)(spark, data_dir), statement(name), data_dir)
 
 
+def test_even_a_small_graph_is_laid_out_in_a_block_per_core(spark):
+    edges = spark.range(800).selectExpr(
+        "0 AS graph", "0 AS line", "id AS source", "id + 1 AS target", "0d AS leaves", "1d AS cost"
+    )
+    sizes = [len(block.edges) for block in paths._lay_out(edges).collect()]
+    assert sum(sizes) == 800 and max(sizes) == -(-800 // spark.sparkContext.defaultParallelism)
+
+
 def test_riders_are_handed_on_over_many_stages(spark, tmp_path):
     dice = Random(6)
     calls = [

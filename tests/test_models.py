@@ -19,6 +19,7 @@ from tripwake.models import (
     unusual_trips,
 )
 from tripwake.operators.tracks import speeds_by_cell
+from tripwake.operators import clustering
 from tripwake.plans import learning
 from tripwake.plans.learning import FIRST_FORECAST_DAY
 from tripwake.sources.tables import read_table, read_tables
@@ -161,6 +162,16 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, speeds):
     assert_same_rows(found, [(float(speed), numbers[speed]) for speed in speeds])
 
 
+def test_clustering_goes_on_until_no_row_would_move(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_SETTLED_SHARE", 0)
+    rows = spark.range(300).selectExpr("double(id) AS x")
+    found = rows.withColumn("cluster", clustering.k_means(rows, ["x"], 4)).toPandas()
+    means = found.groupby("cluster").x.mean().to_numpy()
+    distances = np.abs(found.x.to_numpy()[:, None] - means)
+    assert len(means) == 4
+    assert np.array_equal(distances[found.index, found.cluster - 1], distances.min(axis=1))
+
+
 def corner_route(trip_id: int, dice: Random) -> list[dict]:
     """6000 feet east at 10 m/s and 6000 north at 1 m/s, read with GPS noise."""
     rows = []

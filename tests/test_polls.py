@@ -11,8 +11,8 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.outages import Outage, fail_once_after
-from tests.rows import at, deliver, frame, read_rows, reading, write_tables
-from tripwake.jobs.landing import failure_report, gather_snapshots
+from tests.rows import DAY, at, deliver, frame, messages, read_rows, reading, write_tables
+from tripwake.jobs.landing import failure_report, gather_snapshots, read_stop_records
 from tripwake.plans import ingest, loads
 from tripwake.plans.sql import statement
 from tripwake.schemas import STOP_FIELDS
@@ -323,6 +323,24 @@ def test_a_dump_is_loaded_once_despite_a_failure_and_later_pages(spark, tmp_path
     )
 
 
+def test_the_sample_dump_loads_like_messages_with_one_flush_a_day(spark, sample_dir, tmp_path):
+    added = loads.stop_dump_load_job(spark, sample_dir, f"{tmp_path}/out")
+    records = read_stop_records(spark, f"{tmp_path}/out/records")
+    records = records.orderBy("fetched_at", "fetch_id", "heading_no", "row_no").collect()
+    payloads = (
+        (
+            86_400 * (row.poll_date - DAY).days,
+            json.dumps({name: row[name] for name in STOP_FIELDS} | {"trip_id": row.event_no_trip}),
+        )
+        for row in records
+    )
+    trips = read_rows(sample_dir, "trip")
+    as_topic = write_tables(tmp_path, stop_messages=messages(*payloads), trip=trips)
+    assert_matches_sql(added.select(added.columns[3:]), statement("stop_event_load_job"), as_topic)
+    enriched = Warehouse(spark, f"{tmp_path}/out/warehouse").trip.read()
+    assert_matches_sql(enriched, statement("trip_enrich_job"), as_topic)
+
+
 def test_a_deep_element_leaves_its_neighbours_as_they_were_written(spark):
     elements = ['{"ACT_TIME":5.0,"x":1e999}', "[" * 300 + '"],"' + "]" * 300, '{"a": {"b": 1E2}}']
     responses = frame(spark, "breadcrumb_responses", [poll(1, body=f"[{' , '.join(elements)}]")])

@@ -41,7 +41,8 @@ def test_reading_rules(spark, tmp_path):
     assert reasons(write_verdicts(reading_verdicts(rows), str(tmp_path))) == list(expected)
     rejected = spark.read.parquet(f"{tmp_path}/data/*/outcome=rejected")
     assert rejected.where("reason = 'malformed'").first().payload == payloads[0]
-    assert spark.read.parquet(f"{tmp_path}/outcome=accepted").count() == expected.count("ok")
+    accepted = spark.read.parquet(f"{tmp_path}/data/*/outcome=accepted")
+    assert accepted.count() == expected.count("ok")
 
 
 def test_area_and_date_can_be_given(spark):
