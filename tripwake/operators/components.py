@@ -7,33 +7,35 @@ number of edges never grows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.operators.joins import look_up
-from tripwake.storage.scratch import materialize
+from tripwake.storage.scratch import cached, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+@contextmanager
+def _with_least_neighbour(edges: DataFrame) -> Iterator[DataFrame]:
     """The centre of a large star has many edges, so the join is one that spreads heavy keys."""
-    least = materialize(edges.groupBy("node").agg(F.min("other").alias("least")), "least")
-    return look_up(edges, least, ["node"], salt_by="other", how="inner")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every node's greater neighbours at the least node that it knows."""
-    neighbours = _with_least_neighbour(_both_ways(edges)).where("other > node")
-    return neighbours.selectExpr("other AS node", "least(node, least) AS other")
+    with cached(edges.groupBy("node").agg(F.min("other").alias("least"))) as least:
+        yield look_up(edges, least, ["node"], salt_by="other", how="inner")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every node and its lesser neighbours at the least of those."""
-    neighbours = _with_least_neighbour(edges)
-    return neighbours.selectExpr("if(other = least, node, other) AS node", "least AS other")
+def _contract(edges: DataFrame) -> DataFrame:
+    """Point each node's greater neighbours, then its lesser ones, at the least that it knows."""
+    with _with_least_neighbour(_both_ways(edges)) as neighbours:
+        greater = neighbours.where("other > node")
+        large_star = greater.selectExpr("other AS node", "least(node, least) AS other")
+        with _with_least_neighbour(large_star) as lesser:
+            small_star = lesser.selectExpr("if(other = least, node, other) node", "least AS other")
+            return materialize(small_star.distinct(), "stars")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -51,8 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves are not listed.
     """
-    pairs = edges.toDF("a", "b").where("a != b")
-    stars = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    while not _are_stars(stars := materialize(stars.distinct(), "stars")):
-        stars = _small_star(_large_star(stars))
-    return stars.withColumnRenamed("other", "root")
+    stars = edges.toDF("node", "other").where("node != other")
+    while True:
+        stars = _contract(stars)
+        if _are_stars(stars):
+            return stars.withColumnRenamed("other", "root")
