@@ -17,6 +17,8 @@ their common tiles, which makes the work on a flood of near copies linear.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,6 +38,7 @@ from tripwake.llm.links import (
 from tripwake.llm.minhash import Banding, consensus, jaccard_matrix, jaccard_with, ngram_hashes
 from tripwake.llm.texts import Texts, in_portions, list_array
 from tripwake.operators.joins import look_up
+from tripwake.storage.scratch import cached
 
 _MOST_BLOCK_TEXTS = 1024
 _FEWEST_BLOCK_TEXTS = 64
@@ -122,10 +125,10 @@ class JaccardJoin:
         )
         members = frames.store(self._signatures(texts), "signatures")
         items = distinct_items(members, "n_ngrams", "bands")
-        homes = _homes(items)
-        wanted = frames.join_stored(texts, homes.select("id"), ["id"], "left_semi")
-        candidates = wanted.join(homes, "id").withColumn("core", F.lit(False))
-        return members, items, frames.store(candidates, "candidates")
+        with _homes(items) as homes:
+            wanted = frames.join_stored(texts, homes.select("id"), ["id"], "left_semi")
+            candidates = wanted.join(homes, "id").withColumn("core", F.lit(False))
+            return members, items, frames.store(candidates, "candidates")
 
     def _signatures(self, texts: DataFrame) -> DataFrame:
         n, banding = self.ngram, Banding.for_recall(self.threshold, self.recall, self.max_hashes)
@@ -199,17 +202,19 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> tuple[np.ndarray, .
     return left[rows], right[columns], similarity[rows, columns]
 
 
-def _homes(items: DataFrame) -> DataFrame:
+@contextmanager
+def _homes(items: DataFrame) -> Iterator[DataFrame]:
     """The texts that share `buckets` with others, and `home`, the least id in those buckets."""
     banded = items.select("id", "copies", "n_ngrams", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n"))
-    shared = frames.store(sizes.where("n > 1").drop("n"), "buckets")
-    homes = (
-        look_up(banded, shared, ["bucket"], salt_by="id", how="inner")
-        .groupBy("id", "copies", "n_ngrams")
-        .agg(F.min("least").alias("home"), F.collect_list("bucket").alias("buckets"))
-    )
-    return frames.store(homes, "homes")
+    with cached(sizes.where("n > 1").drop("n")) as shared:
+        homes = (
+            look_up(banded, shared, ["bucket"], salt_by="id", how="inner")
+            .groupBy("id", "copies", "n_ngrams")
+            .agg(F.min("least").alias("home"), F.collect_list("bucket").alias("buckets"))
+        )
+        with cached(homes):
+            yield homes
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
@@ -221,7 +226,7 @@ def _tiles(placed: DataFrame) -> DataFrame:
     # The lists have no fixed length, so Spark decides by their bytes whether to broadcast them,
     # and otherwise splits the partitions of large buckets.
     met = banded.join(spanning, "bucket").groupBy("id")
-    met = frames.store(met.agg(F.expr("array_distinct(flatten(collect_set(homes))) AS met")), "met")
+    met = met.agg(F.expr("array_distinct(flatten(collect_set(homes))) AS met"))
     partners = f"filter(coalesce(met, array({own})), other -> NOT (core AND other = {own}))"
     blocks = "transform(sequence(0L, other.n_blocks - 1), n -> xxhash64(other.home, other.core, n))"
     return (
