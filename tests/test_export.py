@@ -4,10 +4,12 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.outages import Outage, fail_once_after
 from tests.rows import at, frame
 from tripwake.jobs.export import Export, RecordingTarget
+from tripwake.plans import loads
+from tripwake.plans.sql import statement
 from tripwake.storage.jdbc import JdbcTarget
 from tripwake.storage.table import Step
 from tripwake.storage.warehouse import Warehouse
@@ -46,6 +48,17 @@ def test_rows_wait_for_their_trip_and_none_is_sent_twice(spark, tmp_path, monkey
     assert export.run() == {} and target.sent.read().count() == 8
 
 
+def test_the_exports_around_a_daily_run_resume_where_they_stopped(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    for owner, method in [(Warehouse, "insert_trips"), (RecordingTarget, "send")]:
+        fail_once_after(monkeypatch, owner, method)
+        with pytest.raises(Outage):
+            loads.warehouse_export_job(spark, odd_dir, str(tmp_path))
+    sent = loads.warehouse_export_job(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(sent, statement("warehouse_export_job"), odd_dir)
+
+
 def test_a_database_gets_a_step_in_one_transaction_and_only_once(spark, monkeypatch):
     # The database is made up for the test: a dictionary of tables and a recording connection.
     tables, connection = {}, MagicMock()

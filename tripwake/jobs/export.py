@@ -71,6 +71,9 @@ class Export:
         self._compared.update(contents)
         return dict(sorted(sent.groupBy("table_name").count().collect()))
 
+    def n_finished(self) -> int:
+        return self._changes.n_finished()
+
     def held_back(self) -> DataFrame:
         """The rows that wait, with their `table_name` and `reason`."""
         return _together(_as_changes(name, table.read()) for name, table in self._held.items())

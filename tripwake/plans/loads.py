@@ -152,10 +152,11 @@ def warehouse_export_job(
     out_dir, warehouse = _open(spark, data_dir, out_dir)
     target = RecordingTarget(spark, f"{out_dir}/sent")
     export = Export(warehouse, target, f"{out_dir}/export_state")
-    export.run()
+    if not export.n_finished():
+        export.run()
     feeds_to_warehouse_job(spark, data_dir, out_dir)
-    export.run()
-    export.run()
+    while export.n_finished() < 3:
+        export.run()
     return target.sent.read()
 
 

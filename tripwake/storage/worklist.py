@@ -49,6 +49,10 @@ class Worklist:
         self._taken.release(name)
         return self.items.read().where(F.col("run_no") > run_no - resumed)
 
+    def n_finished(self) -> int:
+        progress = self._progress.latest()[1]
+        return progress.get("run_no", 0) - bool(progress.get("taken"))
+
     def _read(self, name: str) -> DataFrame:
         return self.items.spark.read.schema(self.items.schema).parquet(f"{self._taken.path}/{name}")
 

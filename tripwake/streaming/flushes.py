@@ -156,6 +156,8 @@ class FlushingSubscriber(ABC):
         progress.loading, progress.drafts = due, list(drafts.items())
         progress.waiting = {name: (last, last) for name, (_, last) in spans if last > end}
         self._save(taken_back)
+        if old and old is not progress.draft and old["folder"] not in due:
+            self._inbox.release(old["folder"])
         self._finish_load(schema)
 
     def _finish_load(self, schema: StructType) -> None:
