@@ -10,7 +10,7 @@ from tests.llm.corpora import classes_of, with_clashing_columns
 from tests.rows import read_rows
 from tripwake.llm import queries
 from tripwake.llm.embedding_dedup import EmbeddingDedup
-from tripwake.llm.multi_index import MultiIndex
+from tripwake.llm.multi_index import MultiIndex, Shards
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -37,6 +37,28 @@ def test_cells_are_visited_in_the_order_of_their_distance():
         assert np.array_equal(index.traverse(points, n_cells), by_distance[:, :n_cells])
 
 
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_no_two_cells_share_an_address_and_no_shard_spans_two_lines(parts):
+    shards, cells = Shards(7, parts), np.arange(49).reshape(7, 7)
+    lines = np.vstack((shards.in_row(cells), shards.in_column(cells.T), shards.of_core(cells)))
+    assert len(np.unique(lines)) == 3 * 49
+    assert [len(set(line // shards.width)) for line in lines] == [parts] * 21
+    assert len(np.unique(lines // shards.width)) == 21 * parts
+
+
+def test_cells_along_a_row_and_a_column_take_two_trips():
+    shards, cells = Shards(5, 1), np.array([[12, 10, 11, 13, 2, 7, 17, 22]])
+    addresses = shards.in_few_lines(cells, np.ones_like(cells, bool))
+    assert len(np.unique(addresses // shards.width)) == 2
+
+
+def test_shards_that_are_parts_of_lines_and_span_several_tiles(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(150, 12)), 4, axis=0) + rng.normal(0, 0.2, (600, 12))
+    found = components(spark, EmbeddingDedup(recall=1, cell_rows=16, tile_values=96), vectors)
+    assert [row[:4] for row in found] == by_brute_force(vectors)
+
+
 def test_recall_for_pairs_close_to_the_threshold(spark):
     rng = np.random.default_rng(1)
     first = rng.normal(size=(2500, 48))

@@ -1,8 +1,9 @@
 """Near-duplicate vectors by cosine, found through an inverted multi-index.
 
 Exact copies are merged first. Every distinct vector is then a *member* of one cell of the grid,
-and a *visitor* of the cells nearest to it. Neighbouring cells travel together as a shard, and a
-crowded shard is cut into tiles, so no cell is capped. Each tile verifies its pairs exactly.
+and a *visitor* of the cells nearest to it. Those lie along a few rows and columns of the grid, so
+a row or a column is one *shard*, and a visitor travels once for all its cells there. A crowded
+shard is cut into tiles, so no cell is capped. Each tile verifies its pairs exactly.
 
 In a crowded cell, the vectors within half the allowed angle of its centre are all linked with each
 other. This *core* becomes a cell of its own that they need not visit, which makes the work on a
@@ -28,13 +29,13 @@ from tripwake.llm.links import (
     summarise_cliques,
     summarise_tile,
 )
-from tripwake.llm.multi_index import MultiIndex, unit_vectors
+from tripwake.llm.multi_index import MultiIndex, Shards, unit_vectors
 from tripwake.llm.texts import bounds_of, list_array, owners
 from tripwake.operators.joins import look_up
 from tripwake.sources.tables import empty_table
 
 _FEWEST_FOR_CENTRE = 16
-_VISITOR_BLOCKS = 8
+_VISITORS_PER_MEMBER = 8
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class EmbeddingDedup:
     vectors a cell; every vector is indexed. Vectors visit as many cells as it takes for
     `query_rows` sampled vectors to find the share `recall` of two kinds of neighbours: their true
     ones, found by brute force among all rows, and made-up ones that lie right at the threshold.
-    A tile holds about `block_rows` members and eight times as many visitors at most.
+    A tile holds members of about `tile_values` components together, and eight times as many
+    visitors at most. Where one cell has more than `block_rows` members, so many are a tile's share.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Ids are integers. Rows without an id are
@@ -58,6 +60,7 @@ class EmbeddingDedup:
     sample_rows: int = 32_768
     query_rows: int = 2048
     block_rows: int = 2048
+    tile_values: int = 2**21
     id_col: str = "vec_id"
     vector_col: str = "embedding"
 
@@ -103,10 +106,13 @@ class EmbeddingDedup:
         farthest = self._farthest_neighbours(index, queries, random)
         n_cells = max(index.cells_for_recall(queries, n, self.recall) for n in (true, farthest))
 
-        shard_cells = min(side, max(1, self.block_rows * side**2 // (2 * n_items)))
-        placed = self._with_visits(items, index, n_cells, self._centres(index, sample, n_items))
-        cores = placed.where(F.col("cell") >= side**2).selectExpr("id", "copies", "cell AS clique")
-        tiles = self._tiles(placed, shard_cells).groupBy("shard", "length", "tile")
+        tile_rows = max(1, self.tile_values // index.width)
+        # Shards differ in size, so the usual one leaves a third of its tile free.
+        shards = Shards(side, min(side, math.ceil(1.5 * n_items / side / tile_rows)))
+        centres = self._centres(index, sample, n_items)
+        placed = self._with_visits(items, index, n_cells, centres, shards)
+        cores = placed.where("size(homes) = 1").selectExpr("id", "copies", "homes[0] AS clique")
+        tiles = self._tiles(placed, shards.width, tile_rows).groupBy("shard", "length", "tile")
         threshold, block_rows = self.threshold, self.block_rows
 
         def summarise(tile):
@@ -156,49 +162,61 @@ class EmbeddingDedup:
         return np.column_stack((np.arange(len(cells)), cells, np.ones_like(cells)))
 
     def _with_visits(
-        self, items: DataFrame, index: MultiIndex, n_cells: int, centres: dict[int, np.ndarray]
+        self, items: DataFrame, index: MultiIndex, n_cells: int, centres: dict, shards: Shards
     ) -> DataFrame:
-        """Add each vector's `cell` and its `visits`. A pair is sought from its lesser cell only.
+        """Add each vector's `homes` and `visits`, which are addresses among the `shards`.
 
-        The core of a cell is numbered like the cell, on a second grid after the first.
+        A vector is at home in its cell's row and column or, if it lies in a core, there alone.
+        A pair is sought from its lesser cell only, and a core comes after all other cells.
         """
-        grid, core_cosine = index.side**2, math.sqrt((1 + self.threshold) / 2) + 1e-12
+        core_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-12
 
         def traverse(columns):
             for column in columns:
                 vectors = unit_vectors(column, index.width)
                 is_whole = column.value_lengths().to_numpy() == index.width
                 nearest = index.traverse(vectors, n_cells)
-                own = nearest[:, :1].copy()
+                own, in_core = nearest[:, :1], np.zeros((len(nearest), 1), bool)
                 for cell in centres.keys() & set(own.ravel()):
                     rows = np.flatnonzero(is_whole & (nearest[:, 0] == cell))
-                    own[rows[vectors[rows] @ centres[cell] > core_cosine]] += grid
-                has_core = np.isin(nearest, list(centres))
-                cells = np.hstack((nearest, nearest + grid))
-                onward = np.hstack((nearest >= own, has_core & (nearest + grid > own)))
-                visits = list_array(bounds_of(onward.sum(axis=1)), cells[onward])
-                yield {"cell": own.ravel(), "visits": visits}
-
-        placed = frames.computed(traverse, "cell long, visits array<long>", "vector")
+                    in_core[rows, 0] = vectors[rows] @ centres[cell] > core_cosine
+                to_cell = ~in_core & (nearest >= own)
+                to_core = np.isin(nearest, list(centres)) & (~in_core | (nearest > own))
+                homes = shards.in_row(own), shards.in_column(own), shards.of_core(own)
+                visits = shards.in_few_lines(nearest, to_cell), shards.of_core(nearest)
+                yield {
+                    "homes": _lists(homes, (~in_core, ~in_core, in_core)),
+                    "visits": _lists(visits, (to_cell, to_core)),
+                }
+
+        placed = frames.computed(traverse, "homes array<int>, visits array<int>", "vector")
         return frames.store(items.select("id", "copies", "vector", placed), "visits")
 
-    def _tiles(self, placed: DataFrame, shard_cells: int) -> DataFrame:
-        """Every slice of a shard's members beside every slice of its visitors."""
-        shards = f"array_distinct(transform(visits || array(cell), at -> at div {shard_cells}))"
+    def _tiles(self, placed: DataFrame, shard_width: int, tile_rows: int) -> DataFrame:
+        """Every slice of a shard's members beside every slice of its visitors.
+
+        `cell` is a vector's own address in the shard, or -1 if it is not at home there.
+        """
+        shards = f"array_distinct(transform(visits || homes, at -> int(at div {shard_width})))"
+        here = f"at -> at div {shard_width} = shard"
         visitors = placed.withColumn("shard", F.explode(F.expr(shards))).withColumns(
             {
-                "visits": F.expr(f"filter(visits, cell -> cell div {shard_cells} = shard)"),
-                "at_home": F.expr(f"cell div {shard_cells} = shard"),
+                "visits": F.expr(f"filter(visits, {here})"),
+                "cell": F.expr(f"coalesce(get(filter(homes, {here}), 0), -1)"),
             }
         )
-        most_visitors = _VISITOR_BLOCKS * self.block_rows
-        slices = visitors.groupBy("shard").agg(
-            F.ceil(F.count_if("at_home") / self.block_rows).alias("rows"),
-            F.ceil((F.count_if(F.size("visits") > 0) + 1) / most_visitors).alias("columns"),
+        cells = visitors.groupBy("shard", "cell").agg(
+            F.expr("count_if(cell >= 0) AS hosts"), F.expr("count_if(size(visits) > 0) AS guests")
+        )
+        blocks = F.ceil(F.max("hosts") / self.block_rows)
+        share = F.when(blocks > 1, min(self.block_rows, tile_rows)).otherwise(tile_rows)
+        slices = cells.groupBy("shard").agg(
+            F.greatest(F.ceil(F.sum("hosts") / tile_rows), blocks, F.lit(1)).alias("rows"),
+            F.ceil((F.sum("guests") + 1) / (_VISITORS_PER_MEMBER * share)).alias("columns"),
         )
         crowded = frames.store(slices.where("rows * columns > 1"), "crowded")
         as_visitor = "if(size(visits) > 0, sequence(column, rows * columns - 1, columns), array())"
-        as_member = "if(at_home, sequence(row * columns, (row + 1) * columns - 1), array())"
+        as_member = "if(cell >= 0, sequence(row * columns, (row + 1) * columns - 1), array())"
         return (
             look_up(visitors, crowded, ["shard"], salt_by="id")
             .fillna({"rows": 1, "columns": 1})
@@ -206,27 +224,46 @@ class EmbeddingDedup:
             .selectExpr("*", f"explode(array_union({as_visitor}, {as_member})) AS tile")
             .selectExpr(
                 *("shard", "size(vector) AS length", "tile", "id", "copies", "vector", "cell"),
-                "at_home AND tile div columns = row AS is_member",
+                "cell >= 0 AND tile div columns = row AS is_member",
                 "if(tile % columns = column, visits, array()) AS visits",
             )
         )
 
 
+def _lists(values: tuple[np.ndarray, ...], wanted: tuple[np.ndarray, ...]) -> pa.ListArray:
+    """Per row of some matrices, its wanted values as one list."""
+    chosen = np.hstack(wanted)
+    flat = pa.array(np.hstack(values)[chosen], pa.int32())
+    return list_array(bounds_of(chosen.sum(axis=1)), flat)
+
+
+def _by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    names, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(rows[order], starts[1:])))
+
+
 def _verify(tile: pa.Table, threshold: float, block_rows: int) -> Iterator[np.ndarray]:
     """The linked rows of a tile: each cell's members against its visitors, a block at a time."""
-    vectors = unit_vectors(tile["vector"])
-    ids, cells, is_member = (tile[name].to_numpy() for name in ("id", "cell", "is_member"))
+    vectors = np.empty((len(tile), max(2, tile["length"][0].as_py())))
     for first in range(0, len(tile), block_rows):
-        visits = tile["visits"].slice(first, block_rows).combine_chunks()
-        visitor = first + owners(bounds_of(visits.value_lengths().to_numpy()))
-        visited, links = visits.flatten().to_numpy(), [np.empty((2, 0), np.int64)]
-        for cell in np.intersect1d(cells[is_member], visited):
-            guests, hosts = visitor[visited == cell], np.flatnonzero(is_member & (cells == cell))
+        vectors[first : first + block_rows] = unit_vectors(tile["vector"].slice(first, block_rows))
+    ids, cells, is_member = (tile[name].to_numpy() for name in ("id", "cell", "is_member"))
+    visits = tile["visits"].combine_chunks()
+    visitor = owners(bounds_of(visits.value_lengths().to_numpy()))
+    visitors = _by_cell(visitor, visits.flatten().to_numpy())
+
+    links, n_links = [np.empty((2, 0), np.int64)], 0
+    for cell, hosts in _by_cell(np.flatnonzero(is_member), cells[is_member]).items():
+        for first in range(0, len(visitors.get(cell, ())), block_rows):
+            guests = visitors[cell][first : first + block_rows]
             once = (cells[guests, None] != cell) | (ids[guests, None] < ids[hosts])
-            near = vectors[guests] @ vectors[hosts].T >= threshold
-            rows, columns = np.nonzero(near & once)
+            rows, columns = np.nonzero(once & (vectors[guests] @ vectors[hosts].T >= threshold))
             links.append(np.stack((guests[rows], hosts[columns])))
-        yield np.concatenate(links, axis=1)
+            if (n_links := n_links + len(rows)) > block_rows**2 / 4:
+                yield np.concatenate(links, axis=1)
+                links, n_links = links[:1], 0
+    yield np.concatenate(links, axis=1)
 
 
 def _digest_if_usable(vector: Column) -> Column:

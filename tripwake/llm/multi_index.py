@@ -123,3 +123,43 @@ class MultiIndex:
             query, cell, count = part.T
             found += count @ (visited[query] == cell[:, None])
         return np.cumsum(found) / neighbours[:, 2].sum()
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Addresses for the cells of a grid, such that `address // width` is the cell's shard.
+
+    A cell has one address in its row, one in its column, and one for its core. Every such line
+    of the grid is cut into `parts` shards.
+    """
+
+    side: int
+    parts: int
+
+    @property
+    def width(self) -> int:
+        return -(-self.side // self.parts)
+
+    def _address(self, line: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return line * self.parts * self.width + place
+
+    def in_row(self, cells: np.ndarray) -> np.ndarray:
+        return self._address(cells // self.side, cells % self.side)
+
+    def in_column(self, cells: np.ndarray) -> np.ndarray:
+        return self._address(self.side + cells % self.side, cells // self.side)
+
+    def of_core(self, cells: np.ndarray) -> np.ndarray:
+        return self._address(2 * self.side + cells // self.side, cells % self.side)
+
+    def in_few_lines(self, cells: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """For each vector's cells, the address whose shard has more of its wanted cells."""
+        choices, counts = (self.in_row(cells), self.in_column(cells)), []
+        vector = np.arange(len(cells))[:, None]
+        for addresses in choices:
+            trips = (addresses // self.width * len(cells) + vector)[wanted]
+            _, trip, sizes = np.unique(trips, return_inverse=True, return_counts=True)
+            counts.append(sizes[trip])
+        by_row = np.ones_like(wanted)
+        by_row[wanted] = counts[0] >= counts[1]
+        return np.where(by_row, *choices)
