@@ -1,8 +1,12 @@
 """Counts equal the tokenizer libraries' own, and the cache spares what it has seen."""
 
+import json
 import os
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -11,6 +15,7 @@ from tests.llm.corpora import DOCS, documents, prose, with_clashing_columns
 from tests.rows import read_rows
 from tripwake.llm import queries
 from tripwake.llm.__main__ import main
+from tripwake.llm.texts import Texts
 from tripwake.llm.token_counts import TokenizerFile, count_tokens
 
 TEXTS = [None, "", " ", "a  b\n", "a b", "<|endoftext|>", "é😀", "é", prose(1, 50_000), "a b"]
@@ -28,6 +33,63 @@ def library_counter(name: str):
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
+def as_texts(texts: list[str]) -> Texts:
+    return Texts.of(pa.array(texts, pa.string()))
+
+
+def test_counting_word_by_word_equals_encoding_the_whole_text():
+    tokenizer = TokenizerFile.read(path_of("byte_bpe_50k.json"))
+    assert tokenizer.splits_before_space
+    by_words, whole = tokenizer.counter(), library_counter("byte_bpe_50k.json")
+    spaces = [chr(code) for code in range(0x110000) if chr(code).isspace()] + ["\u180e", "\ufeff"]
+    others = [" ", "\n", "\n\n", "the", "'", "'ll", "s", "12", "...", "à", "漢", "<|endoftext|>"]
+    bits = st.sampled_from(others) | st.sampled_from(spaces) | st.characters(codec="utf-8")
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.lists(bits, max_size=20).map("".join), max_size=8))
+    def agree(texts):
+        assert by_words(as_texts(texts)).tolist() == list(map(whole, texts))
+
+    agree()
+    around = [f"a{left}{space}{right}b" for space in spaces for left in others for right in others]
+    assert by_words(as_texts(around)).tolist() == list(map(whole, around))
+
+
+@pytest.mark.parametrize(
+    "part, change",
+    [
+        ("normalizer", {"type": "Strip", "strip_left": True, "strip_right": True}),
+        ("pre_tokenizer", {"add_prefix_space": True}),
+        ("pre_tokenizer", {"use_regex": False}),
+        ("added_tokens", {"rstrip": True}),
+        ("added_tokens", {"content": "two words"}),
+    ],
+)
+def test_a_tokenizer_that_looks_across_white_space_gets_whole_texts(part, change):
+    definition = json.loads(TokenizerFile.read(path_of("byte_bpe_50k.json")).content)
+    old = definition[part] or {}
+    definition[part] = [old[0] | change] if isinstance(old, list) else old | change
+    tokenizer = TokenizerFile("tokenizers", json.dumps(definition).encode())
+    text = "two words <|endoftext|>  and\nlines   more"
+    expected = len(Tokenizer.from_buffer(tokenizer.content).encode(text, add_special_tokens=False))
+    assert not tokenizer.splits_before_space
+    assert tokenizer.counter()(as_texts([text])).tolist() == [expected]
+
+
+def test_a_long_text_reaches_the_library_in_words(monkeypatch):
+    given_texts, text = [], prose(2, 20_000)
+    whole = library_counter("byte_bpe_50k.json")
+
+    def count(word: str) -> int:
+        given_texts.append(word)
+        return whole(word)
+
+    monkeypatch.setattr(TokenizerFile, "_text_counter", lambda _: count)
+    by_words = TokenizerFile.read(path_of("byte_bpe_50k.json")).counter()
+    assert by_words(as_texts([text, "", text])).tolist() == [whole(text), 0, whole(text)]
+    assert max(map(len, given_texts)) <= 10 and len(given_texts) == len(set(given_texts))
+
+
 def test_each_tokenizer_has_its_own_counts_in_one_cache(spark, tmp_path):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"):
         count = library_counter(name)

@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from importlib import import_module, metadata
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwake.llm import frames
-from tripwake.llm.texts import in_portions
+from tripwake.llm.texts import Texts, bounds_of, in_portions
 from tripwake.operators.joins import look_up
 from tripwake.sources.tables import empty_table
 from tripwake.storage.files import Folder
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _ENTRY = "digest binary, n_tokens long"
+_BYTES_AT_ONCE = 2**22
+_PLAIN_SPACES = bytes(byte in b" \t\n\r" for byte in range(256))
+# The last two bytes of the white space characters outside ASCII, which end at U+3000.
+_WIDE_SPACE_ENDS = [
+    int.from_bytes(each.encode()[-2:]) for each in filter(str.isspace, map(chr, range(128, 0x3001)))
+]
 
 
 @dataclass(frozen=True)
@@ -43,19 +52,63 @@ class TokenizerFile:
         library = f"{self.library} {metadata.version(self.library)}\n"
         return hashlib.sha256(library.encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[list[str]], list[int]]:
+    @property
+    def splits_before_space(self) -> bool:
+        """Whether the tokenizer always starts afresh where white space follows another character.
+
+        The byte-level pattern does, unless a normaliser, a prefix or an added token interferes.
+        """
+        if self.library != "tokenizers":
+            return False
+        definition = json.loads(self.content)
+        splitter = definition.get("pre_tokenizer") or {}
+        reaches_across = any(
+            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            for token in definition.get("added_tokens", ())
+        )
+        by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        alters_text = definition.get("normalizer") or splitter.get("add_prefix_space")
+        return by_pattern and not (alters_text or reaches_across)
+
+    def counter(self) -> Callable[[Texts], np.ndarray]:
         """Counts whole texts, without begin, end or padding tokens."""
+        count = self._text_counter()
+        if self.splits_before_space:
+            return partial(_counts_by_words, count)
+        return lambda texts: _counts(count, texts.to_arrow())
+
+    def _text_counter(self) -> Callable[[str], int]:
         library = import_module(self.library)
         if self.library == "sentencepiece":
             model = library.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: list(map(len, model.encode(texts, num_threads=1)))
+            return lambda text: len(model.encode(text))
         model = library.Tokenizer.from_buffer(self.content)
         model.no_truncation()
         model.no_padding()
         # One text per call keeps the library on the task's own core.
-        return lambda texts: [
-            len(model.encode_batch_fast([text], add_special_tokens=False)[0]) for text in texts
-        ]
+        return lambda text: len(model.encode_batch_fast([text], add_special_tokens=False)[0])
+
+
+def _counts(count: Callable[[str], int], texts: pa.Array) -> np.ndarray:
+    return np.fromiter(map(count, texts.cast(pa.large_string()).to_pylist()), np.int64)
+
+
+def _counts_by_words(count: Callable[[str], int], texts: Texts) -> np.ndarray:
+    """Count each text as the sum over its words, which keep the white space before them.
+
+    The library takes some 140 times the memory of what it encodes at once, which a long text
+    would not leave room for. A word that these texts repeat is encoded once.
+    """
+    spaces = 2 + np.flatnonzero(texts.kinds(_PLAIN_SPACES)[2:])
+    last = texts.data[spaces - 1]
+    last_two = texts.data[spaces - 2].astype(np.uint16) << 8 | last
+    is_cut = np.zeros(len(texts.data) + 1, bool)
+    is_cut[spaces] = (last > 32) & ~np.isin(last_two, _WIDE_SPACE_ENDS)
+    is_cut[texts.bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+    running = bounds_of(_counts(count, words.dictionary)[words.indices.to_numpy()])
+    return np.diff(running[np.searchsorted(cuts, texts.bounds)])
 
 
 @dataclass(frozen=True)
@@ -86,7 +139,7 @@ def count_tokens(
 
     Content is normalised as far as the tokenizer cannot tell: null is empty, and bytes that are no
     UTF-8 become U+FFFD. Digests, not texts, are joined with the cache and grouped; then one row of
-    each distinct miss is encoded, whole, and appended. The ids only tell copies apart, so they may
+    each distinct miss is counted, whole, and appended. The ids only tell copies apart, so they may
     be null or repeated, and every row is returned.
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
@@ -129,8 +182,7 @@ def _chosen(texts: DataFrame, keys: DataFrame, misses: DataFrame, n_misses: int)
 def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def encode(columns):
         count = tokenizer.counter()
-        for portion in in_portions(columns):
-            counts = count(portion.to_arrow().cast(pa.large_string()).to_pylist())
-            yield {"n_tokens": pa.array(counts, pa.int64())}
+        for portion in in_portions(columns, _BYTES_AT_ONCE):
+            yield {"n_tokens": count(portion)}
 
     return texts.select("digest", frames.computed(encode, "n_tokens long", "text"))
