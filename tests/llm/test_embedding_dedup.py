@@ -110,6 +110,13 @@ def test_odd_vectors_link_with_nothing(spark):
     assert EmbeddingDedup().components(vectors.limit(0)).collect() == []
 
 
+def test_single_precision_vectors_with_zeros_and_odd_components(spark):
+    vectors = [[-1.0, 0.0], [0.0, 1.0], [-math.inf, 1.0], [None, None], [math.nan, 0.0]] * 2
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    linked = EmbeddingDedup().components(rows).where("n_links > 0")
+    assert_same_rows(linked.select("vec_id", "component_id"), [(0, 0), (1, 1), (5, 0), (6, 1)])
+
+
 def test_a_threshold_must_be_a_cosine():
     with pytest.raises(ValueError, match="must lie"):
         EmbeddingDedup(threshold=2)

@@ -268,6 +268,9 @@ def _verify(tile: pa.Table, threshold: float, block_rows: int) -> Iterator[np.nd
 
 def _digest_if_usable(vector: Column) -> Column:
     """128 bits that copies of a vector share; null for a vector that has no direction."""
-    finite = F.forall(vector, lambda part: F.abs(part) < math.inf)
+    # The search gives null if a component is null. These functions compile; lambdas would not.
+    all_numbers = ~F.array_contains(vector, math.nan)
+    least, most = F.array_min(vector), F.array_max(vector)
+    usable = all_numbers & (least > -math.inf) & (most < math.inf) & ((least != 0) | (most != 0))
     digest = F.struct(F.xxhash64(vector).alias("low"), F.xxhash64(F.lit(1), vector).alias("high"))
-    return F.when(finite & F.exists(vector, lambda part: part != 0), digest)
+    return F.when(usable, digest)
