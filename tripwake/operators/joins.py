@@ -31,20 +31,25 @@ def _with_salt_counts(
     return [side.join(salts, keys, "left").fillna({"_salts": 1}) for side in (rows, table)]
 
 
-def look_up(
+def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join a narrow, stored `table` with one row per key, without gathering any key in one task.
+    """Join a `table` with one row per key, without gathering any key in one task.
 
-    The table is broadcast if its count shows it small. Otherwise each key gets as many salts as
-    its row count calls for, and rows pick theirs by the well-spread column `salt_by`.
+    Each key gets as many salts as its row count calls for, and rows pick theirs by the well-spread
+    column `salt_by`.
     """
     keys = list(keys)
-    limit = BROADCAST_ROWS.of(rows.sparkSession)
-    if table.count() <= limit:
-        return rows.join(F.broadcast(table), keys, how)
-
-    rows, table = _with_salt_counts(rows, table, keys, limit)
+    rows, table = _with_salt_counts(rows, table, keys, BROADCAST_ROWS.of(rows.sparkSession))
     salted = rows.withColumn("_salts", F.pmod(F.xxhash64(salt_by), F.col("_salts")))
     copies = table.withColumn("_salts", F.expr("explode(sequence(0L, _salts - 1))"))
     return salted.join(copies, [*keys, "_salts"], how).drop("_salts")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left"
+) -> DataFrame:
+    """A `salted_join` with a narrow, stored `table`, or a broadcast if its count shows it small."""
+    if table.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, salt_by, how)
