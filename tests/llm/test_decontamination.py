@@ -2,13 +2,53 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import DOCS, documents, plan_of, prose, with_clashing_columns
 from tripwake.llm import queries
+from tripwake.llm.automaton import Automaton
 from tripwake.llm.decontamination import Decontaminator
 from tripwake.llm.tables import SCHEMAS
+from tripwake.llm.texts import bounds_of
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=5), max_size=12),
+    st.lists(st.integers(0, 3), max_size=40),
+)
+def test_the_automaton_reports_every_occurrence_once_across_its_lanes(patterns, stretch):
+    patterns, text = [[1, 2, 3], *patterns], 7 * stretch
+    lengths = np.array(list(map(len, patterns)))
+    automaton = Automaton(np.concatenate(patterns), bounds_of(lengths)[:-1], lengths)
+    expected = {
+        (at, at + len(pattern), final)
+        for pattern, final in zip(patterns, automaton.finals)
+        for at in range(len(text))
+        if text[at : at + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.find(np.array(text, int)))) == sorted(expected)
+
+
+def test_neither_windows_nor_hits_cross_documents(spark):
+    benchmark = spark.createDataFrame([(1, "a b")], SCHEMAS["benchmark"])
+    docs = spark.createDataFrame(list(enumerate(["é a", "", "b é a b", "a b"])), DOCS).coalesce(1)
+    hits = [list(map(tuple, row.hits)) for row in Decontaminator().mark(docs, benchmark).collect()]
+    assert hits == [[], [], [(2, 4, 4, 7)], [(0, 2, 0, 3)]]
+
+
+def test_many_copies_get_the_hits_of_all_shards(spark, tiny_limits):
+    items = [(n, prose(n, 12)) for n in range(6)]
+    benchmark = spark.createDataFrame(items, SCHEMAS["benchmark"])
+    text = " ".join(text for _, text in items)
+    docs = with_clashing_columns(documents(spark, [text] * 30 + [None, prose(9, 12)]))
+    marked = Decontaminator(automaton_bytes=200).mark(docs, benchmark)
+    expected = [(72, 1, list("012345"))] * 30 + [(0, 0, [])] * 2
+    assert_same_rows(marked.selectExpr("n_hit", "size(hits)", "item_ids"), expected)
 
 
 def test_hits_point_into_the_original_text(spark):

@@ -2,82 +2,110 @@
 
 Texts are normalised to their words: runs of letters, digits and non-ASCII characters, with A to Z
 in lower case. Every `window` consecutive words of a question or an answer are one pattern, and so
-is a shorter text as a whole. Documents are scanned where they lie, and nothing is shuffled.
+is a shorter text as a whole. The automaton's alphabet is the benchmark's vocabulary, so it takes
+one step per word. Documents are scanned once, where they lie.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.llm import frames
+from tripwake.llm.automaton import Automaton
+from tripwake.llm.texts import Texts, bounds_of, list_array, owners, portions, ranges
+from tripwake.operators.joins import salted_join
 
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else 32 for byte in range(256)).lower()
+_WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _HITS = f"array<struct<{', '.join(f'{name} long' for name in _SPAN_FIELDS)}>>"
+_BYTES_AT_ONCE = 2**20
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
+class _Words:
+    """The normalised words of some texts, and where their bytes stand in the originals."""
 
+    def __init__(self, texts: Texts):
+        in_word = texts.kinds(_WORD_BYTES).view(bool)
+        self.starts, self.lengths = texts.runs(in_word)
+        self.bounds = np.searchsorted(self.starts, texts.bounds)
+        self.values = Texts(texts.lowered().data[in_word], bounds_of(self.lengths)).to_arrow()
+        self._texts = texts
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """One character per byte, and a space on either side of every word, so matches are whole."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    def spans(self, first: np.ndarray, end: np.ndarray) -> pa.ListArray:
+        """Sorted ranges of words as a list per text, counted in its words and its code points."""
+        row = np.searchsorted(self.bounds, first, "right") - 1
+        last_bytes = self.starts[end - 1] + self.lengths[end - 1]
+        places = np.stack((self._texts.bounds[row], self.starts[first], last_bytes))
+        places -= np.searchsorted(np.flatnonzero(self._texts.data >> 6 == 2), places)
+        fields = first - self.bounds[row], end - self.bounds[row], *(places[1:] - places[0])
+        spans = pa.StructArray.from_arrays(fields, _SPAN_FIELDS)
+        return list_array(np.searchsorted(row, np.arange(len(self.bounds))), spans)
+
+
+def _merged(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that some ranges cover."""
+    first, end = np.sort(first), np.sort(end)
+    apart = np.ones(len(first) + 1, bool)
+    apart[1:-1] = first[1:] > end[:-1]
+    return first[apart[:-1]], end[apart[1:]]
 
 
 class _Matcher:
-    """One automaton over the windows of some items."""
-
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int):
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = _words(text)
-            for first in range(max(len(words) - window + 1, bool(words))):
-                owners[_spaced(words[first : first + window])].add(item_id)
-        self._automaton = ahocorasick.Automaton()
-        for pattern, item_ids in owners.items():
-            self._automaton.add_word(pattern, (pattern.count(" ") - 1, tuple(item_ids - {None})))
-        self._automaton.make_automaton()
-
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """The word ranges of all occurrences of windows, and the items that those belong to."""
-        ranges, item_ids = [], set()
-        normal, end_word, counted_to = _spaced(words), 0, 0
-        for last, (n_words, owners) in self._automaton.iter(normal) if self._automaton else ():
-            end_word, counted_to = end_word + normal.count(" ", counted_to, last), last
-            ranges.append((end_word - n_words, end_word))
-            item_ids.update(owners)
-        return ranges, item_ids
-
-
-def _hit_spans(text: bytes, ranges: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Word ranges merged, each with the code points that it takes in the original text."""
-    merged = []
-    for first, end in sorted(ranges):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
-    return [(first, end, places[first][0], places[end - 1][1]) for first, end in merged]
+    """One automaton over the windows of some items, which have an `item_id` and a `text`."""
+
+    def __init__(self, items: pa.Table, window: int):
+        words = _Words(Texts.of(items["text"]))
+        encoded, n_words = words.values.dictionary_encode(), np.diff(words.bounds)
+        n_windows = np.maximum(n_words - window + 1, n_words > 0)
+        item = owners(bounds_of(n_windows))
+        starts, lengths = ranges(words.bounds[:-1], n_windows), np.minimum(n_words, window)[item]
+        self._automaton = Automaton(encoded.indices.to_numpy() + 1, starts, lengths)
+        self._vocabulary, self._item_ids = encoded.dictionary, items["item_id"].combine_chunks()
+        has_id = self._item_ids.is_valid().to_numpy(zero_copy_only=False)[item]
+        self._items_by_state = np.unique((self._automaton.finals << 32 | item)[has_id])
+
+    def scan(self, texts: Texts, known: pa.ListArray) -> dict[str, object]:
+        """Each text's `n_words`, its `item_ids`, and its `hits`, merged with the `known` ones."""
+        words = _Words(texts)
+        symbols = pc.index_in(words.values, value_set=self._vocabulary).fill_null(-1).to_numpy()
+        # An unknown word after every text keeps windows and hits from crossing into the next.
+        spaced = words.bounds + np.arange(len(words.bounds))
+        first, end, finals = self._automaton.find(np.insert(symbols + 1, words.bounds[1:], 0))
+        item_ids = self._items(np.searchsorted(spaced, first, "right") - 1, finals, len(texts))
+
+        shifts, before = np.repeat(spaced[:-1], known.value_lengths().fill_null(0)), known.flatten()
+        first, end = _merged(
+            np.append(first, before.field("first_word").to_numpy() + shifts),
+            np.append(end, before.field("end_word").to_numpy() + shifts),
+        )
+        row = np.searchsorted(spaced, first, "right") - 1
+        hits = words.spans(first - row, end - row)
+        return {"n_words": np.diff(words.bounds), "hits": hits, "item_ids": item_ids}
+
+    def _items(self, rows: np.ndarray, finals: np.ndarray, n_rows: int) -> pa.ListArray:
+        """Per row, the ids of the items that have a window ending in one of its final states."""
+        rows, finals = np.divmod(np.unique(rows << 32 | finals), 2**32)
+        first, last = np.searchsorted(self._items_by_state, (finals << 32, (finals + 1) << 32))
+        items = self._items_by_state[ranges(first, last - first)] & 0xFFFFFFFF
+        rows, items = np.divmod(np.unique(np.repeat(rows, last - first) << 32 | items), 2**32)
+        return list_array(np.searchsorted(rows, np.arange(n_rows + 1)), self._item_ids.take(items))
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds the windows of a benchmark, whose `item_text_cols` are its questions and answers.
 
-    An automaton takes some 400 times the memory of its texts. A benchmark of more than
-    `automaton_bytes` is therefore split into shards, and each further shard costs one more scan.
+    Building an automaton takes some 40 times the memory of its texts. A benchmark of more than
+    `automaton_bytes` is therefore split into shards. Each further shard costs one more scan, and
+    what they all found is joined to the documents once.
 
     A null text has no words, and an item without words has no windows. An item without an id hits
     words but is not listed; items that share an id are listed once. Texts are scanned whole. Every
@@ -85,11 +113,15 @@ class Decontaminator:
     """
 
     window: int = 10
-    automaton_bytes: int = 2**19
+    automaton_bytes: int = 2**23
     item_id_col: str = "item_id"
     item_text_cols: tuple[str, ...] = ("text",)
     text_col: str = "text"
 
+    def __post_init__(self):
+        if self.window < 1:
+            raise ValueError("the window must be at least 1")
+
     def mark(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Add `n_words`, `n_hit` (words inside windows), `item_ids` (sorted strings) and `hits`.
 
@@ -97,19 +129,18 @@ class Decontaminator:
         `start:end` among the code points of the original text, both from 0.
         """
         *earlier, last = self._shards(benchmark)
-        packed = frames.pack(docs, text=frames.utf8(self.text_col))
-        rows = fresh = packed.withColumns(
-            {"hits": F.lit(None).cast(_HITS), "item_ids": F.lit(None).cast("array<string>")}
+        rows = frames.pack(
+            docs,
+            text=frames.utf8(self.text_col),
+            known_hits=F.lit(None).cast(_HITS),
+            known_ids=F.lit(None).cast("array<string>"),
         )
-        digest = frames.content_digest("text")
-        for shard in earlier:
-            found = self._scan(rows, shard).where("size(hits) > 0")
-            found = found.select(digest.alias("digest"), "hits", "item_ids")
-            found = frames.store(found.dropDuplicates(["digest"]), "hits")
-            rows = packed.withColumn("digest", digest).join(found, "digest", "left")
-            rows = rows.select(fresh.columns)
+        if earlier:
+            rows = self._with_known(rows, earlier)
         n_hit = "aggregate(hits, 0L, (total, hit) -> total + hit.end_word - hit.first_word)"
-        marked = self._scan(rows, last).withColumn("n_hit", F.expr(n_hit))
+        item_ids = "sort_array(array_union(item_ids, coalesce(known_ids, array())))"
+        marked = self._scan(rows, last)
+        marked = marked.withColumns({"n_hit": F.expr(n_hit), "item_ids": F.expr(item_ids)})
         return frames.unpack(marked, "n_words", "n_hit", "item_ids", "hits")
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -122,33 +153,37 @@ class Decontaminator:
         items = benchmark.select(
             F.col(self.item_id_col).cast("string").alias("item_id"),
             F.explode(F.array(*map(frames.utf8, self.item_text_cols))).alias("text"),
-        )
+        ).distinct()
         n_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
         n_shards = math.ceil(n_bytes / self.automaton_bytes)
         shard = F.pmod(F.xxhash64("item_id", "text"), n_shards)
         return [items.where(shard == number) for number in range(n_shards)]
 
+    def _with_known(self, rows: DataFrame, shards: list[DataFrame]) -> DataFrame:
+        """Set `known_hits` and `known_ids` to what these shards find in each text."""
+        digest, found = frames.content_digest("text").alias("digest"), []
+        for shard in shards:
+            hit = self._scan(rows, shard).where("size(hits) > 0").select(digest, "hits", "item_ids")
+            found.append(frames.store(hit.distinct(), "hits"))
+        known = reduce(DataFrame.union, found).groupBy("digest")
+        known = known.agg(
+            F.expr("flatten(collect_list(hits)) AS known_hits"),
+            F.expr("flatten(collect_list(item_ids)) AS known_ids"),
+        )
+        keyed = rows.select("row", "text", digest, F.expr("xxhash64(string(row)) AS lot"))
+        return salted_join(keyed, frames.store(known, "hits"), ["digest"], salt_by="lot")
+
     def _scan(self, rows: DataFrame, shard: DataFrame) -> DataFrame:
-        """Add what one shard finds to the `hits` and `item_ids` of the shards before it."""
-        items, window = [(item_id, bytes(text)) for item_id, text in shard.collect()], self.window
+        """Add `n_words`, the `item_ids` of one shard, and its `hits` merged with the known ones."""
+        items, window = shard.toArrow(), self.window
 
         def scan(batches):
             matcher = _Matcher(items, window)
-            span = pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS])
-            for texts, *known in batches:
-                n_words, hits, item_ids = [], [], []
-                for text, old_hits, old_ids in zip(texts, *(each.to_pylist() for each in known)):
-                    words = _words(text := text.as_py())
-                    ranges, found = matcher.find(words)
-                    ranges += [(hit["first_word"], hit["end_word"]) for hit in old_hits or ()]
-                    n_words.append(len(words))
-                    hits.append(_hit_spans(text, ranges) if ranges else [])
-                    item_ids.append(sorted(found.union(old_ids or ())))
-                yield {
-                    "n_words": pa.array(n_words, pa.int64()),
-                    "hits": pa.array(hits, pa.list_(span)),
-                    "item_ids": pa.array(item_ids, pa.list_(pa.string())),
-                }
+            for column, known in batches:
+                texts = Texts.of(column)
+                for part in portions(texts.bounds, _BYTES_AT_ONCE):
+                    yield matcher.scan(texts.part(part), known[part])
 
         schema = f"n_words long, hits {_HITS}, item_ids array<string>"
-        return rows.select("row", "text", frames.computed(scan, schema, "text", "hits", "item_ids"))
+        found = frames.computed(scan, schema, "text", "known_hits")
+        return rows.select("row", "text", "known_ids", found)

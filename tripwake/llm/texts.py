@@ -114,14 +114,18 @@ class Texts:
         """What stands between ASCII white space."""
         return self.tokens((self.data != 32) & (self.data - np.uint8(9) > 4))
 
-    def tokens(self, kinds: np.ndarray) -> Tokens:
-        """The longest runs of bytes of one kind, except kind 0, each with a 64-bit hash."""
+    def runs(self, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the longest runs of bytes of one kind, except kind 0."""
         is_cut = np.append(changes(kinds), True)
         is_cut[self.bounds] = True
         cuts = np.flatnonzero(is_cut)
         wanted = np.flatnonzero(kinds[cuts[:-1]])
         starts = cuts[wanted]
-        lengths = cuts[wanted + 1] - starts
+        return starts, cuts[wanted + 1] - starts
+
+    def tokens(self, kinds: np.ndarray) -> Tokens:
+        """The `runs`, each with a 64-bit hash."""
+        starts, lengths = self.runs(kinds)
         hashes = self._hashes(starts, lengths)
         return Tokens(starts, lengths, hashes, np.searchsorted(starts, self.bounds))
 
