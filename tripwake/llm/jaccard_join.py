@@ -2,7 +2,7 @@
 
 1. Exact copies are merged, so that a text enters the join once however often it occurs.
 2. The distinct texts are shuffled on their MinHash band hashes, ids only. Texts that share a
-   bucket are candidates.
+   bucket are candidates. A crowded bucket is split without losing a link; see `crowds`.
 3. Each candidate joins the *home* of the least id in its buckets, so near copies mostly share a
    home. A home is one *block*, or several if it is large.
 4. A text is sent to one *tile* for each block of the homes with which it shares a bucket. A pair
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.llm import frames
+from tripwake.llm.crowds import PrefixFilter
 from tripwake.llm.links import (
     TILE_SUMMARY,
     distinct_items,
@@ -49,7 +50,8 @@ class JaccardJoin:
     """Links documents whose sets of `ngram` words have a similarity of `threshold` or more.
 
     No link is false. A pair right at the threshold is found with probability `recall` at least,
-    and a more similar pair more surely. A block holds about `block_ngrams` n-grams at most.
+    and a more similar pair more surely. A block holds about `block_ngrams` n-grams at most, and a
+    bucket of more than `crowd_texts` texts is a crowd.
 
     Words stand between ASCII white space, with A to Z in lower case. A text shorter than `ngram`
     words is one n-gram; a null or blank text has none and links with nothing. Texts of any length
@@ -62,6 +64,7 @@ class JaccardJoin:
     recall: float = 0.9999
     max_hashes: int = 192
     block_ngrams: int = 400_000
+    crowd_texts: int = 1024
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -125,10 +128,22 @@ class JaccardJoin:
         )
         members = frames.store(self._signatures(texts), "signatures")
         items = distinct_items(members, "n_ngrams", "bands")
-        with _homes(items) as homes:
+        return members, items, self._with_crowds_split(self._sharing_buckets(texts, items))
+
+    def _sharing_buckets(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        with _homes(items, self.crowd_texts) as homes:
             wanted = frames.join_stored(texts, homes.select("id"), ["id"], "left_semi")
             candidates = wanted.join(homes, "id").withColumn("core", F.lit(False))
-            return members, items, frames.store(candidates, "candidates")
+            return frames.store(candidates, "candidates")
+
+    def _with_crowds_split(self, candidates: DataFrame) -> DataFrame:
+        crowded = candidates.where("crowd_size IS NOT NULL")
+        prefix_filter = PrefixFilter(self.ngram, self.threshold)
+        if crowded.isEmpty() or (split := prefix_filter.split(crowded)) is None:
+            return candidates
+        bands = "array_except(buckets, crowds) || coalesce(instead, array()) AS bands"
+        items = candidates.join(split, "id", "left").selectExpr("id", "copies", "n_ngrams", bands)
+        return self._sharing_buckets(candidates.select("id", "text"), items)
 
     def _signatures(self, texts: DataFrame) -> DataFrame:
         n, banding = self.ngram, Banding.for_recall(self.threshold, self.recall, self.max_hashes)
@@ -203,15 +218,24 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> tuple[np.ndarray, .
 
 
 @contextmanager
-def _homes(items: DataFrame) -> Iterator[DataFrame]:
-    """The texts that share `buckets` with others, and `home`, the least id in those buckets."""
+def _homes(items: DataFrame, crowd_texts: int) -> Iterator[DataFrame]:
+    """The texts that share `buckets` with others, and `home`, the least id in those buckets.
+
+    The larger buckets are also listed as `crowds`, and the smallest of these has `crowd_size`.
+    """
     banded = items.select("id", "copies", "n_ngrams", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n"))
-    with cached(sizes.where("n > 1").drop("n")) as shared:
+    is_crowd = F.col("n") > crowd_texts
+    with cached(sizes.where("n > 1")) as shared:
         homes = (
             look_up(banded, shared, ["bucket"], salt_by="id", how="inner")
             .groupBy("id", "copies", "n_ngrams")
-            .agg(F.min("least").alias("home"), F.collect_list("bucket").alias("buckets"))
+            .agg(
+                F.min("least").alias("home"),
+                F.collect_list("bucket").alias("buckets"),
+                F.collect_list(F.when(is_crowd, F.col("bucket"))).alias("crowds"),
+                F.min(F.when(is_crowd, F.col("n"))).alias("crowd_size"),
+            )
         )
         with cached(homes):
             yield homes

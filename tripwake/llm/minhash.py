@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -32,6 +33,15 @@ def ngram_hashes(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes[ranges(starts, counts)]), bounds_of(counts)
 
 
+def distinct_ngrams(ngrams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's hashes sorted and without repeats, and the bounds of the sets."""
+    ngrams = ngrams.copy()
+    for first, last in pairwise(bounds):
+        ngrams[first:last].sort()
+    is_new = changes(ngrams) | changes(owners(bounds))
+    return ngrams[is_new], bounds_of(is_new)[bounds]
+
+
 @dataclass(frozen=True)
 class Banding:
     """Two sets are candidates if they agree on all `rows` minima of one of the `bands`."""
