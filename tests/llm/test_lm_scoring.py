@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.llm.corpora import DOCS, documents, with_clashing_columns
 from tripwake.llm import queries
 from tripwake.llm.lm_scoring import score_documents, train_masked_model
 from tripwake.llm.window_network import Shape, WindowNetwork
+from tripwake.session import BROADCAST_ROWS
 
 
 def chained(seed: int, n_words: int) -> str:
@@ -70,6 +72,31 @@ def test_all_tokens_are_counted_and_held_out_text_beats_its_shuffle(spark, model
     assert fluent.perplexity == pytest.approx(math.exp(-fluent.log_likelihood / 500))
 
 
+@pytest.mark.parametrize("broadcast_rows", [2, 1000])
+def test_tokens_beyond_the_shortlist_are_scored_by_their_counts(spark, set_limit, broadcast_rows):
+    set_limit(BROADCAST_ROWS, broadcast_rows)
+    corpus = documents(spark, [f"w{n} " * n for n in range(1, 21)])
+    model = train_masked_model(corpus, vocabulary_size=5)
+    texts = ["unseen", *(f"w{n}" for n in range(1, 21)), "w7"]
+    scored = score_documents(documents(spark, texts), model).orderBy("doc_id").collect()
+    *chances, copy = np.exp([row.log_likelihood for row in scored])
+    assert chances[:16] / chances[1] == pytest.approx([0.5, *range(1, 16)], rel=1e-4)
+    assert sum(chances) == pytest.approx(1, abs=1e-5) and copy == chances[7]
+
+    unigram = replace(model, weights=None)
+    repeated = score_documents(documents(spark, ["w3 w20 w3 w9"]), unigram).first()
+    rare = 121 / 211 / 120.5
+    assert repeated.log_likelihood == pytest.approx(math.log(3 * 3 * 9 * rare**3 * 20 / 211))
+
+
+def test_tokens_beyond_the_shortlist_tell_their_neighbours(spark):
+    texts = [f"w{n % 8} {'ab'[n % 2]}" for n in range(100_000)]
+    model = train_masked_model(documents(spark, texts), vocabulary_size=2, steps=())
+    scored = score_documents(documents(spark, ["w0 a", "w1 a", "w1 b", "w0 b"]), model)
+    scores = [row.log_likelihood for row in scored.orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
 def test_odd_rows_and_no_context_from_other_documents(spark, model):
     rows = [(1, None), (2, " "), (3, "W1, w2"), (None, chained(1, 200_000)), (3, "w1 , w2")]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS)).coalesce(1)

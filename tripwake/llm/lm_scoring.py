@@ -7,6 +7,10 @@ with A to Z in lower case, and runs of other signs.
 The vocabulary is counted over all documents, and every token of every document is trained on once.
 Training goes in steps over disjoint shares of the corpus: each task improves the current weights
 on its part, and the results are averaged (McDonald, Hall and Mann, 2010).
+
+The network predicts a shortlist of frequent tokens, and one class for all others, the rare ones
+(Schwenk, 2007). A rare token has the probability of that class times its share of the class's
+count. The counts of all tokens stay in a table, which grows with the corpus and is joined.
 """
 
 from __future__ import annotations
@@ -19,11 +23,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwake.llm import frames
-from tripwake.llm.texts import Texts, Tokens, in_portions, list_array, owners
+from tripwake.llm.texts import Texts, Tokens, bounds_of, in_portions, list_array, owners
 from tripwake.llm.window_network import Shape, Trainer, WindowNetwork
 
 # Per byte: 0 between tokens, 1 within words, 2 for other signs.
@@ -32,6 +36,8 @@ _WEIGHT_SUMS = "part int, fan int, n long, total array<double>"
 _WEIGHTS_PER_ROW = 2**13
 _TASKS_PER_SUM = 512
 _TOKENS_AT_ONCE = 1024
+# A token outside the corpus is possible, but less likely than one that was seen once.
+_UNSEEN_COUNT = 0.5
 
 
 def _tokens(texts: Texts) -> Tokens:
@@ -40,28 +46,30 @@ def _tokens(texts: Texts) -> Tokens:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """`vocabulary` holds the hashes of the most frequent tokens, and `counts` their counts.
+    """`vocabulary` holds the hashes of the shortlist's tokens, and `counts` their counts.
 
-    One more count stands for the `n_rare` other tokens, which share its probability equally.
+    One more count stands for the class of rare tokens. `token_counts` has the count `n` of every
+    `token` of the corpus. It is a scratch table, and lasts as long as those do.
     """
 
     shape: Shape
     vocabulary: np.ndarray
     counts: np.ndarray
-    n_rare: int
     weights: np.ndarray | None = None
+    token_counts: DataFrame | None = None
 
     def network(self) -> WindowNetwork:
         return WindowNetwork(self.shape, self.counts, self.weights)
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The token ids with edge marks around each text, and each token's place and text."""
-        tokens, radius = _tokens(texts), self.shape.radius
+        radius, edge = self.shape.radius, len(self.counts)
         known = pc.index_in(tokens.hashes.view(np.int64), value_set=pa.array(self.vocabulary))
+        buckets = edge + 1 + (tokens.hashes % self.shape.buckets).astype(np.int32)
         owner = owners(tokens.bounds)
         places = np.arange(len(owner)) + radius * (owner + 1)
-        ids = np.full(len(owner) + radius * (len(texts) + 1), len(self.counts))
-        ids[places] = known.fill_null(len(self.vocabulary)).to_numpy()
+        ids = np.full(len(owner) + radius * len(tokens.bounds), edge)
+        ids[places] = pc.coalesce(known, buckets).to_numpy()
         return ids, places, owner
 
 
@@ -71,25 +79,52 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text")
     Texts are scored whole. A null or blank text has no tokens, a log-likelihood of 0 and a
     null perplexity. Every row is scored by its text alone, so ids may be null or repeated.
     """
+    packed = frames.pack(docs, digest=frames.content_digest(text_col))
+    by_network = _network_scores(replace(model, token_counts=None), F.col("row")[text_col])
+    # Rare tokens travel with their text's number, which is shorter than its digest.
+    numbered = packed.select("digest", by_network).withColumn("no", F.monotonically_increasing_id())
+    texts = frames.store(numbered, "network-scores")
+
+    # No rare token outnumbers any on the shortlist, so the keys are well spread.
+    rare = texts.select("no", F.explode("rare").alias("token"))
+    gains = (
+        frames.join_stored(rare, model.token_counts, ["token"], "inner")
+        .groupBy("no")
+        .agg(F.sum(F.log(F.col("n") / _UNSEEN_COUNT)).alias("gain"))
+    )
+    scores = (
+        texts.join(gains, "no", "left")
+        .selectExpr("digest", "n_tokens", "if_unseen + coalesce(gain, 0) AS log_likelihood")
+        .dropDuplicates(["digest"])
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    )
+    scored = frames.join_stored(packed, frames.store(scores, "scores"), ["digest"], "left")
+    return frames.unpack(scored, "n_tokens", "log_likelihood", "perplexity")
+
+
+def _network_scores(model: MaskedModel, text: Column) -> Column:
+    """A text's `n_tokens`, its `rare` tokens, and `if_unseen`: its score if those were all new."""
+    unseen = np.log(_UNSEEN_COUNT / (model.counts[-1] - 1 + _UNSEEN_COUNT))
 
     def score(columns):
         network = model.network()
         for texts in in_portions(columns):
-            ids, places, owner = model.encode(texts)
-            scores = np.where(ids[places] == len(model.vocabulary), -np.log1p(model.n_rare), 0)
+            tokens = _tokens(texts)
+            ids, places, owner = model.encode(tokens)
+            is_rare = ids[places] >= len(model.vocabulary)
+            scores = np.where(is_rare, unseen, 0)
             for first in range(0, len(places), _TOKENS_AT_ONCE):
                 part = slice(first, first + _TOKENS_AT_ONCE)
                 scores[part] += network.log_probabilities(ids, places[part])
+            n_rare = np.bincount(owner[is_rare], minlength=len(texts))
             yield {
                 "n_tokens": np.bincount(owner, minlength=len(texts)),
-                "log_likelihood": np.bincount(owner, scores, len(texts)).astype(float),
+                "if_unseen": np.bincount(owner, scores, len(texts)).astype(float),
+                "rare": list_array(bounds_of(n_rare), tokens.hashes[is_rare].view(np.int64)),
             }
 
-    text = frames.utf8(F.col("row")[text_col])
-    scores = frames.computed(score, "n_tokens long, log_likelihood double", text)
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    scored = frames.pack(docs).select("row", scores).withColumn("perplexity", perplexity)
-    return frames.unpack(scored, "n_tokens", "log_likelihood", "perplexity")
+    schema = "n_tokens long, if_unseen double, rare array<long>"
+    return frames.computed(score, schema, frames.utf8(text))
 
 
 def train_masked_model(
@@ -101,15 +136,18 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on all documents, averaging once each of the shares in `steps` is done, and at the end.
 
-    Only the model is collected, and the arguments fix its size. The weights depend a little on
-    how the documents are partitioned. Without any token the model gives every text a score of 0.
+    Only the network is collected, with a shortlist of `vocabulary_size` tokens. The weights depend
+    a little on how the documents are partitioned. Without any token the model gives every text a
+    score of 0.
     """
     texts = docs.select(frames.utf8(text_col).alias("text"))
-    model = _unigram_model(texts, vocabulary_size, shape)
+    counts = texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token")
+    counts = frames.store(counts.agg(F.sum("n").alias("n")), "tokens")
+    model = _unigram_model(counts, vocabulary_size, shape)
     lot = F.pmod(F.xxhash64("text"), 2**20) / 2**20
     for low, high in pairwise((0, *steps, 1)):
         model = _improved(model, texts.where((lot >= low) & (lot < high)))
-    return model
+    return replace(model, token_counts=counts)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,16 +157,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(counted.flatten(), ["token", "n"])
 
 
-def _unigram_model(texts: DataFrame, size: int, shape: Shape) -> MaskedModel:
-    counts = texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token")
-    counts = frames.store(counts.agg(F.sum("n").alias("n")), "tokens")
-    n_types, n_tokens = counts.agg(F.count("*"), F.sum("n")).first()
+def _unigram_model(counts: DataFrame, size: int, shape: Shape) -> MaskedModel:
+    (n_tokens,) = counts.agg(F.sum("n")).first()
     frequent = counts.orderBy(F.desc("n"), "token").limit(size).toArrow()
     known = frequent["n"].to_numpy()
     # One more than were seen, so that a token outside the corpus has a probability too.
     n_rare_tokens = (n_tokens or 0) - known.sum() + 1
     vocabulary = frequent["token"].to_numpy()
-    return MaskedModel(shape, vocabulary, np.append(known, n_rare_tokens), n_types - len(known))
+    return MaskedModel(shape, vocabulary, np.append(known, n_rare_tokens))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +182,7 @@ def _improved(model: MaskedModel, texts: DataFrame) -> MaskedModel:
     def train(batches):
         trainer, n_tokens = Trainer(model.network()), 0
         for portion in in_portions(batch["text"] for batch in batches):
-            ids, places, _ = model.encode(portion)
+            ids, places, _ = model.encode(_tokens(portion))
             trainer.learn(ids, places)
             n_tokens += len(places)
         if n_tokens:

@@ -22,30 +22,41 @@ _SPARSE_RATE = 0.1
 
 @dataclass(frozen=True)
 class Shape:
-    """`radius` tokens on either side, each as `embedding` numbers, feed `hidden` units."""
+    """`radius` tokens on either side, each as `embedding` numbers, feed `hidden` units.
+
+    Tokens without an embedding of their own pick one of `buckets` further ones by their hash.
+    """
 
     radius: int = 2
     embedding: int = 8
     hidden: int = 16
+    buckets: int = 2**15
 
 
 class WindowNetwork:
-    """Token ids index `counts`; the id after the last one stands for a text's edge."""
+    """Token ids index `counts`; the id after the last one stands for a text's edge.
+
+    The ids of the buckets follow. They differ as neighbours, and are predicted as one class, that
+    of the last count.
+    """
 
     def __init__(self, shape: Shape, counts: np.ndarray, weights: np.ndarray | None = None):
         levels = max(1, math.ceil((len(counts) - 1).bit_length() / _DIGIT_BITS))
         self._shifts = _DIGIT_BITS * np.arange(levels)[::-1, None]
         self._first_nodes = (_BRANCHES ** np.arange(levels)[:, None] - 1) // (_BRANCHES - 1)
         self._offsets = np.delete(np.arange(-shape.radius, shape.radius + 1), shape.radius)
+        self._last_class = len(counts) - 1
 
         self.shares = np.pad(counts / counts.sum(), (0, _BRANCHES**levels - len(counts)))
         below = [self.shares.reshape(_BRANCHES ** (level + 1), -1) for level in range(levels)]
         branches = np.concatenate([level.sum(axis=1) for level in below]).reshape(-1, _BRANCHES)
         self.node_shares = branches.sum(axis=1)
+        bucket_shares = np.full(shape.buckets, self.shares[self._last_class] / shape.buckets)
+        self.embedding_shares = np.concatenate((self.shares[: len(counts)], [1], bucket_shares))
         self._prior = (branches / np.maximum(self.node_shares, 1e-300)[:, None]).astype(np.float32)
 
         shapes = [
-            (len(counts) + 1, shape.embedding),
+            (len(self.embedding_shares), shape.embedding),
             (len(branches), shape.hidden),
             (2 * shape.radius * shape.embedding, shape.hidden),
             (shape.hidden,),
@@ -68,7 +79,7 @@ class WindowNetwork:
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(places), -1)
         hidden = np.tanh(inputs @ self.mixing + self.bias)
 
-        paths = targets >> self._shifts
+        paths = np.minimum(targets, self._last_class) >> self._shifts
         nodes = self._first_nodes + (paths >> _DIGIT_BITS)
         chosen = _BRANCHES * np.arange(paths.size).reshape(paths.shape) + (paths & (_BRANCHES - 1))
         gates = self.gates.take(nodes, axis=0)
@@ -108,10 +119,9 @@ class Trainer:
         self._dense = [network.mixing, network.bias, network.output]
         self._squares = [np.zeros_like(table) for table in self._dense]
         # A row that many tokens of a batch share takes smaller steps, so that their sum is stable.
-        token_shares = np.append(network.shares[: len(network.embeddings) - 1], 1)
         self._rates = [
             (-_SPARSE_RATE / (1 + shares * batch_tokens / 16)).astype(np.float32)
-            for shares in (token_shares, network.node_shares)
+            for shares in (network.embedding_shares, network.node_shares)
         ]
         self._random = np.random.default_rng(0)
 
