@@ -14,6 +14,7 @@ from tripwake.llm import dom, queries
 from tripwake.llm.page_text import extract_main_text, host_of
 from tripwake.llm.tables import SCHEMAS
 from tripwake.llm.wrappers import Slot, Wrapper, match_trees
+from tripwake.session import BROADCAST_ROWS
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a>' for n in range(5)) + "</ul>"
 LEGAL = prose(99, 400)
@@ -129,6 +130,30 @@ def test_a_large_host_in_cohorts_among_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def extracted(spark, sources: list[str], **options) -> list[str]:
+    rows = [(n, f"http://big.example/{n}", source) for n, source in enumerate(sources)]
+    result = extract_main_text(spark.createDataFrame(rows, SCHEMAS["pages"]), **options)
+    return [row.text for row in sorted(result.collect())]
+
+
+@pytest.mark.parametrize("broadcast_rows", [2, 1000])
+def test_a_rare_layout_in_a_large_host_keeps_its_articles(spark, set_limit, broadcast_rows):
+    set_limit(BROADCAST_ROWS, broadcast_rows)
+    made = [page("opaque_names", n) for n in range(1, 21)]
+    made += [page("marked_up", n) for n in range(21, 2001)]
+    sources, articles = map(list, zip(*made))
+    # An element of its own must not part a page from the others of its layout.
+    for n, name in enumerate(["gallery", "chart", "poll"]):
+        sources[n] += f'<div class="{name}"></div>'
+    assert extracted(spark, sources) == articles
+
+
+def test_the_few_pages_of_a_layout_meet_as_in_an_undivided_host(spark):
+    sources = [page("opaque_names", n)[0] for n in range(1, 6)]
+    sources += [page("marked_up", n)[0] for n in range(6, 601)]
+    assert extracted(spark, sources, cohort_pages=30) == texts_of(*sources)
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     expected = {}
     for row in read_rows(sample_dir, "pages"):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from zlib import crc32
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from tripwake.llm.wrappers import Wrapper
 from tripwake.operators.joins import look_up
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+# So many different pages of a layout make a wrapper of their own. Fewer join their nearest kin.
+_FAMILY_PAGES = 8
 
 
 def host_of(url: Column) -> Column:
@@ -18,6 +23,71 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1)
 
 
+def _paths(html: bytes) -> list[int]:
+    """Hashes of the different paths of labels from a page's root to its layout elements."""
+    found, waiting = set(), [(dom.parse(html.decode(errors="replace")), 0)]
+    while waiting:
+        node, path = waiting.pop()
+        if node.tag not in dom.FLOW:
+            found.add(path := crc32(f"<{node.tag} {node.names}".encode(), path))
+        waiting += [(child, path) for child in node.children if child.tag != dom.TEXT]
+    return sorted(found)
+
+
+def _with_layout(packed: DataFrame) -> DataFrame:
+    """Add each page's `paths`, and their hash as its `layout`."""
+
+    def paths(columns: Iterator[pa.Array]) -> Iterator[dict]:
+        for column in columns:
+            yield {"paths": pa.array(map(_paths, column.to_pylist()), pa.list_(pa.int64()))}
+
+    found = packed.select("*", frames.computed(paths, "paths array<long>", "html"))
+    return found.withColumn("layout", F.xxhash64("paths"))
+
+
+def _families(layouts: DataFrame) -> DataFrame:
+    """Each layout's `family`, the family's `n_cohorts`, and a `bond` for pages that stay together.
+
+    A page goes to the family named by the rarest of its paths that enough pages of the host have.
+    If too few do the same, it follows its nearest kin: the pages with the rarest of its paths that
+    leads to a family of enough pages. Pages are bonded by a path that just a few of them share,
+    if they fit one cohort with all their copies.
+    """
+    by_path, by_layout, by_family = (["host", key] for key in ("path", "layout", "family"))
+    uses = layouts.select(*by_layout, "n_pages", "weight", F.explode("paths").alias("path"))
+    spread = uses.groupBy(by_path).agg(F.expr("sum(n_pages) spread"), F.expr("sum(weight) load"))
+    uses = look_up(uses, frames.store(spread, "paths"), by_path, salt_by="layout")
+    is_scarce = F.col("spread") < _FAMILY_PAGES
+    wishes = uses.groupBy(*by_layout, "n_pages").agg(
+        F.min_by("path", F.struct(is_scarce, "spread", "path")).alias("family")
+    )
+    wishes = frames.store(wishes, "wishes")
+    sizes = frames.store(wishes.groupBy(by_family).agg(F.sum("n_pages").alias("size")), "sizes")
+    leads = (
+        look_up(wishes.drop("n_pages"), sizes, by_family, salt_by="layout")
+        .where(F.col("size") >= _FAMILY_PAGES)
+        .join(layouts, by_layout)
+        .withColumn("path", F.explode("paths"))
+        .groupBy(by_path)
+        .agg(F.max_by("family", F.struct("size", "family")).alias("family"))
+    )
+    nearest = F.min_by("family", F.struct(F.isnull("family"), "spread", "path"))
+    binds = is_scarce & F.expr("spread > 1 AND load <= 1")
+    bond = F.max_by("path", F.when(binds, F.struct("spread", "path")))
+    members = frames.store(
+        look_up(uses, frames.store(leads, "leads"), by_path, salt_by="layout")
+        .groupBy(*by_layout, "weight")
+        .agg(F.coalesce(nearest, F.lit(-1)).alias("family"), bond.alias("bond")),
+        "members",
+    )
+    cohorts = frames.store(members.groupBy(by_family).agg(_n_cohorts()), "cohorts")
+    return look_up(members.drop("weight"), cohorts, by_family, salt_by="layout")
+
+
+def _n_cohorts() -> Column:
+    return F.greatest(F.ceil(F.round(F.sum("weight"), 6)), F.lit(1)).alias("n_cohorts")
+
+
 def _extract(cohort: pa.Table) -> pa.Table:
     sources = cohort["html"].to_pylist()
     trees = {html: dom.parse(html.decode(errors="replace")) for html in sorted(set(sources))}
@@ -36,9 +106,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace each page's html by `text`: its article, one line per block.
 
-    A host's pages are dealt by a hash of their id into cohorts of about `cohort_pages` pages and
-    `cohort_bytes` at most. Each cohort induces a wrapper from all its pages, so a host of any size
-    is spread over many tasks, and every page is shuffled and parsed once.
+    A host of over `cohort_pages` pages or `cohort_bytes` is divided into families of like layout,
+    and each family is dealt by hash into cohorts of about that size. Each cohort induces a wrapper
+    from all its pages, so a host of any size is spread over many tasks, and the pages of a rare
+    layout still meet. A page is parsed twice for its layout, and once for its text.
 
     Pages are read whole. Null html, or a page without an article, gives an empty text. Pages
     without a host form one host. Every row is returned, repeated ones and those without an id too.
@@ -49,13 +120,20 @@ def extract_main_text(
     ).withColumn("row", F.col("row").dropFields(f"`{html_col}`"))
 
     weight = F.greatest(F.octet_length("html") / cohort_bytes, F.lit(1 / cohort_pages))
-    sizes = packed.groupBy("host").agg(F.ceil(F.round(F.sum(weight), 6)).alias("n_cohorts"))
-    large_hosts = frames.store(sizes.where("n_cohorts > 1"), "hosts")
+    packed = _with_layout(packed)
+    layouts = packed.groupBy("host", "layout", "paths").agg(
+        F.count_distinct(F.xxhash64("html")).alias("n_pages"), F.sum(weight).alias("weight")
+    )
+    layouts = frames.store(layouts, "layouts")
+    hosts = frames.store(layouts.groupBy("host").agg(_n_cohorts()).where("n_cohorts > 1"), "hosts")
+    of_large_hosts = look_up(layouts, hosts.select("host"), ["host"], salt_by="layout", how="inner")
+    families = frames.store(_families(of_large_hosts), "families")
+    cohort = "pmod(coalesce(bond, lot), coalesce(n_cohorts, 1)) AS cohort"
     schema = packed.select("row", F.lit(None).cast("string").alias("text")).schema
     return frames.unpack(
-        look_up(packed, large_hosts, ["host"], salt_by="lot")
-        .selectExpr("host", "pmod(lot, coalesce(n_cohorts, 1)) AS cohort", "row", "html")
-        .groupBy("host", "cohort")
+        look_up(packed, families, ["host", "layout"], salt_by="lot")
+        .selectExpr("host", "family", cohort, "row", "html")
+        .groupBy("host", "family", "cohort")
         .applyInArrow(_extract, schema),
         "text",
     )
