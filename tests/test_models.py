@@ -140,6 +140,21 @@ def test_direction_is_told_from_the_heading_and_strangers_get_the_common_line(sp
     assert [row[3:] for row in untrained] == [(None, None)] * 5
 
 
+def test_the_most_similar_line_wins_though_two_others_outweigh_it_on_every_move(spark):
+    def drive(trip_id: int, day: int, places: range) -> list[dict]:
+        return [point(trip_id, 86_400 * day + 20 * n, 600 * n, 0) for n in places]
+
+    # Two short lines share each third of a street, and only line 7 runs along all of it.
+    stretches = [range(0, 12), range(11, 24), range(23, 36)] * 2 + [range(36)]
+    rows = [row for n, places in enumerate(stretches, 1) for row in drive(n, 0, places)]
+    rows += drive(8, 1, range(36)) + drive(9, 1, range(12))
+    labels = [{"trip_id": n, "route_id": n, "direction": "Out"} for n in range(1, 8)]
+    inferred = route_inference.infer_routes(
+        frame(spark, "breadcrumb", rows), frame(spark, "trip", labels), date(2024, 3, 10)
+    )
+    assert_same_rows(inferred, [(8, None, None, 7, "Out"), (9, None, None, 1, "Out")])
+
+
 def test_clusters_are_tight_ordered_and_repeatable(spark, sample_dir):
     clusters = learning.cell_profile_clusters(spark, sample_dir)
     cells = clusters.toPandas()

@@ -3,8 +3,8 @@
 A track is described by its moves: the grid cells that it touched and its heading in each. A
 route and direction is the share of its known trips that made each move. A trip gets the route
 most like it by cosine similarity. Each of its moves votes for the few lines that it tells of most,
-and only the lines with the most votes are scored, so the work per trip does not grow with the
-network.
+and the lines with the most votes are scored first. Unless the best of them beats a bound on all
+other lines, every line that shares a move with the trip is scored too, so the result is exact.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwake.functions.clock import date_of
 from tripwake.functions.geo import CELL, grid_cell, plane_feet
-from tripwake.operators.joins import look_up
+from tripwake.operators.joins import look_up, salted_join
 from tripwake.operators.sequences import overall, previous
 from tripwake.operators.tracks import CELLS_PER_DEGREE, tracks
 from tripwake.operators.trips import routed_trips
@@ -30,6 +30,7 @@ _HEADINGS = 6
 # Shorter steps are GPS noise and have no heading.
 _MIN_STEP_FEET = 60
 _NO_HEADING = -1
+# These two choose the lines that are scored first. They change the work, never the result.
 _LINES_PER_MOVE = 2
 CANDIDATES_PER_TRIP = 3
 
@@ -77,6 +78,43 @@ def _candidates(moves: DataFrame, weights: DataFrame) -> DataFrame:
     return _best_lines(votes, ["trip_id"], "votes", CANDIDATES_PER_TRIP).drop("votes")
 
 
+def _most_alike(moves: DataFrame, weights: DataFrame) -> DataFrame:
+    """The `best` of all lines for each trip that shares a move with any. Ties go to the first."""
+    likeness = F.sum("weight").alias("likeness")
+    best = F.expr("min_by(line, struct(-likeness, line)) AS best")
+    leaders = materialize(
+        moves.join(_candidates(moves, weights), "trip_id")
+        .join(weights, [*_MOVE, "line"])
+        .groupBy("trip_id", "line")
+        .agg(likeness)
+        .groupBy("trip_id")
+        .agg(best, F.max("likeness").alias("lead"), F.collect_list("line").alias("scored")),
+        "leaders",
+    )
+
+    # No other line can get more from a move than the heaviest one that was not scored.
+    lines = F.expr("sort_array(collect_list(struct(weight, line)), false) AS lines")
+    by_move = materialize(weights.groupBy(_MOVE).agg(lines), "lines")
+    heaviest = by_move.withColumn("lines", F.slice("lines", 1, CANDIDATES_PER_TRIP + 1))
+    unscored = F.expr("get(filter(lines, it -> NOT array_contains(scored, it.line)), 0).weight")
+    doubtful = (
+        look_up(moves.join(leaders, "trip_id"), heaviest, _MOVE, salt_by="trip_id", how="inner")
+        .groupBy("trip_id", "lead")
+        .agg(F.sum(unscored).alias("bound"))
+        .where("bound >= lead")
+    )
+    doubtful = materialize(doubtful.select("trip_id"), "doubtful")
+    decided = (
+        salted_join(moves.join(doubtful, "trip_id"), by_move, _MOVE, salt_by="trip_id", how="inner")
+        .select("trip_id", F.inline("lines"))
+        .groupBy("trip_id", "line")
+        .agg(likeness)
+        .groupBy("trip_id")
+        .agg(best)
+    )
+    return leaders.join(doubtful, "trip_id", "left_anti").select("trip_id", "best").union(decided)
+
+
 def infer_routes(
     breadcrumb: DataFrame, trip: DataFrame, first_day: date, min_points: int = 10
 ) -> DataFrame:
@@ -98,14 +136,9 @@ def infer_routes(
     )
     weights = materialize(_line_weights(training), "weights")
     return (
-        others.join(_candidates(others, weights), "trip_id", "left")
-        .join(weights, [*_MOVE, "line"], "left")
-        .groupBy("trip_id", *_LINE, "line")
-        .agg(F.sum("weight").alias("likeness"))
-        .groupBy("trip_id", *_LINE)
-        .agg(
-            F.expr("min_by(line, struct(-likeness, line)) FILTER (WHERE line IS NOT NULL) AS best")
-        )
+        others.select("trip_id", *_LINE)
+        .distinct()
+        .join(_most_alike(others.select("trip_id", *_MOVE), weights), "trip_id", "left")
         .withColumn("best", F.coalesce("best", most_common))
         .selectExpr(
             "trip_id",
