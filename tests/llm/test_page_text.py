@@ -79,6 +79,14 @@ def test_a_lone_page_keeps_its_article(layout):
     assert texts_of(source) == [article]
 
 
+@pytest.mark.parametrize("depth", [130, 3000])
+@pytest.mark.parametrize("layout", ["marked_up", "opaque_names", "sections"])
+def test_furniture_is_recognised_under_any_number_of_open_elements(layout, depth):
+    pages, articles = zip(*(page(layout, n) for n in range(1, 9)))
+    unclosed = '<div><div class="box">' * (depth // 2)
+    assert texts_of(*(unclosed + source for source in pages)) == list(articles)
+
+
 def test_near_copies_keep_their_article():
     source, article = page("marked_up", 4)
     copies = [source.replace("</header><p>", f"</header><p>Issue {n}<p>") for n in range(9)]

@@ -29,7 +29,6 @@ _ENDED_BY = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-_DEEPEST = 120
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -106,7 +105,7 @@ def parse(html: str) -> Node:
                     nodes.append(None)
             elif is_block:
                 tags.append(tag)
-                nodes.append(_child(nodes[-1], tag, names) if len(nodes) < _DEEPEST else nodes[-1])
+                nodes.append(_child(nodes[-1], tag, names))
     nodes[-1] = next(node for node in reversed(nodes) if node)
     end_block()
     return root

@@ -4,17 +4,20 @@ The wrapper is a tree of slots. Each page is aligned with it by simple tree matc
 and its unmatched nodes become new slots. A slot thus learns which texts stand in it across pages.
 Menus, adverts and comments vary too, so the article is the region around the slot with the most
 varying text, less the template and the page furniture inside it.
+
+Pages may nest to any depth, so no walk of a tree uses the call stack.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from tripwake.llm.dom import FLOW, TEXT, Node
+from tripwake.llm.dom import FLOW, LAYOUT, TEXT, Node
 
+_AROUND_LAYOUT = (FLOW | LAYOUT) - {TEXT, "p"}
 # Elements, and words in class names, ids and roles, that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
@@ -53,7 +56,20 @@ def _is_placed(node: Node) -> bool:
     return node.tag not in FLOW and node.tag != "article"
 
 
-def _slots(nodes: list[Node]) -> Slot:
+def _run(call: Generator):
+    """The result of a recursive function that yields its inner calls and is sent their results."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as done:
+            calls.pop()
+            result = done.value
+    return result
+
+
+def _slots(nodes: list[Node]) -> Generator:
     """The wrapper of one page, or of the repeats of one element."""
     slot = Slot((nodes[0].tag, nodes[0].names), nodes)
     groups: dict[tuple, list[Node]] = {}
@@ -65,7 +81,8 @@ def _slots(nodes: list[Node]) -> Slot:
             if 1 < counts.get(label, 0) <= _MOST_POSITIONS:
                 position = seen[label] = seen[label] + 1
             groups.setdefault((label, position), []).append(child)
-    slot.children = [_slots(group) for group in groups.values()]
+    for group in groups.values():
+        slot.children.append((yield _slots(group)))
     return slot
 
 
@@ -74,15 +91,17 @@ def match_trees(left: Slot, right: Slot) -> tuple[int, list]:
 
     Returns their number, and for the paired children (left place, right place, their own pairs).
     """
-    if left.label != right.label:
-        return 0, []
+    return _run(_match(left, right)) if left.label == right.label else (0, [])
+
+
+def _match(left: Slot, right: Slot) -> Generator:
     above = [(0, None)] * (len(right.children) + 1)
     for i, mine in enumerate(left.children):
         row = [(0, None)]
         for j, theirs in enumerate(right.children):
             best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
             if mine.label == theirs.label:
-                size, below = match_trees(mine, theirs)
+                size, below = yield _match(mine, theirs)
                 if above[j][0] + size > best[0]:
                     best = above[j][0] + size, (above[j][1], (i, j, below))
             row.append(best)
@@ -94,11 +113,11 @@ def match_trees(left: Slot, right: Slot) -> tuple[int, list]:
     return size + 1, pairs[::-1]
 
 
-def _absorb(wrapper: Slot, page: Slot, pairs: list) -> None:
+def _absorb(wrapper: Slot, page: Slot, pairs: list) -> Generator:
     """Add a page's nodes to their slots. An unmatched one becomes a slot after its predecessor."""
     wrapper.nodes += page.nodes
     for i, j, below in pairs:
-        _absorb(wrapper.children[i], page.children[j], below)
+        yield _absorb(wrapper.children[i], page.children[j], below)
     if len(pairs) == len(page.children):
         return
     matched = {j: wrapper.children[i] for i, j, _ in pairs}
@@ -109,21 +128,45 @@ def _absorb(wrapper: Slot, page: Slot, pairs: list) -> None:
         if j in matched:
             place = wrapper.children.index(matched[j], place) + 1
         elif twin := flow.get(child.label):
-            _absorb(twin, child, match_trees(twin, child)[1])
+            yield _absorb(twin, child, match_trees(twin, child)[1])
         else:
             wrapper.children.insert(place, child)
             place += 1
 
 
-def _holds(node: Node, tags: tuple[str, ...]) -> bool:
-    return node.tag in tags or any(_holds(child, tags) for child in node.children)
+def _walk(node: Node, within: frozenset | None = None) -> list[Node]:
+    """A node and all under it in page order; if asked, only within certain elements."""
+    found, waiting = [node], node.children[::-1]
+    while waiting:
+        node = waiting.pop()
+        if within is None or node.tag in within:
+            found.append(node)
+            waiting += node.children[::-1]
+    return found
 
 
-def _unlinked_length(node: Node) -> int:
-    return sum(len(leaf.text) - leaf.linked for leaf in _leaves(node))
+def _holders(page: Node, tag: str) -> set[Node]:
+    """The elements of a tag, and all that hold one."""
+    found = set()
+    for node in reversed(_walk(page)):
+        if node.tag == tag or not found.isdisjoint(node.children):
+            found.add(node)
+    return found
 
 
-def _is_furniture(node: Node, page_length: int, in_article: bool) -> bool:
+class _Contents:
+    """What each node of a page holds: a main element, a headline, and how much unlinked text."""
+
+    def __init__(self, page: Node):
+        self.with_main, self.with_headline = _holders(page, "main"), _holders(page, "h1")
+        self.lengths: dict[Node, int] = {}
+        for node in reversed(_walk(page)):
+            below = sum(map(self.lengths.get, node.children))
+            self.lengths[node] = len(node.text) - node.linked + below
+        self.page_length = self.lengths[page]
+
+
+def _is_furniture(node: Node, contents: _Contents, in_article: bool) -> bool:
     """Names can mislead: a frame with a headline or most of the text only has a sidebar, say."""
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_article):
         return True
@@ -134,38 +177,26 @@ def _is_furniture(node: Node, page_length: int, in_article: bool) -> bool:
     heads_site = not _SITE_HEADERS.isdisjoint(names)
     if node.tag != "form" and words.isdisjoint(_FURNITURE_WORDS) and not heads_site:
         return False
-    if _holds(node, ("main",)) or (_holds(node, ("h1",)) and not heads_site):
+    if node in contents.with_main or (node in contents.with_headline and not heads_site):
         return False
     is_frame = words.isdisjoint(_COMMENT_WORDS) and any(c.tag not in FLOW for c in node.children)
-    return not (is_frame and _unlinked_length(node) > _FRAME_SHARE * page_length)
+    return not (is_frame and contents.lengths[node] > _FRAME_SHARE * contents.page_length)
 
 
-def _strip_furniture(node: Node, page_length: int, in_article: bool = False) -> None:
-    in_article = in_article or node.tag in ("article", "main")
-    node.children = [
-        child for child in node.children if not _is_furniture(child, page_length, in_article)
-    ]
-    for child in node.children:
-        if child.children:
-            _strip_furniture(child, page_length, in_article)
+def _strip_furniture(page: Node) -> None:
+    contents, waiting = _Contents(page), [(page, False)]
+    while waiting:
+        node, in_article = waiting.pop()
+        in_article = in_article or node.tag in ("article", "main")
+        node.children = [
+            child for child in node.children if not _is_furniture(child, contents, in_article)
+        ]
+        waiting += [(child, in_article) for child in node.children if child.children]
 
 
 def _leaves(node: Node, within: frozenset | None = None) -> list[Node]:
     """The text blocks under a node in page order; if asked, only within certain elements."""
-    found = [node] if node.tag == TEXT else []
-    for child in node.children:
-        if within is None or child.tag in within:
-            found += _leaves(child, within)
-    return found
-
-
-def _containers(path: tuple[Node, ...]) -> Iterator[tuple[Node, ...]]:
-    """The path from the root to every layout element."""
-    if path[-1].tag not in FLOW:
-        yield path
-    for child in path[-1].children:
-        if child.tag not in (TEXT, "p"):
-            yield from _containers((*path, child))
+    return [each for each in _walk(node, within) if each.tag == TEXT]
 
 
 class Wrapper:
@@ -174,16 +205,16 @@ class Wrapper:
     def __init__(self, pages: Sequence[Node]):
         root = Slot(("body", ""), [])
         for page in pages:
-            own = _slots([page])
-            _absorb(root, own, match_trees(root, own)[1])
-            _strip_furniture(page, _unlinked_length(page))
+            own = _run(_slots([page]))
+            _run(_absorb(root, own, match_trees(root, own)[1]))
+            _strip_furniture(page)
         self._slot: dict[Node, Slot] = {}
         self._index(root)
         self._n_pages = len(pages)
         self._sizes: dict[Slot, tuple[int, int]] = {}
 
         # Copies of one article agree on everything, so they count as a single witness.
-        self._cores = {page: max(_containers((page,)), key=self._weight) for page in pages}
+        self._cores = {page: self._core(page) for page in pages}
         self._witnessed: dict[Slot, Counter] = {}
         self._n_witnesses, known = 0, set()
         for page, path in self._cores.items():
@@ -200,10 +231,12 @@ class Wrapper:
             and sum(leaf.linked - 0.8 * len(leaf.text) for leaf in slot.nodes) > 0
         }
 
-    def _index(self, slot: Slot) -> None:
-        self._slot.update(dict.fromkeys(slot.nodes, slot))
-        for child in slot.children:
-            self._index(child)
+    def _index(self, root: Slot) -> None:
+        waiting = [root]
+        while waiting:
+            slot = waiting.pop()
+            self._slot.update(dict.fromkeys(slot.nodes, slot))
+            waiting += slot.children
 
     def _size(self, node: Node) -> tuple[int, int]:
         """The running text in a node's slot: each different text once without links, and all."""
@@ -214,14 +247,25 @@ class Wrapper:
             self._sizes[slot] = sum(varying.values()), sum(len(leaf.text) for leaf in leaves)
         return self._sizes[slot]
 
-    def _weight(self, path: tuple[Node, ...]) -> float:
+    def _core(self, page: Node) -> list[Node]:
+        """The path from the root to the layout element of the greatest weight."""
+        parents, declared, weights = {}, {}, {}
+        for node in _walk(page, _AROUND_LAYOUT):
+            parents.update(dict.fromkeys(node.children, node))
+            declared[node] = declared.get(parents.get(node)) or (
+                node.tag in ("article", "main") and len(self._slot[node].nodes) <= self._n_pages
+            )
+            if node.tag not in FLOW:
+                weights[node] = self._weight(node, declared[node])
+        path = [max(weights, key=weights.get)]
+        while path[-1] is not page:
+            path.append(parents[path[-1]])
+        return path[::-1]
+
+    def _weight(self, node: Node, declared: bool) -> float:
         """The varying text that a container usually holds."""
-        declared = any(
-            node.tag in ("article", "main") and len(self._slot[node].nodes) <= self._n_pages
-            for node in path
-        )
-        titled = any(child.tag == "h1" for child in path[-1].children[:-1])
-        usual = self._size(path[-1])[0] / (len(self._slot[path[-1]].nodes) + 1)
+        titled = any(child.tag == "h1" for child in node.children[:-1])
+        usual = self._size(node)[0] / (len(self._slot[node].nodes) + 1)
         return usual * _MARKUP_WEIGHT ** (declared + titled)
 
     def _varies(self, node: Node) -> bool:
@@ -254,12 +298,13 @@ class Wrapper:
             return bool(in_text or of_a_kind) and self._varies(node)
 
         region = [node for node in ancestors[-1].children if node is core or continues(node)]
-        if any(_holds(node, ("h1",)) for node in region):
+        with_headline = _holders(page, "h1")
+        if not with_headline.isdisjoint(region):
             return region
         for parent, child in zip(reversed(ancestors), (region[0], *reversed(ancestors))):
             for before in reversed(parent.children[: parent.children.index(child)]):
-                while before.tag != "h1" and _holds(before, ("h1",)):
-                    before = next(node for node in before.children if _holds(node, ("h1",)))
+                while before.tag != "h1" and before in with_headline:
+                    before = next(node for node in before.children if node in with_headline)
                 if before.tag == "h1" and self._varies(before):
                     return [before, *region]
         return region
