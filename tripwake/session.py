@@ -65,6 +65,16 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's own size suits short rows. With whole pages a worker would hold thousands at once.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, "4m")
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the UDFs that call them; executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -10,7 +10,7 @@ from tripwake.functions.clock import date_of
 from tripwake.functions.columns import first_match, is_true, once
 from tripwake.operators.joins import look_up
 from tripwake.schemas import STOP_FIELDS
-from tripwake.session import allow_repeated_json_keys
+from tripwake.session import allow_repeated_json_keys, use_small_arrow_batches
 
 POLL = ("fetch_id", "fetched_at", "vehicle_id")
 
@@ -75,6 +75,7 @@ def _stop_records(pages: DataFrame, tables: Column, trip_column: str) -> DataFra
 
     `row_no` counts within a table and `record_no` within the page.
     """
+    use_small_arrow_batches(pages.sparkSession)
     names = ", ".join(f"'{name}'" for name in STOP_FIELDS)
     places = f"""transform(array({names}),
         name -> size(header) - int(nullif(array_position(reverse(header), name), 0)))"""
