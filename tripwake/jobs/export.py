@@ -53,7 +53,9 @@ class Export:
     def __init__(self, warehouse: Warehouse, target: Target, state: str):
         self.spark, self.warehouse, self.target = warehouse.spark, warehouse, target
         self._mirror = Warehouse(self.spark, f"{state}/mirror")
-        self._changes = Worklist(self.spark, f"{state}/changes", _CHANGE)
+        self._changes = Worklist(
+            self.spark, f"{state}/changes", _CHANGE, remembered="table_name string"
+        )
         self._compared = Record(self.spark, f"{state}/compared")
         self._held = {}
         for name, table in warehouse.tables().items():
@@ -105,8 +107,11 @@ class Export:
             if changed[name] != set():
                 held = checked[name].where("reason IS NOT NULL")
                 self._held[name].replace(held, partitions=changed[name])
-            sent = self._mirror.tables()[name].read(changed[name])
-            unsent = checked[name].where("reason IS NULL").select(sent.columns).exceptAll(sent)
+            mirror = self._mirror.tables()[name]
+            sent = mirror.read(changed[name])
+            unsent = checked[name].where("reason IS NULL").select(sent.columns)
+            if mirror.exists():
+                unsent = unsent.exceptAll(sent)
             if name == "trip":
                 updates = sent.selectExpr("trip_id", "'update' AS action")
                 unsent = unsent.join(updates, "trip_id", "left")

@@ -10,7 +10,7 @@ from tripwake.functions.codes import DOMAINS, in_domain
 from tripwake.functions.columns import first_match
 from tripwake.operators.joins import look_up
 from tripwake.operators.trajectory import rebuild_whole_trips
-from tripwake.operators.trips import absent_trips
+from tripwake.operators.trips import absent_trips, orphans
 from tripwake.schemas import TABLES
 from tripwake.session import in_parallel
 from tripwake.storage.scratch import materialize
@@ -50,10 +50,13 @@ def checked_trips(trip: DataFrame) -> DataFrame:
 
 
 def checked_readings(breadcrumb: DataFrame, trip: DataFrame) -> DataFrame:
-    """Add a `reason` to the readings that name a trip which is not in `trip`."""
-    known = trip.selectExpr("trip_id", "true AS known")
-    flaws = {"unknown_trip": F.expr("trip_id IS NOT NULL AND known IS NULL")}
-    return breadcrumb.join(known, "trip_id", "left").withColumn("reason", first_match(flaws))
+    """Add a `reason` to the readings that name a trip which is not in `trip`.
+
+    Those trips are found first, so the readings are shuffled only if many trips are unknown.
+    """
+    unknown = materialize(orphans(breadcrumb.select("trip_id").distinct(), trip), "unknown")
+    reasons = unknown.withColumn("reason", F.lit("unknown_trip"))
+    return look_up(breadcrumb, reasons, ["trip_id"], salt_by="tstamp")
 
 
 def checked_events(stopevent: DataFrame) -> DataFrame:

@@ -53,3 +53,19 @@ def look_up(
     if table.count() <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, salt_by, how)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with a row of `keys`, nulls included, and a few others.
+
+    No row is shuffled, so this thins out wide rows before an exact join. The keys are broadcast as
+    a Bloom filter of at most `BROADCAST_ROWS` words, in one of which each key sets three bits.
+    The more keys there are for a word, the more other rows pass. Both sides need the same types.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    n_words = max(BROADCAST_ROWS.of(rows.sparkSession), 1)
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {n_words}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"(({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")

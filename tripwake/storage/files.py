@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# For Parquet that holds every message or reading; Spark's default leaves far larger files.
+COMPACT_CODEC = "zstd"
+
 
 class Folder:
     """A folder that can remove what was made through this object, and nothing else."""

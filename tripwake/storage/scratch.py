@@ -58,7 +58,9 @@ def _release_at_exit() -> None:
             folder.release_all()
 
 
-def materialize(rows: DataFrame, label: str, folders: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, folders: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     """Compute rows once, as a Parquet table with no lineage and a known size.
 
     It is divided by the `folders` columns, which then come last, and a filter on those skips files.
@@ -69,7 +71,7 @@ def materialize(rows: DataFrame, label: str, folders: Sequence[str] = ()) -> Dat
         spark.sparkContext.applicationId, _application_folder(spark)
     )
     path = f"{folder.path}/{folder.new_name(label)}"
-    rows.write.partitionBy(list(folders)).parquet(path)
+    rows.write.partitionBy(list(folders)).parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Staging files and their archive: CSV with a header, which other tools can load as well."""
+"""Staging files and their archive: gzipped CSV with a header, which other tools can load too."""
 
 from __future__ import annotations
 
@@ -25,8 +25,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITING = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-# A gzip file is read by one task, so archive files stay below this many rows.
-_ARCHIVE_FILE_ROWS = 2_000_000
+# A gzip file is read by one task, so files stay below this many rows.
+_FILE_ROWS = 2_000_000
 
 
 def read_staging(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -40,7 +40,7 @@ def staged(rows: DataFrame, staging: str) -> Iterator[DataFrame]:
     folder = Folder(rows.sparkSession, staging)
     path = f"{folder.path}/{folder.new_name('load')}"
     try:
-        rows.write.options(**_WRITING).csv(path)
+        rows.write.options(**_WRITING, compression="gzip", maxRecordsPerFile=_FILE_ROWS).csv(path)
         with cached(read_staging(rows.sparkSession, path, ddl(dict(rows.dtypes)))) as read_back:
             yield read_back
     finally:
@@ -58,7 +58,7 @@ def archive(
     """Keep some columns of the rows as compressed CSV under their `date`."""
     columns = (*columns, date.alias("archive_date"))
     writer = replacing(rows, "archive_date", step=step, columns=columns).options(**_WRITING)
-    writer.options(compression=codec, maxRecordsPerFile=_ARCHIVE_FILE_ROWS).csv(path)
+    writer.options(compression=codec, maxRecordsPerFile=_FILE_ROWS).csv(path)
 
 
 def archive_readings(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwake.sources.tables import empty_table
-from tripwake.storage.files import Folder, Record
+from tripwake.storage.files import COMPACT_CODEC, Folder, Record
 from tripwake.storage.scratch import materialize
 
 # So many folders of one partition and generation are merged into one of the next generation.
@@ -262,7 +262,8 @@ class Table:
     def _write(self, rows: DataFrame, generation: int = 0) -> list[_Leaf]:
         part, name = self._data.new_name(f"part={generation}"), self.division.name
         divided = self._typed(rows, "draft").withColumn(name, F.expr(self.division.sql))
-        divided.write.partitionBy(name, "draft").parquet(f"{self._data.path}/{part}")
+        writer = divided.write.partitionBy(name, "draft")
+        writer.parquet(f"{self._data.path}/{part}", compression=COMPACT_CODEC)
         folders = (path.split("/")[-2:] for path in self._data.matching(f"{part}/*=*/draft=*"))
         leaves = [_Leaf(part, *(each.split("=")[1] for each in at), generation) for at in folders]
         if not leaves:

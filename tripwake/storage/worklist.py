@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripwake.storage.files import Folder, Record, lasting_name
+from tripwake.storage.files import COMPACT_CODEC, Folder, Record, lasting_name
 from tripwake.storage.table import Division, Step, Table
 
 
@@ -16,12 +17,20 @@ class Worklist:
 
     A run stores its items before it handles them. A run that was cut short is repeated with the
     same items and the same step, which the outputs ignore or replace if they have seen it.
+    Once they are handled, `items` keeps the `remembered` part of their schema, by default all.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, division: Division = Division()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        division: Division = Division(),
+        remembered: str | None = None,
     ):
-        self.items = Table(spark, f"{path}/items", f"run_no int, {schema}", division=division)
+        kept = f"run_no int, {remembered or schema}"
+        self.items = Table(spark, f"{path}/items", kept, division=division)
+        self._schema = StructType.fromDDL(f"run_no int, {schema}")
         self._job = lasting_name(spark, path)
         self._taken = Folder(spark, f"{path}/taken")
         self._progress = Record(spark, f"{path}/progress")
@@ -31,7 +40,7 @@ class Worklist:
     ) -> DataFrame:
         """Finish a run that was cut short, then handle the items that `find` calls new.
 
-        Returns the items that this call handled.
+        Returns the items that this call handled, as they are remembered.
         """
         progress = self._progress.latest()[1]
         run_no, resumed = progress.get("run_no", 0), bool(progress.get("taken"))
@@ -39,8 +48,8 @@ class Worklist:
             self._handle(progress["taken"], run_no, handle)
 
         name = self._taken.new_name("items")
-        found = find().withColumn("run_no", F.lit(run_no + 1)).to(self.items.schema)
-        found.write.parquet(f"{self._taken.path}/{name}")
+        found = find().withColumn("run_no", F.lit(run_no + 1)).to(self._schema)
+        found.write.parquet(f"{self._taken.path}/{name}", compression=COMPACT_CODEC)
         if not self._read(name).isEmpty():
             self._progress.update({"run_no": run_no + 1, "taken": name})
             self._handle(name, run_no + 1, handle)
@@ -54,7 +63,7 @@ class Worklist:
         return progress.get("run_no", 0) - bool(progress.get("taken"))
 
     def _read(self, name: str) -> DataFrame:
-        return self.items.spark.read.schema(self.items.schema).parquet(f"{self._taken.path}/{name}")
+        return self.items.spark.read.schema(self._schema).parquet(f"{self._taken.path}/{name}")
 
     def _handle(self, name: str, run_no: int, handle: Callable[[DataFrame, Step], None]) -> None:
         items, step = self._read(name), Step(self._job, run_no)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tripwake.functions.columns import named
 from tripwake.session import in_parallel
-from tripwake.storage.files import Folder, Record
+from tripwake.storage.files import COMPACT_CODEC, Folder, Record
 from tripwake.storage.scratch import scratch_scope
 from tripwake.storage.table import Step
 from tripwake.streaming.subscription import Subscription
@@ -127,7 +127,8 @@ class FlushingSubscriber(ABC):
             return
         name, seen = self._inbox.new_name(f"batch-{number:08d}"), Observation()
         span = {"n": F.count("*"), "first": F.min("flush_no"), "last": F.max("flush_no")}
-        batch.observe(seen, *named(span)).write.parquet(f"{self._inbox.path}/{name}")
+        writer = batch.observe(seen, *named(span)).write
+        writer.parquet(f"{self._inbox.path}/{name}", compression=COMPACT_CODEC)
         if seen.get["n"]:
             self._progress.waiting[name] = (seen.get["first"], seen.get["last"])
         else:
