@@ -12,7 +12,7 @@ from tripwake.operators import sequences as seq
 from tripwake.operators.joins import look_up
 from tripwake.operators.quantiles import mean, median, nearest_rank, percentile, ranked_values
 from tripwake.operators.sequences import Sequences
-from tripwake.session import BROADCAST_ROWS, SLICE_ROWS
+from tripwake.session import BROADCAST_ROWS, SLICE_ROWS, TASK_ROWS
 
 SCHEMA = "k int, t int, v bigint"
 
@@ -146,3 +146,14 @@ def test_look_up_with_and_without_broadcast(spark, set_limit, broadcast_rows):
     table = spark.createDataFrame(list(names.items()), "k int, name string")
     found = look_up(spark.createDataFrame(rows, SCHEMA), table, ["k"], salt_by="t")
     assert_same_rows(found, [(*row, names.get(row[0])) for row in rows])
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_a_task_merges_no_more_rows_as_the_table_grows(spark, set_limit, count):
+    set_limit(SLICE_ROWS, 256)
+    set_limit(TASK_ROWS, 1000)
+    rows = spark.range(count).selectExpr("id div 4 AS k", "id % 4 AS t")
+    placed = Sequences.of_distinct(rows, ["k"], ["t"]).scan(place=seq.position()).rows
+    tasks = placed.where("place = t + 1").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == count and max(sizes) < 1500

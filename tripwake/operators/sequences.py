@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwake.functions.columns import ColumnOrName, as_column, named
-from tripwake.session import SLICE_ROWS
+from tripwake.session import SLICE_ROWS, TASK_ROWS
 from tripwake.storage.scratch import materialize
 
 _SAMPLES_PER_SLICE = 32
@@ -109,6 +109,19 @@ def position() -> Scan:
     return running("sum", F.lit(1))
 
 
+@dataclass(frozen=True)
+class _Spread:
+    """What a sample tells about the rows.
+
+    `n_rows` is an estimate. `cuts` has each heavy key's sorted array of `_cuts` and the most that
+    a key has. `flooded` says that the copies of a single row fill a slice.
+    """
+
+    n_rows: int
+    cuts: tuple[DataFrame, int] | None = None
+    flooded: bool = False
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by `keys` and sorted by `order`, which must tell a key's rows apart.
@@ -128,7 +141,7 @@ class Sequences:
         Without keys all rows form one sequence, which is sliced whatever its size.
         """
         whole = cls(rows, tuple(keys), tuple(order))
-        cuts = whole._find_cuts()
+        cuts = whole._spread().cuts
         return whole._cut(*cuts) if cuts else whole
 
     @classmethod
@@ -137,11 +150,15 @@ class Sequences:
     ) -> Sequences:
         """Sequences with one row per distinct key and order, plus aggregates over its copies.
 
-        Without heavy keys, merging the copies and all later scans share one shuffle.
+        Without heavy keys, merging the copies and all later scans share one shuffle. A flood of
+        copies is merged before the shuffle, so that it reaches no single task.
         """
         raw = cls(rows, tuple(keys), tuple(order))
-        cuts = raw._find_cuts()
-        grouped = (rows if cuts else rows.repartition(*keys)).groupBy(*keys, *order)
+        spread = raw._spread()
+        cuts = spread.cuts
+        if not spread.flooded:
+            rows = _dealt(rows, [*keys, *order] if cuts else keys, spread.n_rows)
+        grouped = rows.groupBy(*keys, *order)
         merged = grouped.agg(F.count("*").alias("_copies"), *named(aggregates)).drop("_copies")
         whole = replace(raw, frame=merged)
         return whole._cut(*cuts) if cuts else whole
@@ -212,8 +229,8 @@ class Sequences:
         }
         return _attach(scanned, others, slice_key).withColumns(merged).drop(*carried)
 
-    def _find_cuts(self) -> tuple[DataFrame, int] | None:
-        """Each heavy key's sorted array of `_cuts` and the most that a key has; None without any.
+    def _spread(self) -> _Spread:
+        """Sample the rows to learn how many they are, and where to cut heavy keys.
 
         A key is heavy if it has more than a quarter of a task's share of the rows. Nothing is
         cut, though, unless some key also has more rows than `SLICE_ROWS`.
@@ -223,23 +240,22 @@ class Sequences:
         tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
         n_slices = tasks * _SLICES_PER_TASK
 
-        def draw(slice_rows: int) -> tuple[pa.Table, int, int]:
+        def draw(slice_rows: int) -> tuple[pa.Table, int, int, int]:
             stride = min(_SAMPLES_PER_SLICE, slice_rows)
-            sample = _sample(points, stride / slice_rows, tasks, stride * _SLICES_PER_TASK)
-            sizes = sample.group_by(self.keys).aggregate([([], "count_all")])["count_all"]
-            return sample, stride, max(sizes.to_pylist(), default=0) // stride
+            sample, n_rows = _sample(points, stride / slice_rows, tasks, stride * _SLICES_PER_TASK)
+            return sample, stride, _largest_group(sample, self.keys) // stride, n_rows
 
         slice_rows = SLICE_ROWS.of(spark) if self.keys else 1 + points.count() // n_slices
-        sample, stride, most = draw(slice_rows)
+        sample, stride, most, n_rows = draw(slice_rows)
         if most and self.keys and 2 * sample.num_rows < stride * n_slices:
             # The table is too small to spread evenly in slices of that size.
-            sample, stride, most = draw(1 + slice_rows * sample.num_rows // (stride * n_slices))
+            sample, stride, most, _ = draw(1 + slice_rows * sample.num_rows // (stride * n_slices))
         if not most:
-            return None
+            return _Spread(n_rows)
 
         place = F.row_number().over(Window.partitionBy("_key").orderBy(*self.order))
         cuts = (
-            spark.createDataFrame(sample, points.schema)
+            spark.createDataFrame(sample.drop_columns("_hash"), points.schema)
             .withColumn("_key", _key(self.keys))
             .withColumn("_place", place)
             .where(F.col("_place") % stride == 0)
@@ -247,7 +263,7 @@ class Sequences:
             .agg(F.sort_array(F.collect_set(F.struct(*self.order))).alias("_cuts"))
             .select(*(f"_key.{key}" for key in self.keys), "_cuts")
         )
-        return cuts, most
+        return _Spread(n_rows, (cuts, most), _largest_group(sample, ["_hash"]) >= stride)
 
     def _cut(self, cuts: DataFrame, most: int) -> Sequences:
         """Number the slices of heavy keys by binary search; other keys get a null `_slice`."""
@@ -260,17 +276,42 @@ class Sequences:
         return replace(self, frame=materialize(rows.drop("_cuts", "_point"), "slices"), sliced=True)
 
 
-def _sample(rows: DataFrame, fraction: float, groups: int, per_group: int) -> pa.Table:
-    """A uniform `fraction` of the rows, thinned in parallel to at most `groups * per_group`."""
+def _sample(rows: DataFrame, fraction: float, groups: int, per_group: int) -> tuple[pa.Table, int]:
+    """A uniform `fraction` of the rows, each with its `_hash`, and an estimate of how many all are.
+
+    The sample is thinned in parallel to at most `groups * per_group` rows.
+    """
     by_lot = Window.partitionBy(F.pmod(F.hash("_draw"), groups)).orderBy("_draw")
-    return (
+    sample = (
         rows.where(F.rand(seed=1) < fraction)
         .withColumn("_draw", F.rand(seed=-1_000_003))
         .withColumn("_rank", F.row_number().over(by_lot))
         .where(F.col("_rank") <= per_group)
-        .select(rows.columns)
+        .select(*rows.columns, F.xxhash64(*rows.columns).alias("_hash"), "_draw")
         .toArrow()
     )
+    # Thinning keeps the lowest draws, so twice their mean is the share that it has kept.
+    draws = sample["_draw"].to_numpy()
+    kept = 2 * draws.mean() if draws.size >= per_group else 1
+    return sample.drop_columns("_draw"), round(draws.size / (kept * fraction))
+
+
+def _largest_group(sample: pa.Table, columns: Sequence[str]) -> int:
+    sizes = sample.group_by(columns).aggregate([([], "count_all")])["count_all"]
+    return max(sizes.to_pylist(), default=0)
+
+
+def _dealt(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """The rows shuffled by `columns` into tasks of about `TASK_ROWS` rows at most.
+
+    Spark sizes tasks by compressed bytes, of which narrow rows have so few that one task would
+    hold millions of groups in memory.
+    """
+    spark = rows.sparkSession
+    tasks = 1 + n_rows // TASK_ROWS.of(spark)
+    if tasks == 1:
+        return rows.repartition(*columns)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:

@@ -42,6 +42,7 @@ class Limit:
 
 
 SLICE_ROWS = Limit("spark.tripwake.sliceRows", 131_072)
+TASK_ROWS = Limit("spark.tripwake.taskRows", 250_000)
 BROADCAST_ROWS = Limit("spark.tripwake.broadcastRows", 200_000)
 GRAPH_BLOCK_EDGES = Limit("spark.tripwake.graphBlockEdges", 250_000)
 FEATURES_PER_FILE = Limit("spark.tripwake.featuresPerFile", 100_000)
